@@ -153,11 +153,12 @@ def _final_rows(stored: DataFrame, table: Table, judged: DataFrame, run_time: da
 def _as_derived_at_the_time(judged: DataFrame, run_time: datetime) -> DataFrame:
     """Derive age and relationship for each change to a child, from the state that it met."""
     state = F.col("state")
+    gender_then = F.when(_FACTS[CHILDREN].holds(state, "gender"), "Female").otherwise("Male")
     at_the_time = set_where(
         judged,
         state != 0,
         date_of_birth=F.when(_edits("date_of_birth"), F.col("date_of_birth")),
-        gender=F.when(_FACTS[CHILDREN].holds(state, "gender"), "Female").otherwise("Male"),
+        gender=F.when(_edits("gender"), F.col("gender")).otherwise(gender_then),
     )
     blank = at_the_time.withColumns({"age_group": F.lit(None), "updated_at": F.lit(None)})
     return as_updated(blank, CHILDREN, F.lit(True), run_time)

@@ -135,20 +135,17 @@ class Migration:
 
 
 class Migrated(NamedTuple):
-    """The published CSV ``export``, and one row of ``counts`` taken from its files."""
+    """The normalized ``tables``, their published CSV ``export``, and one row of ``counts`` from its files."""
 
+    tables: Tables
     export: Snapshot
     counts: DataFrame
 
 
-def export_migration(migration: Migration, folder: str, attendance_date: date, **extras: DataFrame) -> Snapshot:
-    """Export the three tables, the rejects and any ``extras`` to ``folder`` as CSV."""
-    return export_tables(migration.tables(attendance_date), folder, rejects=migration.rejects(), **extras)
-
-
 def migrate(migration: Migration, folder: str, attendance_date: date, **extras: DataFrame) -> Migrated:
-    """Export a migration, then count and audit what the exported files hold."""
-    export = export_migration(migration, folder, attendance_date, **extras)
+    """Export the three tables, the rejects and any ``extras`` as CSV, then count and audit the files."""
+    tables = migration.tables(attendance_date)
+    export = export_tables(tables, folder, rejects=migration.rejects(), **extras)
     parents, children, attendance = tables_of(export)
     is_row = F.col("slot") == 0
     counts = tally(
@@ -163,7 +160,7 @@ def migrate(migration: Migration, folder: str, attendance_date: date, **extras:
             ones(orphan_ids(children, parents, "parent_id"), "orphan_parent_ids"),
         ]
     )
-    return Migrated(export, materialize(counts))
+    return Migrated(tables, export, materialize(counts))
 
 
 def migrate_workbooks(files: DataFrame, folder: str, attendance_date: date, parent_key: str = "source_id") -> Migrated:

@@ -25,7 +25,7 @@ from kinroll.operators.reshape import named, ones, tally
 from kinroll.operators.submissions import FormOptions, child_slots, screen_submissions
 from kinroll.operators.visits import within_dates_of
 from kinroll.session import materialize
-from kinroll.sources.forms import read_submissions
+from kinroll.sources.forms import read_submissions, submission_order
 from kinroll.sources.register import highest_ids, tables_of
 from kinroll.sources.store import Draft, Progress, Snapshot, Store
 
@@ -155,11 +155,10 @@ def load_submissions(
 def load_form_files(
     register: Store, files: DataFrame, run_time: datetime, options: FormOptions = FormOptions()
 ) -> DataFrame:
-    """Load landed CSV exports, in the order of their columns besides ``content``; returns counters by file."""
+    """Load landed CSV exports as one run; returns the counters of each file, zeros if it has no records."""
+    load = load_submissions(register, read_submissions(files), run_time, submission_order(files), options)
     described = files.drop("content")
-    by = described.columns
-    load = load_submissions(register, read_submissions(files), run_time, [*by, "record_index"], options)
-    return tally([load.counters(by), described], by)
+    return tally([load.counters(described.columns), described], described.columns)
 
 
 def backfill(register: Store, raw: DataFrame, time_of_day: time, options: FormOptions = FormOptions()) -> DataFrame:

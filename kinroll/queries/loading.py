@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinroll.model import ATTENDANCE, CHILDREN, PARENTS, TABLES, Table
 from kinroll.operators.reshape import stack_labelled
 from kinroll.plans.bulk_load import import_files, load_lines, rejected_name
-from kinroll.plans.migration import export_migration
+from kinroll.plans.migration import migrate
 from kinroll.plans.weekly import load_submissions
 from kinroll.queries.common import (
     RUN_TIME,
@@ -70,6 +70,6 @@ def migrate_and_load(
 ) -> DataFrame:
     """Migrate the sheets and import the exported files; how many rows of each table are lost on the way."""
     folder = scratch_folder(spark, "migration")
-    export_migration(sheet_migration(spark, data_dir), folder, attendance_date)
+    migrate(sheet_migration(spark, data_dir), folder, attendance_date)
     summary = import_files(scratch_store(spark, "register"), folder, NORMALIZED_FILES, run_time)
     return summary.withColumnRenamed("staged_rows", "exported_rows").drop("highest_id")

@@ -13,7 +13,6 @@ from kinroll.plans.migration import Migration, migrate, migrate_workbooks
 from kinroll.queries.common import SHEETS_DATE, scratch_store
 from kinroll.session import scratch_folder
 from kinroll.sources.parquet import read_table
-from kinroll.sources.register import tables_of
 from kinroll.sources.workbooks import decode_workbooks, sheet_rows, unreadable_files
 
 
@@ -80,7 +79,7 @@ def workbook_migration_run(spark: SparkSession, data_dir: str, attendance_date:
     """Migrate straight from .xlsx files; each exported child with its parent and its number of services."""
     files = read_table(spark, data_dir, "workbook_files")
     migrated = migrate_workbooks(files, scratch_folder(spark, "migration"), attendance_date)
-    parents, children, attendance = tables_of(migrated.export)
+    parents, children, attendance = migrated.tables
     with_parent = lookup(children, parents.select("parent_id", F.col("full_name").alias("parent_name")), ["parent_id"])
     services = attendance.groupBy("child_id").agg(F.count("*").alias("services"))
     shown = with_parent.select("child_id", "parent_id", "parent_name", "full_name", "age", "gender")

@@ -11,7 +11,7 @@ from kinroll.model import ATTENDANCE, CHILDREN, CONTACTS, VISIT_KEY, Table
 from kinroll.operators.constraints import lacks_age, lacks_contact, leaves_before_arriving
 from kinroll.operators.reshape import stack_labelled
 from kinroll.reports import quality
-from kinroll.sources.parquet import read_staged, read_table
+from kinroll.sources.parquet import read_staged, read_stored, read_table
 
 
 def _in_each_staged_table(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
@@ -85,6 +85,11 @@ def audit_orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("link", audits)
 
 
+def audit_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each stored table break each of its constraints."""
+    return quality.audit_tables(read_stored(spark, data_dir))
+
+
 def audit_missing_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored parents with neither an email nor a primary phone."""
     found = quality.hard_to_reach(read_table(spark, data_dir, "parents"))

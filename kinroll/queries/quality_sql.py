@@ -1,6 +1,6 @@
 """The results of ``quality`` in DuckDB SQL."""
 
-from kinroll.queries.common_sql import GENDERS, NO_CONTACT, SERVICES, VISIT, union_all
+from kinroll.queries.common_sql import GENDERS, NO_CONTACT, SERVICES, VISIT, longer_than, union_all
 
 MISSING_VALUES = union_all(
     f"SELECT '{table}' AS table_name, line_id, '{name}' AS column_name FROM {table} WHERE {name} IS NULL"
@@ -82,6 +82,47 @@ ORPHAN_ID_AUDIT = union_all(
     for rows, owners, key in _LINKS
 )
 
+_BROKEN = {
+    "parents": {
+        "missing_value": "parent_id IS NULL OR full_name IS NULL OR gender IS NULL",
+        "bad_value": f"gender NOT IN {GENDERS}",
+        "too_long": longer_than(
+            full_name=200,
+            email=255,
+            phone_number=20,
+            secondary_phone_number=20,
+            role_in_church=100,
+            department_in_church=100,
+            means_of_identification=100,
+        ),
+        "no_contact": NO_CONTACT,
+        "duplicate": "row_number() OVER (PARTITION BY parent_id) > 1",
+    },
+    "children": {
+        "missing_value": "child_id IS NULL OR parent_id IS NULL OR full_name IS NULL OR gender IS NULL",
+        "bad_value": f"gender NOT IN {GENDERS}",
+        "too_long": longer_than(full_name=200, age_group=50, relationship_to_parent=50),
+        "no_age": "age IS NULL AND date_of_birth IS NULL",
+        "duplicate": "row_number() OVER (PARTITION BY child_id) > 1",
+        "no_owner": "parent_id NOT IN (SELECT parent_id FROM parents)",
+    },
+    "attendance": {
+        "missing_value": "attendance_id IS NULL OR child_id IS NULL OR service_name IS NULL OR attendance_date IS NULL",
+        "bad_value": f"service_name NOT IN {SERVICES}",
+        "too_long": longer_than(checked_in_by=200),
+        "bad_times": "check_out_time < check_in_time",
+        "duplicate": f"row_number() OVER (PARTITION BY {VISIT}) > 1",
+        "no_owner": "child_id NOT IN (SELECT child_id FROM children)",
+    },
+}
+
+CONSTRAINT_VIOLATIONS = union_all(
+    f"""SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) FILTER (broken) AS violations
+    FROM (SELECT {broken} AS broken FROM {table})"""
+    for table, rules in _BROKEN.items()
+    for rule, broken in rules.items()
+)
+
 PARENTS_HARD_TO_REACH = """
 SELECT parent_id, full_name, email, phone_number, secondary_phone_number, is_active
 FROM parents WHERE concat(email, phone_number) = ''

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kinroll.functions.numbers import total
 from kinroll.operators.reshape import named, stack_labelled
-from kinroll.plans.publishing import export_roster, publish_dashboard
+from kinroll.plans.publishing import create_views, export_roster, publish_dashboard
 from kinroll.plans.weekly import load_submissions
 from kinroll.queries.common import RUN_DATE, RUN_TIME, form_responses, scratch_store, working_register
 from kinroll.reports import dashboard, views
@@ -69,6 +69,20 @@ def roster_search(
     return listed.select("child_id", *listed.drop("child_id").columns)
 
 
+def children_due_to_move(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Children whose birth date now puts them in another class, asked in SQL over the views and age functions."""
+    create_views(read_stored(spark, data_dir), as_of)
+    return spark.sql(
+        """
+        SELECT * FROM (
+            SELECT child_id, child_name, parent_name, parent_phone, age_group AS stored_age_group,
+                calculate_age_group(calculate_age_from_dob(date_of_birth)) AS due_age_group
+            FROM vw_children_with_parents WHERE date_of_birth IS NOT NULL
+        ) WHERE due_age_group IS DISTINCT FROM stored_age_group
+        """
+    )
+
+
 def dashboard_refresh_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Publish the dashboard, run the weekly load and publish again; the scorecards before and after."""
     register, board = working_register(spark, data_dir), scratch_store(spark, "dashboard")

@@ -1,6 +1,6 @@
 """The results of ``reporting`` in DuckDB SQL."""
 
-from kinroll.queries.common_sql import RUN_DATE, stripped
+from kinroll.queries.common_sql import RUN_DATE, age_group, age_on, stripped
 from kinroll.queries.weekly_sql import LOAD_STEPS
 
 _ACTIVE_FAMILIES = "(FROM children WHERE is_active) child JOIN (FROM parents WHERE is_active) parent USING (parent_id)"
@@ -82,6 +82,12 @@ FROM {_ACTIVE_FAMILIES}
 WHERE contains(lower(concat_ws('|', child.full_name, parent.full_name, email, phone_number)), 'ven')
 """
 
+CHILDREN_DUE_TO_MOVE = f"""
+SELECT child_id, child.full_name AS child_name, parent.full_name AS parent_name, phone_number AS parent_phone,
+    age_group AS stored_age_group, {age_group(age_on(RUN_DATE))} AS due_age_group
+FROM {_ACTIVE_FAMILIES} WHERE date_of_birth IS NOT NULL AND due_age_group IS DISTINCT FROM age_group
+"""
+
 EXPORTED_PARENTS = """
 SELECT parent_id, nullif(p.full_name, '') AS full_name, nullif(email, '') AS email,
     nullif(phone_number, '') AS phone_number, nullif(address, '') AS address, p.created_at, p.is_active,

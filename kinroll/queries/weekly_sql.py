@@ -109,6 +109,13 @@ def _counters(where: str = "true") -> str:
         {size("new_attendance")} AS attendance_recorded, {size("screened")} - {size("submissions")} AS errors"""
 
 
+def counters_by_export(run_date: str) -> str:
+    return f"""
+    WITH {load_steps(order="export_date, response_id", run_date=run_date)}
+    SELECT exported AS export_date, {_counters("export_date = exported")}
+    FROM (SELECT DISTINCT export_date AS exported FROM form_responses)"""
+
+
 LOAD_STEPS = load_steps()
 
 CLEAN_SUBMISSIONS = f"""
@@ -145,11 +152,7 @@ FROM merged_attendance
 
 RUN_COUNTERS = f"WITH {LOAD_STEPS} SELECT {_counters()}"
 
-COUNTERS_BY_EXPORT = f"""
-WITH {load_steps(order="export_date, response_id", run_date="export_date")}
-SELECT exported AS export_date, {_counters("export_date = exported")}
-FROM (SELECT DISTINCT export_date AS exported FROM form_responses)
-"""
+COUNTERS_BY_EXPORT = counters_by_export(run_date="export_date")
 
 COUNTERS_OF_TWO_RUNS = f"""
 WITH {LOAD_STEPS}, first_run AS (

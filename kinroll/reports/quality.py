@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinroll.functions.text import is_empty, stored_length
-from kinroll.model import VISIT_KEY, Table
-from kinroll.operators.constraints import any_of
+from kinroll.model import VISIT_KEY, Table, Tables
+from kinroll.operators.constraints import any_of, row_rules
 from kinroll.operators.joins import lookup
-from kinroll.operators.reshape import named, stack
+from kinroll.operators.reshape import named, ones, stack, stack_labelled, tally
 
 
 def missing_values(rows: DataFrame, table: Table, row_id: str = "line_id") -> DataFrame:
@@ -73,6 +73,23 @@ def link_audit(rows: DataFrame, owners: DataFrame, foreign_key: str) -> DataFram
     return _used_ids(rows, owners, foreign_key).agg(*figures).withColumn("passed", F.col("orphan_ids") == 0)
 
 
+def audit_tables(tables: Tables) -> DataFrame:
+    """For each table and constraint, the number of stored rows that break it.
+
+    Parquet enforces nothing, so this is how tables written by other tools are vetted before adoption.
+    """
+
+    def violations(table: Table, rows: DataFrame) -> DataFrame:
+        parts = [rows.select(*named(**row_rules(table, rows.columns)))]
+        for key in table.unique_keys:
+            parts.append(rows.dropna(subset=key).groupBy(*key).count().selectExpr("count - 1 AS duplicate"))
+        if table.owner:
+            parts.append(ones(orphan_rows(rows, tables.of(table.owner), table.owner.id_column), "no_owner"))
+        return tally(parts).unpivot([], None, "rule", "violations")
+
+    return stack_labelled("table_name", {table.name: violations(table, rows) for table, rows in tables.items()})
+
+
 def hard_to_reach(parents: DataFrame) -> DataFrame:
     """Parents with neither an email nor a primary phone. The constraint is milder: it takes a secondary one."""
     return parents.where(is_empty(F.col("email")) & is_empty(F.col("phone_number")))

@@ -23,10 +23,11 @@ CSV = FileFormat(
         "header": True,
         "enforceSchema": False,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
         "columnNameOfCorruptRecord": UNREADABLE_LINE,
         # With a marker that text never holds, only an unquoted empty cell is null and "" stays empty text.
-        "nullValue": "\0",
+        "nullValue": "\0null\0",
     },
     write_options={
         "header": True,

@@ -12,6 +12,7 @@ is ever deleted or changed in place. A store takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from kinroll.session import concurrently
 from kinroll.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 Progress = Callable[[str], None]
 
 
@@ -154,6 +157,7 @@ class Draft:
         written = {name: [*self._paths.get(name, []), f"{self._folder}/{name}"] for name in self._pending}
         manifest = dict(version=version, schemas=self._schemas, paths=self._paths | written, marks=self._marks)
         store.manifests.create_text(f"{version:010d}.json", json.dumps(manifest))
+        _log.info("Published version %d of %s", version, store.root)
         return Snapshot(store, **manifest)
 
 

@@ -57,7 +57,7 @@ def _parts(package: ZipFile, owner: str, by: str) -> dict[str, str]:
     parts = {}
     for link in _elements(package, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"]))
-        parts[posixpath.basename(link.attrib[by])] = target.lstrip("/")
+        parts[posixpath.basename(link.attrib[by]) if by == "Type" else link.attrib[by]] = target.lstrip("/")
     return parts
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kinroll.operators.tuning import use_all_cores
 from kinroll.plans.maintenance import stage_visits
 from kinroll.plans.weekly import WeeklyLoad
-from kinroll.sources.forms import read_submissions
+from kinroll.sources.forms import read_submissions, submission_order
 from kinroll.sources.store import Draft, Snapshot, Store
 from kinroll.streaming.batches import apply_batches
 
@@ -36,10 +36,10 @@ def stream_submissions(
 def stream_form_files(
     files: DataFrame, register: Store, checkpoint: str, clock: Clock, interval: str | None = None
 ) -> StreamingQuery:
-    """Run the weekly load on each batch of newly landed CSV exports, taken in the order of their names."""
+    """Run the weekly load on each batch of newly landed CSV exports."""
 
     def stage(state: Snapshot, batch: DataFrame) -> Draft:
-        load = WeeklyLoad.against(state, read_submissions(batch), clock(), order=["file_name", "record_index"])
+        load = WeeklyLoad.against(state, read_submissions(batch), clock(), order=submission_order(batch))
         return load.add_to(state.draft())
 
     return apply_batches(files, register, checkpoint, stage, interval)
