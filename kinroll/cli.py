@@ -107,7 +107,10 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a query over the register's tables, views and age functions."""
-    publishing.create_views(tables_of(_current(spark, args)), _now(args).date())
+    tables = tables_of(_current(spark, args))
+    for table, rows in tables.items():
+        rows.createOrReplaceTempView(table.name)
+    publishing.create_views(tables, _now(args).date())
     return spark.sql(args.query)
 
 

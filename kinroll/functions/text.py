@@ -17,23 +17,34 @@ WHITE_SPACE = (
 NULL_TOKENS = ("", "N/A", "None")
 
 
-def strip(text: Column) -> Column:
-    """Remove outer white space of any kind; Spark's ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(column: str) -> Column:
+    """A column's text without outer white space of any kind; Spark's ``trim`` removes only plain spaces.
+
+    Text that begins and ends in visible ASCII, as most does, skips the several times dearer ``btrim``.
+    """
+    text = f"`{column}`"
+    last_byte = f"substring(CAST({text} AS BINARY), -1)"
+    unpadded = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.expr(f"IF({unpadded}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
 def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def cell_value(cell: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """A raw cell as typed, or null if it is exactly one of the "no value" tokens."""
-    return F.when(~cell.isin(*null_tokens), cell)
+def holds_value(column: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """False if a raw cell is exactly one of the "no value" tokens, and null if it is null."""
+    return ~F.col(column).isin(*null_tokens)
+
+
+def cell_value(column: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """A raw cell as typed, or null if it holds no value."""
+    return F.when(holds_value(column, null_tokens), F.col(column))
 
 
-def cell_text(cell: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+def cell_text(column: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """A raw cell without its padding, or null if it holds no value or nothing but padding."""
-    return empty_to_null(strip(cell_value(cell, null_tokens)))
+    return empty_to_null(F.when(holds_value(column, null_tokens), strip(column)))
 
 
 def is_empty(text: Column) -> Column:
@@ -41,9 +52,9 @@ def is_empty(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
-def has_text(text: Column) -> Column:
+def has_text(column: str) -> Column:
     """True if there is anything besides white space."""
-    return text.isNotNull() & (strip(text) != "")
+    return F.col(column).isNotNull() & (strip(column) != "")
 
 
 def name_key(name: Column) -> Column:

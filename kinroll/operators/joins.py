@@ -14,10 +14,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     Spark broadcasts ``table`` if it finds it small enough. Otherwise adaptive execution splits a hot
     key's rows over many tasks, but only if the join has shuffles of its own: when an aggregation just
     before or after it shares its partitioning, the hot key silently stays in one task. An extra join
-    column, derived from the key, gives the join a partitioning that nothing else shares.
+    column, the key's hash, gives the join a partitioning that nothing else shares. It comes first, so that
+    the join sorts by a number even where the key is text.
     """
-    route = F.hash(F.col(key[0]).cast("string"))
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*key, "_route"], how)
+    route = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType.simpleString()) for name in key))
+    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), ["_route", *key], how)
     return joined.drop("_route")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinroll.functions.parsing import is_check_mark, parse_age
-from kinroll.functions.text import NULL_TOKENS, cell_text, cell_value, name_key, strip
+from kinroll.functions.text import NULL_TOKENS, cell_text, cell_value, holds_value, name_key, strip
 from kinroll.operators.joins import lookup
 from kinroll.operators.keys import first_per_key
 from kinroll.operators.reshape import named, unpivot_slots
@@ -22,7 +22,7 @@ _SLOT_CELLS = {cell: f"child{{n}}_{cell}" for cell in ("name", "age", "gender",
 
 def parent_rows(sheets: DataFrame, keep: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """The parent in each row. Details are neither trimmed nor checked; the import does the checking."""
-    return sheets.select(*keep, *(cell_value(F.col(name), null_tokens).alias(name) for name in PARENT_DETAILS))
+    return sheets.select(*keep, *(cell_value(name, null_tokens).alias(name) for name in PARENT_DETAILS))
 
 
 def named_slots(sheets: DataFrame, keep: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -31,22 +31,22 @@ def named_slots(sheets: DataFrame, keep: Sequence[str], null_tokens: Sequence[st
     ``age`` is 0 where the cell is blank, and null where it is not a number; ``age_cell`` is as typed.
     """
     slots = unpivot_slots(sheets, keep, _SLOT_CELLS).where(F.col("name").isNotNull())
-    age = parse_age(F.coalesce(cell_text(F.col("age"), null_tokens), F.lit("0")))
-    read = slots.withColumns({"full_name": cell_text(F.col("name"), null_tokens), "age_cell": F.col("age"), "age": age})
+    age = parse_age(F.coalesce(cell_text("age", null_tokens), F.lit("0")))
+    read = slots.withColumns({"full_name": cell_text("name", null_tokens), "age_cell": F.col("age"), "age": age})
     return evaluate_once(read.drop("name")).where(F.col("full_name").isNotNull())
 
 
 def clean_slots(slots: DataFrame, keep: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """The child in each of the :func:`named_slots` with a usable age, and whether it was ``checked_in``."""
     gender, needs, relationship = (
-        strip(cell_value(F.col(name), null_tokens)) for name in ("gender", "needs", "relationship")
+        F.when(holds_value(name, null_tokens), strip(name)) for name in ("gender", "needs", "relationship")
     )
     child = named(
         name_key=name_key(F.col("full_name")),
         gender=gender,
         special_needs=needs,
         relationship_to_parent=F.coalesce(relationship, F.lit("Child")),
-        checked_in=is_check_mark(strip(F.col("check_in"))),
+        checked_in=is_check_mark(strip("check_in")),
     )
     return slots.where(F.col("age").isNotNull()).select(*keep, "slot", "full_name", "age", *child)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kinroll.functions.dates import run_date
 from kinroll.functions.parsing import parse_age, parse_submission_date
-from kinroll.functions.text import NULL_TOKENS, cell_text, one_of
+from kinroll.functions.text import NULL_TOKENS, cell_text, one_of, strip
 from kinroll.model import CHILDREN, GENDERS, PARENTS, SERVICES, SLOTS
 from kinroll.operators.constraints import any_of, with_reasons
 from kinroll.operators.reshape import named, unpivot_slots
@@ -20,6 +20,8 @@ from kinroll.sources.layouts import FORM_FIELDS
 
 _SLOT_CELLS = {"child_name": "child{n}_name", "age": "child{n}_age", "gender": "child{n}_gender"}
 _SLOT_COLUMNS = [template.format(n=slot) for slot in SLOTS for template in _SLOT_CELLS.values()]
+_NAME_CELLS = [f"child{slot}_name" for slot in SLOTS]
+_JUDGED_CELLS = ["submitted", "your_name", "your_phone", "which_service", *_NAME_CELLS]
 
 
 @dataclass(frozen=True)
@@ -41,17 +43,17 @@ def screen_submissions(
     A submission without a timestamp is filed under the day of the run. Phones are only trimmed, so that
     leading zeros survive. The service matters only if a child is named.
     """
-    cells = {field.name: cell_text(F.col(field.name), options.null_tokens) for field in FORM_FIELDS}
-    trimmed = evaluate_once(raw.select(*keep, *named(**cells)))
+    cells = raw.select(*keep, *(field.name for field in FORM_FIELDS))
+    trimmed = evaluate_once(cells.withColumns({name: cell_text(name, options.null_tokens) for name in _JUDGED_CELLS}))
 
     submitted, service = F.col("submitted"), F.col("service_name")
-    child_names = [F.col(f"child{slot}_name") for slot in SLOTS]
+    child_names = [F.col(name) for name in _NAME_CELLS]
     day = F.when(submitted.isNull(), run_date(run_time)).otherwise(parse_submission_date(submitted))
     answers = named(
         attendance_date=day,
         parent_name=F.col("your_name"),
         parent_phone=F.col("your_phone"),
-        parent_gender=one_of(F.col("your_gender"), GENDERS, options.default_gender),
+        parent_gender=one_of(strip("your_gender"), GENDERS, options.default_gender),
         service_name=F.col("which_service"),
         child_count=sum(name.isNotNull().cast("int") for name in child_names),
     )
@@ -81,7 +83,7 @@ def child_slots(submissions: DataFrame, keep: Sequence[str], options: FormOption
     slots = unpivot_slots(submissions, keep, _SLOT_CELLS)
     return slots.where(F.col("child_name").isNotNull()).withColumns(
         {
-            "age": F.coalesce(parse_age(F.col("age")), F.lit(0)),
-            "gender": one_of(F.col("gender"), GENDERS, options.default_gender),
+            "age": F.coalesce(parse_age(cell_text("age", options.null_tokens)), F.lit(0)),
+            "gender": one_of(strip("gender"), GENDERS, options.default_gender),
         }
     )

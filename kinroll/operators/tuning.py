@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def use_all_cores(scan: DataFrame, *row_key: str) -> DataFrame:
-    """Spread a file scan by a unique key if it would leave most cores idle. Large inputs are left alone."""
+    """Spread a file scan by a unique key if it would leave cores idle. Large inputs are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores, *row_key)
 

@@ -44,7 +44,7 @@ class Migration:
 
     @cached_property
     def _keyed(self) -> DataFrame:
-        return self.rows.withColumn("original_id", cell_text(F.col(self.parent_key), self.null_tokens))
+        return self.rows.withColumn("original_id", cell_text(self.parent_key, self.null_tokens))
 
     @cached_property
     def _usable(self) -> DataFrame:
@@ -129,7 +129,7 @@ class Migration:
 
     def merged_sources(self) -> DataFrame:
         """How many rows, and how many different source ids, were merged under each ``original_id``."""
-        source_id = cell_text(F.col("source_id"), self.null_tokens)
+        source_id = cell_text("source_id", self.null_tokens)
         counts = named(source_rows=F.count("*"), source_ids=F.count_distinct(source_id))
         return self._usable.groupBy("original_id").agg(*counts)
 

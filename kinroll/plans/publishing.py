@@ -17,9 +17,8 @@ from kinroll.sources.store import Snapshot, Store
 
 
 def create_views(tables: Tables, as_of: date | None = None) -> None:
-    """Make the three tables, their three views and the age functions available to ``spark.sql``."""
+    """Make the register's three views and the age functions available to ``spark.sql``."""
     offered = {
-        **tables._asdict(),
         "vw_children_with_parents": views.children_with_parents(tables.children, tables.parents),
         "vw_attendance_detail": views.attendance_detail(tables),
         "vw_age_group_stats": views.age_group_stats(tables.children),

@@ -70,9 +70,9 @@ def migration_run(spark: SparkSession, data_dir: str, attendance_date: date = SH
 def workbook_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet of every .xlsx workbook as one wide table; unreadable files are reported beside it."""
     store, files = scratch_store(spark, "workbooks"), read_table(spark, data_dir, "workbook_files")
-    decoded = decode_workbooks(files)
+    decoded = decode_workbooks(files, fill_absent=False)
     store.current().draft().append("unreadable_files", unreadable_files(decoded)).publish()
-    return sheet_rows(decoded, fill_absent=False).drop("file_name")
+    return sheet_rows(decoded).drop("file_name")
 
 
 def workbook_migration_run(spark: SparkSession, data_dir: str, attendance_date: date = SHEETS_DATE) -> DataFrame:

@@ -75,5 +75,5 @@ def roster(children: DataFrame, parents: DataFrame, search: str | None = None) -
 def special_needs_roster(children: DataFrame, parents: DataFrame) -> DataFrame:
     """Registered children with a recorded need, and every way to reach their parent."""
     child = ["child_id", "child_name", "age", "age_group", "special_needs", "allergies"]
-    listed = active_families(children.where(has_text(F.col("special_needs"))), parents)
+    listed = active_families(children.where(has_text("special_needs")), parents)
     return listed.select(*child, "parent_name", "parent_phone", "secondary_phone", "parent_email")

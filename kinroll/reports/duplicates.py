@@ -14,7 +14,7 @@ from kinroll.session import materialize
 
 
 def _with_name(children: DataFrame) -> DataFrame:
-    name = name_key(strip(F.col("full_name"))).alias("name")
+    name = name_key(strip("full_name")).alias("name")
     return children.where(F.col("age").isNotNull()).select("child_id", "parent_id", "age", "full_name", name)
 
 
@@ -85,8 +85,9 @@ def linked_parents(parents: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
 
     The holders of a contact are linked only to the lowest of them, so a common one adds no pairs.
     """
-    values = [("phone", F.col("phone_number")), ("phone", F.col("secondary_phone_number")), ("email", F.lower("email"))]
-    contacts = F.array(*(F.struct(*named(kind=F.lit(kind), value=strip(value))) for kind, value in values))
+    phones = [("phone", strip(name)) for name in ("phone_number", "secondary_phone_number")]
+    values = [*phones, ("email", F.lower(strip("email")))]
+    contacts = F.array(*(F.struct(*named(kind=F.lit(kind), value=value)) for kind, value in values))
     held = parents.select("parent_id", F.inline(contacts)).where(F.col("value") != "")
     holders = held.groupBy("value", "kind").agg(*named(lowest=F.min("parent_id"), highest=F.max("parent_id")))
     links = lookup(held, holders.where("lowest < highest"), ["value", "kind"], "inner").where("parent_id > lowest")

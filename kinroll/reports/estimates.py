@@ -43,7 +43,7 @@ def frequent_phones(submissions: DataFrame, one_in: int = 1000) -> DataFrame:
     names at most ``2 * one_in`` candidates, among which every such phone must be; only those are counted.
     """
     phone = F.col("phone")
-    phones = evaluate_once(submissions.select(cell_text(F.col("your_phone")).alias("phone"))).dropna()
+    phones = evaluate_once(submissions.select(cell_text("your_phone").alias("phone"))).dropna()
     candidates = phones.freqItems(["phone"], support=0.5 / one_in).first()[0]
     counted = phones.groupBy(F.when(phone.isin(candidates), phone).alias("phone")).count()
     figures = named(submissions_estimate=F.col("count"), total_submissions=F.sum("count").over(Window.partitionBy()))

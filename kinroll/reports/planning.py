@@ -17,7 +17,7 @@ def class_sizes(attendance: DataFrame, children: DataFrame) -> DataFrame:
     """For each class at each service: its size, those who need extra care, and those who came for the first time."""
     check_ins = present(attendance)
     first_dates = check_ins.groupBy("child_id").agg(F.min("attendance_date").alias("first_date"))
-    care = named(has_needs=has_text(F.col("special_needs")), has_allergies=has_text(F.col("allergies")))
+    care = named(has_needs=has_text("special_needs"), has_allergies=has_text("allergies"))
     profiles = children.select("child_id", class_name(), *care).join(first_dates, "child_id")
     figures = named(
         children_present=F.count("*"),

@@ -22,6 +22,8 @@ SETTINGS = {
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM only interprets a generated method that is longer than this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A stream runs the same few dozen stages for every batch; keep their compiled code between batches.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -28,11 +28,12 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return landed_files(spark.read, folder, "*.xlsx")
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, fill_absent: bool = True) -> DataFrame:
     """Decode the workbooks in ``content`` once, for :func:`sheet_rows` and :func:`unreadable_files`.
 
     A workbook is a zip archive, so the file is the unit of work. A damaged one gives no rows at all, only
-    its ``problem``, and does not stop the others.
+    its ``problem``, and does not stop the others. With ``fill_absent``, the children of a sheet without a
+    gender column get the gender ``Unknown``.
     """
     described = files.drop("content").schema
     schema = T.StructType(described.fields + _DECODED.fields)
@@ -49,20 +50,19 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
                     rows = [file | {"problem": f"{type(error).__name__}: {error}"}]
                 yield from pa.Table.from_pylist(rows, arrow_schema).to_batches(max_chunksize=10_000)
 
-    return materialize(use_all_cores(files, *described.names).mapInArrow(decode, schema))
+    decoded = use_all_cores(files, *described.names).mapInArrow(decode, schema)
+    return materialize(decoded.select("*", *field_columns(SHEET_FIELDS, fill_absent)).drop("cells"))
 
 
-def sheet_rows(decoded: DataFrame, fill_absent: bool = True) -> DataFrame:
-    """The rows of all sheets as one wide table of text, each with its file, sheet and row number.
-
-    With ``fill_absent``, the children of a sheet without a gender column get the gender ``Unknown``.
-    """
-    rows = decoded.where(F.col("problem").isNull())
-    return rows.select("*", *field_columns(SHEET_FIELDS, fill_absent)).drop("cells", "problem")
+def sheet_rows(decoded: DataFrame) -> DataFrame:
+    """The rows of all sheets as one wide table of text, each with its file, sheet and row number."""
+    return decoded.where(F.col("problem").isNull()).drop("problem")
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("problem").isNotNull()).drop("sheet_index", "sheet_name", "row_index", "cells")
+    """Each file that is not a readable workbook, with its ``problem``."""
+    cells = (field.name for field in SHEET_FIELDS)
+    return decoded.where(F.col("problem").isNotNull()).drop("sheet_index", "row_index", "sheet_name", *cells)
 
 
 def read_sheet_csvs(spark: SparkSession, folder: str) -> DataFrame:
