@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kinroll.functions.text import is_empty, stored_length
 from kinroll.model import ATTENDANCE, CHILDREN, CONTACTS, PARENTS, Table
-from kinroll.operators.joins import flag_matches
+from kinroll.operators.joins import lookup
 
 Rules = Mapping[str, Column]
 
@@ -44,7 +44,7 @@ SPANNING_RULES = {
 
 
 def value_rules(table: Table, names: Collection[str]) -> Rules:
-    """The rules that judge each of the columns ``names`` on its own."""
+    """The rules that apply to each of the columns ``names`` on its own."""
     listed = [name for name in names if name in table.allowed]
     limited = [name for name in names if name in table.max_lengths and name not in listed]
     return {
@@ -72,8 +72,9 @@ def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
 def with_owner_rule(rows: DataFrame, rules: Rules, owner_ids: DataFrame) -> DataFrame:
     """Like :func:`with_reasons`, adding ``no_owner`` where a non-null foreign key is not in ``owner_ids``."""
     (foreign_key,) = owner_ids.columns
-    no_owner = F.col(foreign_key).isNotNull() & ~F.col("_owned")
-    return with_reasons(flag_matches(rows, owner_ids, "_owned"), {**rules, "no_owner": no_owner}).drop("_owned")
+    owned = lookup(rows, owner_ids.withColumn("_owned", F.lit(True)), [foreign_key])
+    no_owner = F.col(foreign_key).isNotNull() & F.isnull("_owned")
+    return owned.select(*rows.columns, reasons({**rules, "no_owner": no_owner}).alias("reasons"))
 
 
 def accepted(screened: DataFrame) -> DataFrame:

@@ -12,24 +12,17 @@ from kinroll.functions.dates import run_timestamp
 from kinroll.model import CHILDREN, Table
 
 
-def set_where(rows: DataFrame, condition: Column, **values: Column) -> DataFrame:
-    """SQL's ``UPDATE ... SET ... WHERE``: rows outside ``condition`` keep what they have."""
-    return rows.withColumns(
-        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-    )
-
-
-def derive_child_fields(children: DataFrame, written: Column) -> DataFrame:
-    """Derive age, age group and relationship of the ``written`` rows, as of their ``updated_at``.
+def derive_child_fields(children: DataFrame) -> DataFrame:
+    """Derive each child's age, age group and relationship as of its ``updated_at``.
 
     A birth date overrides the stated age. A child without any age keeps the group that it has.
     """
-    aged = set_where(children, written, age=F.coalesce(whole_years("date_of_birth", "updated_at"), "age"))
-    return set_where(
-        aged,
-        written,
-        age_group=F.when(F.col("age").isNull(), F.col("age_group")).otherwise(age_group("age")),
-        relationship_to_parent=filled_relationship(F.col("relationship_to_parent"), F.col("gender")),
+    aged = children.withColumn("age", F.coalesce(whole_years("date_of_birth", "updated_at"), "age"))
+    return aged.withColumns(
+        {
+            "age_group": F.when(F.col("age").isNull(), F.col("age_group")).otherwise(age_group("age")),
+            "relationship_to_parent": filled_relationship(F.col("relationship_to_parent"), F.col("gender")),
+        }
     )
 
 
@@ -42,11 +35,13 @@ def as_inserted(rows: DataFrame, table: Table, run_time: datetime | Column) -> D
         for field in table.schema
         if field.name not in rows.columns
     }
-    complete = rows.withColumns(omitted).select(*table.schema.names)
-    return derive_child_fields(complete, true) if table is CHILDREN else complete
+    return _written(rows.withColumns(omitted), table)
+
+
+def as_updated(rows: DataFrame, table: Table, run_time: datetime) -> DataFrame:
+    """Shape updated parents or children for ``table``. An update counts even if it changed no value."""
+    return _written(rows.withColumn("updated_at", run_timestamp(run_time)), table)
 
 
-def as_updated(rows: DataFrame, table: Table, written: Column, run_time: datetime) -> DataFrame:
-    """Finish an update of the ``written`` parents or children, even one that changed no value."""
-    stamped = set_where(rows, written, updated_at=run_timestamp(run_time))
-    return derive_child_fields(stamped, written) if table is CHILDREN else stamped
+def _written(rows: DataFrame, table: Table) -> DataFrame:
+    return (derive_child_fields(rows) if table is CHILDREN else rows).select(*table.schema.names)

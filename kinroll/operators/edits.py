@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinroll.functions.parsing import parse_integer, parse_iso_date
-from kinroll.model import CHILDREN, CONTACTS, PARENTS, Table, Tables
-from kinroll.operators.constraints import any_of, row_rules, with_reasons
-from kinroll.operators.derive import as_updated, set_where
-from kinroll.operators.joins import flag_matches, lookup
+from kinroll.model import ATTENDANCE, CHILDREN, CONTACTS, PARENTS, Table, Tables
+from kinroll.operators.constraints import any_of, refused, row_rules, with_reasons
+from kinroll.operators.derive import as_updated
+from kinroll.operators.joins import broadcast_if_few, lookup
+from kinroll.operators.reshape import named
+from kinroll.session import materialize
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -54,68 +56,54 @@ def try_edits(
     return with_reasons(edited, {"unreadable": any_of(unreadable), **row_rules(table, fields)})
 
 
-def update_rows(stored: DataFrame, table: Table, changes: DataFrame, run_time: datetime) -> DataFrame:
-    """Every stored row after a batch of updates, with its ``outcome`` and, if refused, the ``reasons``.
+def try_updates(stored: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
+    """The stored rows that a batch of updates targets, as edited, with the ``reasons`` to refuse them.
 
     The last change of each field wins. A row's winning changes are accepted or refused together.
     """
     fields = EDITABLE[table]
     winners = changes.where(is_update_of(fields)).groupBy(table.id_column).agg(*latest_edits(fields))
     tried = try_edits(
-        stored.withColumn("_stored", F.struct(*fields)).join(winners, table.id_column, "left"),
+        stored.join(winners, table.id_column),
         table,
         is_edited=lambda name: F.col(f"{name}_edit").isNotNull(),
         new_text=lambda name: F.col(f"{name}_edit.new_value"),
     )
-    untouched = F.coalesce(*(f"{name}_edit" for name in fields)).isNull()
-    outcome = F.when(untouched, "untouched").when(F.col("reasons") == "", "updated").otherwise("refused")
-    judged = tried.withColumn("outcome", outcome)
-    is_refused = F.col("outcome") == "refused"
-    restored = set_where(judged, is_refused, **{name: F.col(f"_stored.{name}") for name in fields})
-    updated = as_updated(restored, table, F.col("outcome") == "updated", run_time)
-    return updated.select(*table.schema.names, "outcome", F.when(is_refused, F.col("reasons")).alias("reasons"))
-
-
-def refused_updates(updated: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
-    """The distinct changes to the rows that :func:`update_rows` refused, each with its row's reasons."""
-    verdicts = updated.where(F.col("outcome") == "refused").select(table.id_column, "reasons")
+    return tried.select(*table.schema.names, "reasons")
+
+
+def refused_updates(tried: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
+    """The distinct changes to the rows that :func:`try_updates` refused, each with its row's reasons."""
+    verdicts = refused(tried).select(table.id_column, "reasons")
     return lookup(changes.where(is_update_of(EDITABLE[table])), verdicts, [table.id_column], "inner").distinct()
 
 
-def deactivate_rows(stored: DataFrame, table: Table, changes: DataFrame, run_time: datetime) -> DataFrame:
-    """Every stored row after a batch of soft deletes. Nothing cascades, so all history stays."""
+def deactivated(stored: DataFrame, table: Table, changes: DataFrame, run_time: datetime) -> DataFrame:
+    """The stored rows that a batch of soft deletes names, now inactive. Nothing cascades."""
     ids = changes.where(F.col("change_kind") == "deactivate").select(table.id_column).distinct()
-    named = F.col("_named")
-    switched = set_where(flag_matches(stored, ids, "_named"), named, is_active=F.lit(False))
-    return as_updated(switched, table, named, run_time).drop("_named")
+    named_rows = stored.join(ids, table.id_column, "left_semi")
+    return as_updated(named_rows.withColumn("is_active", F.lit(False)), table, run_time)
 
 
-def mark_removals(stored: Tables, changes: DataFrame) -> Tables:
-    """Add ``removed_by`` to every row: the first delete that takes it, or null if it stays.
+def find_removals(stored: Tables, changes: DataFrame) -> Tables:
+    """The id of each stored row that the deletes take, its ``cause``, and the first delete that took it.
 
-    A parent takes their children along, and a child its attendance. ``cause`` is ``direct`` where a
-    delete names the row itself, and ``cascade`` for other removed rows.
+    A parent takes their children along, and a child its attendance. The cause is ``direct`` wherever a
+    delete names the row itself, and otherwise ``cascade``.
     """
     deletes = changes.where(F.col("change_kind") == "delete")
-    marked: dict[Table, DataFrame] = {}
-    for table, rows in stored.items():
-        causes = []
-        if table.id_column in deletes.columns:
-            first = deletes.groupBy(table.id_column).agg(F.min(F.struct(*CHANGE_ORDER)).alias("direct"))
-            rows = rows.join(first, table.id_column, "left")
-            causes.append("direct")
-        if table.owner:
-            owners = marked[table.owner].select(table.owner.id_column, F.col("removed_by").alias("cascade"))
-            rows = lookup(rows, owners.dropna(), [table.owner.id_column])
-            causes.append("cascade")
-        marked[table] = rows.select(
-            *table.schema.names,
-            F.array_min(F.array(*causes)).alias("removed_by"),
-            F.coalesce(*(F.when(F.col(cause).isNotNull(), cause) for cause in causes)).alias("cause"),
-        )
-    return Tables(*marked.values())
-
-
-def remaining(marked: DataFrame) -> DataFrame:
-    """The rows of :func:`mark_removals` that no delete takes."""
-    return marked.where(F.col("removed_by").isNull()).drop("removed_by", "cause")
+
+    def direct(table: Table) -> DataFrame:
+        first = deletes.groupBy(table.id_column).agg(F.min(F.struct(*CHANGE_ORDER)).alias("removed_by"))
+        ids = stored.of(table).select(table.id_column)
+        return ids.join(first, table.id_column).withColumn("cause", F.lit("direct"))
+
+    def cascaded(table: Table, removed_owners: DataFrame) -> DataFrame:
+        owned = lookup(stored.of(table), broadcast_if_few(removed_owners), [table.owner.id_column], "inner")
+        return owned.select(table.id_column, "removed_by", F.lit("cascade").alias("cause"))
+
+    parents = materialize(direct(PARENTS))
+    either = direct(CHILDREN).unionByName(cascaded(CHILDREN, parents))
+    cause = F.max_by("cause", F.col("cause") == "direct")
+    children = materialize(either.groupBy("child_id").agg(*named(removed_by=F.min("removed_by"), cause=cause)))
+    return Tables(parents, children, cascaded(ATTENDANCE, children))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``table``, which holds each key once.
@@ -22,7 +24,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return joined.drop("_route")
 
 
-def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether a row's values occur in ``keys``, which holds each combination once."""
-    marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns)
-    return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Count rows of small, fixed width, and have them broadcast only if there are at most ``BROADCAST_ROWS``.
+
+    Spark overestimates the result of a join, and would shuffle a whole table to match a handful of ids.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids

@@ -19,11 +19,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinroll.functions.children import filled_relationship, whole_years
+from kinroll.functions.dates import run_timestamp
 from kinroll.functions.text import is_empty
 from kinroll.model import CHILDREN, CONTACTS, PARENTS, Table
-from kinroll.operators.constraints import SPANNING_RULES, reasons, refused, value_rules
-from kinroll.operators.derive import as_updated, set_where
-from kinroll.operators.edits import CHANGE_ORDER, EDITABLE, is_update_of, latest, remaining, try_edits
+from kinroll.operators.constraints import SPANNING_RULES, accepted, reasons, refused, value_rules
+from kinroll.operators.derive import as_updated
+from kinroll.operators.edits import CHANGE_ORDER, EDITABLE, is_update_of, latest, try_edits
 from kinroll.operators.joins import lookup
 from kinroll.operators.states import BLOCK_ROWS, with_state_before
 from kinroll.session import materialize
@@ -55,33 +57,39 @@ _FACTS = {
 
 
 class Replayed(NamedTuple):
-    """The remaining ``rows``, each with its number of ``refused_changes``, and the ``refused`` changes."""
+    """The final form of the remaining rows that were ``written`` to, and the ``refused`` changes with reasons."""
 
-    rows: DataFrame
+    written: DataFrame
     refused: DataFrame
 
 
 def replay_changes(
-    marked: DataFrame, table: Table, changes: DataFrame, run_time: datetime, block_rows: int = BLOCK_ROWS
+    stored: DataFrame,
+    removed: DataFrame,
+    table: Table,
+    changes: DataFrame,
+    run_time: datetime,
+    block_rows: int = BLOCK_ROWS,
 ) -> Replayed:
-    """Apply each distinct change in turn to parents or children from :func:`edits.mark_removals`."""
+    """Apply each distinct change in turn to stored parents or children, up to the moment they are ``removed``."""
     key, fields = table.id_column, EDITABLE[table]
     is_write = is_update_of(fields) | (F.col("change_kind") == "deactivate")
     writes = changes.where(is_write & F.col(key).isNotNull())
     longest = writes.groupBy(key).count().agg(F.max("count")).first()[0] or 0
 
-    targeted = lookup(writes.distinct(), marked.select(key, *fields, "removed_by"), [key], "inner")
-    in_time = targeted.where(F.col("removed_by").isNull() | (F.struct(*CHANGE_ORDER) < F.col("removed_by")))
-    events = _with_moves(in_time.drop("removed_by"), table)
-    placed = with_state_before(events, key, CHANGE_ORDER, longest, block_rows)
-    verdict = F.when(F.col("_field").isNull(), "").otherwise(_verdict(F.col("state"), table))
+    dated = lookup(writes.distinct(), removed.select(key, "removed_by"), [key])
+    in_time = dated.where(F.isnull("removed_by") | (F.struct(*CHANGE_ORDER) < F.col("removed_by")))
+    targeted = lookup(in_time.drop("removed_by"), stored.select(key, *fields), [key], "inner")
+    placed = with_state_before(_with_moves(targeted, table), key, CHANGE_ORDER, longest, block_rows)
+    verdict = F.when(F.isnull("_field"), "").otherwise(_verdict(F.col("state"), table))
     judged = materialize(placed.select(*changes.columns, *fields, "_field", "state", verdict.alias("reasons")))
 
-    final = _final_rows(remaining(marked), table, judged, run_time)
-    return Replayed(final, refused(judged).select(*changes.columns, "reasons"))
+    written = _final_rows(stored, table, accepted(judged), run_time).join(removed, key, "left_anti")
+    return Replayed(materialize(written), refused(judged).select(*changes.columns, "reasons"))
 
 
 def _edits(field: str) -> Column:
+    """Whether a write sets ``field``. Its ``_field`` is null if it is a soft delete, which is never refused."""
     return F.col("_field").eqNullSafe(field)
 
 
@@ -130,47 +138,45 @@ def _verdict(state: Column, table: Table) -> Column:
     )
 
 
-def _final_rows(stored: DataFrame, table: Table, judged: DataFrame, run_time: datetime) -> DataFrame:
-    is_accepted = F.col("reasons") == ""
-    finals = {name: latest(name, is_accepted & _edits(name)) for name in EDITABLE[table]}
+def _final_rows(stored: DataFrame, table: Table, applied: DataFrame, run_time: datetime) -> DataFrame:
+    """Give each field of a stored row the last value that an accepted change left in it."""
+    finals = {name: latest(name, _edits(name)) for name in EDITABLE[table]}
     if table is CHILDREN:
-        judged = _as_derived_at_the_time(judged, run_time)
-        finals |= _final_derived_values(is_accepted)
-    summary = judged.groupBy(table.id_column).agg(
-        *(final.alias(f"_{name}") for name, final in finals.items()),
-        F.some(is_accepted).alias("_written"),
-        F.some(F.col("_field").isNull()).alias("_deactivated"),
-        F.count_if(~is_accepted).alias("_refused"),
+        applied = _as_derived_at_the_time(applied, run_time)
+        finals |= _final_derived_values()
+    summary = applied.groupBy(table.id_column).agg(
+        *(final.alias(f"_{name}") for name, final in finals.items()), F.some(F.isnull("_field")).alias("_deactivated")
     )
-    edited = stored.join(summary, table.id_column, "left").withColumns(
-        {name: F.when(F.isnull(f"_{name}"), F.col(name)).otherwise(F.col(f"_{name}.{name}")) for name in finals}
-    )
-    switched = set_where(edited, F.col("_deactivated"), is_active=F.lit(False))
-    final = as_updated(switched, table, F.col("_written"), run_time)
-    return final.select(*table.schema.names, F.coalesce("_refused", F.lit(0)).alias("refused_changes"))
+    values = {name: F.when(F.isnull(f"_{name}"), F.col(name)).otherwise(F.col(f"_{name}.{name}")) for name in finals}
+    is_active = F.when(F.col("_deactivated"), False).otherwise(F.col("is_active"))
+    edited = stored.join(summary, table.id_column).withColumns({**values, "is_active": is_active})
+    return as_updated(edited, table, run_time)
 
 
-def _as_derived_at_the_time(judged: DataFrame, run_time: datetime) -> DataFrame:
+def _as_derived_at_the_time(applied: DataFrame, run_time: datetime) -> DataFrame:
     """Derive age and relationship for each change to a child, from the state that it met."""
     state = F.col("state")
-    gender_then = F.when(_FACTS[CHILDREN].holds(state, "gender"), "Female").otherwise("Male")
-    at_the_time = set_where(
-        judged,
-        state != 0,
-        date_of_birth=F.when(_edits("date_of_birth"), F.col("date_of_birth")),
-        gender=F.when(_edits("gender"), F.col("gender")).otherwise(gender_then),
+
+    def known(field: str) -> Column:
+        # A change carries the stored row with its own edit; after a first write only the edit is current.
+        return F.when((state == 0) | _edits(field), F.col(field))
+
+    gender = F.coalesce(known("gender"), F.when(_FACTS[CHILDREN].holds(state, "gender"), "Female"), F.lit("Male"))
+    dated = applied.withColumns({"date_of_birth": known("date_of_birth"), "updated_at": run_timestamp(run_time)})
+    return dated.withColumns(
+        {
+            "age": F.coalesce(whole_years("date_of_birth", "updated_at"), "age"),
+            "relationship_to_parent": filled_relationship(F.col("relationship_to_parent"), gender),
+        }
     )
-    blank = at_the_time.withColumns({"age_group": F.lit(None), "updated_at": F.lit(None)})
-    return as_updated(blank, CHILDREN, F.lit(True), run_time)
 
 
-def _final_derived_values(is_accepted: Column) -> dict[str, Column]:
+def _final_derived_values() -> dict[str, Column]:
     """A derived age outlives the birth date it came from, and a filled relationship a later change of gender."""
     state, relationship = F.col("state"), "relationship_to_parent"
     states_age = _edits("age") & ~_FACTS[CHILDREN].holds(state, "date_of_birth")
-    sets_age = (state == 0) | F.col("date_of_birth").isNotNull() | states_age
-    first_write = F.min(F.when(is_accepted, F.struct(*CHANGE_ORDER, relationship)))
+    first_write = F.min(F.struct(*CHANGE_ORDER, relationship))
     return {
-        "age": latest("age", is_accepted & sets_age),
-        relationship: F.coalesce(latest(relationship, is_accepted & _edits(relationship)), first_write),
+        "age": latest("age", (state == 0) | F.col("date_of_birth").isNotNull() | states_age),
+        relationship: F.coalesce(latest(relationship, _edits(relationship)), first_write),
     }

@@ -53,14 +53,16 @@ def clean_slots(slots: DataFrame, keep: Sequence[str], null_tokens: Sequence[str
 
 def lost_values(parents: DataFrame, key: str, order: str) -> DataFrame:
     """What keeping only each key's first row discards: for each detail, the differing later values."""
-    cells = parents.unpivot([key, order], list(PARENT_DETAILS), "column_name", "value")
-    seen = cells.groupBy(key, "column_name", "value").agg(F.min(order).alias(order))
-    kept = first_per_key(seen, [key, "column_name"], [order]).select(
-        key, "column_name", F.col("value").alias("kept_value")
-    )
-    compared = lookup(seen.where(F.col("value").isNotNull()), kept, [key, "column_name"], "inner")
-    return (
-        compared.where(~F.col("value").eqNullSafe(F.col("kept_value")))
-        .groupBy(key, "column_name", "kept_value")
-        .agg(*named(lost_values=F.count("*"), first_lost_row_id=F.min(order), first_lost_value=F.min_by("value", order)))
-    )
+    kept = first_per_key(parents, [key], [order]).select(key, F.struct(*PARENT_DETAILS).alias("kept"))
+    pairs = [
+        F.struct(*named(column_name=F.lit(name), kept_value=F.col(f"kept.{name}"), value=F.col(name)))
+        for name in PARENT_DETAILS
+    ]
+    differing = lookup(parents, kept, [key]).where(F.struct(*PARENT_DETAILS) != F.col("kept"))
+    value = F.col("value")
+    cells = differing.select(key, order, F.inline(F.array(*pairs)))
+    lost = cells.where(value.isNotNull() & ~value.eqNullSafe(F.col("kept_value")))
+
+    distinct = lost.groupBy(key, "column_name", "kept_value", "value").agg(F.min(order).alias(order))
+    figures = named(lost_values=F.count("*"), first_lost_row_id=F.min(order), first_lost_value=F.min_by(value, order))
+    return distinct.groupBy(key, "column_name", "kept_value").agg(*figures)

@@ -1,8 +1,8 @@
-"""Two steps that change no rows, only how much a job that cleans or decodes text has to compute."""
+"""Steps that never change a result, only how much a job has to read and compute for it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,16 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
     into it. It pushes nothing below a generator, and this one gives back exactly the row it was given.
     """
     return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def on_dates_of(batch: DataFrame, date_column: str, most_dates: int = 1000) -> Column:
+    """A filter that keeps at least the stored rows on a batch's dates, so that a scan skips the rest of history.
+
+    The dates are listed one by one, so a single very late row does not bring in every week since. A batch
+    with more than ``most_dates`` of them filters nothing.
+    """
+    days = batch.select(date_column).dropna().distinct().select(F.unix_date(date_column)).take(most_dates + 1)
+    if len(days) > most_dates:
+        return F.lit(True)
+    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
+    return F.expr(f"`{date_column}` IN ({listed})") if days else F.lit(False)

@@ -4,20 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinroll.model import ATTENDANCE, VISIT_KEY
 from kinroll.operators.constraints import value_rules, with_owner_rule
-from kinroll.operators.derive import set_where
-from kinroll.operators.joins import flag_matches
+from kinroll.operators.joins import lookup
 from kinroll.operators.keys import Numbered, assign_ids, first_per_key
-
-
-def within_dates_of(rows: DataFrame, date_column: str = "attendance_date") -> Column:
-    """A filter for the span of dates in ``rows``. Its literal bounds let a scan skip the rest of history."""
-    first, last = rows.agg(F.min(date_column).cast("string"), F.max(date_column).cast("string")).first()
-    return F.col(date_column).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+from kinroll.operators.reshape import named
 
 
 def screen_visits(lines: DataFrame, children: DataFrame) -> DataFrame:
@@ -31,20 +25,14 @@ def resolve_visits(lines: DataFrame, attendance: DataFrame, order: Sequence[str]
     A new visit is ``inserted``. A stored one is ``confirmed`` if it says present, and otherwise ``marked``.
     """
     wanted = first_per_key(lines.select(*VISIT_KEY, *order), VISIT_KEY, order)
-    stored = (
-        attendance.where(within_dates_of(lines))
-        .groupBy(*VISIT_KEY)
-        .agg(
-            F.min("attendance_id").alias("attendance_id"),
-            F.every(F.col("was_present").eqNullSafe(True)).alias("_present"),
-        )
-    )
-    outcome = F.when(F.col("_present").isNull(), "inserted").when(F.col("_present"), "confirmed")
-    matched = wanted.join(stored, list(VISIT_KEY), "left").withColumn("outcome", outcome.otherwise("marked"))
-    return assign_ids(matched.drop("_present"), "attendance_id", order, highest_id)
-
-
-def mark_present(attendance: DataFrame, visits: DataFrame) -> DataFrame:
-    """Set ``was_present`` on the rows of the given distinct visits, and change nothing else."""
-    flagged = flag_matches(attendance, visits.select(*VISIT_KEY), "_named")
-    return set_where(flagged, F.col("_named"), was_present=F.lit(True)).drop("_named")
+    known = named(attendance_id=F.min("attendance_id"), _present=F.every(F.col("was_present").eqNullSafe(True)))
+    matched = wanted.join(attendance.groupBy(*VISIT_KEY).agg(*known), list(VISIT_KEY), "left")
+    outcome = F.when(F.isnull("_present"), "inserted").when(F.col("_present"), "confirmed").otherwise("marked")
+    return assign_ids(matched.withColumn("outcome", outcome).drop("_present"), "attendance_id", order, highest_id)
+
+
+def marked_present(attendance: DataFrame, visits: DataFrame) -> DataFrame:
+    """The stored rows of the ``marked`` visits, now present and otherwise as they were."""
+    not_present = attendance.where(~F.col("was_present") | F.isnull("was_present"))
+    marked = lookup(not_present, visits.where(F.col("outcome") == "marked"), VISIT_KEY, "left_semi")
+    return marked.withColumn("was_present", F.lit(True))

@@ -52,8 +52,9 @@ def load_lines(register: Store, staged: Mapping[Table, DataFrame], run_time: dat
     for table, lines in staged.items():
         screened = _screen(lines, table, kept)
         kept[table] = materialize(_first_on_each_key(accepted(screened), table))
+        lost = screened.join(kept[table], "line_id", "left_anti")
         draft.append(table.name, as_inserted(kept[table], table, run_time))
-        draft.replace(rejected_name(table), screened.join(kept[table], "line_id", "left_anti").withColumn("reasons", reasons))
+        draft.replace(rejected_name(table), lost.withColumn("reasons", reasons))
     return draft.mark(scan_highest_ids(kept)).publish()
 
 

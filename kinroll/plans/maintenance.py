@@ -1,23 +1,28 @@
-"""Day-to-day changes to the register. Each job publishes one new version, quarantine included."""
+"""Day-to-day changes to the register. Each job publishes one new version, quarantine included.
+
+Jobs that change some stored rows rewrite only the files that hold them.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinroll.functions.dates import run_timestamp
 from kinroll.model import ATTENDANCE, CHILDREN, PARENTS, TABLES, VISIT_KEY, Table, Tables
 from kinroll.operators import edits
 from kinroll.operators.constraints import accepted, refused
-from kinroll.operators.derive import as_inserted, as_updated
+from kinroll.operators.derive import as_inserted, as_updated, derive_child_fields
 from kinroll.operators.find_or_create import Resolution, find_or_create_children, find_or_create_parents
 from kinroll.operators.joins import lookup
 from kinroll.operators.replay import replay_changes
-from kinroll.operators.reshape import stack
-from kinroll.operators.visits import mark_present, resolve_visits, screen_visits
+from kinroll.operators.reshape import stack_labelled
+from kinroll.operators.tuning import on_dates_of
+from kinroll.operators.visits import marked_present, resolve_visits, screen_visits
 from kinroll.session import concurrently, materialize
 from kinroll.sources.register import highest_ids, tables_of
 from kinroll.sources.store import Draft, Snapshot, Store
@@ -26,29 +31,37 @@ RECORDED_VISITS = "recorded_visits"
 REFUSED_CHANGES = "refused_changes"
 REJECTED_VISITS = "rejected_visits"
 
+_PEOPLE = (PARENTS, CHILDREN)
+
 
 def register_parents(register: Store, requests: DataFrame, run_time: datetime) -> DataFrame:
     """Find or create a parent for each request, by phone or email; returns the requests with their ids."""
     state = register.current()
     after = highest_ids(state, PARENTS)[PARENTS.id_column]
-    return _publish(state, PARENTS, find_or_create_parents(requests, state.read(PARENTS.name), after, run_time))
+    resolution = find_or_create_parents(requests, state.read(PARENTS.name), after, run_time)
+    return _publish_created(state, PARENTS, resolution)
 
 
 def register_children(register: Store, requests: DataFrame, run_time: datetime) -> DataFrame:
     """Find or create a child for each request, by parent, name and age; returns the requests with their ids."""
     state = register.current()
     stored, after = tables_of(state), highest_ids(state, CHILDREN)[CHILDREN.id_column]
-    return _publish(state, CHILDREN, find_or_create_children(requests, stored.children, stored.parents, after, run_time))
+    resolution = find_or_create_children(requests, stored.children, stored.parents, after, run_time)
+    return _publish_created(state, CHILDREN, resolution)
 
 
-def _publish(state: Snapshot, table: Table, resolution: Resolution) -> DataFrame:
+def _publish_created(state: Snapshot, table: Table, resolution: Resolution) -> DataFrame:
     draft = state.draft().append(table.name, resolution.created).mark({table.id_column: resolution.highest_id})
     draft.append_unseen(f"rejected_{table.name}_requests", resolution.rejected).publish()
     return resolution.requests
 
 
-@dataclass(frozen=True)
-class VisitBatch:
+def _overwrite(draft: Draft, table: Table, rows: DataFrame) -> Draft:
+    """Put ``rows`` in the place of the stored rows with the same ids."""
+    return draft.remove(table.name, rows.select(table.id_column)).append(table.name, rows)
+
+
+class VisitBatch(NamedTuple):
     """A ``draft`` that records a batch of lines, and each distinct visit's id and outcome."""
 
     draft: Draft
@@ -58,19 +71,17 @@ class VisitBatch:
 def stage_visits(state: Snapshot, lines: DataFrame, run_time: datetime) -> VisitBatch:
     """Insert the visits that ``lines`` name or, where they are stored, mark them present.
 
-    Only the files that hold a row to mark are rewritten. ``recorded_visits`` gets each valid line's id.
+    The dataset ``recorded_visits`` gets each valid line with the id of its visit.
     """
     screened = materialize(screen_visits(lines, state.read(CHILDREN.name)))
     valid = accepted(screened).select("line_id", *VISIT_KEY)
+    stored = state.read(ATTENDANCE.name).where(on_dates_of(valid, "attendance_date"))
     after = highest_ids(state, ATTENDANCE)[ATTENDANCE.id_column]
-    visits, highest_id = resolve_visits(valid, state.read(ATTENDANCE.name), ["line_id"], after)
+    visits, highest_id = resolve_visits(valid, stored, ["line_id"], after)
 
-    marked = visits.where(F.col("outcome") == "marked").select(*VISIT_KEY)
-    files = state.files_holding(ATTENDANCE.name, marked)
     inserted = as_inserted(visits.where(F.col("outcome") == "inserted"), ATTENDANCE, run_time)
     draft = (
-        state.draft()
-        .replace_files(ATTENDANCE.name, files, mark_present(state.read(ATTENDANCE.name, files), marked))
+        _overwrite(state.draft(), ATTENDANCE, materialize(marked_present(stored, visits)))
         .append(ATTENDANCE.name, inserted)
         .mark({ATTENDANCE.id_column: highest_id})
         .append(RECORDED_VISITS, lookup(valid, visits.select(*VISIT_KEY, "attendance_id"), VISIT_KEY))
@@ -87,66 +98,68 @@ def record_visits(register: Store, lines: DataFrame, run_time: datetime) -> Data
 
 
 def update_table(register: Store, table: Table, changes: DataFrame, run_time: datetime) -> DataFrame:
-    """Apply a batch of updates to parents or children; returns all their rows, each with its ``outcome``."""
+    """Apply a batch of updates to parents or children; returns each targeted row's id and ``outcome``."""
     state = register.current()
-    updated = materialize(edits.update_rows(state.read(table.name), table, changes, run_time))
-    draft = state.draft().replace(table.name, updated.select(*table.schema.names))
-    draft.append_unseen(REFUSED_CHANGES, edits.refused_updates(updated, table, changes)).publish()
-    return updated
-
-
-def refresh_ages(register: Store, run_time: datetime) -> DataFrame:
-    """Derive every child's age and class anew; returns the old and new values and whether the child ``moved``."""
-    state = register.current()
-    stored = state.read(CHILDREN.name).withColumns({"old_age": F.col("age"), "old_age_group": F.col("age_group")})
-    refreshed = as_updated(stored, CHILDREN, F.lit(True), run_time)
-    state.draft().replace(CHILDREN.name, refreshed.select(*CHILDREN.schema.names)).publish()
-    moved = ~F.col("age_group").eqNullSafe(F.col("old_age_group"))
-    return refreshed.select("child_id", "old_age", "age", "old_age_group", "age_group", moved.alias("moved"))
+    tried = materialize(edits.try_updates(state.read(table.name), table, changes))
+    quarantined = stack_labelled("table_name", {table.name: edits.refused_updates(tried, table, changes)})
+    draft = _overwrite(state.draft(), table, as_updated(accepted(tried), table, run_time))
+    draft.append_unseen(REFUSED_CHANGES, quarantined).publish()
+    outcome = F.when(F.col("reasons") == "", "updated").otherwise("refused")
+    return tried.select(table.id_column, outcome.alias("outcome"))
 
 
 def deactivate(register: Store, changes: DataFrame, run_time: datetime) -> Snapshot:
     """Soft-delete the parents and children that ``changes`` name. Attendance is not touched."""
     state = register.current()
     draft = state.draft()
-    for table in (PARENTS, CHILDREN):
-        draft.replace(table.name, edits.deactivate_rows(state.read(table.name), table, changes, run_time))
+    for table in _PEOPLE:
+        _overwrite(draft, table, materialize(edits.deactivated(state.read(table.name), table, changes, run_time)))
     return draft.publish()
 
 
+def _without(state: Snapshot, removed: Tables) -> Draft:
+    """A draft without the removed rows. It saves the highest ids, so that none is ever given out again."""
+    return (
+        state.draft()
+        .mark(highest_ids(state, *TABLES))
+        .remove(PARENTS.name, removed.parents.select("parent_id"))
+        .remove(CHILDREN.name, removed.children.select("child_id"))
+        .remove(ATTENDANCE.name, removed.children.select("child_id"))
+    )
+
+
 def delete(register: Store, changes: DataFrame) -> Tables:
-    """Remove the named parents and children with all that depends on them; returns the removed rows.
+    """Remove the named parents and children with all that depends on them; returns the removed ids."""
+    state = register.current()
+    removed = edits.find_removals(tables_of(state), changes)
+    _without(state, removed).publish()
+    return removed
 
-    The highest ids are saved first, so that a removed id is never given out again.
-    """
+
+def replay_log(register: Store, changes: DataFrame, run_time: datetime) -> DataFrame:
+    """Apply updates, soft deletes and deletes singly, in the order they were made; returns the refused ones."""
     state = register.current()
-    marked = edits.mark_removals(tables_of(state), changes)
-    draft = state.draft().mark(highest_ids(state, *TABLES))
-    for table, rows in marked.items():
-        draft.replace(table.name, edits.remaining(rows))
-    draft.publish()
-    return Tables(*(rows.where(F.col("cause").isNotNull()) for rows in marked))
+    stored = tables_of(state)
+    removed = edits.find_removals(stored, changes)
+    replays = (partial(replay_changes, stored.of(t), removed.of(t), t, changes, run_time) for t in _PEOPLE)
+    draft, parents, children = concurrently(register.spark, partial(_without, state, removed), *replays)
 
+    _overwrite(draft, PARENTS, parents.written)
+    _overwrite(draft, CHILDREN, children.written)
+    quarantined = stack_labelled("table_name", {PARENTS.name: parents.refused, CHILDREN.name: children.refused})
+    draft.append_unseen(REFUSED_CHANGES, quarantined).publish()
+    return quarantined
 
-def replay_log(register: Store, changes: DataFrame, run_time: datetime) -> Tables:
-    """Apply updates, soft deletes and deletes singly, in the order they were made; returns the final tables.
 
-    Parents and children come back with their number of ``refused_changes``.
-    """
+def refresh_ages(register: Store, run_time: datetime) -> DataFrame:
+    """Derive every child's age and class anew; returns the old and new values and whether the child ``moved``."""
     state = register.current()
-    marked = edits.mark_removals(tables_of(state), changes)
-    parents, children, marks = concurrently(
-        register.spark,
-        partial(replay_changes, marked.parents, PARENTS, changes, run_time),
-        partial(replay_changes, marked.children, CHILDREN, changes, run_time),
-        partial(highest_ids, state, *TABLES),
-    )
-    final = Tables(parents.rows, children.rows, edits.remaining(marked.attendance))
-    draft = state.draft().mark(marks)
-    for table, rows in final.items():
-        draft.replace(table.name, rows.select(*table.schema.names))
-    draft.append_unseen(REFUSED_CHANGES, stack([parents.refused, children.refused])).publish()
-    return final
+    before = {"old_age": F.col("age"), "old_age_group": F.col("age_group")}
+    stamped = state.read(CHILDREN.name).withColumns({**before, "updated_at": run_timestamp(run_time)})
+    refreshed = derive_child_fields(stamped)
+    state.draft().replace(CHILDREN.name, refreshed.drop(*before)).publish()
+    moved = ~F.col("age_group").eqNullSafe(F.col("old_age_group"))
+    return refreshed.select("child_id", "old_age", "age", "old_age_group", "age_group", moved.alias("moved"))
 
 
 def compact(register: Store) -> Snapshot:

@@ -15,15 +15,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinroll.model import ATTENDANCE, CHILDREN, PARENTS, TABLES, VISIT_KEY, Table, Tables
+from kinroll.model import ATTENDANCE, CHILDREN, PARENTS, SLOTS, TABLES, VISIT_KEY, Table, Tables
 from kinroll.operators.constraints import accepted, refused
 from kinroll.operators.derive import as_inserted
 from kinroll.operators.find_or_create import CHILD_KEY, with_name_key
-from kinroll.operators.joins import lookup
+from kinroll.operators.joins import BROADCAST_ROWS, lookup
 from kinroll.operators.keys import Numbered, first_per_key, match_or_number
 from kinroll.operators.reshape import named, ones, tally
 from kinroll.operators.submissions import FormOptions, child_slots, screen_submissions
-from kinroll.operators.visits import within_dates_of
+from kinroll.operators.tuning import on_dates_of
 from kinroll.session import materialize
 from kinroll.sources.forms import read_submissions, submission_order
 from kinroll.sources.register import highest_ids, tables_of
@@ -60,6 +60,11 @@ class WeeklyLoad:
         screened = screen_submissions(self.raw, keep, self.run_time, self.options)
         return materialize(screened.withColumn("raw", F.when(F.col("reasons") != "", F.col("raw"))))
 
+    @cached_property
+    def size(self) -> int:
+        """The number of submissions, rejected ones included."""
+        return self._screened.count()
+
     @cached_property
     def _slots(self) -> DataFrame:
         keep = [*self.order, "parent_phone", "service_name", "attendance_date"]
@@ -67,14 +72,18 @@ class WeeklyLoad:
         return with_name_key(slots.withColumnRenamed("child_name", "full_name"))
 
     def _resolve(self, table: Table, wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> Numbered:
+        highest_id, most_keys = self.highest_ids[table.id_column], self.size * len(SLOTS)
+        if most_keys <= min(BROADCAST_ROWS, highest_id // 10):
+            # A batch that is small, and far smaller than the table, picks its rows out during the scan.
+            stored = stored.join(F.broadcast(wanted.select(key[0]).distinct()), key[0], "left_semi")
         order = [name for name in (*self.order, "slot") if name in wanted.columns]
-        return match_or_number(wanted, stored, key, table.id_column, order, self.highest_ids[table.id_column])
+        return match_or_number(wanted, stored, key, table.id_column, order, highest_id)
 
     @cached_property
     def parents(self) -> Numbered:
         """Each submitted phone with its parent. Only primary phones match."""
-        details = named(phone_number=F.col("parent_phone"), full_name=F.col("parent_name"), gender=F.col("parent_gender"))
-        wanted = first_per_key(accepted(self._screened).select(*self.order, *details), ["phone_number"], self.order)
+        details = ["parent_phone AS phone_number", "parent_name AS full_name", "parent_gender AS gender"]
+        wanted = first_per_key(accepted(self._screened).selectExpr(*self.order, *details), ["phone_number"], self.order)
         return self._resolve(PARENTS, wanted, self.stored.parents, ["phone_number"])
 
     @cached_property
@@ -92,7 +101,7 @@ class WeeklyLoad:
         order = [*self.order, "slot"]
         visits = lookup(self._slots, self.children.rows.select(*_SUBMITTED_CHILD, "child_id"), _SUBMITTED_CHILD)
         wanted = first_per_key(visits.select(*VISIT_KEY, *order), VISIT_KEY, order)
-        stored = self.stored.attendance.where(within_dates_of(accepted(self._screened)))
+        stored = self.stored.attendance.where(on_dates_of(accepted(self._screened), "attendance_date"))
         return self._resolve(ATTENDANCE, wanted, stored, VISIT_KEY)
 
     def _created(self, table: Table) -> DataFrame:
@@ -106,9 +115,6 @@ class WeeklyLoad:
         """The refused submissions, whole and as typed, with their reasons."""
         return refused(self._screened).select("raw.*", "reasons")
 
-    def is_empty(self) -> bool:
-        return self._screened.isEmpty()
-
     def add_to(self, draft: Draft, tables: Sequence[Table] = TABLES) -> Draft:
         """Append the new rows and the rejected submissions. No stored row is rewritten."""
         for table in tables:
@@ -147,7 +153,7 @@ def load_submissions(
     """Load raw submissions into the register, as one new version. Empty input writes nothing."""
     state = register.current()
     load = WeeklyLoad.against(state, raw, run_time, order=order, options=options)
-    if not load.is_empty():
+    if load.size:
         load.add_to(state.draft()).publish(on_written)
     return load
 

@@ -82,10 +82,12 @@ WHERE c.is_active AND p.is_active AND days_attended >= 3 AND days_absent >= 28
 COHORT_RETENTION = """
 WITH months AS (
     SELECT *, min(month) OVER (PARTITION BY child_id) AS cohort_month
-    FROM (SELECT DISTINCT child_id, date_trunc('month', attendance_date)::DATE AS month FROM attendance WHERE was_present)
+    FROM (SELECT DISTINCT child_id, date_trunc('month', attendance_date)::DATE AS month FROM attendance
+        WHERE was_present)
 ), grid AS (
     SELECT cohort_month, count(DISTINCT child_id) AS cohort_size,
-        unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(month) FROM months))))::INT AS months_since
+        unnest(generate_series(0, date_diff('month', cohort_month,
+            (SELECT max(month) FROM months))))::INT AS months_since
     FROM months GROUP BY cohort_month
 )
 SELECT g.cohort_month, months_since, cohort_size, count(child_id) AS children_present,
@@ -96,7 +98,8 @@ GROUP BY g.cohort_month, months_since, cohort_size
 """
 
 BIRTHDAY_DUPLICATES = f"""
-WITH {_NAMED}, runs AS (SELECT *, age - dense_rank() OVER (PARTITION BY parent_id, name ORDER BY age) AS run FROM named),
+WITH {_NAMED}, runs AS (SELECT *, age - dense_rank() OVER (PARTITION BY parent_id, name ORDER BY age) AS run
+    FROM named),
 members AS (
     SELECT child_id, parent_id, min(child_id) OVER same AS kept_child_id, count(*) OVER same AS records,
         max(age) OVER same AS latest_age
@@ -122,7 +125,8 @@ WHERE a.child_id < b.child_id AND a.name <> b.name AND abs(length(a.name) - leng
 LINKED_PARENTS = f"""
 WITH RECURSIVE held AS (
     SELECT parent_id, unnest([
-        'phone ' || nullif({stripped("phone_number")}, ''), 'phone ' || nullif({stripped("secondary_phone_number")}, ''),
+        'phone ' || nullif({stripped("phone_number")}, ''),
+            'phone ' || nullif({stripped("secondary_phone_number")}, ''),
         'email ' || nullif(lower({stripped("email")}), '')]) AS contact
     FROM parents
 ), links AS (SELECT DISTINCT a.parent_id AS member, b.parent_id AS neighbour FROM held a JOIN held b USING (contact)),

@@ -34,7 +34,8 @@ def _import_steps(lines: str) -> str:
             if({NO_CONTACT}, 'no_contact', NULL)) AS reasons
         FROM {lines}parents
     ),
-    kept_parents AS MATERIALIZED (SELECT DISTINCT ON (parent_id) * FROM judged_parents WHERE reasons = '' ORDER BY line_id),
+    kept_parents AS MATERIALIZED (SELECT DISTINCT ON (parent_id) * FROM judged_parents WHERE reasons = ''
+        ORDER BY line_id),
     judged_children AS (
         SELECT *, {age_on(RUN_DATE)} AS years, concat_ws(',',
             if(child_id IS NULL OR parent_id IS NULL OR full_name IS NULL OR gender IS NULL, 'missing_value', NULL),
@@ -45,7 +46,8 @@ def _import_steps(lines: str) -> str:
         ) AS reasons
         FROM {lines}children
     ),
-    kept_children AS MATERIALIZED (SELECT DISTINCT ON (child_id) * FROM judged_children WHERE reasons = '' ORDER BY line_id),
+    kept_children AS MATERIALIZED (SELECT DISTINCT ON (child_id) * FROM judged_children WHERE reasons = ''
+        ORDER BY line_id),
     judged_attendance AS (
         SELECT *, concat_ws(',',
             if(attendance_id IS NULL OR child_id IS NULL OR service_name IS NULL OR attendance_date IS NULL,
@@ -85,13 +87,15 @@ LOADED_CHILDREN = f"WITH {IMPORT_STEPS} SELECT * FROM loaded_children"
 LOADED_ATTENDANCE = f"WITH {IMPORT_STEPS} SELECT * FROM loaded_attendance"
 
 REFUSED_LINES = f"WITH {IMPORT_STEPS} " + union_all(
-    f"""SELECT '{table}' AS table_name, line_id, unnest(split(coalesce(nullif(reasons, ''), 'duplicate'), ',')) AS reason
+    f"""SELECT '{table}' AS table_name, line_id,
+        unnest(split(coalesce(nullif(reasons, ''), 'duplicate'), ',')) AS reason
     FROM judged_{table} ANTI JOIN kept_{table} USING (line_id)"""
     for table in ID_COLUMNS
 )
 
 SIZES_AFTER_FIRST_LOAD = f"WITH {IMPORT_STEPS}, {load_steps(stored='loaded_')} " + union_all(
-    f"""SELECT '{table}' AS table_name, count(*) FILTER (NOT is_new) AS loaded_rows, count(*) FILTER (is_new) AS added_rows,
+    f"""SELECT '{table}' AS table_name, count(*) FILTER (NOT is_new) AS loaded_rows,
+        count(*) FILTER (is_new) AS added_rows,
         count(*) AS total_rows, count(DISTINCT {key}) AS distinct_ids
     FROM merged_{table}"""
     for table, key in ID_COLUMNS.items()
@@ -101,12 +105,14 @@ ROWS_LOST_IN_IMPORT = f"""
 WITH {MIGRATION_STEPS},
 exported_parents AS (SELECT parent_id AS line_id, * FROM migrated_parents),
 exported_children AS (
-    SELECT child_id AS line_id, NULL::DATE AS date_of_birth, * REPLACE (nullif(gender, '') AS gender) FROM migrated_children
+    SELECT child_id AS line_id, NULL::DATE AS date_of_birth, * REPLACE (nullif(gender, '') AS gender)
+        FROM migrated_children
 ),
 exported_attendance AS (SELECT attendance_id AS line_id, * FROM migrated_attendance),
 {_import_steps("exported_")}
 """ + union_all(
-    f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM exported_{table}) AS exported_rows, count(*) AS loaded_rows,
+    f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM exported_{table}) AS exported_rows,
+        count(*) AS loaded_rows,
         (SELECT count(*) FROM exported_{table}) - count(*) AS rejected_rows
     FROM loaded_{table}"""
     for table in ID_COLUMNS

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinroll.functions.children import register_sql_functions
-from kinroll.model import ATTENDANCE, CHILDREN, CONTACTS, PARENTS, VISIT_KEY
+from kinroll.model import ATTENDANCE, CHILDREN, CONTACTS, PARENTS, VISIT_KEY, Table
 from kinroll.operators.find_or_create import match_by_contact
 from kinroll.operators.joins import lookup
 from kinroll.operators.reshape import stack_labelled
 from kinroll.plans import maintenance
 from kinroll.queries.common import RUN_TIME, working_register
 from kinroll.sources.parquet import read_table, read_tables
+from kinroll.sources.store import Snapshot
 
 NEXT_AGE_REFRESH = datetime(2027, 2, 28, 18)
 
 
-def _people(parents: DataFrame, children: DataFrame) -> DataFrame:
-    """Parents and children in one list, each under its ``table_name`` and ``record_id``."""
-    both = {PARENTS: parents, CHILDREN: children}
-    renamed = {table.name: rows.withColumnRenamed(table.id_column, "record_id") for table, rows in both.items()}
+def _records(tables: Iterable[tuple[Table, DataFrame]]) -> DataFrame:
+    """Rows of several tables in one list, each under its ``table_name`` and ``record_id``."""
+    renamed = {table.name: rows.withColumnRenamed(table.id_column, "record_id") for table, rows in tables}
     return stack_labelled("table_name", renamed)
 
 
+def _people(state: Snapshot) -> DataFrame:
+    return _records((table, state.read(table.name)) for table in (PARENTS, CHILDREN))
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "record_changes")
 
@@ -57,18 +62,23 @@ def attendance_upsert(spark: SparkSession, data_dir: str, run_time: datetime = R
     return merged.drop("checked_in_by", "notes").fillna({"outcome": "untouched"})
 
 
+def _updated(spark: SparkSession, data_dir: str, table: Table, run_time: datetime) -> DataFrame:
+    """Update a table, and read it back with each row's ``outcome``."""
+    register = working_register(spark, data_dir, table)
+    outcomes = maintenance.update_table(register, table, _changes(spark, data_dir), run_time)
+    return register.current().read(table.name).join(outcomes, table.id_column, "left").fillna({"outcome": "untouched"})
+
+
 def parents_update(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The parents after a batch of edits, each marked as updated, refused or untouched."""
-    register = working_register(spark, data_dir, PARENTS)
-    updated = maintenance.update_table(register, PARENTS, _changes(spark, data_dir), run_time)
+    updated = _updated(spark, data_dir, PARENTS, run_time)
     details = ["full_name", "email", "gender", "phone_number", "secondary_phone_number", "address"]
     return updated.select("parent_id", *details, "updated_at", "outcome")
 
 
 def children_update(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The children after a batch of edits, with age, age group and relationship derived again."""
-    register = working_register(spark, data_dir, CHILDREN)
-    updated = maintenance.update_table(register, CHILDREN, _changes(spark, data_dir), run_time)
+    updated = _updated(spark, data_dir, CHILDREN, run_time)
     details = ["full_name", "date_of_birth", "age", "age_group", "gender", "special_needs", "relationship_to_parent"]
     return updated.select("child_id", *details, "updated_at", "outcome")
 
@@ -83,19 +93,21 @@ def deactivate_records(spark: SparkSession, data_dir: str, run_time: datetime =
     """All parents and children after a batch of soft deletes."""
     register = working_register(spark, data_dir, PARENTS, CHILDREN)
     state = maintenance.deactivate(register, _changes(spark, data_dir), run_time)
-    people = _people(state.read(PARENTS.name), state.read(CHILDREN.name))
-    return people.select("table_name", "record_id", "is_active", "updated_at", "age")
+    return _people(state).select("table_name", "record_id", "is_active", "updated_at", "age")
 
 
 def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete parents and children with everything that depends on them; each removed row and its cause."""
     removed = maintenance.delete(working_register(spark, data_dir), _changes(spark, data_dir))
-    listed = {table.name: rows.select(F.col(table.id_column).alias("record_id"), "cause") for table, rows in removed.items()}
-    return stack_labelled("table_name", listed)
+    return _records(removed.items()).select("table_name", "record_id", "cause")
 
 
 def change_log_replay(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The parents and children that remain after replaying the whole change log in order."""
-    final = maintenance.replay_log(working_register(spark, data_dir), _changes(spark, data_dir), run_time)
-    details = ["full_name", "gender", *CONTACTS, "age", "age_group", "relationship_to_parent", "is_active", "updated_at"]
-    return _people(final.parents, final.children).select("table_name", "record_id", *details, "refused_changes")
+    register, key = working_register(spark, data_dir), ["table_name", "record_id"]
+    refused = maintenance.replay_log(register, _changes(spark, data_dir), run_time)
+    target = F.when(F.col("table_name") == PARENTS.name, F.col("parent_id")).otherwise(F.col("child_id"))
+    refusals = refused.withColumn("record_id", target).groupBy(*key).agg(F.count("*").alias("refused_changes"))
+    details = ["full_name", "gender", *CONTACTS, "age", "age_group", "relationship_to_parent"]
+    people = _people(register.current()).select(*key, *details, "is_active", "updated_at")
+    return people.join(refusals, key, "left").fillna(0, ["refused_changes"])

@@ -48,7 +48,8 @@ WITH visits AS (
     WHERE service_name IN {SERVICES} AND attendance_date IS NOT NULL GROUP BY ALL
 )
 SELECT {VISIT}, attendance_id, check_in_time, check_out_time, if(line_id IS NULL, a.was_present, true) AS was_present,
-    created_at, CASE WHEN line_id IS NULL THEN 'untouched' WHEN a.was_present THEN 'confirmed' ELSE 'marked' END AS outcome
+    created_at, CASE WHEN line_id IS NULL THEN 'untouched' WHEN a.was_present THEN 'confirmed'
+        ELSE 'marked' END AS outcome
 FROM attendance a LEFT JOIN visits USING ({VISIT})
 UNION ALL
 SELECT {VISIT}, (SELECT coalesce(max(attendance_id), 0) FROM attendance) + row_number() OVER (ORDER BY line_id),
@@ -95,7 +96,8 @@ typed AS (
 ), updated AS (
     SELECT *, {age_on(RUN_DATE, "born", "stated")} AS years FROM typed
     WHERE (age IS NULL) = (stated IS NULL) AND (date_of_birth IS NULL) = (born IS NULL) AND years IS NOT NULL
-        AND full_name IS NOT NULL AND gender IN {GENDERS} AND NOT {longer_than(full_name=200, relationship_to_parent=50)}
+        AND full_name IS NOT NULL AND gender IN {GENDERS}
+            AND NOT {longer_than(full_name=200, relationship_to_parent=50)}
 )
 SELECT child_id, full_name, born AS date_of_birth, years AS age, {age_group("years")} AS age_group, gender,
     special_needs, {relationship()} AS relationship_to_parent, {RUN_TIME} AS updated_at, 'updated' AS outcome

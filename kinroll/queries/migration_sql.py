@@ -2,8 +2,17 @@
 
 from kinroll.queries.common_sql import cell, cell_text, stripped, union_all, whole_age
 
-_DETAILS = "full_name, email, gender, role_in_church, department_in_church, phone_number, secondary_phone_number, address"
-_DETAIL_CELLS = ", ".join(f"{cell(name)} AS {name}" for name in _DETAILS.split(", "))
+_DETAILS = (
+    "full_name",
+    "email",
+    "gender",
+    "role_in_church",
+    "department_in_church",
+    "phone_number",
+    "secondary_phone_number",
+    "address",
+)
+_DETAIL_CELLS = ", ".join(f"{cell(name)} AS {name}" for name in _DETAILS)
 _SLOTS = union_all(
     rf"""SELECT row_id, {n} AS slot, workbook_name, sheet_name, original_id, {cell_text(f"child{n}_name")} AS full_name,
         child{n}_age AS age_cell, coalesce({cell_text(f"child{n}_age")}, '0') AS age_text,
@@ -28,7 +37,8 @@ migrated_parents AS MATERIALIZED (
 named_slots AS MATERIALIZED (
     SELECT *, upper(full_name) AS name_key, {whole_age("age_text")} AS age FROM ({_SLOTS}) WHERE full_name IS NOT NULL
 ),
-kept_slots AS (SELECT s.*, parent_id FROM named_slots s JOIN migrated_parents USING (original_id) WHERE age IS NOT NULL),
+kept_slots AS (SELECT s.*, parent_id FROM named_slots s JOIN migrated_parents USING (original_id)
+    WHERE age IS NOT NULL),
 first_slots AS MATERIALIZED (
     SELECT row_number() OVER (ORDER BY row_id, slot) AS child_id, *
     FROM (SELECT DISTINCT ON (parent_id, name_key, age) * FROM kept_slots ORDER BY row_id, slot)
@@ -37,10 +47,12 @@ migrated_children AS (
     SELECT child_id, parent_id, full_name, age, gender, special_needs, relationship_to_parent FROM first_slots
 ),
 migrated_attendance AS (
-    SELECT row_number() OVER (ORDER BY min((s.row_id, s.slot))) AS attendance_id, child_id, s.sheet_name AS service_name,
+    SELECT row_number() OVER (ORDER BY min((s.row_id, s.slot))) AS attendance_id, child_id,
+        s.sheet_name AS service_name,
         DATE '2026-01-26' AS attendance_date, NULL::VARCHAR AS check_in_time, NULL::VARCHAR AS check_out_time,
         true AS was_present
-    FROM kept_slots s JOIN first_slots USING (parent_id, name_key, age) WHERE s.checked_in GROUP BY child_id, s.sheet_name
+    FROM kept_slots s JOIN first_slots USING (parent_id, name_key, age) WHERE s.checked_in GROUP BY child_id,
+        s.sheet_name
 ),
 rejects AS (
     SELECT row_id, 0 AS slot, workbook_name, sheet_name, 'missing_id' AS reason, NULL::VARCHAR AS bad_value
@@ -68,11 +80,12 @@ SELECT (SELECT count(*) FROM sheet_rows) AS source_rows,
 """
 
 LOST_VALUES = f"WITH {MIGRATION_STEPS} " + union_all(
-    f"""SELECT original_id, '{name}' AS column_name, kept.{name} AS kept_value, count(DISTINCT later.{name}) AS lost_values,
+    f"""SELECT original_id, '{name}' AS column_name, kept.{name} AS kept_value,
+        count(DISTINCT later.{name}) AS lost_values,
         min(later.row_id) AS first_lost_row_id, arg_min(later.{name}, later.row_id) AS first_lost_value
     FROM first_rows kept JOIN keyed later USING (original_id)
     WHERE later.{name} IS NOT NULL AND later.{name} IS DISTINCT FROM kept.{name} GROUP BY ALL"""
-    for name in _DETAILS.split(", ")
+    for name in _DETAILS
 )
 
 PARENTS_BY_PHONE = f"""

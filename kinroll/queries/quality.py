@@ -14,7 +14,9 @@ from kinroll.reports import quality
 from kinroll.sources.parquet import read_staged, read_stored, read_table
 
 
-def _in_each_staged_table(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
+def _in_each_staged_table(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Table], DataFrame]
+) -> DataFrame:
     found = {f"staged_{table.name}": check(lines, table) for table, lines in read_staged(spark, data_dir).items()}
     return stack_labelled("table_name", found)
 
@@ -36,7 +38,8 @@ def check_value_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_contact_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged parents without an email or any phone."""
-    return read_table(spark, data_dir, "staged_parents").where(lacks_contact()).select("line_id", "parent_id", "full_name")
+    found = read_table(spark, data_dir, "staged_parents").where(lacks_contact())
+    return found.select("line_id", "parent_id", "full_name")
 
 
 def check_age_present(spark: SparkSession, data_dir: str) -> DataFrame:

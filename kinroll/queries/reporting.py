@@ -90,7 +90,7 @@ def dashboard_refresh_run(spark: SparkSession, data_dir: str, run_time: datetime
     load_submissions(register, form_responses(spark, data_dir), run_time)
     after = publish_dashboard(register.current(), board, run_time.date())
     moments = {"before": before, "after": after}
-    return stack_labelled("moment", {name: board.read("dashboard_scorecards") for name, board in moments.items()})
+    return stack_labelled("moment", {name: shown.read("dashboard_scorecards") for name, shown in moments.items()})
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +98,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     export = export_tables(read_stored(spark, data_dir), scratch_folder(spark, "export"))
     parents, children, attendance = tables_of(export)
     under = named(child_rows=F.count("*"), attendance_rows=total(F.col("count")))
-    families = children.join(attendance.groupBy("child_id").count(), "child_id", "left").groupBy("parent_id").agg(*under)
+    with_visits = children.join(attendance.groupBy("child_id").count(), "child_id", "left")
+    families = with_visits.groupBy("parent_id").agg(*under)
     shown = parents.select("parent_id", "full_name", "email", "phone_number", "address", "created_at", "is_active")
     return shown.join(families, "parent_id", "left").fillna(0, ["child_rows", "attendance_rows"])

@@ -56,8 +56,10 @@ FROM attendance WHERE was_present GROUP BY service_name
 """
 
 WEEKLY_TREND = """
-WITH seen AS (SELECT date_trunc('week', attendance_date)::DATE AS week_start, child_id FROM attendance WHERE was_present),
-weeks AS (SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start FROM seen),
+WITH seen AS (SELECT date_trunc('week', attendance_date)::DATE AS week_start, child_id FROM attendance
+    WHERE was_present),
+weeks AS (SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+    FROM seen),
 counted AS (
     SELECT week_start, count(child_id) AS check_ins, count(DISTINCT child_id) AS children_present,
         lag(count(DISTINCT child_id)) OVER (ORDER BY week_start) AS previous

@@ -50,7 +50,8 @@ def ingest_rejects(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     screened = screen_submissions(form_responses(spark, data_dir), [F.struct("*").alias("raw")], run_time)
     draft = scratch_store(spark, "quarantine").current().draft()
     state = draft.append(weekly.REJECTED_SUBMISSIONS, refused(screened).select("raw.*", "reasons")).publish()
-    return state.read(weekly.REJECTED_SUBMISSIONS).select("response_id", "reasons", "submitted", "your_name", "your_phone")
+    quarantine = state.read(weekly.REJECTED_SUBMISSIONS)
+    return quarantine.select("response_id", "reasons", "submitted", "your_name", "your_phone")
 
 
 def _loaded(spark: SparkSession, data_dir: str, run_time: datetime, *tables: Table) -> DataFrame:
@@ -84,12 +85,14 @@ def ingest_attendance(spark: SparkSession, data_dir: str, run_time: datetime = R
 
 def weekly_ingest_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the whole weekly load; its seven counters."""
-    return weekly.load_submissions(working_register(spark, data_dir), form_responses(spark, data_dir), run_time).counters()
+    register, raw = working_register(spark, data_dir), form_responses(spark, data_dir)
+    return weekly.load_submissions(register, raw, run_time).counters()
 
 
 def form_files_ingest_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the weekly load straight from the landed CSV exports; the counters of each file."""
-    return weekly.load_form_files(working_register(spark, data_dir), read_table(spark, data_dir, "form_files"), run_time)
+    register, files = working_register(spark, data_dir), read_table(spark, data_dir, "form_files")
+    return weekly.load_form_files(register, files, run_time)
 
 
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

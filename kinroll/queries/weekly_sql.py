@@ -37,7 +37,8 @@ def load_steps(stored: str = "", order: str = "response_id", run_date: str = RUN
 
     def merged(table: str) -> str:
         return f"""merged_{table} AS (
-            SELECT *, false AS is_new FROM {stored}{table} UNION ALL BY NAME SELECT *, true AS is_new FROM new_{table})"""
+            SELECT *, false AS is_new FROM {stored}{table} UNION ALL BY NAME SELECT *, true AS is_new
+                FROM new_{table})"""
 
     return f"""
     trimmed AS MATERIALIZED (SELECT response_id, export_date, {_TRIMMED_CELLS} FROM form_responses),
@@ -157,7 +158,8 @@ COUNTERS_BY_EXPORT = counters_by_export(run_date="export_date")
 COUNTERS_OF_TWO_RUNS = f"""
 WITH {LOAD_STEPS}, first_run AS (
     SELECT {_counters()}, (SELECT count(*) FROM merged_parents) AS parent_rows,
-        (SELECT count(*) FROM merged_children) AS child_rows, (SELECT count(*) FROM merged_attendance) AS attendance_rows
+        (SELECT count(*) FROM merged_children) AS child_rows,
+            (SELECT count(*) FROM merged_attendance) AS attendance_rows
 )
 SELECT 1 AS run_number, * FROM first_run
 UNION ALL

@@ -26,7 +26,8 @@ def children_reached(attendance: DataFrame, sketch_bits: int = 15) -> DataFrame:
     )
     figures = named(check_ins=F.sum("rows"), children_estimate=F.hll_sketch_estimate(F.hll_union_agg("sketch")))
     labels = named(month_label=F.date_format("month", "yyyy-MM"), service_name=F.col("service"))
-    return monthly.cube("month", "service").agg(*figures).select(*labels, "check_ins", "children_estimate").fillna("all")
+    with_totals = monthly.cube("month", "service").agg(*figures)
+    return with_totals.select(*labels, "check_ins", "children_estimate").fillna("all")
 
 
 def stay_quantiles(attendance: DataFrame, children: DataFrame, accuracy: int = 2000) -> DataFrame:

@@ -133,7 +133,8 @@ def family_segments(
     ago, day = F.col("weeks_ago"), F.col("attendance_date")
     recent = attendance.where((day <= last_sunday) & (day > F.date_sub(F.lit(last_sunday), weeks * 7)))
     habits = named(frequency=F.size(F.collect_set(ago)) / weeks, staleness=F.min(ago) / weeks)
-    families = materialize(with_child(_sundays(recent, last_sunday), children, "parent_id").groupBy("parent_id").agg(*habits))
+    visits = with_child(_sundays(recent, last_sunday), children, "parent_id")
+    families = materialize(visits.groupBy("parent_id").agg(*habits))
 
     frequency, staleness = F.col("frequency"), F.col("staleness")
     points = _weighted_examples(families.drop("parent_id"), [frequency, staleness])

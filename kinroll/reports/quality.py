@@ -102,7 +102,8 @@ def reconcile_attendance(lines: DataFrame, attendance: DataFrame) -> DataFrame:
         first_flag = F.min_by("was_present", order).alias(f"{side}_flag")
         return rows.dropna(subset=VISIT_KEY).groupBy(*VISIT_KEY).agg(first_flag).withColumn(side, F.lit(True))
 
-    visits = flags(lines, "line_id", "staged").join(flags(attendance, "attendance_id", "stored"), list(VISIT_KEY), "full")
+    staged, stored = flags(lines, "line_id", "staged"), flags(attendance, "attendance_id", "stored")
+    visits = staged.join(stored, list(VISIT_KEY), "full")
     in_both, same = F.col("staged") & F.col("stored"), F.col("staged_flag").eqNullSafe(F.col("stored_flag"))
     counts = named(
         only_staged=F.count_if(F.isnull("stored")),

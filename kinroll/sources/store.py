@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinroll.operators.joins import broadcast_if_few, lookup
 from kinroll.session import concurrently
 from kinroll.sources.files import Folder
 
@@ -91,12 +92,6 @@ class Snapshot:
         schema = self.schema(name)
         return self.store.file_format.read(self.store.spark, self.paths[name] if files is None else files, schema)
 
-    def files_holding(self, name: str, keys: DataFrame) -> list[str]:
-        """The files of a dataset with a row that matches ``keys``. Only file names are collected."""
-        located = self.read(name).select(*keys.columns, "_metadata.file_path")
-        files = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-        return sorted(_plain_path(row.file_path) for row in files.collect())
-
     def draft(self) -> Draft:
         return Draft(self)
 
@@ -109,11 +104,13 @@ class Draft:
         self._folder = f"{base.store.root}/{base.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         self._schemas, self._paths, self._marks = dict(base.schemas), dict(base.paths), dict(base.marks)
         self._pending: dict[str, DataFrame] = {}
+        self._removed: dict[str, DataFrame] = {}
 
     def declare(self, name: str, schema: StructType, paths: Sequence[str] = ()) -> Draft:
         """Make a dataset consist of existing files, which stay where they are, or of none."""
         self._schemas[name], self._paths[name] = schema.jsonValue(), list(paths)
         self._pending.pop(name, None)
+        self._removed.pop(name, None)
         return self
 
     def append(self, name: str, rows: DataFrame) -> Draft:
@@ -133,12 +130,10 @@ class Draft:
     def replace(self, name: str, rows: DataFrame) -> Draft:
         return self.declare(name, rows.schema).append(name, rows)
 
-    def replace_files(self, name: str, files: Sequence[str], rows: DataFrame) -> Draft:
-        """Put ``rows`` in the place of some files of a dataset, and keep its other files as they are."""
-        if files:
-            stored = map(_plain_path, self._base.read(name).inputFiles())
-            self._paths[name] = sorted(set(stored) - set(files))
-        return self.append(name, rows)
+    def remove(self, name: str, ids: DataFrame) -> Draft:
+        """Leave out the stored rows that match one of the distinct ``ids``. Appended rows are not affected."""
+        self._removed[name] = self._removed[name].unionByName(ids) if name in self._removed else ids
+        return self.append(name, self._base.read(name, files=[]))
 
     def mark(self, marks: Mapping[str, int]) -> Draft:
         self._marks.update(marks)
@@ -148,18 +143,31 @@ class Draft:
         """Write all datasets, then make them visible at once. ``on_written`` hears of each finished one."""
         store, version = self._base.store, self._base.version + 1
 
-        def write(name: str) -> None:
-            store.file_format.write(self._pending[name], f"{self._folder}/{name}")
+        def write(name: str) -> list[str]:
+            rows, kept = self._pending[name], self._paths.get(name, [])
+            if name in self._removed:
+                survivors, kept = self._around_removed(name)
+                rows = survivors.unionByName(rows)
+            store.file_format.write(rows, f"{self._folder}/{name}")
             if on_written:
                 on_written(name)
+            return [*kept, f"{self._folder}/{name}"]
 
-        concurrently(store.spark, *(partial(write, name) for name in self._pending))
-        written = {name: [*self._paths.get(name, []), f"{self._folder}/{name}"] for name in self._pending}
-        manifest = dict(version=version, schemas=self._schemas, paths=self._paths | written, marks=self._marks)
+        written = concurrently(store.spark, *(partial(write, name) for name in self._pending))
+        paths = self._paths | dict(zip(self._pending, written))
+        manifest = dict(version=version, schemas=self._schemas, paths=paths, marks=self._marks)
         store.manifests.create_text(f"{version:010d}.json", json.dumps(manifest))
         _log.info("Published version %d of %s", version, store.root)
         return Snapshot(store, **manifest)
 
+    def _around_removed(self, name: str) -> tuple[DataFrame, list[str]]:
+        """The other rows of the files that hold a removed one, and the files that can stay as they are."""
+        stored, ids = self._base.read(name), broadcast_if_few(self._removed[name])
+        located = lookup(stored.select(*ids.columns, "_metadata.file_path"), ids, ids.columns, "left_semi")
+        touched = {_plain_path(row.file_path) for row in located.select("file_path").distinct().collect()}
+        kept = sorted(set(map(_plain_path, stored.inputFiles())) - touched) if touched else self._paths[name]
+        return lookup(self._base.read(name, sorted(touched)), ids, ids.columns, "left_anti"), kept
+
 
 def _plain_path(uri: str) -> str:
     """Spark reports files as percent-encoded URIs, but takes them back only as plain paths."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kinroll.model import CONTACTS
 from kinroll.operators.edits import is_update_of, latest_edits
 from kinroll.operators.reshape import named, stack
-from kinroll.operators.visits import within_dates_of
+from kinroll.operators.tuning import on_dates_of
 from kinroll.session import materialize
 from kinroll.sources.store import Draft, Snapshot, Store
 from kinroll.streaming.batches import apply_batches
@@ -29,19 +29,21 @@ def stream_contacts(
     """
 
     def stage(state: Snapshot, batch: DataFrame) -> Draft:
-        edits = batch.where(is_update_of(CONTACTS)).distinct()
-        edits = materialize(edits.withColumn("changed_on", F.col("changed_at").cast("date")))
-        files, listed = [], []
+        edits = batch.where(is_update_of(CONTACTS)).withColumn("changed_on", F.col("changed_at").cast("date"))
+        draft, unseen, listed = state.draft(), edits.distinct(), []
+        if _APPLIED in state:
+            applied = state.read(_APPLIED).where(on_dates_of(edits, "changed_on"))
+            unseen = unseen.join(applied, "change_id", "left_anti")
+        unseen = materialize(unseen)
+        arrived = unseen.groupBy("parent_id").agg(*latest_edits(CONTACTS), F.count("*").alias("changes"))
         if CONTACT_LIST in state:
-            files = state.files_holding(CONTACT_LIST, edits.select("parent_id").distinct())
-            listed = [state.read(CONTACT_LIST, files).select("parent_id", *_EDITS, "changes")]
-            applied = state.read(_APPLIED).where(within_dates_of(edits, "changed_on"))
-            edits = edits.join(applied, "change_id", "left_anti")
-        arrived = edits.groupBy("parent_id").agg(*latest_edits(CONTACTS), F.count("*").alias("changes"))
+            listed = [state.read(CONTACT_LIST).join(arrived, "parent_id", "left_semi")]
+            draft.remove(CONTACT_LIST, arrived.select("parent_id"))
+
         newest = named(**{name: F.max(name) for name in _EDITS}, changes=F.sum("changes"))
         merged = stack([*listed, arrived]).groupBy("parent_id").agg(*newest)
-        draft = state.draft().append(_APPLIED, edits.select("change_id", "changed_on"))
-        return draft.replace_files(CONTACT_LIST, files, _with_current_values(merged, parents))
+        draft.append(CONTACT_LIST, _with_current_values(merged, parents))
+        return draft.append(_APPLIED, unseen.select("change_id", "changed_on"))
 
     return apply_batches(changes, store, checkpoint, stage, interval)
 

@@ -14,8 +14,7 @@ from kinroll.functions.text import name_key
 from kinroll.operators.constraints import accepted
 from kinroll.operators.reshape import named, tally
 from kinroll.operators.submissions import child_slots, screen_submissions
-from kinroll.operators.tuning import use_all_cores
-from kinroll.operators.visits import within_dates_of
+from kinroll.operators.tuning import on_dates_of, use_all_cores
 from kinroll.reports.common import active, class_name, present, with_child
 from kinroll.session import materialize
 from kinroll.sources.store import Draft, Snapshot, Store
@@ -41,7 +40,7 @@ def _count_unseen(
     )
     unseen = rows.select(*group, F.inline(F.array(*marks))).distinct()
     if _COUNTED in state:
-        unseen = unseen.join(state.read(_COUNTED).where(within_dates_of(rows, group[0])), unseen.columns, "left_anti")
+        unseen = unseen.join(state.read(_COUNTED).where(on_dates_of(rows, group[0])), unseen.columns, "left_anti")
     unseen = materialize(unseen)
     flags = unseen.select(*group, *((F.col("counter") == counter).alias(counter) for counter in identities))
     return state.draft().append(_COUNTED, unseen.sortWithinPartitions(group[0])), flags
@@ -83,6 +82,7 @@ def stream_weekly_attendance(
         so_far = [state.read(WEEKLY_ATTENDANCE).drop("attendance_rate")] if WEEKLY_ATTENDANCE in state else []
         counts = tally([*so_far, visits.select(*group, "check_ins"), added], group)
         rate = percent(F.col("children_present"), F.col("registered")).alias("attendance_rate")
-        return draft.replace(WEEKLY_ATTENDANCE, counts.join(registered, "age_group", "left").select(*counts.columns, rate))
+        rated = counts.join(registered, "age_group", "left").select(*counts.columns, rate)
+        return draft.replace(WEEKLY_ATTENDANCE, rated)
 
     return apply_batches(attendance, store, checkpoint, stage, interval)

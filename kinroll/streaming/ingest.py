@@ -49,4 +49,8 @@ def stream_visits(
     lines: DataFrame, register: Store, checkpoint: str, clock: Clock, interval: str | None = None
 ) -> StreamingQuery:
     """Record check-ins as they arrive, in any order: new visits are inserted and stored ones marked present."""
-    return apply_batches(lines, register, checkpoint, lambda state, batch: stage_visits(state, batch, clock()).draft, interval)
+
+    def stage(state: Snapshot, batch: DataFrame) -> Draft:
+        return stage_visits(state, batch, clock()).draft
+
+    return apply_batches(lines, register, checkpoint, stage, interval)

@@ -74,7 +74,9 @@ def visit(attendance_id: int, child_id: int, day: date = NOW.date(), **values) -
 
 def submission(response_id: int, phone: str | None, *children: tuple | None, **values) -> dict:
     """A form answer; each child is (name, age, gender), or None for an empty slot."""
-    usual = dict(submitted="1/25/2026 9:00:00", your_name="A Parent", your_gender="Female", which_service="First Service")
+    usual = dict(
+        submitted="1/25/2026 9:00:00", your_name="A Parent", your_gender="Female", which_service="First Service"
+    )
     return {"response_id": response_id, "your_phone": phone, **usual, **_slots(children, "name age gender"), **values}
 
 
@@ -115,7 +117,9 @@ def workbook(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
     """An .xlsx file from each sheet's row XML. The parts are numbered against the order of the tabs."""
 
     def links(targets: Mapping[str, str]) -> str:
-        listed_links = (f'<Relationship Id="{to}" Type="{_LINKS}/{kind}" Target="{to}"/>' for to, kind in targets.items())
+        listed_links = (
+            f'<Relationship Id="{to}" Type="{_LINKS}/{kind}" Target="{to}"/>' for to, kind in targets.items()
+        )
         return f'<Relationships xmlns="{_PACKAGE}">{"".join(listed_links)}</Relationships>'
 
     parts = {name: f"worksheets/sheet{len(sheets) - place}.xml" for place, name in enumerate(sheets)}
@@ -123,10 +127,14 @@ def workbook(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as package:
         package.writestr("_rels/.rels", links({"xl/workbook.xml": "officeDocument"}))
-        package.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>')
+        package.writestr(
+            "xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+        )
         targets = dict.fromkeys(parts.values(), "worksheet") | {"/xl/strings.xml": "sharedStrings"}
         package.writestr("xl/_rels/workbook.xml.rels", links(targets))
         package.writestr("xl/strings.xml", f'<sst xmlns="{_MAIN}">{shared_strings}</sst>')
         for name, rows in sheets.items():
-            package.writestr(f"xl/{parts[name]}", f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>')
+            package.writestr(
+                f"xl/{parts[name]}", f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+            )
     return content.getvalue()

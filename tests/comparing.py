@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from kinroll.session import concurrently
 from kinroll.sources.layouts import SCHEMAS
 
 
@@ -42,3 +45,16 @@ def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) ->
     actual, expected = actual.toArrow() if isinstance(actual, DataFrame) else actual, run_sql(data_dir, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected.to_pylist())
+
+
+def assert_query_matches_sql(spark: SparkSession, query: Callable, data_dirs: Mapping[str, str], sql: str) -> None:
+    """Compare a query with its SQL on several data folders side by side, each in a session of its own."""
+
+    def compare(label: str) -> None:
+        try:
+            assert_matches_sql(query(spark.newSession(), data_dirs[label]), data_dirs[label], sql)
+        except Exception as error:
+            error.add_note(f"on the {label} tables")
+            raise
+
+    concurrently(spark, *(partial(compare, label) for label in data_dirs))

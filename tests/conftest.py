@@ -53,7 +53,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, odd_dir, empty_dir) -> dict[str, str]:
+    """Three data folders: realistic, as awkward as the schemas allow, and without rows."""
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request) -> str:
-    """Each of three data folders in turn: realistic, as awkward as the schemas allow, and without rows."""
-    return request.getfixturevalue(f"{request.param}_dir")
+def data_dir(request, data_dirs) -> str:
+    return data_dirs[request.param]

@@ -26,8 +26,26 @@ TIMESTAMPS = [
     *("2/22/2026 9:05:03", "02/22/2026", "2026-03-01T23:59:59", " 2025-12-28 7:00:00\n", "2/29/2024", "1/1/1500"),
     *("2/29/2025", "13/1/2026", "2026-3-1", "2026-03-01 24:00:00", "3/1/2026 9:5:00", "3/1/26", "0000-01-01", "soon"),
 ]
-TIMES = ["09:00:00", "09:00:00", "09:30:00", "10:00:00", "23:59:59", "00:00:00", "9:00:00", "24:00:00", "10:00:00\n", ""]
-BIRTH_DATES = [date(2020, 2, 29), date(2020, 3, 1), date(2020, 3, 2), date(2013, 2, 28), date(2026, 9, 9), date(2029, 1, 1)]
+TIMES = [
+    "09:00:00",
+    "09:00:00",
+    "09:30:00",
+    "10:00:00",
+    "23:59:59",
+    "00:00:00",
+    "9:00:00",
+    "24:00:00",
+    "10:00:00\n",
+    "",
+]
+BIRTH_DATES = [
+    date(2020, 2, 29),
+    date(2020, 3, 1),
+    date(2020, 3, 2),
+    date(2013, 2, 28),
+    date(2026, 9, 9),
+    date(2029, 1, 1),
+]
 EDITS = {
     "full_name": ["Edited", "", None, "é" * 201],
     "gender": ["Male", "Female", "female", None],
@@ -118,7 +136,9 @@ class _Maker:
         return row | self.slots(gender=self.gender)
 
     def slots(self, **cells: Callable) -> dict:
-        cells |= dict(name=lambda: self.any(NAMES + [None] * 6, ODD_TEXT, BLANKS), age=lambda: self.any(AGE_CELLS, BLANKS))
+        cells |= dict(
+            name=lambda: self.any(NAMES + [None] * 6, ODD_TEXT, BLANKS), age=lambda: self.any(AGE_CELLS, BLANKS)
+        )
         return {f"child{slot}_{part}": make() for slot in SLOTS for part, make in cells.items()}
 
     def sheet_cells(self) -> dict:
@@ -139,7 +159,9 @@ class _Maker:
         if kind == "delete":
             ids = {name: value + 1 for name, value in ids.items()}
         edit = dict(field_name=field, new_value=self.random.choice(EDITS[field]))
-        return dict(change_id=change_id, changed_at=self.moment(), change_kind=kind, **edit) | {n: ids[n] for n in target}
+        return dict(change_id=change_id, changed_at=self.moment(), change_kind=kind, **edit) | {
+            n: ids[n] for n in target
+        }
 
     def grid(self, fields: tuple[Field, ...], cells: Callable[[], dict]) -> list[list]:
         """A header and its rows, with columns shuffled, missing, repeated and unknown."""
@@ -153,11 +175,16 @@ class _Maker:
         header, *rows = self.grid(FORM_FIELDS, self.answers)
         text, quoting = io.StringIO(), self.random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         writer = csv.writer(text, lineterminator=self.random.choice(["\n", "\r\n"]), quoting=quoting)
-        writer.writerows([header, *(self.any([row], [row[:4], [*row, "surplus"], [], [None] * 3]) or [] for row in rows)])
-        return self.random.choice(["", "\ufeff"]) + text.getvalue().removesuffix(self.any([writer.dialect.lineterminator]) or "")
+        writer.writerows(
+            [header, *(self.any([row], [row[:4], [*row, "surplus"], [], [None] * 3]) or [] for row in rows)]
+        )
+        last_line_end = self.random.choice(["", writer.dialect.lineterminator])
+        return self.random.choice(["", "\N{BOM}"]) + text.getvalue().removesuffix(last_line_end)
 
     def workbook_file(self) -> bytes:
-        sheets = {name: sheet_xml(self.grid(SHEET_FIELDS, self.sheet_cells)) for name in (*SERVICES[::-1], "Notes & more")}
+        sheets = {
+            name: sheet_xml(self.grid(SHEET_FIELDS, self.sheet_cells)) for name in (*SERVICES[::-1], "Notes & more")
+        }
         return workbook({"Empty": "", **sheets})
 
 
@@ -170,7 +197,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
     def staged_visit() -> dict:
         key = dict(child_id=make.any(make.child_ids[:30], [404]), service_name=make.service())
-        return dict(attendance_id=make.any(list(range(200))), attendance_date=make.any([make.day()]), **key, **make.visit())
+        return dict(
+            attendance_id=make.any(list(range(200))), attendance_date=make.any([make.day()]), **key, **make.visit()
+        )
 
     tables = dict(
         parents=[make.stored(make.parent()) | dict(parent_id=n) for n in make.parent_ids],
@@ -181,7 +210,12 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ],
         staged_parents=[dict(line_id=n, parent_id=make.any([parent_id()]), **make.parent()) for n in range(120)],
         staged_children=[
-            dict(line_id=n, child_id=make.any(make.child_ids[:40]), parent_id=make.any([parent_id()], [405]), **make.child())
+            dict(
+                line_id=n,
+                child_id=make.any(make.child_ids[:40]),
+                parent_id=make.any([parent_id()], [405]),
+                **make.child(),
+            )
             for n in range(300)
         ],
         staged_attendance=[dict(line_id=n, **staged_visit()) for n in range(600)],
@@ -190,7 +224,12 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             dict(file_id=n, file_name=f"export {20 - n}.csv", content=make.form_file() if n else "") for n in range(16)
         ],
         sheet_rows=[
-            dict(row_id=n, workbook_name="book.xlsx", sheet_name=make.filled(list(SERVICES), ["Notes"]), **make.sheet_cells())
+            dict(
+                row_id=n,
+                workbook_name="book.xlsx",
+                sheet_name=make.filled(list(SERVICES), ["Notes"]),
+                **make.sheet_cells(),
+            )
             for n in range(200)
         ],
         workbook_files=[

@@ -70,9 +70,12 @@ def _written(row: dict, now: datetime) -> dict:
     return row | {"relationship_to_parent": row["relationship_to_parent"] or implied}
 
 
-def replay(changes: list[dict], parents: list[dict], children: list[dict], now: datetime) -> tuple[list[dict], set[int]]:
+def replay(
+    changes: list[dict], parents: list[dict], children: list[dict], now: datetime
+) -> tuple[list[dict], set[int]]:
     """The remaining parents and children, and the ids of the changes that some row refused."""
-    rows = {("parents", row["parent_id"]): row for row in parents} | {("children", row["child_id"]): row for row in children}
+    rows = {("parents", row["parent_id"]): row for row in parents}
+    rows |= {("children", row["child_id"]): row for row in children}
     refusals, refused_ids = Counter(), set()
     for _, change in sorted({(change["changed_at"], change["change_id"]): change for change in changes}.items()):
         kind, field = change["change_kind"], change["field_name"]
@@ -102,10 +105,13 @@ def replay(changes: list[dict], parents: list[dict], children: list[dict], now:
 def form_records(files: list[dict]) -> list[dict]:
     records = []
     for file in files:
-        header, *rows = [row for row in csv.reader(io.StringIO(file["content"].removeprefix("\N{BOM}"), newline="")) if row] or [[]]
+        text = io.StringIO(file["content"].removeprefix("\N{BOM}"), newline="")
+        header, *rows = [row for row in csv.reader(text) if row] or [[]]
         for index, row in enumerate(rows, start=1):
             cells = dict(reversed(list(zip(header, row + [""] * len(header)))))
-            values = {f.name: next((cells[h] for h in f.headers if h in cells), f.if_absent) or None for f in FORM_FIELDS}
+            values = {
+                f.name: next((cells[h] for h in f.headers if h in cells), f.if_absent) or None for f in FORM_FIELDS
+            }
             records.append(dict(file_id=file["file_id"], record_index=index, **values))
     return records
 
@@ -123,7 +129,10 @@ def _sheets(content: bytes) -> dict[str, dict[int, dict[str, str]]]:
 
     def rows(tab: ElementTree.Element) -> dict[int, dict[str, str]]:
         part = parts[targets[next(value for name, value in tab.items() if name.endswith("}id"))]]
-        return {int(row.get("r")): {re.sub(r"\d", "", c.get("r")): text(c) for c in row} for row in part.findall(".//{*}row")}
+        return {
+            int(row.get("r")): {re.sub(r"\d", "", c.get("r")): text(c) for c in row}
+            for row in part.findall(".//{*}row")
+        }
 
     return {tab.get("name"): rows(tab) for tab in parts["workbook.xml"].findall(".//{*}sheet")}
 
@@ -136,7 +145,8 @@ def workbook_rows(files: list[dict], fill_absent: bool) -> list[dict]:
             for row_index, cells in rows.items():
                 row = dict(file_id=file["file_id"], sheet_index=sheet_index, row_index=row_index, sheet_name=name)
                 for field, (header,), if_absent in SHEET_FIELDS:
-                    row[field] = (cells.get(columns[header]) if header in columns else fill_absent and if_absent) or None
+                    default = if_absent if fill_absent else None
+                    row[field] = (cells.get(columns[header]) or None) if header in columns else default
                 found += [row] if any(cells.values()) else []
     return found
 

@@ -7,9 +7,19 @@ def test_from_a_workbook_and_a_form_export_to_the_dashboard(spark, tmp_path, cap
         main([job, *(str(tmp_path / folder) for folder in folders), *options, "--run-time", NOW.isoformat()])
         return capsys.readouterr().out.replace(" ", "")
 
-    header = ["ID", "Full Name", "Gender", "Phone Number", "Full Name of Child 1", "Age of Child 1", "Gender of Child 1"]
+    header = [
+        "ID",
+        "Full Name",
+        "Gender",
+        "Phone Number",
+        "Full Name of Child 1",
+        "Age of Child 1",
+        "Gender of Child 1",
+    ]
     sheet = sheet_xml([header, ["7", "Ada Obi", "Female", "001", "Tom Obi", "5", "Male"]])
-    rename = dict(change_id=1, changed_at=NOW, change_kind="update", child_id=2, field_name="full_name", new_value="Amy")
+    rename = dict(
+        change_id=1, changed_at=NOW, change_kind="update", child_id=2, field_name="full_name", new_value="Amy"
+    )
     write_folder(tmp_path / "inbox", record_changes=[rename])
     (tmp_path / "inbox" / "history.xlsx").write_bytes(workbook({"First Service": sheet}))
     (tmp_path / "inbox" / "week.csv").write_text("Your Name,Your Phone,Child 1 Name,Child 1 Age\nBen Eze,002,Any,3\n")

@@ -30,14 +30,19 @@ def test_children_reached_are_within_five_percent(spark, data_dir):
         SELECT coalesce(month, 'all') AS m, coalesce(service_name, 'all') AS s, count(*), count(DISTINCT child_id)
         FROM (SELECT *, strftime(attendance_date, '%Y-%m') AS month FROM attendance WHERE was_present)
         GROUP BY CUBE (month, service_name) HAVING count(*) > 0 ORDER BY ALL"""
-    for estimated, true in zip(listed(insights.approx_children_reached(spark, data_dir)), exact(data_dir, sql), strict=True):
+    for estimated, true in zip(
+        listed(insights.approx_children_reached(spark, data_dir)), exact(data_dir, sql), strict=True
+    ):
         assert estimated[:3] == true[:3]
         assert abs(estimated[3] - true[3]) <= 0.05 * true[3]
 
 
 def test_a_million_children_are_estimated_within_two_percent(spark):
     rows = spark.range(1_000_000).selectExpr(
-        "id AS child_id", "DATE '2026-01-04' AS attendance_date", "'First Service' AS service_name", "true AS was_present"
+        "id AS child_id",
+        "DATE '2026-01-04' AS attendance_date",
+        "'First Service' AS service_name",
+        "true AS was_present",
     )
     assert all(abs(row.children_estimate - 1_000_000) < 20_000 for row in estimates.children_reached(rows).collect())
 
@@ -51,11 +56,15 @@ def test_stay_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir)
         WHERE was_present AND regexp_full_match(check_in_time, {valid}) AND regexp_full_match(check_out_time, {valid})
             AND check_out_time >= check_in_time
         GROUP BY ALL ORDER BY ALL"""
-    for row, (*key, lengths) in zip(listed(insights.approx_stay_quantiles(spark, data_dir)), exact(data_dir, sql), strict=True):
+    for row, (*key, lengths) in zip(
+        listed(insights.approx_stay_quantiles(spark, data_dir)), exact(data_dir, sql), strict=True
+    ):
         size = len(lengths)
         assert row[:3] == (*key, size)
         for estimate, share in zip(row[3:], (0.5, 0.9, 0.99), strict=True):
-            assert estimate in lengths[max(math.floor((share - 0.005) * size) - 1, 0) : math.ceil((share + 0.005) * size)]
+            assert estimate in lengths[
+                max(math.floor((share - 0.005) * size) - 1, 0) : math.ceil((share + 0.005) * size)
+            ]
 
 
 def test_frequent_phones_are_exactly_those_on_a_thousandth_of_the_submissions(spark, data_dir):
@@ -91,7 +100,12 @@ def test_the_forecast_is_about_as_good_as_a_recent_mean_or_better(spark, sample_
 def test_the_forecast_follows_a_growing_class(spark):
     visits = [visit(0, n, CUT_OFF - timedelta(weeks=ago)) for ago in range(20) for n in range(40 - 2 * ago)]
     children = frame(spark, "children", (child(n, 1) for n in range(40)))
-    rows = listed(models.forecast_class_sizes(frame(spark, "attendance", visits), children, CUT_OFF), "forecast_date", "baseline", "predicted")
+    rows = listed(
+        models.forecast_class_sizes(frame(spark, "attendance", visits), children, CUT_OFF),
+        "forecast_date",
+        "baseline",
+        "predicted",
+    )
     assert rows[0][1] < rows[0][2] < rows[1][2] < rows[2][2] < rows[3][2]
 
 
@@ -100,7 +114,8 @@ def test_return_rows_carry_the_true_history(spark, data_dir):
     sql = f"""
         WITH {SUNDAYS}
         SELECT child_id, count(DISTINCT day) FILTER (day <= '{CUT_OFF}') AS sundays_attended,
-            max(day) FILTER (day <= '{CUT_OFF}') AS last_date, bool_or(day > '{CUT_OFF}' AND day <= '2026-03-01') AS returned
+            max(day) FILTER (day <= '{CUT_OFF}') AS last_date,
+                bool_or(day > '{CUT_OFF}' AND day <= '2026-03-01') AS returned
         FROM sundays GROUP BY child_id HAVING sundays_attended > 0"""
     assert_matches_sql(predicted.drop_columns("probability"), data_dir, sql)
     assert all(0 <= probability <= 1 for probability in predicted["probability"].to_pylist())
@@ -114,11 +129,15 @@ def test_children_who_return_are_ranked_above_those_who_do_not(spark, sample_dir
 
 
 def test_children_without_a_past_to_learn_from_still_get_a_probability(spark):
-    predicted = models.predict_returns(frame(spark, "attendance", [visit(1, 1, CUT_OFF)]), frame(spark, "children", [child(1, 1)]), CUT_OFF)
+    predicted = models.predict_returns(
+        frame(spark, "attendance", [visit(1, 1, CUT_OFF)]), frame(spark, "children", [child(1, 1)]), CUT_OFF
+    )
     assert 0.5 < predicted.first().probability < 1
 
 
-@pytest.mark.parametrize(("model", "outcome"), [(models.forecast_class_sizes, "actual"), (models.predict_returns, "returned")])
+@pytest.mark.parametrize(
+    ("model", "outcome"), [(models.forecast_class_sizes, "actual"), (models.predict_returns, "returned")]
+)
 def test_models_see_nothing_after_the_cut_off(spark, sample_dir, model, outcome):
     _, children, attendance = read_stored(spark, sample_dir)
     past = attendance.where(F.col("attendance_date") <= CUT_OFF).repartition(3)
@@ -139,7 +158,11 @@ def test_every_family_lies_nearest_to_the_mean_of_its_own_segment(spark, data_di
         members[row["segment"]].append((row["frequency"], row["staleness"]))
     means = {segment: np.mean(points, axis=0) for segment, points in members.items()}
     for segment, points in members.items():
-        assert all(math.dist(point, means[segment]) <= math.dist(point, mean) + 1e-9 for point in points for mean in means.values())
+        assert all(
+            math.dist(point, means[segment]) <= math.dist(point, mean) + 1e-9
+            for point in points
+            for mean in means.values()
+        )
 
 
 def test_four_segments_explain_most_of_the_spread(spark, sample_dir):

@@ -3,7 +3,7 @@ from datetime import date, timedelta
 import pytest
 
 from kinroll.model import CHILDREN, PARENTS
-from kinroll.operators.edits import mark_removals
+from kinroll.operators.edits import find_removals
 from kinroll.operators.replay import replay_changes
 from kinroll.plans import maintenance
 from kinroll.plans.weekly import load_submissions
@@ -18,7 +18,9 @@ from tests.odd_rows import odd_tables
 
 
 def change_log(spark, *changes: dict):
-    stamped = (dict(change_id=n, changed_at=NOW + timedelta(seconds=n), change_kind="update") for n in range(len(changes)))
+    stamped = (
+        dict(change_id=n, changed_at=NOW + timedelta(seconds=n), change_kind="update") for n in range(len(changes))
+    )
     return frame(spark, "record_changes", map(dict.__or__, stamped, changes))
 
 
@@ -28,26 +30,40 @@ def replayed_one_by_one(data_dir: str):
 
 @pytest.fixture
 def family(spark, tmp_path):
-    stored = dict(parents=[parent(1), parent(2)], children=[child(1, 1), child(2, 2)], attendance=[visit(1, 1), visit(2, 2)])
+    stored = dict(
+        parents=[parent(1), parent(2)], children=[child(1, 1), child(2, 2)], attendance=[visit(1, 1), visit(2, 2)]
+    )
     return register_with(spark, tmp_path, **stored)
 
 
 def test_parents_are_found_or_created_as_if_one_by_one(spark, data_dir):
-    expected = one_by_one.find_or_create_parents(table_rows(data_dir, "parent_requests"), table_rows(data_dir, "parents"))
+    expected = one_by_one.find_or_create_parents(
+        table_rows(data_dir, "parent_requests"), table_rows(data_dir, "parents")
+    )
     assert_same_rows(queries.parent_find_or_create(spark, data_dir), expected)
 
 
 def test_matching_parents_by_contact_is_not_transitive(spark, tmp_path):
     register = register_with(spark, tmp_path)
-    asked = [(None, "B", None), ("Ada", "A", "x"), ("Ben", "B", "x"), ("Cy", "B", "y"), (None, "A", "y"), ("Di", "", "")]
-    rows = [dict(request_id=n, full_name=name, phone_number=phone, email=email) for n, (name, phone, email) in enumerate(asked)]
+    asked = [
+        (None, "B", None),
+        ("Ada", "A", "x"),
+        ("Ben", "B", "x"),
+        ("Cy", "B", "y"),
+        (None, "A", "y"),
+        ("Di", "", ""),
+    ]
+    rows = [dict(zip(("full_name", "phone_number", "email"), cells), request_id=n) for n, cells in enumerate(asked)]
     resolved = maintenance.register_parents(register, frame(spark, "parent_requests", rows), NOW)
 
     assert [parent_id for _, parent_id in listed(resolved, "request_id", "parent_id")] == [None, 1, 1, 2, 1, None]
     state = register.current()
     created = listed(state.read("parents"), "parent_id", "full_name", "phone_number", "email", "gender")
     assert created == [(1, "Ada", "A", "x", "Male"), (2, "Cy", "B", "y", "Male")]
-    assert listed(state.read("rejected_parents_requests"), "request_id", "reasons") == [(0, "missing_value"), (5, "no_contact")]
+    assert listed(state.read("rejected_parents_requests"), "request_id", "reasons") == [
+        (0, "missing_value"),
+        (5, "no_contact"),
+    ]
 
 
 def test_created_children_are_written_with_their_derived_fields(spark, family):
@@ -66,7 +82,8 @@ def test_recording_marks_stored_visits_and_rewrites_only_their_files(spark, tmp_
 
     def record(*days):
         lines = [dict(line_id=n, **visit(0, 1, day)) for n, day in enumerate(days)]
-        return listed(maintenance.record_visits(register, frame(spark, "staged_attendance", lines), NOW), "attendance_id", "outcome")
+        outcomes = maintenance.record_visits(register, frame(spark, "staged_attendance", lines), NOW)
+        return listed(outcomes, "attendance_id", "outcome")
 
     assert record(new, new, None) == [(8, "inserted")]
     appended = {file for file in register.current().read("attendance").inputFiles() if "/register/" in file}
@@ -74,7 +91,10 @@ def test_recording_marks_stored_visits_and_rewrites_only_their_files(spark, tmp_
 
     state = register.current()
     assert appended < set(state.read("attendance").inputFiles())
-    assert listed(state.read("attendance"), "attendance_id", "was_present", "notes") == [(7, True, "kept"), (8, True, None)]
+    assert listed(state.read("attendance"), "attendance_id", "was_present", "notes") == [
+        (7, True, "kept"),
+        (8, True, None),
+    ]
     assert listed(state.read(maintenance.REJECTED_VISITS), "line_id", "reasons") == [(2, "missing_value")]
     assert set(listed(state.read(maintenance.RECORDED_VISITS), "line_id", "attendance_id")) == {(0, 7), (0, 8), (1, 8)}
 
@@ -90,7 +110,10 @@ def test_a_refused_update_is_quarantined_and_changes_nothing(spark, family):
     state = family.current()
     assert state.read("parents").columns == PARENTS.schema.names
     assert listed(state.read("parents"), "full_name", "updated_at") == [("Parent 1", None), ("Parent 2", NOW)]
-    assert listed(state.read(maintenance.REFUSED_CHANGES), "change_id", "reasons") == [(0, "no_contact"), (1, "no_contact")]
+    assert listed(state.read(maintenance.REFUSED_CHANGES), "change_id", "reasons") == [
+        (0, "no_contact"),
+        (1, "no_contact"),
+    ]
 
 
 def test_a_delete_cascades_and_its_ids_are_never_reused(spark, family):
@@ -123,8 +146,9 @@ def test_a_replay_publishes_its_tables_and_refusals_together(spark, odd_dir):
     assert state.version == 2
     children = [row for row in rows if row["table_name"] == "children"]
     assert_same_rows(state.read("children"), children)
-    kept = {row["child_id"] for row in children}
-    assert_same_rows(state.read("attendance"), [row for row in table_rows(odd_dir, "attendance") if row["child_id"] in kept])
+    removed = {row["child_id"] for row in table_rows(odd_dir, "children")} - {row["child_id"] for row in children}
+    visits = [row for row in table_rows(odd_dir, "attendance") if row["child_id"] not in removed]
+    assert_same_rows(state.read("attendance"), visits)
     assert {row.change_id for row in state.read(maintenance.REFUSED_CHANGES).collect()} == refused_ids
 
 
@@ -135,9 +159,10 @@ def test_long_histories_of_invalid_rows_are_replayed_in_small_blocks(spark, tmp_
     for row in tables[table.name][::3]:
         row["gender"] = "Unknown"
     data_dir = write_folder(tmp_path, **tables | {"record_changes": tables["record_changes"][:changes]})
-    log = read_table(spark, data_dir, "record_changes")
-    replayed = replay_changes(mark_removals(read_stored(spark, data_dir), log).of(table), table, log, NOW, block_rows=8)
-    assert_same_rows(replayed.rows, [row for row in replayed_one_by_one(data_dir)[0] if row["table_name"] == table.name])
+    stored, log = read_stored(spark, data_dir), read_table(spark, data_dir, "record_changes")
+    replayed = replay_changes(stored.of(table), find_removals(stored, log).of(table), table, log, NOW, block_rows=8)
+    written = [row for row in replayed_one_by_one(data_dir)[0] if row["updated_at"] == NOW]
+    assert_same_rows(replayed.written, [row for row in written if row["table_name"] == table.name])
 
 
 def test_compaction_keeps_every_row(spark, family):

@@ -21,7 +21,9 @@ DAY = date(2026, 1, 26)
 SHEETS = [
     sheet_row(1, "First", "20", (" Tom Eze ", "5", "Male", None, "1"), None, ("Amy Eze", None, "Female", "Ward", "0")),
     sheet_row(2, "First", "9", ("Joy Obi", "12", "Female", " ", "1"), email="ada@example.org"),
-    sheet_row(3, "Second", "20", ("TOM EZE", "5", "Male", "Son", "1"), ("Tom Eze", "6", "Male", "Son"), email="b@example.org"),
+    sheet_row(
+        3, "Second", "20", ("TOM EZE", "5", "Male", "Son", "1"), ("Tom Eze", "6", "Male", "Son"), email="b@example.org"
+    ),
     sheet_row(4, "Second", "30", ("Cy Udo", "five")),
     sheet_row(5, "Second", "20", ("Tom Eze", "5", "Male", "Son", "1")),
     sheet_row(6, "Second", " ", ("Lost", "5")),
@@ -35,7 +37,11 @@ def test_sheets_worked_out_by_hand_reach_the_register(spark, tmp_path):
     parents, children, attendance = tables_of(export)
 
     assert listed(counts) == [(6, 1, 1, 6, 3, 4, 3, 0, 0)]
-    assert listed(parents, "parent_id", "phone_number", "email") == [(1, "009", "ada@example.org"), (2, "0020", None), (3, "0030", None)]
+    assert listed(parents, "parent_id", "phone_number", "email") == [
+        (1, "009", "ada@example.org"),
+        (2, "0020", None),
+        (3, "0030", None),
+    ]
     assert listed(children, "child_id", "parent_id", "full_name", "age", "relationship_to_parent") == [
         (1, 2, "Tom Eze", 5, "Child"),
         (2, 2, "Amy Eze", 0, "Ward"),
@@ -67,7 +73,8 @@ def test_workbooks_migrate_like_their_decoded_rows(spark, data_dir, tmp_path):
         WITH {MIGRATION_STEPS}
         SELECT child_id, parent_id, p.full_name AS parent_name, c.full_name, age, c.gender,
             count(attendance_id) AS services
-        FROM migrated_children c JOIN migrated_parents p USING (parent_id) LEFT JOIN migrated_attendance USING (child_id)
+        FROM migrated_children c JOIN migrated_parents p USING (parent_id)
+            LEFT JOIN migrated_attendance USING (child_id)
         GROUP BY ALL"""
     assert_matches_sql(queries.workbook_migration_run(spark, data_dir), as_rows, expected)
 
@@ -86,7 +93,10 @@ def test_sheets_saved_as_csv_are_aligned_by_header(spark, tmp_path):
     (tmp_path / "First Service.csv").write_text("ID,Full Name of Child 1,Child 1 (check-in)\n7,Tom,1\n")
     (tmp_path / "Second Service.csv").write_text("Child 2 (check-in),Other,Full Name of Child 2,ID\n1,x,TOM,7\n")
     migration = Migration(read_sheet_csvs(spark, str(tmp_path)), ["file_name", "record_index"])
-    assert listed(migration.attendance(DAY), "child_id", "service_name") == [(1, "First Service"), (1, "Second Service")]
+    assert listed(migration.attendance(DAY), "child_id", "service_name") == [
+        (1, "First Service"),
+        (1, "Second Service"),
+    ]
 
 
 def write_files(folder: Path, **texts: str) -> str:
@@ -97,7 +107,13 @@ def write_files(folder: Path, **texts: str) -> str:
 
 
 def test_hand_kept_files_are_imported_around_their_bad_lines(spark, tmp_path):
-    parents = [PARENT_HEADER, '5,"",,Male,,,001,,', "5,Second,,Male,,,002,,", "six,Typo,,Male,,,003,,", "7,,,Male,,,004,,"]
+    parents = [
+        PARENT_HEADER,
+        '5,"",,Male,,,001,,',
+        "5,Second,,Male,,,002,,",
+        "six,Typo,,Male,,,003,,",
+        "7,,,Male,,,004,,",
+    ]
     children = [CHILD_HEADER, "1,5,Tom,4,Male,,", "2,7,Orphan,4,Male,,", "3,5,Short"]
     folder = write_files(tmp_path / "files", parents="\r\n".join(parents), children="\n".join(children))
     register = register_with(spark, tmp_path)

@@ -18,7 +18,7 @@ from kinroll.queries import (
     weekly,
     weekly_sql,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_query_matches_sql
 
 EXPECTED = {
     reporting.age_group_stats: reporting_sql.AGE_GROUP_STATS,
@@ -91,5 +91,5 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+def test_query_matches_sql(spark, data_dirs, query):
+    assert_query_matches_sql(spark, query, data_dirs, EXPECTED[query])

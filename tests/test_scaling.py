@@ -1,13 +1,14 @@
 """Properties of the physical plans that decide whether a job still works on a very large register."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinroll.operators.joins import lookup
-from kinroll.operators.visits import within_dates_of
+from kinroll.operators.joins import BROADCAST_ROWS, broadcast_if_few, lookup
+from kinroll.operators.tuning import on_dates_of
 from kinroll.queries import insights, maintenance, quality, reporting, weekly
 from kinroll.session import materialize, shared_folder
 from kinroll.sources.parquet import read_table
@@ -32,7 +33,9 @@ def cluster_like(spark):
 
 
 def test_a_hot_key_is_split_even_against_an_aggregated_table(cluster_like):
-    rows = cluster_like.range(0, 90_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS load")
+    rows = cluster_like.range(0, 90_000, 1, 16).selectExpr(
+        "IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS load"
+    )
     table = rows.groupBy("key").count()
 
     def largest_task(joined: DataFrame) -> int:
@@ -71,9 +74,19 @@ def test_scorecards_read_one_week_and_three_columns_of_attendance(cluster_like,
 
 
 def test_a_batch_reads_only_the_stored_attendance_of_its_own_dates(cluster_like, sample_dir):
-    batch = frame(cluster_like, "attendance", [visit(1, 1)])
-    plan = plan_of(read_table(cluster_like, sample_dir, "attendance").where(within_dates_of(batch)))
-    assert re.search(r"PushedFilters: \[[^\]]*attendance_date,2026-03-01", plan)
+    batch = frame(cluster_like, "attendance", [visit(1, 1, date(2026, 3, 1)), visit(2, 1, date(2025, 1, 5))])
+    stored = read_table(cluster_like, sample_dir, "attendance")
+    narrowed = stored.where(on_dates_of(batch, "attendance_date"))
+    assert "PushedFilters: [In(attendance_date" in plan_of(narrowed)
+    assert narrowed.select("attendance_date").distinct().count() == 2
+    assert stored.where(on_dates_of(batch, "attendance_date", most_dates=1)).count() == stored.count()
+
+
+def test_ids_are_broadcast_only_while_they_are_few(cluster_like):
+    def is_broadcast(size: int) -> bool:
+        return "Broadcast" in plan_of(lookup(cluster_like.range(9), broadcast_if_few(cluster_like.range(size)), ["id"]))
+
+    assert is_broadcast(BROADCAST_ROWS) and not is_broadcast(BROADCAST_ROWS + 1)
 
 
 def test_each_cell_of_a_submission_is_trimmed_once(spark, sample_dir):

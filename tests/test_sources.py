@@ -25,14 +25,18 @@ AWKWARD_TEXT = st.text(st.sampled_from(list('a ,"\\\n\r\t#é🙂\0')), max_size=
 
 
 def test_form_files_read_like_the_csv_module_reads_them(spark, data_dir):
-    assert_same_rows(weekly.form_files_read(spark, data_dir), one_by_one.form_records(table_rows(data_dir, "form_files")))
+    assert_same_rows(
+        weekly.form_files_read(spark, data_dir), one_by_one.form_records(table_rows(data_dir, "form_files"))
+    )
 
 
 def test_a_landing_folder_with_stray_quotes_and_a_huge_cell(spark, tmp_path):
     huge = 'say ""hi"",\n' * 50_000
     (tmp_path / "week 1.csv").write_text(f'Your Name,Your Phone\n5\'3" tall,001\n\n,\n"{huge}",003')
     (tmp_path / "notes.txt").write_text("Your Name\nIgnored\n")
-    rows = listed(read_submissions(form_exports(spark, str(tmp_path))), "record_index", "file_name", "your_name", "your_phone")
+    rows = listed(
+        read_submissions(form_exports(spark, str(tmp_path))), "record_index", "file_name", "your_name", "your_phone"
+    )
     assert rows == [
         (1, "week 1.csv", "5'3\" tall", "001"),
         (2, "week 1.csv", None, None),
@@ -46,7 +50,8 @@ def test_workbooks_read_like_a_plain_walk_through_their_xml(spark, data_dir):
 
 
 def test_every_kind_of_workbook_cell(spark):
-    strings = "<si><t> 007 </t></si><si><r><t>A</t></r><r><rPr><b/></rPr><t>da_x000D_</t></r><rPh><t>hint</t></rPh></si>"
+    strings = "<si><t> 007 </t></si>"
+    strings += "<si><r><t>A</t></r><r><rPr><b/></rPr><t>da_x000D_</t></r><rPh><t>hint</t></rPh></si>"
     rows = sheet_xml([["ID", "Full Name", "Email", "Gender", "Unused"]]) + (
         '<row r="3"><c t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="D3" t="b"><v>1</v></c></row>'
         '<row><c><f>1+1</f><v>2.50</v></c><c t="str"><f>A1</f><v>ID</v></c><c t="s"/></row>'
@@ -56,7 +61,8 @@ def test_every_kind_of_workbook_cell(spark):
     contents = [workbook({"Empty": "", "Used": rows}, strings), workbook({"Good": rows, "Bad": "<row>"}, strings)]
     files = frame(spark, "workbook_files", (dict(file_id=n, content=content) for n, content in enumerate(contents)))
     decoded = decode_workbooks(files)
-    assert listed(sheet_rows(decoded), "file_id", "sheet_index", "row_index", "source_id", "full_name", "email", "gender") == [
+    place = ["file_id", "sheet_index", "row_index"]
+    assert listed(sheet_rows(decoded), *place, "source_id", "full_name", "email", "gender") == [
         (0, 2, 3, " 007 ", "Ada\r", None, "1"),
         (0, 2, 4, "2.50", "ID", None, None),
         (0, 2, 7, None, None, None, None),
@@ -67,7 +73,8 @@ def test_every_kind_of_workbook_cell(spark):
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=200, max_size=300))
 @example([('""', '"'), ("\\", '\\"'), ("\r\n", "\r"), ("\0", "null")])
 def test_any_text_survives_a_csv_round_trip(spark, pairs):
-    rows, path = tuples(spark, "n int, a string, b string", ((n, *pair) for n, pair in enumerate(pairs))), scratch_folder(spark, "csv")
+    rows = tuples(spark, "n int, a string, b string", ((n, *pair) for n, pair in enumerate(pairs)))
+    path = scratch_folder(spark, "csv")
     CSV.write(rows, path)
     assert listed(CSV.read(spark, [path], rows.schema)) == [(n, a or None, b or None) for n, (a, b) in enumerate(pairs)]
 
@@ -75,7 +82,9 @@ def test_any_text_survives_a_csv_round_trip(spark, pairs):
 def test_an_export_holds_every_column_of_every_table(spark, odd_dir, tmp_path):
     for table, rows in tables_of(export_tables(read_stored(spark, odd_dir), str(tmp_path))).items():
         stored = table_rows(odd_dir, table.name)
-        assert_same_rows(rows, [{name: None if value == "" else value for name, value in row.items()} for row in stored])
+        assert_same_rows(
+            rows, [{name: None if value == "" else value for name, value in row.items()} for row in stored]
+        )
 
 
 def test_the_exported_roster_is_sorted_across_its_files(spark, sample_dir, tmp_path):

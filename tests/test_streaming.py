@@ -42,7 +42,14 @@ def test_streamed_submissions_leave_the_tables_of_one_load(spark, odd_dir, tmp_p
     streamed, loaded = working_register(spark, odd_dir), working_register(spark, odd_dir)
     rows = table_rows(odd_dir, "form_responses")
     overlapping = [rows[:250], rows[200:]]
-    feed(spark, tmp_path, "form_responses", overlapping, lambda new, at: ingest.stream_submissions(new, streamed, at, clock))
+    feed(
+        spark,
+        tmp_path,
+        "form_responses",
+        overlapping,
+        lambda new,
+        at: ingest.stream_submissions(new, streamed, at, clock),
+    )
     weekly.load_submissions(loaded, read_table(spark, odd_dir, "form_responses"), NOW)
 
     assert streamed.current().version == 3
@@ -64,13 +71,24 @@ def test_newly_landed_exports_are_loaded_whatever_their_layout(spark, tmp_path):
 
     state = register.current()
     assert listed(state.read("attendance"), "child_id", "service_name") == [(1, "First Service"), (1, "Third Service")]
-    assert listed(state.read(weekly.REJECTED_SUBMISSIONS), "file_name", "record_index", "reasons") == [("0.csv", 2, "missing_phone")]
+    assert listed(state.read(weekly.REJECTED_SUBMISSIONS), "file_name", "record_index", "reasons") == [
+        ("0.csv", 2, "missing_phone")
+    ]
 
 
 def test_streamed_check_ins_are_recorded_once(spark, tmp_path):
-    register = register_with(spark, tmp_path, children=[child(1, 1), child(2, 1)], attendance=[visit(5, 1, was_present=None)])
+    register = register_with(
+        spark, tmp_path, children=[child(1, 1), child(2, 1)], attendance=[visit(5, 1, was_present=None)]
+    )
     lines = [dict(line_id=n, **visit(0, child_id)) for n, child_id in enumerate([2, 404, 2, 1])]
-    feed(spark, tmp_path, "staged_attendance", [lines[:2], lines[1:]], lambda new, at: ingest.stream_visits(new, register, at, clock))
+    feed(
+        spark,
+        tmp_path,
+        "staged_attendance",
+        [lines[:2], lines[1:]],
+        lambda new,
+        at: ingest.stream_visits(new, register, at, clock),
+    )
     state = register.current()
     assert listed(state.read("attendance"), "attendance_id", "child_id", "was_present") == [(5, 1, True), (6, 2, True)]
     assert listed(state.read(maintenance.REJECTED_VISITS), "line_id", "reasons") == [(1, "no_owner")]
@@ -79,8 +97,19 @@ def test_streamed_check_ins_are_recorded_once(spark, tmp_path):
 def test_a_child_resubmitted_much_later_is_counted_once(spark, tmp_path):
     store, long_ago = Store(spark, str(tmp_path / "store")), dict(submitted="1/5/2020")
     first = [submission(1, "001", ("Tom", "5"), ("Amy", "3"), **long_ago), submission(2, "002", ("Tom", "5"))]
-    second = [submission(3, "001", ("TOM", "5.5"), ("Tom", "6"), **long_ago), submission(4, None, ("Jo", "1")), first[1]]
-    feed(spark, tmp_path, "form_responses", [first, second], lambda new, at: counts.stream_headcounts(new, store, at, clock))
+    second = [
+        submission(3, "001", ("TOM", "5.5"), ("Tom", "6"), **long_ago),
+        submission(4, None, ("Jo", "1")),
+        first[1],
+    ]
+    feed(
+        spark,
+        tmp_path,
+        "form_responses",
+        [first, second],
+        lambda new,
+        at: counts.stream_headcounts(new, store, at, clock),
+    )
     assert listed(store.current().read(counts.HEADCOUNTS)) == [
         (date(2020, 1, 5), "First Service", 2, 1, 3),
         (date(2026, 1, 25), "First Service", 1, 1, 1),
@@ -89,10 +118,19 @@ def test_a_child_resubmitted_much_later_is_counted_once(spark, tmp_path):
 
 def test_late_attendance_corrects_its_own_week(spark, tmp_path):
     store, monday = Store(spark, str(tmp_path / "store")), date(2025, 1, 6)
-    children = frame(spark, "children", [child(1, 1, age_group="A"), child(2, 1, age_group="A"), child(3, 1, is_active=None)])
+    children = frame(
+        spark, "children", [child(1, 1, age_group="A"), child(2, 1, age_group="A"), child(3, 1, is_active=None)]
+    )
     first = [visit(1, 1, monday), visit(2, 3), visit(3, 2, monday, was_present=False)]
     second = [visit(4, 1, date(2025, 1, 12)), visit(5, 404, monday)]
-    feed(spark, tmp_path, "attendance", [first, second], lambda new, at: counts.stream_weekly_attendance(new, children, store, at))
+    feed(
+        spark,
+        tmp_path,
+        "attendance",
+        [first, second],
+        lambda new,
+        at: counts.stream_weekly_attendance(new, children, store, at),
+    )
     figures = listed(store.current().read(counts.WEEKLY_ATTENDANCE))
     assert figures == [(monday, "A", 2, 1, 50.0), (date(2026, 2, 23), "Unknown", 1, 1, None)]
 
@@ -106,7 +144,14 @@ def test_an_older_edit_never_overwrites_a_newer_one(spark, tmp_path):
     parents = frame(spark, "parents", [parent(n, email="stored@example.org") for n in (1, 2, 3, 4)])
     first = [edit(1, 9, 1, None), edit(2, 5, 2, "two@example.org"), edit(3, 5, 404, "nobody@example.org")]
     second = [edit(4, 1, 1, "old@example.org"), edit(1, 9, 1, None), edit(5, 2, 3, "three@example.org")]
-    feed(spark, tmp_path, "record_changes", [first, second], lambda new, at: contacts.stream_contacts(new, parents, store, at))
+    feed(
+        spark,
+        tmp_path,
+        "record_changes",
+        [first, second],
+        lambda new,
+        at: contacts.stream_contacts(new, parents, store, at),
+    )
     assert listed(contacts.contact_list(store)) == [
         (1, None, "001", None, datetime(2026, 2, 9), 2),
         (2, "two@example.org", "002", None, datetime(2026, 2, 5), 1),
