@@ -1,16 +1,20 @@
-"""Figures from mergeable sketches: each task summarizes its rows in fixed space, and only summaries move."""
+"""Figures from mergeable summaries: each task reduces its rows to a fixed size, and only that is shuffled."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinroll.functions.text import cell_text
 from kinroll.operators.reshape import named
-from kinroll.operators.tuning import evaluate_once
 from kinroll.reports.common import present, stays
 
-QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+PERCENTILES = (50, 90, 99)
+
+
+def _shard() -> Column:
+    """Sketches are merged within shards first, so that no single task receives one from every other."""
+    return (F.spark_partition_id() % 256).alias("shard")
 
 
 def children_reached(attendance: DataFrame, sketch_bits: int = 15) -> DataFrame:
@@ -21,7 +25,8 @@ def children_reached(attendance: DataFrame, sketch_bits: int = 15) -> DataFrame:
     """
     monthly = (
         present(attendance)
-        .groupBy(F.trunc("attendance_date", "month").alias("month"), F.col("service_name").alias("service"))
+        .select("child_id", _shard(), *named(month=F.trunc("attendance_date", "month"), service=F.col("service_name")))
+        .groupBy("month", "service", "shard")
         .agg(*named(rows=F.count("*"), sketch=F.hll_sketch_agg("child_id", sketch_bits)))
     )
     figures = named(check_ins=F.sum("rows"), children_estimate=F.hll_sketch_estimate(F.hll_union_agg("sketch")))
@@ -30,23 +35,38 @@ def children_reached(attendance: DataFrame, sketch_bits: int = 15) -> DataFrame:
     return with_totals.select(*labels, "check_ins", "children_estimate").fillna("all")
 
 
-def stay_quantiles(attendance: DataFrame, children: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Typical and extreme lengths of stay in each class; an estimate's rank is off by at most 1 / ``accuracy``."""
-    quantiles = F.percentile_approx(F.col("left") - F.col("arrived"), list(QUANTILES.values()), accuracy)
-    classes = stays(attendance, children).groupBy("service_name", "age_group")
-    return classes.agg(*named(stays=F.count("*"), **{name: quantiles[place] for place, name in enumerate(QUANTILES)}))
+def stay_quantiles(attendance: DataFrame, children: DataFrame) -> DataFrame:
+    """Typical and extreme lengths of stay in each class.
+
+    A stay has one of only 86,400 lengths, so a histogram is a summary of fixed size that loses nothing.
+    """
+    key = ["service_name", "age_group"]
+    histogram = stays(attendance, children).groupBy(*key, (F.col("left") - F.col("arrived")).alias("seconds")).count()
+    in_class = Window.partitionBy(*key)
+    ranked = histogram.withColumns(
+        {"stays": F.sum("count").over(in_class), "rank": F.sum("count").over(in_class.orderBy("seconds"))}
+    )
+    percentiles = (
+        F.min(F.when(F.col("rank") * 100 >= F.col("stays") * share, F.col("seconds"))).alias(f"p{share}_seconds")
+        for share in PERCENTILES
+    )
+    return ranked.groupBy(*key, "stays").agg(*percentiles)
 
 
 def frequent_phones(submissions: DataFrame, one_in: int = 1000) -> DataFrame:
     """The phones on at least one in ``one_in`` submissions, such as a welcome desk's or a filler.
 
-    The weekly load would merge everyone who gives such a phone into one parent. A Misra-Gries summary
-    names at most ``2 * one_in`` candidates, among which every such phone must be; only those are counted.
+    The weekly load would merge everyone who gives such a phone into one parent. A frequent-items sketch
+    never counts too few, so none is missed. With ten counters for each possible answer, it counts too many
+    by at most a third of the threshold.
     """
-    phone = F.col("phone")
-    phones = evaluate_once(submissions.select(cell_text("your_phone").alias("phone"))).dropna()
-    candidates = phones.freqItems(["phone"], support=0.5 / one_in).first()[0]
-    counted = phones.groupBy(F.when(phone.isin(candidates), phone).alias("phone")).count()
-    figures = named(submissions_estimate=F.col("count"), total_submissions=F.sum("count").over(Window.partitionBy()))
-    is_frequent = F.col("submissions_estimate") * one_in >= F.col("total_submissions")
-    return counted.select("phone", *figures).where(phone.isNotNull() & is_frequent)
+    counters = F.lit(10 * one_in)
+    summary = named(sketch=F.call_function("approx_top_k_accumulate", F.col("phone"), counters), rows=F.count("phone"))
+    shards = submissions.select(cell_text("your_phone").alias("phone"), _shard()).groupBy("shard").agg(*summary)
+
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
+    # Spark cannot combine zero sketches. With a grouping key, a task without rows does not try to.
+    overall = shards.groupBy(F.lit("all")).agg(*named(leaders=leaders, total_submissions=F.sum("rows")))
+    phones = overall.select(F.inline("leaders").alias("phone", "submissions_estimate"), "total_submissions")
+    return phones.dropna().where(F.col("submissions_estimate") * one_in >= F.col("total_submissions"))

@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from kinroll.model import ATTENDANCE, TABLES, TEXT, Table, Tables, columns
+from kinroll.model import ATTENDANCE, TABLES, TEXT, Table, Tables
 from kinroll.operators.keys import assign_ids
 from kinroll.session import concurrently, materialize
 from kinroll.sources.files import Folder
@@ -60,19 +60,21 @@ def export_tables(tables: Tables, folder: str, **extras: DataFrame) -> Snapshot:
 def read_import_files(spark: SparkSession, folder: str, layout: Mapping[str, StructType]) -> Tables:
     """Parse the three files of an import, once, under the schemas in ``layout``.
 
-    ``folder`` is an export folder, or holds ``<table>.csv`` or ``<table>/`` for each table; attendance may
-    be missing. Lines without a ``line_id`` are numbered by their place in the files. A line that does not
-    fit its schema keeps its text in ``unreadable_line``.
+    ``folder`` is an export folder, whose ids also serve as ``line_id``, or it holds ``<table>.csv`` or
+    ``<table>/`` for each table, whose lines are numbered by their place unless they have a ``line_id``.
+    Attendance may be missing. A line that does not fit its schema keeps its text in ``unreadable_line``.
     """
     export, files = export_store(spark, folder).current(), Folder(spark, folder)
 
     def read(table: Table) -> DataFrame:
-        schema = layout[table.name]
-        loose = [f"{files.path}/{name}" for name in (f"{table.name}.csv", table.name) if files.has(name)]
-        paths = export.paths.get(table.name, loose)
+        schema = StructType([*layout[table.name], StructField(UNREADABLE_LINE, TEXT)])
+        if table.name in export:
+            lines = CSV.read(spark, export.paths[table.name], schema)
+            return materialize(lines.withColumn("line_id", F.col(table.id_column)))
+        paths = [f"{files.path}/{name}" for name in (f"{table.name}.csv", table.name) if files.has(name)]
         if not paths and table is not ATTENDANCE:
             raise FileNotFoundError(f"{folder} holds no file for {table.name}")
-        lines = CSV.read(spark, paths, StructType(schema.fields + columns(**{UNREADABLE_LINE: TEXT}).fields))
+        lines = CSV.read(spark, paths, schema)
         return materialize(lines) if "line_id" in schema.names else _numbered_by_place(lines)
 
     return Tables(*concurrently(spark, *(partial(read, table) for table in TABLES)))

@@ -38,6 +38,14 @@ def spark():
     )
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that keeps all its shuffle partitions, as it would for a large input."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

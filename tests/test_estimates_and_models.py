@@ -80,6 +80,12 @@ def test_a_barely_frequent_phone_is_found_among_many_rare_ones(spark):
     assert listed(estimates.frequent_phones(phones)) == [("desk", 200, 200_000)]
 
 
+def test_blank_phones_and_idle_tasks_do_not_disturb_the_sketch(uncoalesced):
+    phones = uncoalesced.range(0, 300, 1, 3).selectExpr("IF(id < 100, 'desk', ' ') AS your_phone")
+    assert listed(estimates.frequent_phones(phones)) == [("desk", 100, 100)]
+    assert listed(estimates.frequent_phones(phones.where("your_phone = ' '"))) == []
+
+
 def test_forecast_rows_carry_the_true_sizes_and_baselines(spark, data_dir):
     forecast = insights.attendance_forecast(spark, data_dir).toArrow()
     sql = f"""

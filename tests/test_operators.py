@@ -16,14 +16,6 @@ from tests import one_by_one
 from tests.building import NOW, listed, tuples
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """A session that keeps all its shuffle partitions, as it would for a large input."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
 def test_ids_follow_the_order_across_partitions(uncoalesced):
     rows = uncoalesced.range(10_000).select((F.col("id") * 7919 % 10_000).alias("rank")).repartition(5)
     numbered, highest = assign_ids(rows, "row_id", [F.desc("rank")], after=2**40)

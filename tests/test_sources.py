@@ -87,10 +87,8 @@ def test_an_export_holds_every_column_of_every_table(spark, odd_dir, tmp_path):
         )
 
 
-def test_the_exported_roster_is_sorted_across_its_files(spark, sample_dir, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    stored = read_stored(session, sample_dir)
+def test_the_exported_roster_is_sorted_across_its_files(uncoalesced, sample_dir, tmp_path):
+    stored = read_stored(uncoalesced, sample_dir)
     everyone = export_roster(stored.children, stored.parents, str(tmp_path), sort=[F.desc("parent_name")])
 
     files = sorted(tmp_path.glob("*/roster/*.csv"))
