@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -81,16 +81,19 @@ class Migration:
         firsts = first_per_key(self.slots.where("checked_in").select(*key, *order), key, order)
         return assign_ids(firsts, "attendance_id", order).rows
 
+    def _prepare(self, *steps: str) -> list[DataFrame]:
+        """Run independent numbering steps side by side, after the ``slots`` that they share."""
+        return concurrently(self.slots.sparkSession, *(partial(getattr, self, step) for step in steps))
+
     def children(self) -> DataFrame:
         """One row for each parent, name in any case, and age, numbered in order of first appearance."""
-        children, parents = concurrently(self.rows.sparkSession, lambda: self._numbered_children, lambda: self.parents)
+        children, parents = self._prepare("_numbered_children", "parents")
         linked = lookup(children, parents.select("original_id", "parent_id"), ["original_id"])
         return linked.select(*NORMALIZED_FILES["children"].names)
 
     def attendance(self, attendance_date: date) -> DataFrame:
         """One row for each child and sheet with a check-in mark. Sheets hold no date, so one is given."""
-        spark = self.slots.sparkSession
-        visits, children = concurrently(spark, lambda: self._numbered_visits, lambda: self._numbered_children)
+        visits, children = self._prepare("_numbered_visits", "_numbered_children")
         no_time = F.lit(None).cast("string")
         facts = named(
             service_name=F.col("sheet_name"),
@@ -104,10 +107,9 @@ class Migration:
 
     def tables(self, attendance_date: date) -> Tables:
         """The three normalized tables, as they are exported."""
-        parents, attendance = concurrently(
-            self.rows.sparkSession, lambda: self.parents, lambda: self.attendance(attendance_date)
-        )
-        return Tables(parents.select(*NORMALIZED_FILES["parents"].names), self.children(), attendance)
+        self._prepare("parents", "_numbered_children", "_numbered_visits")
+        parents = self.parents.select(*NORMALIZED_FILES["parents"].names)
+        return Tables(parents, self.children(), self.attendance(attendance_date))
 
     @property
     def _place(self) -> list[str]:

@@ -61,9 +61,10 @@ def similar_names(children: DataFrame) -> DataFrame:
     )
     # Position 0 stands for the whole name, so a shortened name probes both its own position and 0.
     probes = variants.where(position > 0).withColumn("position", F.explode(F.array(position, F.lit(0))))
-    other = F.col("other_name")
+    # Spark's size estimate ignores that each name became many variants, so it must not broadcast them.
+    targets, other = variants.withColumnRenamed("name", "other_name").hint("merge"), F.col("other_name")
     close = (
-        probes.join(variants.withColumnRenamed("name", "other_name"), [*group, "position", "variant"])
+        probes.join(targets, [*group, "position", "variant"])
         .where(((position == 0) | (name < other)) & (F.levenshtein(name, other, 1) == 1))
         .select(*group, "name", "other_name")
         .distinct()

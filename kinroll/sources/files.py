@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+def plain_path(uri: str) -> str:
+    """Spark reports files as percent-encoded URIs, but takes them back only as plain paths."""
+    scheme, authority, path, _, _ = urlsplit(uri)
+    return f"{scheme}://{authority}{unquote(path)}"
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path_type(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._system.makeQualified(self._path_type(path)).toString()
+        self.path = plain_path(self._system.makeQualified(self._path_type(path)).toUri().toString())
 
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")

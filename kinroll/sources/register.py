@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from kinroll.model import TABLES, Table, Tables
 from kinroll.operators.reshape import stack
-from kinroll.sources.files import Folder
 from kinroll.sources.store import Draft, Snapshot, Store
 
 
@@ -29,14 +28,16 @@ def create_register(spark: SparkSession, root: str) -> Store:
 
 
 def adopt_register(spark: SparkSession, root: str, paths: Mapping[Table, str]) -> Store:
-    """Start a register from existing Parquet tables, which are read in place and never changed."""
+    """Start a register from existing Parquet tables, partitioned or not, which are read in place and never changed."""
     register = Store(spark, root)
     state = register.current()
     if state.version:
         raise FileExistsError(f"{root} already holds a register")
     draft = state.draft()
     for table in TABLES:
-        draft.declare(table.name, table.schema, [Folder(spark, paths[table]).path] if table in paths else [])
+        draft.declare(table.name, table.schema)
+    for table, path in paths.items():
+        draft.adopt(table.name, table.schema, path)
     draft.publish()
     return register
 

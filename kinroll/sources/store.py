@@ -17,15 +17,15 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinroll.operators.joins import broadcast_if_few, lookup
+from kinroll.operators.reshape import stack
 from kinroll.session import concurrently
-from kinroll.sources.files import Folder
+from kinroll.sources.files import Folder, plain_path
 
 _log = logging.getLogger(__name__)
 
@@ -38,11 +38,11 @@ class FileFormat:
     read_options: Mapping[str, str | bool] = field(default_factory=dict)
     write_options: Mapping[str, str | bool | int] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         if not paths:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return spark.range(0).select(*nulls).limit(0)
-        return spark.read.load(list(paths), self.name, schema, **self.read_options)
+        return spark.read.load(list(paths), self.name, schema, **self.read_options, **options)
 
     def write(self, rows: DataFrame, path: str) -> None:
         rows.write.save(path, self.name, **self.write_options)
@@ -70,13 +70,16 @@ class Store:
 class Snapshot:
     """One published version. It never changes, so DataFrames read from it stay valid after later runs.
 
-    ``marks`` are counters saved with the data, such as the highest id given out.
+    ``paths`` lists each dataset's files or folders. ``base_paths`` names the root of any table among them
+    that is laid out in ``column=value`` folders. ``marks`` are counters that are saved with the data, such
+    as the highest id given out.
     """
 
     store: Store
     version: int = 0
     schemas: Mapping[str, dict] = field(default_factory=dict)
     paths: Mapping[str, list[str]] = field(default_factory=dict)
+    base_paths: Mapping[str, str] = field(default_factory=dict)
     marks: Mapping[str, int] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
@@ -87,10 +90,28 @@ class Snapshot:
             raise LookupError(f"{self.store.root} holds no dataset called {name!r}")
         return StructType.fromJson(self.schemas[name])
 
+    def _scans(self, name: str, paths: Sequence[str]) -> list[DataFrame]:
+        """One scan of ``paths``, or two if some are in a partitioned table, which Spark must read by itself."""
+        scan = partial(self.store.file_format.read, self.store.spark, schema=self.schema(name))
+        base = self.base_paths.get(name)
+        partitioned = {path for path in paths if base and f"{path}/".startswith(f"{base}/")}
+        plain = [path for path in paths if path not in partitioned]
+        scans = [scan(sorted(partitioned), basePath=base)] if partitioned else []
+        return [*scans, scan(plain)] if plain or not scans else scans
+
     def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
         """A dataset's rows: all of them, or those in some of its ``files``."""
-        schema = self.schema(name)
-        return self.store.file_format.read(self.store.spark, self.paths[name] if files is None else files, schema)
+        rows = stack(self._scans(name, self.paths.get(name, []) if files is None else files))
+        return rows.select(*self.schema(name).names) if name in self.base_paths else rows
+
+    def files_holding(self, name: str, ids: DataFrame) -> set[str]:
+        """The files of a dataset with a row that matches one of the ``ids``. Only their names are collected."""
+        if not self.paths[name]:
+            return set()
+        scans = self._scans(name, self.paths[name])
+        located = stack(scan.select(*ids.columns, "_metadata.file_path") for scan in scans)
+        files = lookup(located, ids, ids.columns, "left_semi").select("file_path").distinct()
+        return {plain_path(row.file_path) for row in files.collect()}
 
     def draft(self) -> Draft:
         return Draft(self)
@@ -102,15 +123,25 @@ class Draft:
     def __init__(self, base: Snapshot):
         self._base = base
         self._folder = f"{base.store.root}/{base.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        self._schemas, self._paths, self._marks = dict(base.schemas), dict(base.paths), dict(base.marks)
+        self._schemas, self._marks = dict(base.schemas), dict(base.marks)
+        self._paths, self._base_paths = dict(base.paths), dict(base.base_paths)
         self._pending: dict[str, DataFrame] = {}
         self._removed: dict[str, DataFrame] = {}
 
-    def declare(self, name: str, schema: StructType, paths: Sequence[str] = ()) -> Draft:
-        """Make a dataset consist of existing files, which stay where they are, or of none."""
-        self._schemas[name], self._paths[name] = schema.jsonValue(), list(paths)
-        self._pending.pop(name, None)
-        self._removed.pop(name, None)
+    def declare(self, name: str, schema: StructType) -> Draft:
+        """Start a dataset anew, without rows."""
+        self._schemas[name], self._paths[name] = schema.jsonValue(), []
+        for earlier in (self._base_paths, self._pending, self._removed):
+            earlier.pop(name, None)
+        return self
+
+    def adopt(self, name: str, schema: StructType, path: str) -> Draft:
+        """Start a dataset from an existing file or folder, which stays where it is."""
+        table = Folder(self._base.store.spark, path)
+        self.declare(name, schema)
+        self._paths[name] = [table.path]
+        if table.last_name("*=*"):
+            self._base_paths[name] = table.path
         return self
 
     def append(self, name: str, rows: DataFrame) -> Draft:
@@ -122,9 +153,14 @@ class Draft:
         return self
 
     def append_unseen(self, name: str, rows: DataFrame) -> Draft:
-        """Add those rows that the dataset does not hold yet, so that a repeated run adds nothing."""
+        """Add those rows that the dataset does not hold yet, so that a repeated run adds nothing.
+
+        Only stored rows within the new rows' range of the first column, usually an id, are compared.
+        """
         if name in self._base and set(rows.columns) <= set(self._base.schema(name).names):
-            rows = rows.subtract(self._base.read(name).select(*rows.columns))
+            leading = F.col(rows.columns[0])
+            nearby = leading.isNull() | leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
+            rows = rows.subtract(self._base.read(name).where(nearby).select(*rows.columns))
         return self.append(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> Draft:
@@ -154,22 +190,20 @@ class Draft:
             return [*kept, f"{self._folder}/{name}"]
 
         written = concurrently(store.spark, *(partial(write, name) for name in self._pending))
-        paths = self._paths | dict(zip(self._pending, written))
-        manifest = dict(version=version, schemas=self._schemas, paths=paths, marks=self._marks)
+        manifest = {
+            "version": version,
+            "schemas": self._schemas,
+            "paths": self._paths | dict(zip(self._pending, written)),
+            "base_paths": self._base_paths,
+            "marks": self._marks,
+        }
         store.manifests.create_text(f"{version:010d}.json", json.dumps(manifest))
         _log.info("Published version %d of %s", version, store.root)
         return Snapshot(store, **manifest)
 
     def _around_removed(self, name: str) -> tuple[DataFrame, list[str]]:
-        """The other rows of the files that hold a removed one, and the files that can stay as they are."""
-        stored, ids = self._base.read(name), broadcast_if_few(self._removed[name])
-        located = lookup(stored.select(*ids.columns, "_metadata.file_path"), ids, ids.columns, "left_semi")
-        touched = {_plain_path(row.file_path) for row in located.select("file_path").distinct().collect()}
-        kept = sorted(set(map(_plain_path, stored.inputFiles())) - touched) if touched else self._paths[name]
+        """The other rows of the files that hold a removed one, and the paths that can stay as they are."""
+        ids, kept = broadcast_if_few(self._removed[name]), self._paths[name]
+        if touched := self._base.files_holding(name, ids):
+            kept = sorted(set(map(plain_path, self._base.read(name).inputFiles())) - touched)
         return lookup(self._base.read(name, sorted(touched)), ids, ids.columns, "left_anti"), kept
-
-
-def _plain_path(uri: str) -> str:
-    """Spark reports files as percent-encoded URIs, but takes them back only as plain paths."""
-    scheme, authority, path, _, _ = urlsplit(uri)
-    return f"{scheme}://{authority}{unquote(path)}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -43,12 +44,13 @@ def decode_workbooks(files: DataFrame, fill_absent: bool = True) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                content = file.pop("content")
+                rows = (file | dict(zip(row_names, row)) for row in xlsx.data_rows(file.pop("content"), headers))
                 try:
-                    rows = [file | dict(zip(row_names, row)) for row in xlsx.data_rows(content, headers)]
+                    parts = [pa.RecordBatch.from_pylist(list(part), arrow_schema) for part in batched(rows, 10_000)]
                 except xlsx.UNREADABLE as error:
-                    rows = [file | {"problem": f"{type(error).__name__}: {error}"}]
-                yield from pa.Table.from_pylist(rows, arrow_schema).to_batches(max_chunksize=10_000)
+                    problem = f"{type(error).__name__}: {error}"
+                    parts = [pa.RecordBatch.from_pylist([file | {"problem": problem}], arrow_schema)]
+                yield from parts
 
     decoded = use_all_cores(files, *described.names).mapInArrow(decode, schema)
     return materialize(decoded.select("*", *field_columns(SHEET_FIELDS, fill_absent)).drop("cells"))

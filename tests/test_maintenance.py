@@ -2,7 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from kinroll.model import CHILDREN, PARENTS
+from kinroll.model import ATTENDANCE, CHILDREN, PARENTS
 from kinroll.operators.edits import find_removals
 from kinroll.operators.replay import replay_changes
 from kinroll.plans import maintenance
@@ -10,7 +10,7 @@ from kinroll.plans.weekly import load_submissions
 from kinroll.queries import maintenance as queries
 from kinroll.queries.common import working_register
 from kinroll.sources.parquet import read_stored, read_table
-from kinroll.sources.register import tables_of
+from kinroll.sources.register import adopt_register, tables_of
 from tests import one_by_one
 from tests.building import NOW, child, frame, listed, parent, register_with, submission, visit, write_folder
 from tests.comparing import assert_same_rows, table_rows
@@ -99,6 +99,30 @@ def test_recording_marks_stored_visits_and_rewrites_only_their_files(spark, tmp_
     assert set(listed(state.read(maintenance.RECORDED_VISITS), "line_id", "attendance_id")) == {(0, 7), (0, 8), (1, 8)}
 
 
+def test_visits_are_recorded_in_a_table_that_has_no_files_yet(spark, tmp_path):
+    register = register_with(spark, tmp_path, children=[child(1, 1)])
+    maintenance.record_visits(register, frame(spark, "staged_attendance", [dict(line_id=1, **visit(0, 1))]), NOW)
+    assert listed(register.current().read("attendance"), "attendance_id", "child_id") == [(1, 1)]
+
+
+def test_a_table_partitioned_by_date_is_adopted_and_changed_in_place(spark, tmp_path):
+    days = [date(2026, 1, day) for day in (4, 11, 18)]
+    stored = frame(spark, "attendance", [visit(1, 1, days[0], was_present=False), visit(2, 1, days[1])])
+    stored.write.partitionBy("attendance_date", "service_name").parquet(str(tmp_path / "attendance"))
+    write_folder(tmp_path, children=[child(1, 1)])
+    paths = {CHILDREN: str(tmp_path / "children.parquet"), ATTENDANCE: str(tmp_path / "attendance")}
+    register = adopt_register(spark, str(tmp_path / "register"), paths)
+
+    lines = [dict(line_id=n, **visit(0, 1, day)) for n, day in enumerate(days)]
+    maintenance.record_visits(register, frame(spark, "staged_attendance", lines), NOW)
+    attendance = register.current().read("attendance")
+    assert attendance.schema == ATTENDANCE.schema
+    assert listed(attendance, "attendance_id", "attendance_date", "service_name", "was_present") == [
+        (n, day, "First Service", True) for n, day in enumerate(days, start=1)
+    ]
+    assert sum("attendance_date=" in file for file in attendance.inputFiles()) == 1
+
+
 def test_a_refused_update_is_quarantined_and_changes_nothing(spark, family):
     changes = change_log(
         spark,
