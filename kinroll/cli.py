@@ -55,7 +55,8 @@ def _import(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load every form export in a landing folder."""
-    return weekly.load_form_files(Store(spark, args.register), form_exports(spark, args.landing), _now(args))
+    counters = weekly.load_form_files(Store(spark, args.register), form_exports(spark, args.landing), _now(args))
+    return counters.orderBy("file_name", ascending=False)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:

@@ -126,15 +126,17 @@ def predict_returns(attendance: DataFrame, children: DataFrame, cut_off: date, w
     return seen.select("*", *_habits(0)).select("child_id", *facts, "returned", probability.alias("probability"))
 
 
-def family_segments(
-    attendance: DataFrame, children: DataFrame, last_sunday: date, segments: int = 4, weeks: int = HALF_YEAR
-) -> DataFrame:
-    """Group families by k-means on how often and how recently they came. Segment 0 is the most frequent."""
-    ago, day = F.col("weeks_ago"), F.col("attendance_date")
-    recent = attendance.where((day <= last_sunday) & (day > F.date_sub(F.lit(last_sunday), weeks * 7)))
-    habits = named(frequency=F.size(F.collect_set(ago)) / weeks, staleness=F.min(ago) / weeks)
-    visits = with_child(_sundays(recent, last_sunday), children, "parent_id")
-    families = materialize(visits.groupBy("parent_id").agg(*habits))
+def family_segments(attendance: DataFrame, children: DataFrame, last_sunday: date, segments: int = 4) -> DataFrame:
+    """Group families by k-means on how often and how recently they came in the last half year.
+
+    Segment 0 is the most frequent. A child's Sundays travel as one bit each, so each child is one small row.
+    """
+    day = F.col("attendance_date")
+    recent = attendance.where((day <= last_sunday) & (day > F.date_sub(F.lit(last_sunday), HALF_YEAR * 7)))
+    record = named(sundays=F.bit_or(F.expr("shiftleft(1L, weeks_ago)")), absent=F.min("weeks_ago"))
+    by_child = _sundays(recent, last_sunday).groupBy("child_id").agg(*record).join(children, "child_id")
+    habits = named(frequency=F.bit_count(F.bit_or("sundays")) / HALF_YEAR, staleness=F.min("absent") / HALF_YEAR)
+    families = materialize(by_child.groupBy("parent_id").agg(*habits))
 
     frequency, staleness = F.col("frequency"), F.col("staleness")
     points = _weighted_examples(families.drop("parent_id"), [frequency, staleness])
