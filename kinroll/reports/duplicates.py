@@ -43,42 +43,41 @@ def birthday_duplicates(children: DataFrame, attendance: DataFrame) -> DataFrame
 
 
 def similar_names(children: DataFrame) -> DataFrame:
-    """All pairs of children of one parent and age whose names are exactly one edit apart.
+    """All pairs of children of one parent and age whose names are exactly one edit apart."""
+    named_children, group = _with_name(children), ["parent_id", "age"]
+    shared = named_children.groupBy(*group).count().where(F.col("count") > 1)
+    candidates = materialize(lookup(named_children, shared, group, "left_semi").withColumn("tag", F.xxhash64("name")))
+    close = _one_edit_apart(candidates.select(*group, "name", "tag").distinct(), group)
+
+    records = candidates.select(*group, "tag", F.struct("child_id", "full_name", "name").alias("record"))
+    others = records.withColumnsRenamed({"tag": "other_tag", "record": "other_record"})
+    pairs = close.join(records, [*group, "tag"]).join(others, [*group, "other_tag"])
+    low, high = F.least("record", "other_record"), F.greatest("record", "other_record")
+    return pairs.where(F.levenshtein("record.name", "other_record.name", 1) == 1).select(
+        *named(child_id=low["child_id"], other_child_id=high["child_id"]),
+        *group,
+        *named(full_name=low["full_name"], other_full_name=high["full_name"]),
+    )
+
+
+def _one_edit_apart(names: DataFrame, group: list[str]) -> DataFrame:
+    """The ``tag`` and ``other_tag`` of each two distinct names of a group that are, by their hashes, one edit apart.
 
     Names are never compared pair by pair. Two names differ by one replaced letter if they agree after
     dropping the same position, and by one inserted letter if dropping a position of the longer gives the
     shorter. So an equality join on those shortened names meets only pairs that belong in the result.
     """
-    named_children, group = _with_name(children), ["parent_id", "age"]
-    shared = named_children.groupBy(*group).count().where(F.col("count") > 1).drop("count")
-    candidates = materialize(lookup(named_children, shared, group, "left_semi"))
-    names = candidates.select(*group, "name").distinct()
-
     name, position = F.col("name"), F.col("position")
     shortened = F.when(position == 0, name).otherwise(F.overlay(name, F.lit(""), position, 1))
-    variants = names.select("*", F.explode(F.sequence(F.lit(0), F.length(name))).alias("position")).select(
-        *group, "name", "position", F.xxhash64(shortened).alias("variant")
+    variants = names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
+        *group, "tag", "position", F.xxhash64(shortened).alias("variant")
     )
     # Position 0 stands for the whole name, so a shortened name probes both its own position and 0.
     probes = variants.where(position > 0).withColumn("position", F.explode(F.array(position, F.lit(0))))
     # Spark's size estimate ignores that each name became many variants, so it must not broadcast them.
-    targets, other = variants.withColumnRenamed("name", "other_name").hint("merge"), F.col("other_name")
-    close = (
-        probes.join(targets, [*group, "position", "variant"])
-        .where(((position == 0) | (name < other)) & (F.levenshtein(name, other, 1) == 1))
-        .select(*group, "name", "other_name")
-        .distinct()
-    )
-
-    records = candidates.select(*group, "name", F.struct("child_id", "full_name").alias("record"))
-    others = records.withColumnsRenamed({"name": "other_name", "record": "other_record"})
-    pairs = close.join(records, [*group, "name"]).join(others, [*group, "other_name"])
-    low, high = F.least("record", "other_record"), F.greatest("record", "other_record")
-    return pairs.select(
-        *named(child_id=low.child_id, other_child_id=high.child_id),
-        *group,
-        *named(full_name=low.full_name, other_full_name=high.full_name),
-    )
+    targets = variants.withColumnRenamed("tag", "other_tag").hint("merge")
+    met = probes.join(targets, ["variant", "position", *group])
+    return met.where("position = 0 OR tag < other_tag").select(*group, "tag", "other_tag").distinct()
 
 
 def linked_parents(parents: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
