@@ -19,6 +19,7 @@ def _whole(pattern: str) -> str:
 
 
 def parse_integer(text: Column) -> Column:
+    """A whole number of at most nine digits, without padding."""
     return F.when(text.rlike(_whole(_INTEGER)), text).cast("int")
 
 
@@ -34,6 +35,7 @@ def parse_serial(text: Column) -> Column:
 
 
 def parse_iso_date(text: Column) -> Column:
+    """A real date written exactly as YYYY-MM-DD."""
     return F.when(text.rlike(_whole(_ISO_DATE)), text).try_cast("date")
 
 

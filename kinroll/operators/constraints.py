@@ -24,14 +24,17 @@ def any_of(conditions: Collection[Column]) -> Column:
 
 
 def lacks_contact(column: Callable[[str], Column] = F.col) -> Column:
+    """A parent needs an email or a phone; a secondary phone alone will do."""
     return reduce(operator.and_, (is_empty(column(contact)) for contact in CONTACTS))
 
 
 def lacks_age(column: Callable[[str], Column] = F.col) -> Column:
+    """A child needs an age or a birth date."""
     return column("age").isNull() & column("date_of_birth").isNull()
 
 
 def leaves_before_arriving(column: Callable[[str], Column] = F.col) -> Column:
+    """A visit that has both times cannot end before it begins."""
     return column("check_out_time") < column("check_in_time")
 
 
@@ -66,6 +69,7 @@ def reasons(rules: Rules) -> Column:
 
 
 def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Screen rows: add the ``reasons`` by which :func:`accepted` and :func:`refused` split them."""
     return rows.withColumn("reasons", reasons(rules))
 
 

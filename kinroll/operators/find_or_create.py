@@ -32,6 +32,7 @@ class Resolution(NamedTuple):
 
     @property
     def rejected(self) -> DataFrame:
+        """The requests that matched nobody and could create nobody, with their ``reasons``."""
         return self.requests.where(F.col("outcome") == "rejected").drop("outcome")
 
 

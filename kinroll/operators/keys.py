@@ -63,7 +63,7 @@ def match_or_number(
 ) -> Numbered:
     """Give each row of ``wanted``, one per key, the lowest stored id of its key or else a new id.
 
-    ``is_new`` tells which. Both sides hold a key once when they meet, so the join cannot be skewed.
+    Both sides hold a key once when they meet, so the join cannot be skewed.
     """
     matched = wanted.join(lowest_id_per_key(stored, key, id_column), list(key), "left")
-    return assign_ids(matched.withColumn("is_new", F.col(id_column).isNull()), id_column, order, after)
+    return assign_ids(matched, id_column, order, after)

@@ -94,7 +94,11 @@ def _edits(field: str) -> Column:
 
 
 def _with_moves(writes: DataFrame, table: Table) -> DataFrame:
-    """Try each write alone on its stored row, and work out from that what it does in every state."""
+    """Try each write alone on its stored row, and work out from that what it does in every state.
+
+    ``reasons`` are those of the whole row so edited, and ``_value_reasons`` those of the new value alone.
+    ``_facts`` has the bits that hold for that row, and ``_edited_fact`` the bit of the edited field, if any.
+    """
     facts = _FACTS[table]
     writes = writes.withColumn("_field", F.when(F.col("change_kind") == "update", F.col("field_name")))
     tried = try_edits(writes, table, _edits, lambda _: F.col("new_value"))

@@ -162,11 +162,15 @@ def refresh_ages(register: Store, run_time: datetime) -> DataFrame:
     return refreshed.select("child_id", "old_age", "age", "old_age_group", "age_group", moved.alias("moved"))
 
 
-def compact(register: Store) -> Snapshot:
-    """Rewrite the many small files of frequent loads into few, with attendance clustered by date."""
-    state = register.current()
+def compact(store: Store) -> Snapshot:
+    """Rewrite the many small files of frequent runs into few, in a register or in a stream's store.
+
+    Attendance is clustered by date, and every other dataset by its leading columns.
+    """
+    state = store.current()
     draft = state.draft()
-    for table, rows in tables_of(state).items():
-        clustering = ["attendance_date", "child_id"] if table is ATTENDANCE else []
-        draft.replace(table.name, rows.orderBy(*clustering, table.id_column))
+    for name in state.schemas:
+        rows = state.read(name)
+        order = ["attendance_date", "child_id", "attendance_id"] if name == ATTENDANCE.name else rows.columns
+        draft.replace(name, rows.orderBy(*order))
     return draft.publish()

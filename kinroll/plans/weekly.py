@@ -20,7 +20,7 @@ from kinroll.operators.constraints import accepted, refused
 from kinroll.operators.derive import as_inserted
 from kinroll.operators.find_or_create import CHILD_KEY, with_name_key
 from kinroll.operators.joins import BROADCAST_ROWS, lookup
-from kinroll.operators.keys import Numbered, first_per_key, match_or_number
+from kinroll.operators.keys import Numbered, assign_ids, first_per_key, match_or_number
 from kinroll.operators.reshape import named, ones, tally
 from kinroll.operators.submissions import FormOptions, child_slots, screen_submissions
 from kinroll.operators.tuning import on_dates_of
@@ -52,6 +52,7 @@ class WeeklyLoad:
 
     @classmethod
     def against(cls, state: Snapshot, raw: DataFrame, run_time: datetime | Column, **settings) -> WeeklyLoad:
+        """A load into one version of a register."""
         return cls(raw, tables_of(state), highest_ids(state, *TABLES), run_time, **settings)
 
     @cached_property
@@ -71,43 +72,50 @@ class WeeklyLoad:
         slots = child_slots(accepted(self._screened), keep, self.options)
         return with_name_key(slots.withColumnRenamed("child_name", "full_name"))
 
-    def _resolve(self, table: Table, wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> Numbered:
-        highest_id, most_keys = self.highest_ids[table.id_column], self.size * len(SLOTS)
-        if most_keys <= min(BROADCAST_ROWS, highest_id // 10):
-            # A batch that is small, and far smaller than the table, picks its rows out during the scan.
-            stored = stored.join(F.broadcast(wanted.select(key[0]).distinct()), key[0], "left_semi")
-        order = [name for name in (*self.order, "slot") if name in wanted.columns]
-        return match_or_number(wanted, stored, key, table.id_column, order, highest_id)
+    def _candidates(self, table: Table, wanted: DataFrame, column: str) -> DataFrame:
+        """The stored rows that ``wanted`` could match on ``column``, or simply all of them.
+
+        A batch that is small, and far smaller than the table, picks its rows out during the scan, so that
+        the table is not shuffled. The column is an id or a phone, so its values are short.
+        """
+        stored, most_values = self.stored.of(table), self.size * len(SLOTS)
+        if most_values > min(BROADCAST_ROWS, self.highest_ids[table.id_column] // 10):
+            return stored
+        return stored.join(F.broadcast(wanted.select(column).distinct()), column, "left_semi")
 
     @cached_property
     def parents(self) -> Numbered:
         """Each submitted phone with its parent. Only primary phones match."""
         details = ["parent_phone AS phone_number", "parent_name AS full_name", "parent_gender AS gender"]
         wanted = first_per_key(accepted(self._screened).selectExpr(*self.order, *details), ["phone_number"], self.order)
-        return self._resolve(PARENTS, wanted, self.stored.parents, ["phone_number"])
+        stored = self._candidates(PARENTS, wanted, "phone_number")
+        return match_or_number(wanted, stored, ["phone_number"], "parent_id", self.order, self.highest_ids["parent_id"])
 
     @cached_property
     def children(self) -> Numbered:
         """Each submitted child with its id."""
-        slots = self._slots.drop("service_name", "attendance_date")
-        firsts = first_per_key(slots, _SUBMITTED_CHILD, [*self.order, "slot"])
+        order = [*self.order, "slot"]
+        firsts = first_per_key(self._slots.drop("service_name", "attendance_date"), _SUBMITTED_CHILD, order)
         parent_ids = self.parents.rows.select(F.col("phone_number").alias("parent_phone"), "parent_id")
         wanted = lookup(firsts, parent_ids, ["parent_phone"])
-        return self._resolve(CHILDREN, wanted, with_name_key(self.stored.children), CHILD_KEY)
+        stored = with_name_key(self._candidates(CHILDREN, parent_ids, "parent_id"))
+        return match_or_number(wanted, stored, CHILD_KEY, "child_id", order, self.highest_ids["child_id"])
 
     @cached_property
     def attendance(self) -> Numbered:
-        """Each submitted visit with its id. A stored visit is left as it is, even if it says absent."""
-        order = [*self.order, "slot"]
-        visits = lookup(self._slots, self.children.rows.select(*_SUBMITTED_CHILD, "child_id"), _SUBMITTED_CHILD)
-        wanted = first_per_key(visits.select(*VISIT_KEY, *order), VISIT_KEY, order)
-        stored = self.stored.attendance.where(on_dates_of(accepted(self._screened), "attendance_date"))
-        return self._resolve(ATTENDANCE, wanted, stored, VISIT_KEY)
+        """Each submitted visit that is new, with its id. A stored visit is left alone, even if it says absent."""
+        order, child_ids = [*self.order, "slot"], self.children.rows.select(*_SUBMITTED_CHILD, "child_id")
+        visits = lookup(self._slots, child_ids, _SUBMITTED_CHILD).select(*VISIT_KEY, *order)
+        on_their_dates = on_dates_of(accepted(self._screened), "attendance_date")
+        stored = self._candidates(ATTENDANCE, child_ids, "child_id").where(on_their_dates).select(*VISIT_KEY)
+        new = first_per_key(visits, VISIT_KEY, order).join(stored.distinct(), list(VISIT_KEY), "left_anti")
+        return assign_ids(new, "attendance_id", order, self.highest_ids["attendance_id"])
 
     def _created(self, table: Table) -> DataFrame:
-        return getattr(self, table.name).rows.where("is_new")
+        return getattr(self, table.name).rows.where(F.col(table.id_column) > self.highest_ids[table.id_column])
 
     def new_rows(self, table: Table) -> DataFrame:
+        """The rows to add to ``table``, with their ids, defaults and derived fields."""
         return as_inserted(self._created(table), table, self.run_time)
 
     @property

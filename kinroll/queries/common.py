@@ -29,6 +29,7 @@ def working_register(spark: SparkSession, data_dir: str, *tables: Table) -> Stor
 
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
+    """A new, empty store in the shared scratch folder."""
     return Store(spark, scratch_folder(spark, label))
 
 
@@ -37,10 +38,12 @@ def form_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_in(state: Snapshot) -> Callable[[Table], DataFrame]:
+    """For :func:`counts_by_table`: each table's rows in ``state``."""
     return lambda table: state.read(table.name)
 
 
 def ids_in(state: Snapshot) -> Callable[[Table], DataFrame]:
+    """For :func:`counts_by_table`: each table's distinct ids in ``state``."""
     return lambda table: state.read(table.name).select(table.id_column).distinct()
 
 

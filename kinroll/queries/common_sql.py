@@ -36,6 +36,7 @@ def longer_than(**limits: int) -> str:
 
 
 def age_on(day: str, born: str = "date_of_birth", stated: str = "age") -> str:
+    """Whole years from ``born`` to ``day``, cut toward zero, or else the ``stated`` age."""
     birthday, today = f"strftime({born}, '%m%d')", f"strftime({day}, '%m%d')"
     incomplete = f"CASE WHEN {born} <= {day} THEN ({today} < {birthday})::INT ELSE -({today} > {birthday})::INT END"
     return f"coalesce((year({day}) - year({born}) - {incomplete})::INT, {stated})"

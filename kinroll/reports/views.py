@@ -28,6 +28,7 @@ def families(children: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def active_families(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Like :func:`families`, where both the child and its parent are registered."""
     return families(active(children), active(parents))
 
 

@@ -43,6 +43,7 @@ def adopt_register(spark: SparkSession, root: str, paths: Mapping[Table, str]) -
 
 
 def tables_of(state: Snapshot) -> Tables:
+    """The three tables in one version of a register or of an export."""
     return Tables(*(state.read(table.name) for table in TABLES))
 
 

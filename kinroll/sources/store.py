@@ -34,6 +34,8 @@ Progress = Callable[[str], None]
 
 @dataclass(frozen=True)
 class FileFormat:
+    """One of Spark's file formats, with the options that its files are written and read back under."""
+
     name: str
     read_options: Mapping[str, str | bool] = field(default_factory=dict)
     write_options: Mapping[str, str | bool | int] = field(default_factory=dict)
@@ -164,6 +166,7 @@ class Draft:
         return self.append(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> Draft:
+        """Make ``rows`` the whole dataset."""
         return self.declare(name, rows.schema).append(name, rows)
 
     def remove(self, name: str, ids: DataFrame) -> Draft:
@@ -172,6 +175,7 @@ class Draft:
         return self.append(name, self._base.read(name, files=[]))
 
     def mark(self, marks: Mapping[str, int]) -> Draft:
+        """Save counters with this version; later versions inherit them."""
         self._marks.update(marks)
         return self
 

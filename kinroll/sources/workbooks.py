@@ -26,7 +26,8 @@ _DECODED = columns(sheet_index=INT, row_index=INT, sheet_name=TEXT, cells=T.Arra
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    return landed_files(spark.read, folder, "*.xlsx")
+    """The ``.xlsx`` files in a folder."""
+    return landed_files(spark.read, folder, "xlsx")
 
 
 def decode_workbooks(files: DataFrame, fill_absent: bool = True) -> DataFrame:
@@ -69,5 +70,5 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
 
 def read_sheet_csvs(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of sheets saved as ``<service name>.csv``, aligned by header into one wide table."""
-    rows = csv_records(landed_files(spark.read, folder, "*.csv"), SHEET_FIELDS)
-    return rows.withColumn("sheet_name", F.regexp_replace("file_name", r"\.csv\z", ""))
+    rows = csv_records(landed_files(spark.read, folder, "csv"), SHEET_FIELDS)
+    return rows.withColumn("sheet_name", F.regexp_replace("file_name", r"(?i)\.csv\z", ""))

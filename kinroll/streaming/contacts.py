@@ -43,7 +43,7 @@ def stream_contacts(
         newest = named(**{name: F.max(name) for name in _EDITS}, changes=F.sum("changes"))
         merged = stack([*listed, arrived]).groupBy("parent_id").agg(*newest)
         draft.append(CONTACT_LIST, _with_current_values(merged, parents))
-        return draft.append(_APPLIED, unseen.select("change_id", "changed_on"))
+        return draft.append(_APPLIED, unseen.select("changed_on", "change_id"))
 
     return apply_batches(changes, store, checkpoint, stage, interval)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +18,7 @@ from kinroll.operators.tuning import on_dates_of, use_all_cores
 from kinroll.reports.common import active, class_name, present, with_child
 from kinroll.session import materialize
 from kinroll.sources.store import Draft, Snapshot, Store
-from kinroll.streaming.batches import apply_batches
-from kinroll.streaming.ingest import Clock
+from kinroll.streaming.batches import Clock, apply_batches
 
 HEADCOUNTS = "headcounts"
 WEEKLY_ATTENDANCE = "weekly_attendance"
@@ -34,11 +33,12 @@ def _count_unseen(
     Returns a draft that remembers these identities, and the flags to :func:`tally` them by. The first
     column of ``group`` is a date, and only the remembered identities of the batch's dates are read.
     """
-    marks = (
-        F.struct(*named(counter=F.lit(counter), identity=F.to_json(F.array(*(F.col(c).cast("string") for c in names)))))
-        for counter, names in identities.items()
-    )
-    unseen = rows.select(*group, F.inline(F.array(*marks))).distinct()
+
+    def mention(counter: str) -> Column:
+        values = F.array(*(F.col(name).cast("string") for name in identities[counter]))
+        return F.struct(*named(counter=F.lit(counter), identity=F.to_json(values)))
+
+    unseen = rows.select(*group, F.inline(F.array(*map(mention, identities)))).distinct()
     if _COUNTED in state:
         unseen = unseen.join(state.read(_COUNTED).where(on_dates_of(rows, group[0])), unseen.columns, "left_anti")
     unseen = materialize(unseen)

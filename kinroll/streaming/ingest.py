@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +10,7 @@ from kinroll.plans.maintenance import stage_visits
 from kinroll.plans.weekly import WeeklyLoad
 from kinroll.sources.forms import read_submissions, submission_order
 from kinroll.sources.store import Draft, Snapshot, Store
-from kinroll.streaming.batches import apply_batches
-
-# Asked once for each batch, for the time that its rows are stamped with.
-Clock = Callable[[], datetime]
+from kinroll.streaming.batches import Clock, apply_batches
 
 
 def stream_submissions(

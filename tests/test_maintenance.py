@@ -189,6 +189,10 @@ def test_long_histories_of_invalid_rows_are_replayed_in_small_blocks(spark, tmp_
     assert_same_rows(replayed.written, [row for row in written if row["table_name"] == table.name])
 
 
-def test_compaction_keeps_every_row(spark, family):
+def test_compaction_keeps_every_row_in_fewer_files(spark, family):
+    raw = frame(spark, "form_responses", [submission(1, "009", ("Eve", "4")), submission(2, None)])
+    load_submissions(family, raw, NOW)
     before, after = family.current(), maintenance.compact(family)
-    assert [listed(rows) for rows in tables_of(after)] == [listed(rows) for rows in tables_of(before)]
+    for name in before.schemas:
+        assert listed(after.read(name)) == listed(before.read(name))
+        assert len(after.read(name).inputFiles()) == 1

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -94,6 +95,12 @@ def test_each_cell_of_a_submission_is_trimmed_once(spark, sample_dir):
     assert not any("trim(" in line for line in plan.splitlines() if "Filter" in line)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert folder == spark.conf.get("spark.checkpoint.dir", folder).rstrip("/")

@@ -44,6 +44,12 @@ def test_a_landing_folder_with_stray_quotes_and_a_huge_cell(spark, tmp_path):
     ]
 
 
+def test_an_export_in_another_encoding_fails_by_name(spark, tmp_path):
+    (tmp_path / "WEEK.CSV").write_bytes("Your Name\nZoë\n".encode("latin-1"))
+    with pytest.raises(Exception, match="File WEEK.CSV is not UTF-8 text"):
+        read_submissions(form_exports(spark, str(tmp_path))).collect()
+
+
 def test_workbooks_read_like_a_plain_walk_through_their_xml(spark, data_dir):
     expected = one_by_one.workbook_rows(table_rows(data_dir, "workbook_files"), fill_absent=False)
     assert_same_rows(migration.workbook_read(spark, data_dir), expected)
