@@ -12,7 +12,7 @@ from kinroll.functions.text import empty_to_null, is_empty, name_key
 from kinroll.model import CHILDREN, PARENTS
 from kinroll.operators.constraints import accepted, value_rules, with_owner_rule, with_reasons
 from kinroll.operators.derive import as_inserted
-from kinroll.operators.graphs import TASK_ROWS, first_come_winners
+from kinroll.operators.graphs import first_come_winners
 from kinroll.operators.joins import lookup
 from kinroll.operators.keys import assign_ids, first_per_key, lowest_id_per_key
 from kinroll.session import materialize
@@ -64,9 +64,7 @@ def _lowest_by_contact(requests: DataFrame, owners: DataFrame, value: Column) ->
     return requests
 
 
-def find_or_create_parents(
-    requests: DataFrame, parents: DataFrame, highest_id: int, run_time: datetime, task_rows: int = TASK_ROWS
-) -> Resolution:
+def find_or_create_parents(requests: DataFrame, parents: DataFrame, highest_id: int, run_time: datetime) -> Resolution:
     """Resolve requests (``full_name``, ``phone_number``, ``email``, ``gender``) in ``request_id`` order.
 
     A parent who is found does not gain the request's other contact, so matching is not transitive: a
@@ -79,7 +77,7 @@ def find_or_create_parents(
 
     candidates = accepted(screened).where(F.col("parent_id").isNull()).select("request_id", *details)
     claims = candidates.withColumns({contact: empty_to_null(F.col(contact)) for contact in MATCHED_CONTACTS})
-    winners = first_come_winners(claims, "request_id", MATCHED_CONTACTS, task_rows)
+    winners = first_come_winners(claims, "request_id", MATCHED_CONTACTS)
     creators = assign_ids(candidates.join(winners, "request_id", "left_semi"), "parent_id", ["request_id"], highest_id)
 
     linked = _lowest_by_contact(screened, creators.rows, F.struct("parent_id", "request_id"))

@@ -1,56 +1,46 @@
-"""Problems over rows that are linked by shared values.
-
-Both operators shrink their input with distributed passes, each ending in a checkpoint. What is left is
-handed to a single task only after it has been counted and found to be at most ``task_rows`` rows.
-"""
+"""Problems over rows that are linked by shared values, solved in passes that each end in a checkpoint."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinroll.operators.joins import lookup
-from kinroll.operators.keys import assign_ids
 from kinroll.operators.reshape import stack
 from kinroll.session import materialize
 
-TASK_ROWS = 500_000
-
 
-def first_come_winners(
-    claims: DataFrame, order: str, keys: Sequence[str], task_rows: int = TASK_ROWS
-) -> DataFrame:
+def first_come_winners(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
     """The claims that succeed if, one by one in ``order``, each takes all its keys unless one is taken.
 
-    Every claim needs at least one non-null key. A claim that is the earliest on each of its keys must
-    win, and those sharing a key with a winner must lose, so a pass settles all such claims at once
-    (Blelloch, Fineman and Shun, SPAA 2012). A long chain loses only two claims in a pass. Once passes
-    settle that little, the earliest ``task_rows`` claims, which depend on no later one, are also taken
-    in turn.
+    ``order`` is a unique number, and every claim needs at least one non-null key. A claim that is the earliest
+    on each of its keys must win, and those sharing a key with a winner must lose, so a pass settles all such
+    claims at once (Blelloch, Fineman and Shun, SPAA 2012). Passes go on while a key is hot, but at most
+    logarithmically often. What they leave are chains. Claims of different chains cannot affect each other, so
+    the chains are settled side by side, each in one sweep.
     """
-    pending, winners, before = claims.select(order, *keys), [], None
+    pending, winners = claims.select(order, *keys), []
     while True:
-        winners.append(materialize(_earliest_on_every_key(pending, order, keys)))
+        earliest = _with_firsts(pending, order, keys).where(F.array_min("_firsts") == F.col(order))
+        winners.append(materialize(earliest.drop("_firsts")))
         pending = materialize(_without_rivals(pending, winners[-1], keys))
-        remaining = pending.count()
-        if remaining <= task_rows:
-            return stack([*winners, _take_in_turn(pending, order, keys)] if remaining else winners)
-        if before is not None and before - remaining < task_rows:
-            earliest = assign_ids(pending, "_turn", [order]).rows.where(F.col("_turn") <= task_rows)
-            winners.append(_take_in_turn(earliest.drop("_turn"), order, keys))
-            pending, remaining = _without_rivals(pending, winners[-1], keys), remaining - task_rows
-        before = remaining
-
-
-def _earliest_on_every_key(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
-    leading = claims
-    for key in keys:
-        firsts = claims.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("_first"))
-        leading = lookup(leading, firsts, [key]).where(F.coalesce("_first", order) == F.col(order)).drop("_first")
-    return leading
+        remaining, on_hottest_key = _crowding(pending, keys)
+        if not remaining:
+            return stack(winners)
+        if on_hottest_key**2 <= remaining or 2 ** len(winners) > on_hottest_key:
+            return stack([*winners, _settle_chains(pending, order, keys)])
+
+
+def _with_firsts(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
+    """Add ``_firsts``: the earliest claim on each key of a claim, or the claim itself where that key is null."""
+    led, names = claims, [f"_first_{key}" for key in keys]
+    for key, name in zip(keys, names):
+        led = lookup(led, claims.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias(name)), [key])
+    return led.select(order, *keys, F.array(*(F.coalesce(name, order) for name in names)).alias("_firsts"))
 
 
 def _without_rivals(claims: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,60 +49,61 @@ def _without_rivals(claims: DataFrame, winners: DataFrame, keys: Sequence[str])
     return claims
 
 
-def _take_in_turn(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = set()
+def _crowding(claims: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """How often keys are claimed in all, and how often the most wanted one is."""
+    wanted = F.array_compact(F.array(*(F.when(F.col(key).isNotNull(), F.xxhash64(F.lit(key), key)) for key in keys)))
+    counts = claims.select(F.explode(wanted).alias("key")).groupBy("key").count()
+    return tuple(value or 0 for value in counts.agg(F.sum("count"), F.max("count")).first())
+
+
+def _settle_chains(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain, taken = None, set()
         for batch in batches:
             won = []
             for claim in batch.to_pylist():
+                if claim["_chain"] != chain:
+                    chain, taken = claim["_chain"], set()
                 wanted = {(key, claim[key]) for key in keys if claim[key] is not None}
                 won.append(taken.isdisjoint(wanted))
                 if won[-1]:
                     taken |= wanted
             yield batch.filter(pa.array(won, pa.bool_()))
 
-    return materialize(claims.repartition(1).sortWithinPartitions(order).mapInArrow(settle, claims.schema))
+    links = _with_firsts(claims, order, keys).select(order, F.explode("_firsts"))
+    chained = claims.join(connected_components(links).toDF(order, "_chain"), order)
+    in_turn = chained.repartition("_chain").sortWithinPartitions("_chain", order)
+    return materialize(in_turn.mapInArrow(sweep, chained.schema).drop("_chain"))
 
 
-def connected_components(links: DataFrame, task_rows: int = TASK_ROWS, depth: int = 0) -> DataFrame:
+def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     """Label the nodes of undirected ``links`` (two id columns): ``node``, and a member of its ``component``.
 
-    Every node merges into the neighbour with the lowest hash, which shrinks any graph by a constant
-    factor on average, so even a chain takes only a logarithmic number of passes (randomised contraction:
-    Bögeholz, Brand and Todor, ICDE 2020).
+    Every node merges into the node with the lowest hash that it reaches within any one batch of links. That is
+    at least its lowest neighbour, which shrinks any graph by a constant factor on average, so even a chain takes
+    only a logarithmic number of passes (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
-    links = links.toDF("node", "other")
-    ends = F.array("node", "other")
-    neighbours = links.select(F.explode(ends).alias("end"), ends.alias("ends"))
-    merged = materialize(
-        neighbours.select(F.col("end").alias("node"), F.explode("ends").alias("near"))
-        .groupBy("node")
-        .agg(F.min_by("near", F.xxhash64("near", F.lit(depth))).alias("component"))
-    )
-    relinked = lookup(lookup(links, merged.toDF("node", "a"), ["node"]), merged.toDF("other", "b"), ["other"])
-    between = materialize(relinked.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).distinct())
-    remaining = between.count()
-    if not remaining:
-        return merged
-    fits = remaining <= task_rows
-    coarse = _union_find(between) if fits else connected_components(between, task_rows, depth + 1)
-    relabelled = lookup(merged, coarse.toDF("component", "coarser"), ["component"])
-    return relabelled.select("node", F.coalesce("coarser", "component").alias("component"))
-
-
-def _union_find(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        above: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while above.setdefault(node, node) != node:
-                above[node] = above[above[node]]
-                node = above[node]
-            return node
 
+    def lowest_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, other in zip(*batch.to_pydict().values()):
-                above[root(node)] = root(other)
-        yield pa.record_batch({"node": list(above), "component": [root(node) for node in above]})
-
-    return materialize(links.repartition(1).mapInArrow(label, "node long, component long"))
+            ids, hashes = np.array([column.to_numpy() for column in batch.columns]).reshape(2, -1)
+            _, firsts, ends = np.unique(hashes, return_index=True, return_inverse=True)
+            lowest, ends = np.arange(len(firsts)), ends.reshape(2, -1)
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+                while (lowest != lowest[lowest]).any():
+                    lowest = lowest[lowest]
+                ends = lowest[ends]
+            yield pa.record_batch({"node": ids[firsts], "near": ids[firsts[lowest]]})
+
+    ends = [F.col(name).cast("long") for name in ("node", "other")]
+    links = links.toDF("node", "other").hint("rebalance").sortWithinPartitions(F.least(*ends))
+    hashed = links.select(*ends, *(F.xxhash64(F.lit(depth), end).alias(f"hash{n}") for n, end in enumerate(ends)))
+    reached = materialize(hashed.mapInArrow(lowest_reached, "node long, near long"))
+    merged = reached.groupBy("node").agg(F.min_by("near", F.xxhash64(F.lit(depth), "near")).alias("component"))
+    between = lookup(reached, merged, ["node"]).where("near != component").select("near", "component")
+    between = materialize(between.distinct())
+    if between.isEmpty():
+        return merged
+    relabelled = lookup(merged, connected_components(between, depth + 1).toDF("component", "coarser"), ["component"])
+    return relabelled.select("node", F.coalesce("coarser", "component").alias("component"))

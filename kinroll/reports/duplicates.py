@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinroll.functions.text import name_key, strip
-from kinroll.operators.graphs import TASK_ROWS, connected_components
+from kinroll.operators.graphs import connected_components
 from kinroll.operators.joins import lookup
 from kinroll.operators.reshape import named
 from kinroll.reports.common import present, with_child
@@ -80,7 +80,7 @@ def _one_edit_apart(names: DataFrame, group: list[str]) -> DataFrame:
     return met.where("position = 0 OR tag < other_tag").select(*group, "tag", "other_tag").distinct()
 
 
-def linked_parents(parents: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def linked_parents(parents: DataFrame) -> DataFrame:
     """Each parent's group: everyone connected by a chain of shared phones or emails.
 
     The holders of a contact are linked only to the lowest of them, so a common one adds no pairs.
@@ -92,7 +92,7 @@ def linked_parents(parents: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     holders = held.groupBy("value", "kind").agg(*named(lowest=F.min("parent_id"), highest=F.max("parent_id")))
     links = lookup(held, holders.where("lowest < highest"), ["value", "kind"], "inner").where("parent_id > lowest")
 
-    members = materialize(connected_components(materialize(links.select("parent_id", "lowest")), task_rows))
+    members = materialize(connected_components(links.select("parent_id", "lowest")))
     groups = members.groupBy("component").agg(*named(group_id=F.min("node"), group_size=F.count("*")))
     grouped = lookup(members, groups, ["component"]).withColumnRenamed("node", "parent_id")
     return parents.join(grouped, "parent_id", "left").select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kinroll.model import ATTENDANCE, CHILDREN
 from kinroll.operators.derive import as_inserted
-from kinroll.operators.graphs import TASK_ROWS, connected_components, first_come_winners
+from kinroll.operators.graphs import connected_components, first_come_winners
 from kinroll.operators.keys import assign_ids, first_per_key
 from kinroll.operators.reshape import ones, stack_labelled, tally
 from kinroll.operators.states import with_state_before
@@ -56,20 +56,35 @@ def test_a_birth_date_overrides_the_stated_age_on_insert(spark):
     assert derived == [(6, "Primary (6-9 years)", "Daughter")]
 
 
-@pytest.mark.parametrize("task_rows", [0, 40, TASK_ROWS])
-def test_components_of_a_chain_a_star_and_random_links(spark, task_rows):
+@pytest.mark.parametrize("batch_rows", [1, 40, 10_000])
+def test_components_of_a_chain_a_star_and_random_links(spark, batch_rows):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     pick = random.Random(3)
     chain, star = list(pairwise(range(300))), [(1000, leaf) for leaf in range(1001, 1200)]
     links = chain + star + [(pick.randrange(2000, 2150), pick.randrange(2000, 2150)) for _ in range(90)]
-    labelled = connected_components(tuples(spark, "a long, b long", links), task_rows)
+    labelled = connected_components(tuples(spark, "a long, b long", links))
     found = {frozenset(nodes) for _, nodes in labelled.groupBy("component").agg(F.collect_list("node")).collect()}
     assert found == one_by_one.components(links)
 
 
-@pytest.mark.parametrize("task_rows", [100, TASK_ROWS])
-def test_every_other_claim_of_a_long_chain_wins(spark, task_rows):
+def test_every_other_claim_of_a_long_chain_wins(spark):
     chain = tuples(spark, "turn long, a long, b long", [(turn, (turn + 1) // 2, turn // 2) for turn in range(330)])
-    assert listed(first_come_winners(chain, "turn", ["a", "b"], task_rows), "turn") == [(n,) for n in range(0, 330, 2)]
+    assert listed(first_come_winners(chain, "turn", ["a", "b"]), "turn") == [(n,) for n in range(0, 330, 2)]
+
+
+def test_many_long_chains_and_a_hot_key_are_settled_as_if_one_by_one(uncoalesced):
+    claims = [(1000 * chain + (link + 1) // 2, 1000 * chain + link // 2) for link in range(200) for chain in range(30)]
+    # The hot key's earliest claim loses on its other key, so the key outlasts the first pass.
+    claims += [(-1, 0), *((-1, -n) for n in range(1, 3000))]
+    taken_a, taken_b, expected = set(), set(), []
+    for turn, (a, b) in enumerate(claims):
+        if a not in taken_a and b not in taken_b:
+            taken_a.add(a), taken_b.add(b), expected.append((turn,))
+    rows = tuples(uncoalesced, "turn long, a long, b long", [(turn, *claim) for turn, claim in enumerate(claims)])
+    winners = first_come_winners(rows, "turn", ["a", "b"])
+    assert listed(winners, "turn") == expected
+    assert winners.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(expected) / 3
 
 
 @pytest.mark.parametrize("block_rows", [3, 16, 1000])
