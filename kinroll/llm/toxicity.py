@@ -25,9 +25,11 @@ from kinroll.llm.batches import annotate, flat_map, other_columns, text_slices,
 from kinroll.llm.minhash import Banding, with_bands
 from kinroll.llm.training import labelled_texts, sample_of
 from kinroll.llm.words import Words, plain_words, tagged
+from kinroll.operators.reshape import stack
 from kinroll.session import materialize
 
 _FOLDS = 5
+_MIN_RATIO = 3
 _NEAR_COPIES = Banding(bands=12, rows=6)
 _SEGMENTS = "n_words long, passages array<struct<start: long, end: long, log_odds: double>>"
 
@@ -36,7 +38,7 @@ _STEM_BYTES = 6
 
 
 class Lexicon(NamedTuple):
-    """The log-odds of the sorted ``terms``, which are hashes of words and stems, and of any other word."""
+    """The log-odds of ``terms``, which are hashes of words and stems, and of any other word."""
 
     terms: np.ndarray
     log_odds: np.ndarray
@@ -53,6 +55,15 @@ class ToxicityModel(NamedTuple):
     slope: float = 0.0
 
 
+class _TermCounts(NamedTuple):
+    """Terms, the row of each one's stem or -1, their documents by fold and class, and the same for all words."""
+
+    terms: np.ndarray
+    stem_rows: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -73,11 +84,9 @@ def train_toxicity_model(
     distinct = materialize(_without_near_copies(labelled_texts(docs, known)))
     examples = labelled_texts(docs, distinct).withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(_FOLDS)))
 
-    terms, counts, totals = _term_counts(examples, max_terms, min_surprise / 2)
-    lexicons = [
-        _lexicon(terms, counts[:, folds].sum(axis=1), totals[folds].sum(axis=0), prior_words, min_surprise)
-        for folds in (np.arange(_FOLDS) != left_out for left_out in range(_FOLDS + 1))
-    ]
+    counted = _term_counts(examples, max_terms, min_surprise / 2)
+    # One lexicon without each fold, and a last one with all.
+    lexicons = [_lexicon(counted, np.arange(_FOLDS) != fold, prior_words, min_surprise) for fold in range(_FOLDS + 1)]
     scanned = materialize(_scan(examples, lexicons, F.col("fold")).select("toxic", "n_words", "passages"))
     model = ToxicityModel(lexicons[-1], *_extreme_value_law(scanned.where("NOT toxic")))
     levels = _with_evidence(scanned, model).groupBy(F.round("evidence", 2), F.col("toxic").cast("int")).count()
@@ -136,48 +145,54 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), ~words._replace(ends=np.minimum(words.ends, words.starts + _STEM_BYTES)).hashes()
 
 
-def _term_counts(examples: DataFrame, max_terms: int, min_surprise: float) -> tuple[np.ndarray, ...]:
-    """Terms that may be toxic, the documents that have them by fold and class, and the same for all words."""
+def _term_counts(examples: DataFrame, max_terms: int, min_surprise: float) -> _TermCounts:
+    """Count the documents of each word; collect only the words and stems that may turn out to be toxic."""
 
     def count(batch: pa.RecordBatch) -> Iterator[tuple]:
         cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy(zero_copy_only=False)
-        for part in text_slices(batch["text"], 1 << 21):
+        for part in text_slices(batch["text"], 1 << 22):
             words = plain_words(batch["text"][part])
-            owners = words.owners()
-            for is_stem, terms in enumerate(_terms(words)):
-                once = np.unique(tagged(terms, owners), return_index=True)[1]
-                terms, rows = np.unique(terms[once], return_inverse=True)
-                table = np.bincount(rows * 2 * _FOLDS + cells[part][owners[once]], minlength=len(terms) * 2 * _FOLDS)
-                yield terms.view(np.int64), np.full(len(terms), bool(is_stem)), *table.reshape(-1, 2 * _FOLDS).T
+            (terms, stems), owners = _terms(words), words.owners()
+            once = np.unique(tagged(terms, owners), return_index=True)[1]
+            terms, firsts, rows = np.unique(terms[once], return_index=True, return_inverse=True)
+            table = np.bincount(rows * len(names) + cells[part][owners[once]], minlength=len(terms) * len(names))
+            yield terms.view(np.int64), stems[once[firsts]].view(np.int64), *table.reshape(-1, len(names)).T
 
     names = [f"n{cell}" for cell in range(2 * _FOLDS)]
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
-    partial = flat_map(examples, count, "term long, is_stem boolean, " + ", ".join(f"{name} long" for name in names))
-    counts = materialize(partial.groupBy("term", "is_stem").agg(*sums))
-    totals = np.array(counts.where("NOT is_stem").agg(*sums).first(), float).reshape(_FOLDS, 2)
+    partial = flat_map(examples, count, ", ".join(f"{name} long" for name in ("term", "stem", *names)))
+    words = materialize(partial.groupBy("term", "stem").agg(*sums))
+    counts = stack([words, words.groupBy(F.col("stem").alias("term")).agg(*sums)]).fillna(0)
+    totals = np.array(words.agg(*sums).first(), float).reshape(_FOLDS, 2)
 
     share = float((totals[:, 1].sum() + 1) / (totals.sum() + 2))
     clean, toxic = (sum(map(F.col, names[label::2])) for label in (0, 1))
-    surprise = sum(n * F.log(F.greatest(n, F.lit(1)) / ((clean + toxic) * p)) for n, p in ((clean, 1 - share), (toxic, share)))
+    classes = (clean, (1 - share) * (clean + toxic)), (toxic, share * (clean + toxic))
+    surprise = sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in classes)
     likely = counts.where((toxic > share * (clean + toxic)) & (surprise >= min_surprise))
     table = likely.orderBy(surprise.desc(), "term").limit(max_terms).toArrow()
     by_cell = np.column_stack([table[name].to_numpy() for name in names]).reshape(-1, _FOLDS, 2)
-    return table["term"].to_numpy().view(np.uint64), by_cell, totals
-
-
-def _lexicon(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior_words: float, min_surprise: float) -> Lexicon:
-    """``counts`` and ``totals`` have one column for clean and one for toxic documents."""
-    totals = totals + 1
-    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * totals / totals.sum()
-    surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    chosen = np.flatnonzero((counts[:, 1] > expected[:, 1]) & (surprise >= min_surprise))
-    chosen = chosen[np.argsort(terms[chosen])]
-    prior = 0.5 + prior_words * counts[chosen].sum(axis=1, keepdims=True) / totals.sum()
-    chances = (counts[chosen] + prior) / (totals + prior_words + 1)
-    log_odds = np.diff(np.log(chances / (1 - chances)), axis=1).ravel()
-    strong = log_odds >= log(3)
-    others = np.maximum(1 - chances[strong].sum(axis=0) / 2, 0.5)
-    return Lexicon(terms[chosen][strong], log_odds[strong], float(np.log(others[1] / others[0])))
+    stem_rows = pc.index_in(table["stem"], table["term"].combine_chunks()).fill_null(-1).to_numpy()
+    return _TermCounts(table["term"].to_numpy().view(np.uint64), stem_rows, by_cell, totals)
+
+
+def _lexicon(counted: _TermCounts, folds: np.ndarray, prior_words: float, min_surprise: float) -> Lexicon:
+    totals = counted.totals[folds].sum(axis=0) + 1
+
+    def judge(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's chance in either class, and the indexes of the toxic terms."""
+        pooled = counts.sum(axis=1, keepdims=True) / totals.sum()
+        surprise = (counts * np.log(np.maximum(counts, 1) / np.maximum(pooled * totals, 1e-9))).sum(axis=1)
+        chances = (counts + prior_words * pooled + 0.5) / (totals + prior_words + 1)
+        return chances, np.flatnonzero((surprise >= min_surprise) & (chances[:, 1] >= _MIN_RATIO * chances[:, 0]))
+
+    counts = counted.counts[:, folds].sum(axis=1)
+    # A stem stands in only for words that the lexicon lacks, so it is judged on those alone.
+    words = np.intersect1d(judge(counts)[1], np.flatnonzero(counted.stem_rows >= 0))
+    np.subtract.at(counts, counted.stem_rows[words], counts[words])
+    chances, chosen = judge(counts)
+    odds, others = chances[chosen] / (1 - chances[chosen]), np.maximum(1 - chances[chosen].sum(axis=0), 0.01)
+    return Lexicon(counted.terms[chosen], np.log(odds[:, 1] / odds[:, 0]), log(others[1] / others[0]))
 
 
 def _scan(rows: DataFrame, lexicons: list[Lexicon], which: Column) -> DataFrame:
