@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinroll.operators.joins import lookup
@@ -79,15 +79,16 @@ def _settle_chains(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFr
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     """Label the nodes of undirected ``links`` (two id columns): ``node``, and a member of its ``component``.
 
-    Every node merges into the node with the lowest hash that it reaches within any one batch of links. That is
-    at least its lowest neighbour, which shrinks any graph by a constant factor on average, so even a chain takes
-    only a logarithmic number of passes (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
+    Every node merges into the lowest node that it reaches within any one batch of links. Going by id, that
+    collapses a star around a low id at once. Every third pass goes by hash instead, which shrinks any graph by a
+    constant factor on average, so even a chain takes only a logarithmic number of passes (randomised
+    contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
 
     def lowest_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hashes = np.array([column.to_numpy() for column in batch.columns]).reshape(2, -1)
-            _, firsts, ends = np.unique(hashes, return_index=True, return_inverse=True)
+            ids, ranks = np.array([column.to_numpy() for column in batch.columns]).reshape(2, -1)
+            _, firsts, ends = np.unique(ranks, return_index=True, return_inverse=True)
             lowest, ends = np.arange(len(firsts)), ends.reshape(2, -1)
             while (ends[0] != ends[1]).any():
                 np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
@@ -96,13 +97,16 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
                 ends = lowest[ends]
             yield pa.record_batch({"node": ids[firsts], "near": ids[firsts[lowest]]})
 
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(depth), node) if depth % 3 == 2 else F.col(node)
+
     ends = [F.col(name).cast("long") for name in ("node", "other")]
-    links = links.toDF("node", "other").hint("rebalance").sortWithinPartitions(F.least(*ends))
-    hashed = links.select(*ends, *(F.xxhash64(F.lit(depth), end).alias(f"hash{n}") for n, end in enumerate(ends)))
-    reached = materialize(hashed.mapInArrow(lowest_reached, "node long, near long"))
-    merged = reached.groupBy("node").agg(F.min_by("near", F.xxhash64(F.lit(depth), "near")).alias("component"))
-    between = lookup(reached, merged, ["node"]).where("near != component").select("near", "component")
-    between = materialize(between.distinct())
+    links = links.toDF("node", "other").select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
+    ranked = links.sortWithinPartitions("low").withColumns({"low_rank": rank("low"), "high_rank": rank("high")})
+    reached = materialize(ranked.mapInArrow(lowest_reached, "node long, near long"))
+    merged = reached.groupBy("node").agg(F.min_by("near", rank("near")).alias("component"))
+    # A node has at most one row for each batch, so this join has no hot key.
+    between = materialize(reached.join(merged, "node").where("near != component").select("near", "component"))
     if between.isEmpty():
         return merged
     relabelled = lookup(merged, connected_components(between, depth + 1).toDF("component", "coarser"), ["component"])

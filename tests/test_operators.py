@@ -74,7 +74,7 @@ def test_every_other_claim_of_a_long_chain_wins(spark):
 
 
 def test_many_long_chains_and_a_hot_key_are_settled_as_if_one_by_one(uncoalesced):
-    claims = [(1000 * chain + (link + 1) // 2, 1000 * chain + link // 2) for link in range(200) for chain in range(30)]
+    claims = [(1000 * chain + (link + 1) // 2, 1000 * chain + link // 2) for link in range(100) for chain in range(200)]
     # The hot key's earliest claim loses on its other key, so the key outlasts the first pass.
     claims += [(-1, 0), *((-1, -n) for n in range(1, 3000))]
     taken_a, taken_b, expected = set(), set(), []
