@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from kinroll.llm.batches import annotate
 from kinroll.llm.training import feature_counts
-from kinroll.llm.words import characters_up_to, decode, utf8
+from kinroll.llm.words import characters_up_to, decode, odd_factors, utf8
 
 UNDETERMINED = "und"
 
-# N-grams without a letter fall in this bucket, which counts for no language.
-_NO_LETTER = 0
+_BLANK = np.uint32(0x20)
 
 
 class CharacterGrams(NamedTuple):
@@ -40,14 +39,12 @@ class CharacterGrams(NamedTuple):
         sizes = pc.utf8_length(padded).to_numpy()
         codes = decode(utf8(padded)[0])
         letters = np.strings.isalpha(characters_up_to(codes.max())).take(codes)
-        codes = np.concatenate([np.zeros(gap, np.uint32), codes * letters])
+        codes = np.concatenate([np.full(gap, _BLANK), np.where(letters, codes, _BLANK)])
 
         buckets = np.empty((self.longest, len(letters)), np.intp)
         hashes = np.zeros(len(letters), np.uint32)
-        for back in range(self.longest):
-            hashes ^= hashes >> 15
-            hashes += codes[gap - back : len(codes) - back]
-            hashes *= 0x9E3779B1
+        for back, factor in enumerate(odd_factors(self.longest)):
+            hashes += codes[gap - back : len(codes) - back] * factor
             buckets[back] = hashes >> (32 - self.bits)
         firsts = np.cumsum(sizes) - sizes
         return buckets, firsts, np.logical_or.reduceat(letters, firsts)
@@ -74,10 +71,12 @@ def train_language_model(
     counts = feature_counts(docs, label, lambda texts: features.of(texts)[0].ravel(), 1 << features.bits)
 
     matrix = np.array(list(counts.values())).reshape(len(counts), 1 << features.bits)
-    matrix[:, _NO_LETTER] = 0
+    # N-grams without any letter count for no language.
+    blanks = features.of(pa.array([""]))[0].ravel()
+    matrix[:, blanks] = 0
     matrix += smoothing
     log_probabilities = np.log(matrix / matrix.sum(axis=1, keepdims=True)).astype(np.float32)
-    log_probabilities[:, _NO_LETTER] = 0
+    log_probabilities[:, blanks] = 0
     documents = np.array([sizes[language] for language in counts], float)
     return LanguageModel(tuple(counts), np.log(documents / documents.sum()), log_probabilities, features)
 

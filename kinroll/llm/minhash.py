@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from kinroll.llm.batches import annotate, lists
-from kinroll.llm.words import grams, mix, spaced_words
+from kinroll.llm.words import grams, mix, odd_factors, spaced_words
 
 
 class Banding(NamedTuple):
@@ -49,7 +49,7 @@ def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def with_bands(docs: DataFrame, n: int, banding: Banding) -> DataFrame:
     """Add ``n_shingles``, counting repeats, and ``bands``, a hash for each band; a text without words has none."""
-    factors = mix(np.arange(1, banding.bands * banding.rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    factors = odd_factors(banding.bands * banding.rows)
 
     def sign(texts: pa.Array) -> tuple:
         hashes, bounds = shingles(texts, n)

@@ -23,6 +23,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def odd_factors(count: int) -> np.ndarray:
+    """Fixed multipliers that look random. Each permutes the unsigned 32-bit values."""
+    return mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
+
+
 def tagged(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Hashes that are equal only where both the hash and the number are."""
     return hashes + numbers.astype(np.uint64) * _GOLDEN
