@@ -226,14 +226,16 @@ def _scan(rows: DataFrame, lexicons: list[Lexicon], which: Column) -> DataFrame:
 
 
 def _extreme_value_law(clean: DataFrame) -> tuple[float, float]:
-    """Lambda and log K from the segments of clean texts: the exponential law of their scores, and their rate.
+    """Lambda and log K by peaks over a threshold: how often, and how far, clean segments exceed their mean score.
 
-    One imagined segment, which scores 1 as exact log-odds would have it, keeps both defined if there is none.
+    Exact log-odds have a lambda of 1, and estimated ones only a heavier tail. One imagined peak keeps both numbers
+    defined where clean texts have none.
     """
-    total = F.aggregate("passages", F.lit(0.0), lambda total, passage: total + passage["log_odds"])
-    sums = clean.agg(F.sum(F.size("passages")), F.sum(total.cast("decimal(28,6)")), F.sum("n_words")).first()
-    segments, scores, words = (1 + float(value or 0) for value in sums)
-    return segments / scores, log(segments / words)
+    segments = clean.select(F.explode("passages.log_odds").alias("score")).selectExpr("CAST(score AS DECIMAL(20, 6))")
+    threshold = float(segments.agg(F.avg("score")).first()[0] or 0)
+    peaks, total = segments.where(F.col("score") >= threshold).agg(F.count("*"), F.sum("score")).first()
+    scale = min((peaks + 1) / (float(total or 0) - peaks * threshold + 1), 1.0)
+    return scale, scale * threshold + log((peaks + 1) / ((clean.agg(F.sum("n_words")).first()[0] or 0) + 1))
 
 
 def _log_e_value(passage: Column, model: ToxicityModel) -> Column:
