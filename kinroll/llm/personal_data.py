@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from kinroll.llm.batches import annotate, flat_map, text_slices, whole_text
 from kinroll.llm.labelers import KINDS, LABELERS, Span, find_spans
 from kinroll.llm.training import sample_of
+from kinroll.operators.reshape import named
 from kinroll.session import materialize
 
 # Patterns are compiled anew for each slice, so slices are larger than usual.
 _SLICE_BYTES = 1 << 22
 _BUCKETS = 1 << 16
 _FEATURES = 6
+_EPOCHS = 100
 _SHAPE_RUN = regex.compile(r"(?P<A>\p{Lu}+)|(?P<a>\p{L}+)|(?P<d>\p{N}+)")
 _SPANS = "spans array<struct<kind: string, start: long, end: long, base: boolean, probability: double>>"
 
@@ -57,19 +59,22 @@ def train_span_classifier(docs: DataFrame, max_examples: int = 100_000) -> SpanC
 
     def describe(batch: pa.RecordBatch) -> Iterator[tuple]:
         for part in text_slices(batch["text"], _SLICE_BYTES):
-            votes, features = _describe([span for _, span in find_spans(batch["text"][part])])
-            yield votes.tolist(), features.tolist()
-
-    described = flat_map(docs.select(whole_text()), describe, "votes array<int>, features array<int>")
-    examples = materialize(described.groupBy("votes", "features").count())
+            spans = [span for _, span in find_spans(batch["text"][part])]
+            votes, features = _describe(spans)
+            yield votes.tolist(), features.tolist(), [crc32(span.value.encode()) for span in spans]
+
+    described = flat_map(docs.select(whole_text()), describe, "votes array<int>, features array<int>, value long")
+    # The classifier weighs a description by its different values, so that copies of one text count once.
+    sizes = named(count=F.count("*"), values=F.count_distinct("value"))
+    examples = materialize(described.groupBy("votes", "features").agg(*sizes))
     patterns = examples.groupBy("votes").agg(F.sum("count").alias("count")).toArrow()
     reliabilities = estimate_reliabilities(_matrix(patterns["votes"], len(LABELERS)), patterns["count"].to_numpy())
 
     sample = sample_of(examples, max_examples, "votes", "features").toArrow()
     votes, features = _matrix(sample["votes"], len(LABELERS)), _matrix(sample["features"], _FEATURES)
-    order = np.lexsort(np.column_stack([votes, features]).T)
-    named = {labeler.__name__: float(value) for labeler, value in zip(LABELERS, reliabilities)}
-    return SpanClassifier(named, *_fit(votes[order], features[order], np.log(reliabilities / (1 - reliabilities))))
+    order, trust = np.lexsort(np.column_stack([votes, features]).T), np.log(reliabilities / (1 - reliabilities))
+    weights = _fit(votes[order], features[order], sample["values"].to_numpy()[order], trust)
+    return SpanClassifier({labeler.__name__: float(value) for labeler, value in zip(LABELERS, reliabilities)}, *weights)
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, iterations: int = 200) -> np.ndarray:
@@ -120,21 +125,22 @@ def _describe(spans: list[Span]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(votes, int).reshape(-1, len(LABELERS)), np.array(features, int).reshape(-1, _FEATURES)
 
 
-def _fit(votes: np.ndarray, features: np.ndarray, trust: np.ndarray, epochs: int = 100) -> tuple[np.ndarray, ...]:
+def _fit(votes: np.ndarray, features: np.ndarray, mass: np.ndarray, trust: np.ndarray) -> tuple[np.ndarray, ...]:
     """Logistic regression, by AdaGrad, on the soft labels that the votes give with the weights ``trust``.
 
     Each epoch hides a different half of the votes, or the regression would only copy them. Features are
     penalised towards 0 and vote weights towards ``trust``, which is therefore what an unfamiliar span gets.
     """
     voted = votes.any(axis=1)
-    votes, features = votes[voted], features[voted]
+    votes, features, mass = votes[voted], features[voted], mass[voted]
     labels, random = _sigmoid(votes @ trust), np.random.default_rng(0)
     start = np.append(trust, np.zeros(_BUCKETS))
-    penalty = np.append(np.full(len(trust), 1 + len(votes)), np.full(_BUCKETS, 20 + 0.1 * len(votes)))
+    penalty = np.append(np.full(len(trust), 1 + mass.sum()), np.full(_BUCKETS, 10 + 0.02 * mass.sum()))
     weights, squares = start.copy(), np.ones(len(start))
-    for _ in range(epochs):
+    for _ in range(_EPOCHS):
         shown = votes * (random.random(votes.shape) < 0.5)
-        errors = _sigmoid(shown @ weights[: len(trust)] + weights[len(trust) :][features].sum(axis=1)) - labels
+        logits = shown @ weights[: len(trust)] + weights[len(trust) :][features].sum(axis=1)
+        errors = mass * (_sigmoid(logits) - labels)
         gradient = np.append(errors @ shown, np.bincount(features.ravel(), np.repeat(errors, _FEATURES), _BUCKETS))
         gradient += penalty * (weights - start)
         squares += gradient**2
