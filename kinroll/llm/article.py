@@ -10,14 +10,13 @@ from kinroll.llm.html_blocks import Block
 
 
 class Coverage(NamedTuple):
-    """How far a block is the page's own.
+    """A block's number of ``words``, and how far it is the page's own.
 
-    ``own`` counts each of its ``words`` divided by the pages that have it. It is ``repeated`` if a fair share of
-    the host has it, ``general`` if nearly all of the host does, and ``established`` if that is several pages.
+    It is ``repeated`` if a fair share of the host has it, ``general`` if nearly all of the host does, and
+    ``established`` if that is several pages.
     """
 
     words: int
-    own: float
     repeated: bool
     general: bool
     established: bool
@@ -28,14 +27,15 @@ def article_blocks(blocks: list[Block], coverage: list[Coverage]) -> list[int]:
     unique = [not (block.furniture or block.linked or covered.repeated) for block, covered in zip(blocks, coverage)]
     readable = [not (block.furniture or block.linked) for block in blocks]
     copied = [fit and block.prose and not covered.general for fit, block, covered in zip(readable, blocks, coverage)]
-    # A page that copies another has no run of its own, so it is judged by what is not on nearly all pages.
-    runs = _runs(blocks, unique) or _runs(blocks, copied) or _runs(blocks, readable)
+    # A page that copies another has no article of its own, so running text that begins with a title competes too.
+    titled = [run for run in _runs(blocks, copied) if blocks[run[0]].title and coverage[run[0]].repeated]
+    runs = (_runs(blocks, unique) + titled) or _runs(blocks, copied) or _runs(blocks, readable)
     declared = [list(run) for number, run in groupby(range(len(blocks)), lambda i: blocks[i].article) if number]
 
     def weight(run: list[int]) -> float:
         run = [index for index in run if readable[index]]
-        titled = len(run) > 1 and any(blocks[index].title for index in run)
-        return sum(coverage[index].own * (3 if blocks[index].article else 1) for index in run) * (10 if titled else 1)
+        has_title = len(run) > 1 and any(blocks[index].title for index in run)
+        return sum(coverage[i].words * (3 if blocks[i].article else 1) for i in run) * (10 if has_title else 1)
 
     main = max([*declared, *runs], key=weight, default=[])
     if not main:
@@ -63,7 +63,7 @@ def _extent(blocks: list[Block], coverage: list[Coverage], run: list[int], uniqu
     """The blocks of the element that holds a run's title and body, and unique ones elsewhere in the body's slot."""
     weights = Counter()
     for index in run:
-        weights[blocks[index].slot] += coverage[index].own
+        weights[blocks[index].slot] += coverage[index].words
     body = weights.most_common(1)[0][0]
     first = next((index for index in run if blocks[index].title), run[0])
     last = max(index for index in run if blocks[index].slot == body)

@@ -26,6 +26,7 @@ from kinroll.llm.batches import annotate, arrow_schema, record_batch, whole_text
 from kinroll.llm.html_blocks import BLOCK_TYPE, Block, read_blocks
 from kinroll.llm.words import Grams, grams, spaced_words
 from kinroll.operators.joins import broadcast_if_few, lookup
+from kinroll.operators.reshape import named
 from kinroll.session import materialize
 
 
@@ -54,34 +55,41 @@ class _Stream(NamedTuple):
         return grams(self.tokens, self.pages, range(length))
 
 
-def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 1 << 22) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 1 << 20, most_bytes: int = 1 << 24
+) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url``, ``text`` and ``n_template``.
 
     ``text`` is the article's blocks joined by blank lines, and is empty for null html or a page without one.
     ``n_template`` counts the blocks left out that the host repeats. Where a part is not repeated, as on a host's
-    only page or in reader comments, its markup decides. A page whose url names no host is a host of its own,
-    and a repeated row is one more page.
+    only page or in reader comments, its markup decides. Of equally weighty runs, the first is the article. A page
+    whose url names no host is a host of its own, and a repeated row is one more page.
 
-    A task holds about ``shard_bytes`` of html. That does not change the result as long as it is more than
-    ``1 / min_share`` pages.
+    A shard has about ``shard_bytes`` of html, or up to ``most_bytes`` where it takes that to hold well over
+    ``1 / min_share`` pages. As long as it does hold them, sharding changes no result.
     """
     site = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)", 1))
-    host = F.when(site != "", F.xxhash64(site)).otherwise(F.xxhash64("page_id", "url"))
-    hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html"), host.alias("host"))
-    shards = F.ceil(F.sum(F.octet_length("html") + 100) / shard_bytes).alias("shards")
-    hosts = broadcast_if_few(materialize(hosted.groupBy("host").agg(F.count("*").alias("n_pages"), shards)))
+    host = F.when(site != "", F.xxhash64(site)).otherwise(F.xxhash64("page_id", "url", "html")).alias("host")
+    hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html"), host)
+    size, n_pages = F.sum(F.octet_length("html") + 100), F.count("*")
+    balanced = F.least(F.ceil(size / shard_bytes), F.floor(n_pages * rules.min_share / 3))
+    hosts = hosted.groupBy("host").agg(*named(n_pages=n_pages, shards=F.greatest(balanced, F.ceil(size / most_bytes))))
+    hosts = broadcast_if_few(materialize(hosts))
 
     sharded = lookup(hosted, hosts, ["host"]).withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), "shards"))
     parsed = annotate(sharded, _parse, f"blocks array<{BLOCK_TYPE}>", "html").drop("html", "shards")
+    shards = parsed.groupBy("host", "shard")
 
     def in_every_shard(repeats: DataFrame, compute: Callable[..., tuple], columns: str) -> DataFrame:
-        copies = lookup(repeats, hosts, ["host"]).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        copies = copies.select(*(F.col(name).alias(name) for name in [*repeats.columns, "shard"]))
-        both = parsed.groupBy("host", "shard").cogroup(copies.groupBy("host", "shard"))
-        schema = arrow_schema(columns)
-        return both.applyInArrow(lambda shard, known: pa.table(record_batch(compute(shard, known, rules), schema)), columns)
+        numbers, schema = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), arrow_schema(columns)
+        copies = lookup(repeats, hosts, ["host"]).select(*repeats.columns, numbers).groupBy("host", "shard")
 
-    nominated = parsed.groupBy("host", "shard").applyInArrow(lambda shard: _nominate(shard, rules), "host long, repeat long")
+        def computed(shard: pa.Table, known: pa.Table) -> pa.Table:
+            return pa.table(record_batch(compute(shard, known, rules), schema))
+
+        return shards.cogroup(copies).applyInArrow(computed, columns)
+
+    nominated = shards.applyInArrow(lambda shard: _nominate(shard, rules), "host long, repeat long")
     counted = in_every_shard(nominated.distinct(), _count, "host long, repeat long, pages long")
     repeats = counted.groupBy("host", "repeat").agg(F.sum("pages").alias("pages"))
     return in_every_shard(repeats, _extract, "page_id long, url string, text string, n_template long")
@@ -160,16 +168,11 @@ def _extract(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> tuple:
     support, on_pages = np.ones(len(stream.tokens)), repeats["pages"].to_numpy()[rows]
     for step in range(rules.min_tokens):
         support[found.firsts + step] = np.maximum(support[found.firsts + step], on_pages)
-    support = support[stream.word_places]
-
-    def per_block(values: np.ndarray) -> np.ndarray:
-        return np.bincount(stream.word_blocks, values)
-
-    words = np.bincount(stream.word_blocks)
+    support, words = support[stream.word_places], np.bincount(stream.word_blocks)
     # Two or three pages may well be versions of one article, which their own markup is trusted to say.
     levels = 2, max(2, rules.prose_share * n_pages), max(4, rules.prose_share * n_pages)
-    covered = [(per_block(support >= level) > 0.6 * words).tolist() for level in levels]
-    coverage = list(map(Coverage, words.tolist(), per_block(1 / support).tolist(), *covered))
+    covered = [(np.bincount(stream.word_blocks, support >= level) > 0.6 * words).tolist() for level in levels]
+    coverage = list(map(Coverage, words.tolist(), *covered))
 
     pages = shard["blocks"].combine_chunks()
     blocks = list(map(Block, *(field.to_numpy(zero_copy_only=False).tolist() for field in pages.flatten().flatten())))
@@ -177,7 +180,7 @@ def _extract(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> tuple:
         blocks = [block._replace(article=0, furniture=False) for block in blocks]
     texts, n_template = [], []
     for start, stop in pairwise([0, *np.cumsum(pc.list_value_length(pages).to_numpy()).tolist()]):
-        kept = article_blocks(blocks[start:stop], coverage[start:stop])
-        texts.append("\n\n".join(blocks[start + index].text for index in kept))
-        n_template.append(sum(c.repeated for c in coverage[start:stop]) - sum(coverage[start + i].repeated for i in kept))
+        kept = [start + index for index in article_blocks(blocks[start:stop], coverage[start:stop])]
+        texts.append("\n\n".join(blocks[index].text for index in kept))
+        n_template.append(sum(coverage[index].repeated for index in set(range(start, stop)).difference(kept)))
     return shard["page_id"].combine_chunks(), shard["url"].combine_chunks(), texts, n_template
