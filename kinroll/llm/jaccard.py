@@ -27,6 +27,7 @@ from kinroll.llm.minhash import choose_banding, shingles, with_bands
 from kinroll.operators.graphs import connected_components
 from kinroll.operators.joins import broadcast_if_few, lookup
 from kinroll.operators.keys import first_per_key
+from kinroll.operators.reshape import named, stack
 from kinroll.session import materialize
 
 # A text counts as one more place in its block for every so many shingles.
@@ -62,22 +63,22 @@ def jaccard_join(
     nodes = first_per_key(signed.where("n_shingles > 0"), ["digest"], ["doc_id"], F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumnRenamed("doc_id", "node"))
 
-    seats = materialize(_shared_bands(nodes))
-    core_from = (1 + threshold) / 2 if count_links else threshold
-    candidates = _against_leaders(seats, nodes, texts, n)
-    candidates = candidates.withColumn("core", F.col("similarity") >= core_from - _ROUNDING)
-    candidates = materialize(candidates.withColumn("party", F.struct("leader", "core")))
-    verified = materialize(_verify(_visits(seats, candidates, block_size), n, threshold))
-
-    led = candidates.where(F.col("similarity") >= threshold - _ROUNDING).select("node", "leader")
-    classes = _lowest_connected(led.union(verified.select("node", "root")).where("node != leader"))
-    linked = nodes.select("digest", "node", "copies").join(classes, "node", "left")
-    linked = linked.join(_link_counts(candidates, verified), "node", "left")
-    result = lookup(signed.select("doc_id", "digest"), linked, ["digest"]).select(
-        "doc_id",
-        F.coalesce("class_id", "node", "doc_id").alias("class_id"),
-        F.zeroifnull(F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-    )
+    candidates = _against_leaders(_with_texts(materialize(_followers(nodes)), texts), n)
+    in_core = F.col("similarity") >= ((1 + threshold) / 2 if count_links else threshold) - _ROUNDING
+    candidates = materialize(candidates.withColumn("party", F.struct("leader", in_core.alias("core"))))
+    members = materialize(_with_party_sizes(candidates.drop("text"), block_size))
+    verified = materialize(_verify(_visits(members, candidates), n, threshold))
+
+    led = members.where(F.col("similarity") >= threshold - _ROUNDING).select("node", "leader")
+    facts = [
+        nodes.select("node", "digest", (F.col("copies") - 1).alias("links")),
+        members.where("party.core").select("node", F.expr("party_copies - copies").alias("links")),
+        verified.select("node", "links"),
+        _lowest_connected(led.union(verified.select("node", "root")).where("node != leader")),
+    ]
+    totals = named(digest=F.max("digest"), class_id=F.coalesce(F.min("class_id"), "node"), n_links=F.sum("links"))
+    result = lookup(signed.select("doc_id", "digest"), stack(facts).groupBy("node").agg(*totals), ["digest"])
+    result = result.select("doc_id", *named(class_id=F.coalesce("class_id", "doc_id"), n_links=F.zeroifnull("n_links")))
     return result if count_links else result.drop("n_links")
 
 
@@ -92,49 +93,49 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 224))
 
 
-def _shared_bands(nodes: DataFrame) -> DataFrame:
-    """``node``, ``band`` and the band's ``lowest`` node, for the bands that several nodes have."""
+def _followers(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``bands`` with another, each with its ``leader`` and whether it ``leads`` any band."""
     entries = nodes.select("node", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.min("node").alias("lowest"), F.count("*").alias("n")).where("n > 1")
-    return lookup(entries, broadcast_if_few(materialize(shared.drop("n"))), ["band"], "inner")
+    found = named(bands=F.collect_list("band"), leader=F.min("lowest"), leads=F.bool_or(F.expr("node = lowest")))
+    return lookup(entries, shared, ["band"], "inner").groupBy("node").agg(*found).join(nodes.drop("bands"), "node")
+
+
+def _with_texts(followers: DataFrame, texts: DataFrame) -> DataFrame:
+    """Few followers pick their texts out during the scan, so that the corpus is not shuffled."""
+    wanted = texts.selectExpr("doc_id AS node", "text").join(broadcast_if_few(followers.select("node")), "node")
+    return materialize(wanted.join(followers, "node").where(_digest() == F.col("digest")).dropDuplicates(["node"]))
 
 
-def _against_leaders(seats: DataFrame, nodes: DataFrame, texts: DataFrame, n: int) -> DataFrame:
-    """The candidates with their ``text``, their ``leader`` and their ``similarity`` to it."""
-    followers = seats.groupBy("node").agg(F.min("lowest").alias("leader")).join(nodes.drop("bands"), "node")
-    followers = materialize(followers)
-    fetched = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_few(followers), ["node", "digest"])
-    fetched = fetched.drop("digest").repartition("node").dropDuplicates(["node"])
-    fetched = materialize(fetched)
-    leaders = fetched.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
-    leaders = leaders.join(broadcast_if_few(followers.select("leader").distinct()), "leader")
+def _against_leaders(followers: DataFrame, n: int) -> DataFrame:
+    """Add each follower's ``similarity`` to its leader."""
 
     def compare(own: pa.Array, leading: pa.Array) -> tuple:
         pairs = zip(_shingle_sets(own, n), _shingle_sets(leading, n))
         sizes = np.array([(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in pairs])
         return (sizes[:, 0] / (sizes[:, 1] - sizes[:, 0]),)
 
-    paired = lookup(fetched, leaders, ["leader"], "inner")
+    leaders = followers.where("leads").selectExpr("node AS leader", "text AS leader_text")
+    paired = lookup(followers.drop("digest", "leads"), leaders, ["leader"], "inner")
     return annotate(paired, compare, "similarity double", "text", "leader_text").drop("leader_text")
 
 
-def _visits(seats: DataFrame, candidates: DataFrame, block_size: int) -> DataFrame:
-    """Each candidate once for every ``meeting`` of its own block with another, or with itself, that needs it.
+def _with_party_sizes(members: DataFrame, block_size: int) -> DataFrame:
+    """A party is a leader's core or the rest of its followers. Add its documents and the ``blocks`` that it needs."""
+    places = F.count("*") + F.sum("n_shingles") / _SHINGLES_PER_PLACE
+    sizes = named(party_copies=F.sum("copies"), blocks=F.ceil(places / block_size))
+    return lookup(members, members.groupBy("party").agg(*sizes), ["party"], "inner")
 
-    A party is a leader's core or the rest of its followers.
-    """
-    places = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    parties = candidates.groupBy("party").agg(F.ceil(F.round(places, 3) / block_size).alias("blocks"))
-    seated = seats.select("node", "band").join(candidates.select("node", "party"), "node")
-    present = seated.select("band", F.col("party").alias("host")).distinct()
-    wanted = lookup(seated, present, ["band"], "inner").where("party != host OR NOT party.core")
-    wanted = lookup(wanted.select("node", "host").distinct(), parties.toDF("host", "host_blocks"), ["host"], "inner")
-
-    homes = lookup(candidates.select("node", "party"), parties, ["party"], "inner")
-    homes = homes.select("node", F.struct("party", F.pmod(F.xxhash64("node"), "blocks").alias("block")).alias("home"))
-    wanted = wanted.select("node", "host", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)).alias("block"))
-    visits = wanted.select("node", F.struct(F.col("host").alias("party"), "block").alias("away")).join(homes, "node")
-    return visits.join(candidates.select("node", "copies", "text"), "node").select(
+
+def _visits(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate once for every ``meeting`` of its own block with another, or with itself, that needs it."""
+    seats = members.select("node", "party", "blocks", F.explode("bands").alias("band"))
+    present = seats.selectExpr("band", "party AS host", "blocks AS host_blocks").distinct()
+    wanted = lookup(seats, present, ["band"], "inner").where("party != host OR NOT party.core")
+    visits = wanted.drop("band").repartition("node").distinct().join(candidates.select("node", "copies", "text"), "node")
+    visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
+    home = F.struct("party", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    return visits.withColumns({"home": home, "away": F.struct(F.col("host").alias("party"), "block")}).select(
         F.array_sort(F.array("home", "away")).alias("meeting"),
         F.expr("home <= away").alias("left"),
         F.expr("home >= away").alias("right"),
