@@ -7,15 +7,19 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinroll.functions.parsing import COMMON_TIMESTAMP_FORMATS
 from kinroll.model import TABLES
+from kinroll.operators.submissions import FormOptions
 from kinroll.plans import bulk_load, database_sync, maintenance, migration, publishing, weekly
 from kinroll.reports.quality import audit_tables
 from kinroll.session import build_session
-from kinroll.sources.csv_files import export_store, export_tables
+from kinroll.sources.csv_files import Export, export_csv, export_tables
 from kinroll.sources.database import Database
 from kinroll.sources.forms import form_exports, read_submissions, submission_order
 from kinroll.sources.layouts import NORMALIZED_FILES, SCHEMAS, STAGED_FILES
@@ -26,7 +30,6 @@ from kinroll.sources.workbooks import read_sheet_csvs, workbook_files
 from kinroll.streaming.ingest import stream_form_files
 
 _LAYOUTS = {"normalized": NORMALIZED_FILES, "staged": STAGED_FILES}
-_SHOWN_ROWS = 100
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
@@ -41,28 +44,52 @@ def _migrate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn historical service sheets into normalized CSV files."""
     if args.csv:
         sheets = migration.Migration(read_sheet_csvs(spark, args.sheets), ["file_name", "record_index"], args.by)
-        migrated = migration.migrate(sheets, args.output, args.date)
+        migrated = migration.migrate(sheets, args.folder, args.date)
     else:
-        migrated = migration.migrate_workbooks(workbook_files(spark, args.sheets), args.output, args.date, args.by)
+        migrated = migration.migrate_workbooks(workbook_files(spark, args.sheets), args.folder, args.date, args.by)
     _print_paths(migrated.export)
     return migrated.counts
 
 
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the register's tables by normalized CSV files."""
-    return bulk_load.import_files(Store(spark, args.register), args.files, _LAYOUTS[args.layout], _now(args))
+    register = Store(spark, args.register)
+    return bulk_load.import_files(register, args.files, _LAYOUTS[args.layout], _now(args), args.splittable)
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load every form export in a landing folder."""
-    counters = weekly.load_form_files(Store(spark, args.register), form_exports(spark, args.landing), _now(args))
+    register = Store(spark, args.register)
+    counters = weekly.load_form_files(register, form_exports(spark, args.landing), _now(args), _form_options(args))
+    _refresh_dashboard(args, register.current())
     return counters.orderBy("file_name", ascending=False)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Load only the form exports that have landed since the last time."""
     files, register = form_exports(spark, args.landing, streaming=True), Store(spark, args.register)
-    stream_form_files(files, register, args.checkpoint, lambda: _now(args), args.interval).awaitTermination()
+    settings = args.interval, _form_options(args), partial(_refresh_dashboard, args)
+    stream_form_files(files, register, args.checkpoint, partial(_now, args), *settings).awaitTermination()
+
+
+def _add_parents(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find or create a parent, by phone or email, for each request in a Parquet table."""
+    requests = spark.read.schema(SCHEMAS["parent_requests"]).parquet(args.requests)
+    resolved = maintenance.register_parents(Store(spark, args.register), requests, _now(args))
+    return resolved.select("request_id", "parent_id", "outcome")
+
+
+def _add_children(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find or create a child, by parent, name and age, for each line of a Parquet table."""
+    lines = spark.read.schema(SCHEMAS["staged_children"]).parquet(args.lines)
+    resolved = maintenance.register_children(Store(spark, args.register), lines, _now(args))
+    return resolved.select("line_id", "child_id", "outcome")
+
+
+def _record_visits(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Record the visit in each line of a Parquet table, or mark it present if it is stored."""
+    lines = spark.read.schema(SCHEMAS["staged_attendance"]).parquet(args.lines)
+    return maintenance.record_visits(Store(spark, args.register), lines, _now(args)).lines
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +105,7 @@ def _refresh_ages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the tables into few, well-ordered files."""
+    """Rewrite the tables into few files for each partition."""
     maintenance.compact(Store(spark, args.register))
 
 
@@ -89,21 +116,21 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the dashboard's datasets, and show the scorecards."""
-    board = publishing.publish_dashboard(_current(spark, args), Store(spark, args.output), _now(args).date())
-    _print_paths(board)
+    board = publishing.publish_dashboard(_current(spark, args), Store(spark, args.folder), _now(args).date())
+    for name in board.datasets:
+        print(f"{name}: {', '.join(board.folders(name)) or 'no rows'}")
     return board.read("dashboard_scorecards")
 
 
 def _roster(spark: SparkSession, args: Namespace) -> None:
-    """Export the roster, searched and sorted, as CSV."""
+    """Export the roster, searched and sorted, as CSV files in <folder>/roster."""
     tables = tables_of(_current(spark, args))
-    publishing.export_roster(tables.children, tables.parents, args.output, args.search, args.sort)
-    _print_paths(export_store(spark, args.output).current())
+    publishing.export_roster(tables.children, tables.parents, args.folder, args.search, args.sort)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the three tables as CSV."""
-    _print_paths(export_tables(tables_of(_current(spark, args)), args.output))
+    _print_paths(export_tables(tables_of(_current(spark, args)), args.folder))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -124,7 +151,19 @@ def _load_database(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load every form export in a landing folder into a relational database."""
     files = form_exports(spark, args.landing)
     raw, order = read_submissions(files), submission_order(files)
-    return database_sync.load_into_database(_database(spark, args), raw, _now(args), order).counters()
+    database, quarantine = _database(spark, args), Store(spark, args.quarantine)
+    load = database_sync.load_into_database(database, quarantine, raw, _now(args), order, _form_options(args))
+    return load.counters()
+
+
+def _form_options(args: Namespace) -> FormOptions:
+    named = args.timestamp_formats
+    return FormOptions(timestamp_formats=() if named is None else named or COMMON_TIMESTAMP_FORMATS)
+
+
+def _refresh_dashboard(args: Namespace, state: Snapshot) -> None:
+    if args.dashboard:
+        publishing.publish_dashboard(state, Store(state.store.spark, args.dashboard), _now(args).date())
 
 
 def _now(args: Namespace) -> datetime:
@@ -140,9 +179,15 @@ def _database(spark: SparkSession, args: Namespace) -> Database:
     return Database(spark, **json.loads(Path(args.connection).read_text()))
 
 
-def _print_paths(published: Snapshot) -> None:
-    for name, paths in published.paths.items():
-        print(f"{name}: {', '.join(paths) or 'no rows'}")
+def _print_paths(export: Export) -> None:
+    for name in export.schemas:
+        print(f"{name}: {export.path(name) or 'no rows'}")
+
+
+def _print_rows(rows: DataFrame) -> None:
+    """Print every row, holding one partition at a time."""
+    for values in chain([rows.columns], rows.toLocalIterator()):
+        print("|", " | ".join("NULL" if value is None else str(value) for value in values), "|")
 
 
 def _parser() -> ArgumentParser:
@@ -155,29 +200,43 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument)
         command.add_argument("--run-time", type=datetime.fromisoformat, help="ISO date and time (default: now)")
+        command.add_argument("--output", metavar="FOLDER", help="write the result as CSV instead of printing it")
+        return command
+
+    def form_job(name: str, run: Callable, *arguments: str) -> ArgumentParser:
+        command = job(name, run, *arguments)
+        formats = "also accept these Spark datetime patterns or, if none is named, the common ones"
+        command.add_argument("--timestamp-formats", nargs="*", metavar="PATTERN", help=formats)
+        if "register" in arguments:
+            command.add_argument("--dashboard", metavar="FOLDER", help="publish the dashboard after each load")
         return command
 
     job("init", _init, "register").add_argument("--from-parquet", metavar="FOLDER")
-    migrate = job("migrate", _migrate, "sheets", "output")
+    migrate = job("migrate", _migrate, "sheets", "folder")
     migrate.add_argument("--date", type=date.fromisoformat, required=True, help="the day that the sheets record")
     migrate.add_argument("--by", choices=["source_id", "phone_number"], default="source_id", help="merge parents by")
     migrate.add_argument("--csv", action="store_true", help="read <service name>.csv files, not .xlsx workbooks")
-    job("import", _import, "register", "files").add_argument("--layout", choices=_LAYOUTS, default="normalized")
-    job("load", _load, "register", "landing")
-    follow = job("follow", _follow, "register", "landing", "checkpoint")
+    import_ = job("import", _import, "register", "files")
+    import_.add_argument("--layout", choices=_LAYOUTS, default="normalized")
+    import_.add_argument("--splittable", action="store_true", help="no cell holds a line break: parse in parallel")
+    form_job("load", _load, "register", "landing")
+    follow = form_job("follow", _follow, "register", "landing", "checkpoint")
     follow.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")
+    job("add-parents", _add_parents, "register", "requests")
+    job("add-children", _add_children, "register", "lines")
+    job("record-visits", _record_visits, "register", "lines")
     job("replay", _replay, "register", "changes")
     job("refresh-ages", _refresh_ages, "register")
     job("compact", _compact, "register")
     job("audit", _audit, "register")
-    job("dashboard", _dashboard, "register", "output")
-    roster = job("roster", _roster, "register", "output")
+    job("dashboard", _dashboard, "register", "folder")
+    roster = job("roster", _roster, "register", "folder")
     roster.add_argument("--search", help="text to look for in names and contacts")
     roster.add_argument("--sort", nargs="+", default=["child_name"], metavar="COLUMN")
-    job("export", _export, "register", "output")
+    job("export", _export, "register", "folder")
     job("sql", _sql, "register", "query")
     job("extract", _extract, "register", "connection")
-    job("load-database", _load_database, "connection", "landing")
+    form_job("load-database", _load_database, "connection", "landing", "quarantine")
     return parser
 
 
@@ -185,6 +244,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kinroll").setLevel(logging.INFO)
-    summary = args.run(SparkSession.getActiveSession() or build_session(), args)
-    if summary is not None:
-        summary.show(_SHOWN_ROWS, truncate=False)
+    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    if result is not None and args.output:
+        _print_paths(export_csv({"result": result}, args.output))
+    elif result is not None:
+        _print_rows(result)

@@ -89,7 +89,7 @@ def find_removals(stored: Tables, changes: DataFrame) -> Tables:
     """The id of each stored row that the deletes take, its ``cause``, and the first delete that took it.
 
     A parent takes their children along, and a child its attendance. The cause is ``direct`` wherever a
-    delete names the row itself, and otherwise ``cascade``.
+    delete names the row itself, and otherwise ``cascade``. Attendance also keeps its date.
     """
     deletes = changes.where(F.col("change_kind") == "delete")
 
@@ -98,12 +98,12 @@ def find_removals(stored: Tables, changes: DataFrame) -> Tables:
         ids = stored.of(table).select(table.id_column)
         return ids.join(first, table.id_column).withColumn("cause", F.lit("direct"))
 
-    def cascaded(table: Table, removed_owners: DataFrame) -> DataFrame:
+    def cascaded(table: Table, removed_owners: DataFrame, *keep: str) -> DataFrame:
         owned = lookup(stored.of(table), broadcast_if_few(removed_owners), [table.owner.id_column], "inner")
-        return owned.select(table.id_column, "removed_by", F.lit("cascade").alias("cause"))
+        return owned.select(table.id_column, *keep, "removed_by", F.lit("cascade").alias("cause"))
 
     parents = materialize(direct(PARENTS))
     either = direct(CHILDREN).unionByName(cascaded(CHILDREN, parents))
     cause = F.max_by("cause", F.col("cause") == "direct")
     children = materialize(either.groupBy("child_id").agg(*named(removed_by=F.min("removed_by"), cause=cause)))
-    return Tables(parents, children, cascaded(ATTENDANCE, children))
+    return Tables(parents, children, materialize(cascaded(ATTENDANCE, children, "attendance_date")))

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinroll.operators.reshape import stack
 from kinroll.session import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
@@ -40,16 +41,18 @@ def lowest_id_per_key(rows: DataFrame, key: Sequence[str], id_column: str) -> Da
 def assign_ids(rows: DataFrame, id_column: str, order: Sequence[str | Column], after: int = 0) -> Numbered:
     """Number rows ``after + 1``, ``after + 2``, ... by ``order``, which must not tie.
 
-    Rows that already have a value in ``id_column`` keep it and use up no number. The rows are sorted
+    Rows that already have a value in ``id_column`` keep it and use up no number. The others are sorted
     into ranges and counted within each; only the size of each range is collected. They are checkpointed
     first, so that an id, once given, survives the loss of an executor.
     """
-    if id_column not in rows.columns:
-        rows = rows.select(F.lit(None).cast("long").alias(id_column), "*")
     has_id = F.col(id_column).isNotNull()
-    in_order = rows.repartitionByRange(has_id, *order).sortWithinPartitions(has_id, *order)
+    if id_column in rows.columns:
+        known, rows = [rows.where(has_id)], rows.where(~has_id)
+    else:
+        known, rows = [], rows.select(F.lit(None).cast("long").alias(id_column), "*")
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    placed = materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_place": place}))
+    placed = materialize(stack([in_order.withColumns({"_range": F.spark_partition_id(), "_place": place}), *known]))
 
     sizes = dict(placed.where(~has_id).groupBy("_range").count().collect())
     offsets = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=after))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinroll.functions.numbers import total
 from kinroll.model import SLOTS
@@ -17,6 +18,11 @@ def named(**values: Column) -> list[Column]:
     return [value.alias(name) for name, value in values.items()]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    return spark.range(0).selectExpr(f"inline(array(CAST(NULL AS STRUCT<{schema.toNullable().toDDL()}>)))").limit(0)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -37,7 +37,7 @@ def named_slots(sheets: DataFrame, keep: Sequence[str], null_tokens: Sequence[st
 
 
 def clean_slots(slots: DataFrame, keep: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """The child in each of the :func:`named_slots` with a usable age, and whether it was ``checked_in``."""
+    """The child in each of the :func:`named_slots`, whether it was ``checked_in``, and any ``bad_age`` cell."""
     gender, needs, relationship = (
         F.when(holds_value(name, null_tokens), strip(name)) for name in ("gender", "needs", "relationship")
     )
@@ -47,8 +47,9 @@ def clean_slots(slots: DataFrame, keep: Sequence[str], null_tokens: Sequence[str
         special_needs=needs,
         relationship_to_parent=F.coalesce(relationship, F.lit("Child")),
         checked_in=is_check_mark(strip("check_in")),
+        bad_age=F.when(F.isnull("age"), F.col("age_cell")),
     )
-    return slots.where(F.col("age").isNotNull()).select(*keep, "slot", "full_name", "age", *child)
+    return slots.select(*keep, "slot", "full_name", "age", *child)
 
 
 def lost_values(parents: DataFrame, key: str, order: str) -> DataFrame:

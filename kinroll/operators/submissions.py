@@ -26,10 +26,14 @@ _JUDGED_CELLS = ["submitted", "your_name", "your_phone", "which_service", *_NAME
 
 @dataclass(frozen=True)
 class FormOptions:
-    """How to read the answers: which cells mean "no value", and what an unusable gender becomes."""
+    """How to read the answers: which cells mean "no value", and what an unusable gender becomes.
+
+    ``timestamp_formats`` are accepted besides the form's own; ``parsing.COMMON_TIMESTAMP_FORMATS`` has the usual ones.
+    """
 
     null_tokens: Sequence[str] = NULL_TOKENS
     default_gender: str = "Male"
+    timestamp_formats: Sequence[str] = ()
 
 
 def screen_submissions(
@@ -48,7 +52,8 @@ def screen_submissions(
 
     submitted, service = F.col("submitted"), F.col("service_name")
     child_names = [F.col(name) for name in _NAME_CELLS]
-    day = F.when(submitted.isNull(), run_date(run_time)).otherwise(parse_submission_date(submitted))
+    written = parse_submission_date(submitted, options.timestamp_formats)
+    day = F.when(submitted.isNull(), run_date(run_time)).otherwise(written)
     answers = named(
         attendance_date=day,
         parent_name=F.col("your_name"),

@@ -23,14 +23,11 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
-def on_dates_of(batch: DataFrame, date_column: str, most_dates: int = 1000) -> Column:
-    """A filter that keeps at least the stored rows on a batch's dates, so that a scan skips the rest of history.
+def on_dates_of(batch: DataFrame, date_column: str) -> Column:
+    """A filter for the stored rows on a batch's dates, so that a scan skips the rest of history.
 
-    The dates are listed one by one, so a single very late row does not bring in every week since. A batch
-    with more than ``most_dates`` of them filters nothing.
+    The dates are listed one by one, so a single very late row does not bring in every week since.
     """
-    days = batch.select(date_column).dropna().distinct().select(F.unix_date(date_column)).take(most_dates + 1)
-    if len(days) > most_dates:
-        return F.lit(True)
+    days = batch.select(date_column).dropna().distinct().select(F.unix_date(date_column)).collect()
     listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
     return F.expr(f"`{date_column}` IN ({listed})") if days else F.lit(False)

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinroll.functions.text import empty_to_null
 from kinroll.model import TABLES, Table
-from kinroll.operators.constraints import accepted, row_rules, with_owner_rule, with_reasons
+from kinroll.operators.constraints import accepted, refused, row_rules, with_owner_rule, with_reasons
 from kinroll.operators.derive import as_inserted
-from kinroll.operators.keys import first_per_key
-from kinroll.operators.reshape import ones, stack_labelled, tally
+from kinroll.operators.joins import lookup
+from kinroll.operators.reshape import stack, stack_labelled, tally
 from kinroll.session import materialize
 from kinroll.sources.csv_files import UNREADABLE_LINE, read_import_files
 from kinroll.sources.register import emptied, scan_highest_ids
@@ -35,10 +34,15 @@ def _screen(lines: DataFrame, table: Table, kept: Mapping[Table, DataFrame]) ->
     return with_reasons(lines, rules)
 
 
-def _first_on_each_key(lines: DataFrame, table: Table) -> DataFrame:
+def _mark_duplicates(screened: DataFrame, table: Table) -> DataFrame:
+    """Refuse the good lines that are not the first on a unique key. Only keys and line ids are aggregated."""
     for key in table.unique_keys:
-        lines = first_per_key(lines, key, ["line_id"])
-    return lines
+        firsts = accepted(screened).groupBy(*key).agg(F.min("line_id").alias("_first"), F.count("*").alias("_lines"))
+        late = (F.col("reasons") == "") & (F.col("line_id") > F.col("_first"))
+        marked = lookup(screened, firsts.where("_lines > 1"), key)
+        marked = marked.withColumn("reasons", F.when(late, "duplicate").otherwise(F.col("reasons")))
+        screened = marked.select(*screened.columns)
+    return screened
 
 
 def load_lines(register: Store, staged: Mapping[Table, DataFrame], run_time: datetime) -> Snapshot:
@@ -48,30 +52,29 @@ def load_lines(register: Store, staged: Mapping[Table, DataFrame], run_time: dat
     unique key in turn. All others are quarantined whole; one that merely came too late is a ``duplicate``.
     """
     draft, kept = emptied(register), {}
-    reasons = F.coalesce(empty_to_null(F.col("reasons")), F.lit("duplicate"))
     for table, lines in staged.items():
-        screened = _screen(lines, table, kept)
-        kept[table] = materialize(_first_on_each_key(accepted(screened), table))
-        lost = screened.join(kept[table], "line_id", "left_anti")
+        judged = materialize(_mark_duplicates(materialize(_screen(lines, table, kept)), table))
+        kept[table] = accepted(judged)
         draft.append(table.name, as_inserted(kept[table], table, run_time))
-        draft.replace(rejected_name(table), lost.withColumn("reasons", reasons))
+        draft.replace(rejected_name(table), refused(judged))
     return draft.mark(scan_highest_ids(kept)).publish()
 
 
-def import_files(register: Store, folder: str, layout: Mapping[str, StructType], run_time: datetime) -> DataFrame:
+def import_files(
+    register: Store, folder: str, layout: Mapping[str, StructType], run_time: datetime, splittable: bool = False
+) -> DataFrame:
     """Replace the register by the CSV files in ``folder``; returns each table's counts and highest id.
 
-    A bad line is quarantined with its dependants. A wrong header fails the run before anything changes.
+    A bad line is quarantined with its dependants. A wrong or missing header fails the run before anything
+    changes. For ``splittable``, see :func:`read_import_files`.
     """
-    staged = read_import_files(register.spark, folder, layout)
+    staged = read_import_files(register.spark, folder, layout, splittable)
     state = load_lines(register, dict(staged.items()), run_time)
 
     def summary(table: Table) -> DataFrame:
-        counted = [
-            ones(staged.of(table), "staged_rows"),
-            ones(state.read(table.name), "loaded_rows"),
-            ones(state.read(rejected_name(table)), "rejected_rows"),
-        ]
-        return tally(counted).withColumn("highest_id", F.lit(state.marks[table.id_column]).cast("long"))
-
-    return stack_labelled("table_name", {table.name: summary(table) for table in TABLES})
+        written = {"loaded_rows": table.name, "rejected_rows": rejected_name(table)}
+        counted = (state.read(name).selectExpr("1 AS staged_rows", f"1 AS {kind}") for kind, name in written.items())
+        highest = register.spark.range(0, 1, 1, 1).select(F.lit(state.marks[table.id_column]).alias("highest_id"))
+        return stack([*counted, highest])
+
+    return tally([stack_labelled("table_name", {table.name: summary(table) for table in TABLES})], ["table_name"])

@@ -1,6 +1,6 @@
 """Day-to-day changes to the register. Each job publishes one new version, quarantine included.
 
-Jobs that change some stored rows rewrite only the files that hold them.
+Jobs that change some stored rows rewrite only the partitions that hold them.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from kinroll.session import concurrently, materialize
 from kinroll.sources.register import highest_ids, tables_of
 from kinroll.sources.store import Draft, Snapshot, Store
 
-RECORDED_VISITS = "recorded_visits"
 REFUSED_CHANGES = "refused_changes"
 REJECTED_VISITS = "rejected_visits"
 
@@ -39,7 +38,7 @@ def register_parents(register: Store, requests: DataFrame, run_time: datetime) -
     state = register.current()
     after = highest_ids(state, PARENTS)[PARENTS.id_column]
     resolution = find_or_create_parents(requests, state.read(PARENTS.name), after, run_time)
-    return _publish_created(state, PARENTS, resolution)
+    return _publish_created(state, PARENTS, resolution, "request_id")
 
 
 def register_children(register: Store, requests: DataFrame, run_time: datetime) -> DataFrame:
@@ -47,35 +46,38 @@ def register_children(register: Store, requests: DataFrame, run_time: datetime)
     state = register.current()
     stored, after = tables_of(state), highest_ids(state, CHILDREN)[CHILDREN.id_column]
     resolution = find_or_create_children(requests, stored.children, stored.parents, after, run_time)
-    return _publish_created(state, CHILDREN, resolution)
+    return _publish_created(state, CHILDREN, resolution, "line_id")
 
 
-def _publish_created(state: Snapshot, table: Table, resolution: Resolution) -> DataFrame:
+def _publish_created(state: Snapshot, table: Table, resolution: Resolution, request_id: str) -> DataFrame:
     draft = state.draft().append(table.name, resolution.created).mark({table.id_column: resolution.highest_id})
-    draft.append_unseen(f"rejected_{table.name}_requests", resolution.rejected).publish()
+    draft.append_unseen(f"rejected_{table.name}_requests", resolution.rejected, by=request_id).publish()
     return resolution.requests
 
 
 def _overwrite(draft: Draft, table: Table, rows: DataFrame) -> Draft:
     """Put ``rows`` in the place of the stored rows with the same ids."""
-    return draft.remove(table.name, rows.select(table.id_column)).append(table.name, rows)
+    return draft.remove(table.name, _located(rows, table)).append(table.name, rows)
+
+
+def _located(rows: DataFrame, table: Table) -> DataFrame:
+    """The id of each row, with what else it takes to know its partition."""
+    return rows.select(table.id_column, *(["attendance_date"] if table is ATTENDANCE else []))
 
 
 class VisitBatch(NamedTuple):
-    """A ``draft`` that records a batch of lines, and each distinct visit's id and outcome."""
+    """A ``draft`` that records a batch, each distinct visit's id and outcome, and each valid line's visit id."""
 
     draft: Draft
     outcomes: DataFrame
+    lines: DataFrame
 
 
 def stage_visits(state: Snapshot, lines: DataFrame, run_time: datetime) -> VisitBatch:
-    """Insert the visits that ``lines`` name or, where they are stored, mark them present.
-
-    The dataset ``recorded_visits`` gets each valid line with the id of its visit.
-    """
+    """Insert the visits that ``lines`` name or, where they are stored, mark them present."""
     screened = materialize(screen_visits(lines, state.read(CHILDREN.name)))
     valid = accepted(screened).select("line_id", *VISIT_KEY)
-    stored = state.read(ATTENDANCE.name).where(on_dates_of(valid, "attendance_date"))
+    stored = state.read_around(ATTENDANCE.name, valid).where(on_dates_of(valid, "attendance_date"))
     after = highest_ids(state, ATTENDANCE)[ATTENDANCE.id_column]
     visits, highest_id = resolve_visits(valid, stored, ["line_id"], after)
 
@@ -84,17 +86,17 @@ def stage_visits(state: Snapshot, lines: DataFrame, run_time: datetime) -> Visit
         _overwrite(state.draft(), ATTENDANCE, materialize(marked_present(stored, visits)))
         .append(ATTENDANCE.name, inserted)
         .mark({ATTENDANCE.id_column: highest_id})
-        .append(RECORDED_VISITS, lookup(valid, visits.select(*VISIT_KEY, "attendance_id"), VISIT_KEY))
-        .append_unseen(REJECTED_VISITS, refused(screened))
+        .append_unseen(REJECTED_VISITS, refused(screened), by="line_id")
     )
-    return VisitBatch(draft, visits.drop("line_id"))
+    outcomes = visits.drop("line_id")
+    return VisitBatch(draft, outcomes, lookup(valid, outcomes, VISIT_KEY).select("line_id", "attendance_id", "outcome"))
 
 
-def record_visits(register: Store, lines: DataFrame, run_time: datetime) -> DataFrame:
-    """Publish :func:`stage_visits`; returns each distinct visit with its ``attendance_id`` and ``outcome``."""
+def record_visits(register: Store, lines: DataFrame, run_time: datetime) -> VisitBatch:
+    """Publish :func:`stage_visits`. The lines' ids are this run's answer, and are not kept in the register."""
     batch = stage_visits(register.current(), lines, run_time)
     batch.draft.publish()
-    return batch.outcomes
+    return batch
 
 
 def update_table(register: Store, table: Table, changes: DataFrame, run_time: datetime) -> DataFrame:
@@ -103,7 +105,7 @@ def update_table(register: Store, table: Table, changes: DataFrame, run_time: da
     tried = materialize(edits.try_updates(state.read(table.name), table, changes))
     quarantined = stack_labelled("table_name", {table.name: edits.refused_updates(tried, table, changes)})
     draft = _overwrite(state.draft(), table, as_updated(accepted(tried), table, run_time))
-    draft.append_unseen(REFUSED_CHANGES, quarantined).publish()
+    draft.append_unseen(REFUSED_CHANGES, quarantined, by="change_id").publish()
     outcome = F.when(F.col("reasons") == "", "updated").otherwise("refused")
     return tried.select(table.id_column, outcome.alias("outcome"))
 
@@ -119,13 +121,10 @@ def deactivate(register: Store, changes: DataFrame, run_time: datetime) -> Snaps
 
 def _without(state: Snapshot, removed: Tables) -> Draft:
     """A draft without the removed rows. It saves the highest ids, so that none is ever given out again."""
-    return (
-        state.draft()
-        .mark(highest_ids(state, *TABLES))
-        .remove(PARENTS.name, removed.parents.select("parent_id"))
-        .remove(CHILDREN.name, removed.children.select("child_id"))
-        .remove(ATTENDANCE.name, removed.children.select("child_id"))
-    )
+    draft = state.draft().mark(highest_ids(state, *TABLES))
+    for table, rows in removed.items():
+        draft.remove(table.name, _located(rows, table))
+    return draft
 
 
 def delete(register: Store, changes: DataFrame) -> Tables:
@@ -147,7 +146,7 @@ def replay_log(register: Store, changes: DataFrame, run_time: datetime) -> DataF
     _overwrite(draft, PARENTS, parents.written)
     _overwrite(draft, CHILDREN, children.written)
     quarantined = stack_labelled("table_name", {PARENTS.name: parents.refused, CHILDREN.name: children.refused})
-    draft.append_unseen(REFUSED_CHANGES, quarantined).publish()
+    draft.append_unseen(REFUSED_CHANGES, quarantined, by="change_id").publish()
     return quarantined
 
 
@@ -163,14 +162,9 @@ def refresh_ages(register: Store, run_time: datetime) -> DataFrame:
 
 
 def compact(store: Store) -> Snapshot:
-    """Rewrite the many small files of frequent runs into few, in a register or in a stream's store.
-
-    Attendance is clustered by date, and every other dataset by its leading columns.
-    """
+    """Rewrite the many small files of frequent runs into few for each partition, in a register or a stream's store."""
     state = store.current()
     draft = state.draft()
-    for name in state.schemas:
-        rows = state.read(name)
-        order = ["attendance_date", "child_id", "attendance_id"] if name == ATTENDANCE.name else rows.columns
-        draft.replace(name, rows.orderBy(*order))
+    for name in state.datasets:
+        draft.replace(name, state.read(name).hint("rebalance"))
     return draft.publish()

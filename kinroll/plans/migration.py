@@ -20,10 +20,9 @@ from kinroll.operators.keys import assign_ids, first_per_key
 from kinroll.operators.reshape import named, ones, stack, tally
 from kinroll.reports.quality import orphan_ids
 from kinroll.session import concurrently, materialize
-from kinroll.sources.csv_files import export_tables
+from kinroll.sources.csv_files import Export, export_tables
 from kinroll.sources.layouts import NORMALIZED_FILES, SHEET_FIELDS
 from kinroll.sources.register import tables_of
-from kinroll.sources.store import Snapshot
 from kinroll.sources.workbooks import decode_workbooks, sheet_rows, unreadable_files
 
 _SHEET_CHILD = ("original_id", "name_key", "age")
@@ -56,12 +55,17 @@ class Migration:
         return sheets.parent_rows(self._usable, ["original_id", *self.order], self.null_tokens)
 
     @cached_property
-    def slots(self) -> DataFrame:
-        """The child in every usable slot, before repeats are merged."""
-        keep = ["original_id", "sheet_name", *self.order]
+    def _named_slots(self) -> DataFrame:
+        keep = ["original_id", *self._place]
         filled = sheets.named_slots(self._usable, keep, self.null_tokens)
         return materialize(sheets.clean_slots(filled, keep, self.null_tokens))
 
+    @cached_property
+    def slots(self) -> DataFrame:
+        """The child in every usable slot, before repeats are merged."""
+        elsewhere = set(self._place) - {"sheet_name", *self.order}
+        return self._named_slots.where(F.col("age").isNotNull()).drop("bad_age", *elsewhere)
+
     @cached_property
     def parents(self) -> DataFrame:
         """One row for each ``original_id``, numbered in its order. Missing contacts become ``''``."""
@@ -125,8 +129,8 @@ class Migration:
     def rejects(self) -> DataFrame:
         """Where to find each row without a key (as slot 0), and each slot whose age is not a number."""
         rows = self.rows_without_key().select(*self._place, F.lit(0).alias("slot"), "reason")
-        slots = sheets.named_slots(self._usable, self._place, self.null_tokens).where(F.col("age").isNull())
-        bad_age = named(reason=F.lit("bad_age"), bad_value=F.col("age_cell"))
+        slots = self._named_slots.where(F.col("age").isNull())
+        bad_age = named(reason=F.lit("bad_age"), bad_value=F.col("bad_age"))
         return stack([rows, slots.select(*self._place, "slot", *bad_age)])
 
     def merged_sources(self) -> DataFrame:
@@ -137,10 +141,10 @@ class Migration:
 
 
 class Migrated(NamedTuple):
-    """The normalized ``tables``, their published CSV ``export``, and one row of ``counts`` from its files."""
+    """The normalized ``tables``, their CSV ``export``, and one row of ``counts`` from its files."""
 
     tables: Tables
-    export: Snapshot
+    export: Export
     counts: DataFrame
 
 

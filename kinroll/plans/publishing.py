@@ -11,7 +11,7 @@ from kinroll.functions.children import register_sql_functions
 from kinroll.model import Tables
 from kinroll.operators.keys import assign_ids
 from kinroll.reports import dashboard, views
-from kinroll.sources.csv_files import export_store
+from kinroll.sources.csv_files import export_csv
 from kinroll.sources.register import tables_of
 from kinroll.sources.store import Snapshot, Store
 
@@ -56,5 +56,5 @@ def export_roster(
 ) -> DataFrame:
     """Export the matching roster as CSV, in order within and across its files; returns it with ``sort_order``."""
     listed = assign_ids(dashboard.roster(children, parents, search), "sort_order", [*sort, "child_id"]).rows
-    export_store(children.sparkSession, folder).current().draft().replace("roster", listed).publish()
+    export_csv({"roster": listed}, folder)
     return listed

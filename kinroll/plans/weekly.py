@@ -7,7 +7,7 @@ row of each unknown key creates it, and all rows share that id. Loading an expor
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time
 from functools import cached_property
@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinroll.model import ATTENDANCE, CHILDREN, PARENTS, SLOTS, TABLES, VISIT_KEY, Table, Tables
+from kinroll.model import ATTENDANCE, CHILDREN, PARENTS, SLOTS, TABLES, VISIT_KEY, Table
 from kinroll.operators.constraints import accepted, refused
 from kinroll.operators.derive import as_inserted
 from kinroll.operators.find_or_create import CHILD_KEY, with_name_key
@@ -26,7 +26,8 @@ from kinroll.operators.submissions import FormOptions, child_slots, screen_submi
 from kinroll.operators.tuning import on_dates_of
 from kinroll.session import materialize
 from kinroll.sources.forms import read_submissions, submission_order
-from kinroll.sources.register import highest_ids, tables_of
+from kinroll.sources.headers import file_columns
+from kinroll.sources.register import highest_ids
 from kinroll.sources.store import Draft, Progress, Snapshot, Store
 
 REJECTED_SUBMISSIONS = "rejected_submissions"
@@ -37,14 +38,15 @@ _SUBMITTED_CHILD = ("parent_phone", "name_key", "age")
 
 @dataclass
 class WeeklyLoad:
-    """What a batch of raw submissions adds to the ``stored`` tables. Each step runs once, when first needed.
+    """What a batch of raw submissions adds to the stored tables. Each step runs once, when first needed.
 
+    ``stored`` reads a table, in which it may skip attendance on other dates than those of the rows it is given.
     ``order`` names the columns that put the submissions in sequence. ``run_time`` may be an expression
     over those columns.
     """
 
     raw: DataFrame
-    stored: Tables
+    stored: Callable[[Table, DataFrame], DataFrame]
     highest_ids: Mapping[str, int]
     run_time: datetime | Column
     order: Sequence[str] = ("response_id",)
@@ -53,7 +55,11 @@ class WeeklyLoad:
     @classmethod
     def against(cls, state: Snapshot, raw: DataFrame, run_time: datetime | Column, **settings) -> WeeklyLoad:
         """A load into one version of a register."""
-        return cls(raw, tables_of(state), highest_ids(state, *TABLES), run_time, **settings)
+
+        def stored(table: Table, batch: DataFrame) -> DataFrame:
+            return state.read_around(table.name, batch) if table is ATTENDANCE else state.read(table.name)
+
+        return cls(raw, stored, highest_ids(state, *TABLES), run_time, **settings)
 
     @cached_property
     def _screened(self) -> DataFrame:
@@ -78,7 +84,7 @@ class WeeklyLoad:
         A batch that is small, and far smaller than the table, picks its rows out during the scan, so that
         the table is not shuffled. The column is an id or a phone, so its values are short.
         """
-        stored, most_values = self.stored.of(table), self.size * len(SLOTS)
+        stored, most_values = self.stored(table, accepted(self._screened)), self.size * len(SLOTS)
         if most_values > min(BROADCAST_ROWS, self.highest_ids[table.id_column] // 10):
             return stored
         return stored.join(F.broadcast(wanted.select(column).distinct()), column, "left_semi")
@@ -125,10 +131,17 @@ class WeeklyLoad:
 
     def add_to(self, draft: Draft, tables: Sequence[Table] = TABLES) -> Draft:
         """Append the new rows and the rejected submissions. No stored row is rewritten."""
+        return self.quarantine_in(self.add_rows_to(draft, tables))
+
+    def quarantine_in(self, draft: Draft) -> Draft:
+        """Append the rejected submissions that no earlier run has quarantined."""
+        return draft.append_unseen(REJECTED_SUBMISSIONS, self.rejected, by=self.order[0])
+
+    def add_rows_to(self, draft: Draft, tables: Sequence[Table] = TABLES) -> Draft:
         for table in tables:
             draft.append(table.name, self.new_rows(table))
             draft.mark({table.id_column: getattr(self, table.name).highest_id})
-        return draft.append_unseen(REJECTED_SUBMISSIONS, self.rejected)
+        return draft
 
     def counters(self, by: Sequence[str] = ()) -> DataFrame:
         """The run's seven counters, in total or ``by`` some of the ordering columns.
@@ -171,7 +184,7 @@ def load_form_files(
 ) -> DataFrame:
     """Load landed CSV exports as one run; returns the counters of each file, zeros if it has no records."""
     load = load_submissions(register, read_submissions(files), run_time, submission_order(files), options)
-    described = files.drop("content")
+    described = files.select(*file_columns(files))
     return tally([load.counters(described.columns), described], described.columns)
 
 

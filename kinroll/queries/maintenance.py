@@ -57,7 +57,7 @@ def child_find_or_create(spark: SparkSession, data_dir: str, run_time: datetime
 def attendance_upsert(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The attendance after recording the staged visits: new ones inserted, stored ones marked present."""
     register = working_register(spark, data_dir, CHILDREN, ATTENDANCE)
-    outcomes = maintenance.record_visits(register, read_table(spark, data_dir, "staged_attendance"), run_time)
+    outcomes = maintenance.record_visits(register, read_table(spark, data_dir, "staged_attendance"), run_time).outcomes
     merged = lookup(register.current().read(ATTENDANCE.name), outcomes.select(*VISIT_KEY, "outcome"), VISIT_KEY)
     return merged.drop("checked_in_by", "notes").fillna({"outcome": "untouched"})
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,76 +14,119 @@ from pyspark.sql.types import StructField, StructType
 
 from kinroll.model import ATTENDANCE, TABLES, TEXT, Table, Tables
 from kinroll.operators.keys import assign_ids
-from kinroll.session import concurrently, materialize
-from kinroll.sources.files import Folder
-from kinroll.sources.store import FileFormat, Snapshot, Store
+from kinroll.operators.reshape import no_rows, stack
+from kinroll.session import concurrently
+from kinroll.sources.files import Folder, file_path, plain_path, read_paths
 
 UNREADABLE_LINE = "unreadable_line"
 
-CSV = FileFormat(
-    "csv",
-    read_options={
-        "header": True,
-        "enforceSchema": False,
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "multiLine": True,
-        "columnNameOfCorruptRecord": UNREADABLE_LINE,
-        # With a marker that text never holds, only an unquoted empty cell is null and "" stays empty text.
-        "nullValue": "\0null\0",
-    },
-    write_options={
-        "header": True,
-        "escape": '"',
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        # A file with quoted line breaks cannot be split between readers, so none may grow too large.
-        "maxRecordsPerFile": 2_000_000,
-    },
-)
-
-
-def export_store(spark: SparkSession, folder: str) -> Store:
-    """A folder of CSV exports. Each export supersedes the one before it, once it is complete."""
-    return Store(spark, folder, CSV)
-
-
-def export_tables(tables: Tables, folder: str, **extras: DataFrame) -> Snapshot:
+READ_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    # Left to guess the line end, the parser would also rewrite it inside quoted cells.
+    "lineSep": "\n",
+    "columnNameOfCorruptRecord": UNREADABLE_LINE,
+    # With a marker that text never holds, only an unquoted empty cell is null and "" stays empty text.
+    "nullValue": "\0null\0",
+}
+WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A file with quoted line breaks cannot be split between readers, so none may grow too large.
+    "maxRecordsPerFile": 2_000_000,
+}
+
+
+@dataclass(frozen=True)
+class Export:
+    """Datasets that lie as CSV files in ``<folder>/<name>/``, until the next export to that folder."""
+
+    spark: SparkSession
+    folder: Folder
+    schemas: Mapping[str, StructType]
+
+    def path(self, name: str) -> str | None:
+        return f"{self.folder.path}/{name}" if self.folder.has(name) else None
+
+    def read(self, name: str) -> DataFrame:
+        schema, path = self.schemas[name], self.path(name)
+        return self.spark.read.load(path, "csv", schema, **READ_OPTIONS) if path else no_rows(self.spark, schema)
+
+
+def export_csv(datasets: Mapping[str, DataFrame], folder: str, omit_if_empty: Collection[str] = ()) -> Export:
+    """Make ``<folder>/<name>/`` hold each dataset and nothing else, for any tool that reads CSV.
+
+    All datasets are written before any is put in place, so a failed export leaves the earlier one as it was.
+    What an export replaces is kept under ``<folder>/_runs/``.
+    """
+    spark = next(iter(datasets.values())).sparkSession
+    target, run = Folder(spark, folder), f"_runs/{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    filled = {name: rows for name, rows in datasets.items() if name not in omit_if_empty or not rows.isEmpty()}
+    saves = (
+        partial(rows.write.save, f"{target.path}/{run}/{name}", "csv", **WRITE_OPTIONS) for name, rows in filled.items()
+    )
+    concurrently(spark, *saves)
+    for name in datasets:
+        if target.has(name):
+            target.move(name, f"{run}/replaced/{name}")
+        if name in filled:
+            target.move(f"{run}/{name}", name)
+    return Export(spark, target, {name: rows.schema for name, rows in datasets.items()})
+
+
+def export_tables(tables: Tables, folder: str, **extras: DataFrame) -> Export:
     """Export the three tables and any ``extras``. Attendance without rows gets no file."""
-    draft = export_store(tables.parents.sparkSession, folder).current().draft()
-    for name, rows in (tables._asdict() | extras).items():
-        draft.replace(name, rows)
-    if tables.attendance.isEmpty():
-        draft.declare(ATTENDANCE.name, tables.attendance.schema)
-    return draft.publish()
+    return export_csv(tables._asdict() | extras, folder, omit_if_empty=[ATTENDANCE.name])
 
 
-def read_import_files(spark: SparkSession, folder: str, layout: Mapping[str, StructType]) -> Tables:
-    """Parse the three files of an import, once, under the schemas in ``layout``.
+def read_import_files(
+    spark: SparkSession, folder: str, layout: Mapping[str, StructType], splittable: bool = False
+) -> Tables:
+    """The lines of the three files of an import, under the schemas in ``layout``.
 
-    ``folder`` is an export folder, whose ids also serve as ``line_id``, or it holds ``<table>.csv`` or
-    ``<table>/`` for each table, whose lines are numbered by their place unless they have a ``line_id``.
-    Attendance may be missing. A line that does not fit its schema keeps its text in ``unreadable_line``.
+    ``folder`` holds ``<table>.csv`` or ``<table>/`` for each table; attendance may be missing. A file without a
+    header raises ``ValueError``. Lines are numbered by their place unless they have a ``line_id``, and one that
+    does not fit its schema keeps its text in ``unreadable_line``. ``splittable`` promises that no cell holds
+    a line break, which lets many tasks parse one file.
     """
-    export, files = export_store(spark, folder).current(), Folder(spark, folder)
+    files, options = Folder(spark, folder), READ_OPTIONS | {"multiLine": not splittable}
 
     def read(table: Table) -> DataFrame:
         schema = StructType([*layout[table.name], StructField(UNREADABLE_LINE, TEXT)])
-        if table.name in export:
-            lines = CSV.read(spark, export.paths[table.name], schema)
-            return materialize(lines.withColumn("line_id", F.col(table.id_column)))
         paths = [f"{files.path}/{name}" for name in (f"{table.name}.csv", table.name) if files.has(name)]
-        if not paths and table is not ATTENDANCE:
+        by_line_end = _by_line_end(spark, paths)
+        if not by_line_end and table is not ATTENDANCE:
             raise FileNotFoundError(f"{folder} holds no file for {table.name}")
-        lines = CSV.read(spark, paths, schema)
-        return materialize(lines) if "line_id" in schema.names else _numbered_by_place(lines)
+        # A task reads its part of a file from top to bottom, so its row counter rises through that part.
+        place = {"_part": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
+        lines = stack(
+            read_paths(spark, own, "csv", schema, **options | {"lineSep": end}).withColumns(place)
+            for end, own in (by_line_end or {"\n": []}).items()
+        ).hint("rebalance")
+        if "line_id" not in schema.names:
+            lines = assign_ids(lines, "line_id", ["path", *place]).rows
+        return lines.drop("path", *place)
 
     return Tables(*concurrently(spark, *(partial(read, table) for table in TABLES)))
 
 
-def _numbered_by_place(lines: DataFrame) -> DataFrame:
-    # One task reads a whole file from top to bottom, so its row counter rises through the file.
-    placed = lines.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()})
-    return assign_ids(placed, "line_id", ["_file", "_row"]).rows.drop("_file", "_row")
+def _by_line_end(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The files in ``paths``, by the way their header ends."""
+    if not paths:
+        return {}
+    scan = spark.read.text(paths, lineSep="\n")
+    lines = scan.where("_metadata.file_block_start = 0").where(F.col("value").rlike(r"\S"))
+    lines = lines.select(file_path(), F.monotonically_increasing_id().alias("row"), "value")
+    has_crlf, files = dict(lines.groupBy("path").agg(F.min_by(F.col("value").endswith("\r"), "row")).collect()), {}
+    for path in map(plain_path, scan.inputFiles()):
+        if path not in has_crlf:
+            raise ValueError(f"{path} has no header")
+        files.setdefault("\r\n" if has_crlf[path] else "\n", []).append(path)
+    return files

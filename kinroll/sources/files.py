@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def plain_path(uri: str) -> str:
@@ -15,6 +20,27 @@ def plain_path(uri: str) -> str:
     return f"{scheme}://{authority}{unquote(path)}"
 
 
+def file_path() -> Column:
+    """The :func:`plain_path` of the file that a scanned row comes from, as ``path``."""
+    with_authority = F.regexp_replace("_metadata.file_path", r"^([^:]+):/(?!/)", "$1:///")
+    return F.url_decode(F.replace(with_authority, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, empty ones included."""
+    paths = pa.array(map(plain_path, scan.inputFiles()), pa.string())
+    return scan.sparkSession.createDataFrame(pa.table({"path": paths}))
+
+
+def read_paths(
+    spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType | str, **options: str | bool
+) -> DataFrame:
+    """The rows of exactly these files, each with its ``path``. A file that cannot be opened fails the run."""
+    literal = [re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path in paths]
+    strict = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+    return spark.read.load(literal, file_format, schema, **strict, **options).select("*", file_path())
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
@@ -29,10 +55,15 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the entries matching a glob pattern."""
-        matches = self._system.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern."""
+        return [match.getPath().getName() for match in self._system.globStatus(self._child(pattern)) or []]
+
+    def move(self, name: str, to: str) -> None:
+        """Give an entry another place in this folder. Nothing that is there already is replaced."""
+        self._system.mkdirs(self._child(to).getParent())
+        if self.has(to) or not self._system.rename(self._child(name), self._child(to)):
+            raise FileExistsError(f"{self.path}/{to} was written by another run")
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._child(name))) as stream:
@@ -40,8 +71,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all. A file of that name is never replaced."""
-        pending = self._child(f"{uuid.uuid4().hex}.pending")
-        with closing(self._system.create(pending, False)) as stream:
+        pending = f"{uuid.uuid4().hex}.pending"
+        with closing(self._system.create(self._child(pending), False)) as stream:
             stream.write(text.encode())
-        if self.has(name) or not self._system.rename(pending, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        self.move(pending, name)

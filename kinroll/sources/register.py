@@ -7,16 +7,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinroll.model import TABLES, Table, Tables
+from kinroll.model import ATTENDANCE, CHILDREN, PARENTS, TABLES, Table, Tables
 from kinroll.operators.reshape import stack
-from kinroll.sources.store import Draft, Snapshot, Store
+from kinroll.sources.csv_files import Export
+from kinroll.sources.store import Draft, Snapshot, Store, by_id_range, by_week
+
+PARTITIONING = {
+    PARENTS: by_id_range("parent_id"),
+    CHILDREN: by_id_range("child_id"),
+    ATTENDANCE: by_week("attendance_date"),
+}
 
 
 def emptied(register: Store) -> Draft:
     """A draft in which the three tables are dropped and created anew, with ids starting again at 1."""
     draft = register.current().draft()
     for table in TABLES:
-        draft.declare(table.name, table.schema).mark({table.id_column: 0})
+        draft.declare(table.name, table.schema, PARTITIONING[table]).mark({table.id_column: 0})
     return draft
 
 
@@ -28,21 +35,24 @@ def create_register(spark: SparkSession, root: str) -> Store:
 
 
 def adopt_register(spark: SparkSession, root: str, paths: Mapping[Table, str]) -> Store:
-    """Start a register from existing Parquet tables, partitioned or not, which are read in place and never changed."""
+    """Start a register from existing Parquet tables, partitioned or not, which are never changed.
+
+    Each is read in place until its first update, delete or compaction copies it into the register's partitions.
+    """
     register = Store(spark, root)
     state = register.current()
     if state.version:
         raise FileExistsError(f"{root} already holds a register")
     draft = state.draft()
     for table in TABLES:
-        draft.declare(table.name, table.schema)
+        draft.declare(table.name, table.schema, PARTITIONING[table])
     for table, path in paths.items():
-        draft.adopt(table.name, table.schema, path)
+        draft.adopt(table.name, path)
     draft.publish()
     return register
 
 
-def tables_of(state: Snapshot) -> Tables:
+def tables_of(state: Snapshot | Export) -> Tables:
     """The three tables in one version of a register or of an export."""
     return Tables(*(state.read(table.name) for table in TABLES))
 

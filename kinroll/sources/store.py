@@ -1,12 +1,12 @@
-"""Publishing several datasets together.
+"""Publishing several Parquet datasets together.
 
 Spark's file writers can neither commit two tables at once nor overwrite a table that the same job is
 reading. So every run writes into a new folder and, last of all, adds a numbered manifest that lists the
-files of each dataset. Readers follow the highest manifest: they see a whole run or none of it. Nothing
-is ever deleted or changed in place. A store takes one writer at a time.
+folders of each partition of each dataset. Readers follow the highest manifest: they see a whole run or none
+of it. Nothing is ever deleted or changed in place. A store takes one writer at a time.
 
     <root>/_versions/0000000002.json
-    <root>/0000000002-5f3a9c1e/<dataset>/part-...
+    <root>/0000000002-5f3a9c1e/<dataset>/_partition=2930/part-...
 """
 
 from __future__ import annotations
@@ -14,106 +14,126 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from kinroll.operators.joins import broadcast_if_few, lookup
-from kinroll.operators.reshape import stack
+from kinroll.operators.reshape import no_rows, stack
 from kinroll.session import concurrently
-from kinroll.sources.files import Folder, plain_path
+from kinroll.sources.files import Folder
 
 _log = logging.getLogger(__name__)
 
 Progress = Callable[[str], None]
 
+# A partitioning is an SQL expression that numbers the partition of a row.
+UNPARTITIONED = "0"
+_PARTITION = "_partition"
 
-@dataclass(frozen=True)
-class FileFormat:
-    """One of Spark's file formats, with the options that its files are written and read back under."""
 
-    name: str
-    read_options: Mapping[str, str | bool] = field(default_factory=dict)
-    write_options: Mapping[str, str | bool | int] = field(default_factory=dict)
+def by_week(date_column: str) -> str:
+    """One partition for each week from Monday to Sunday."""
+    return f"coalesce(floor((unix_date(`{date_column}`) + 3) / 7), 0)"
+
 
-    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
-        if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return spark.range(0).select(*nulls).limit(0)
-        return spark.read.load(list(paths), self.name, schema, **self.read_options, **options)
+def by_id_range(id_column: str, ids: int = 1 << 22) -> str:
+    """One partition for every so many consecutive ``ids``."""
+    return f"coalesce(`{id_column}` DIV {ids}, 0)"
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        rows.write.save(path, self.name, **self.write_options)
 
+@dataclass(frozen=True)
+class Dataset:
+    """Where a dataset's rows are: in the folders of its ``partitions``, and in an ``adopted`` table, if any."""
 
-PARQUET = FileFormat("parquet")
+    schema: dict
+    partitioning: str = UNPARTITIONED
+    partitions: Mapping[str, list[str]] = field(default_factory=dict)
+    adopted: str | None = None
 
 
 class Store:
     """A folder of datasets that change together."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: FileFormat = PARQUET):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.file_format = file_format
         self.manifests = Folder(spark, f"{root}/_versions")
         self.root = self.manifests.path.removesuffix("/_versions")
 
     def current(self) -> Snapshot:
         """What the last completed run left; empty if there has been none."""
-        name = self.manifests.last_name("*.json")
-        return Snapshot(self, **json.loads(self.manifests.read_text(name))) if name else Snapshot(self)
+        if not (version := self._last_version()):
+            return Snapshot(self)
+        manifest = json.loads(self.manifests.read_text(_manifest_name(version)))
+        datasets = {name: Dataset(**dataset) for name, dataset in manifest["datasets"].items()}
+        return Snapshot(self, version, datasets, manifest["marks"])
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last. Only if the first is gone must they be listed."""
+        version, step = 0, 1
+        while step:
+            if self.manifests.has(_manifest_name(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        return version or max((int(name.removesuffix(".json")) for name in self.manifests.names("*.json")), default=0)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """One published version. It never changes, so DataFrames read from it stay valid after later runs.
 
-    ``paths`` lists each dataset's files or folders. ``base_paths`` names the root of any table among them
-    that is laid out in ``column=value`` folders. ``marks`` are counters that are saved with the data, such
-    as the highest id given out.
+    ``marks`` are counters that are saved with the data, such as the highest id given out.
     """
 
     store: Store
     version: int = 0
-    schemas: Mapping[str, dict] = field(default_factory=dict)
-    paths: Mapping[str, list[str]] = field(default_factory=dict)
-    base_paths: Mapping[str, str] = field(default_factory=dict)
+    datasets: Mapping[str, Dataset] = field(default_factory=dict)
     marks: Mapping[str, int] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
-        return name in self.schemas
+        return name in self.datasets
 
     def schema(self, name: str) -> StructType:
         if name not in self:
             raise LookupError(f"{self.store.root} holds no dataset called {name!r}")
-        return StructType.fromJson(self.schemas[name])
-
-    def _scans(self, name: str, paths: Sequence[str]) -> list[DataFrame]:
-        """One scan of ``paths``, or two if some are in a partitioned table, which Spark must read by itself."""
-        scan = partial(self.store.file_format.read, self.store.spark, schema=self.schema(name))
-        base = self.base_paths.get(name)
-        partitioned = {path for path in paths if base and f"{path}/".startswith(f"{base}/")}
-        plain = [path for path in paths if path not in partitioned]
-        scans = [scan(sorted(partitioned), basePath=base)] if partitioned else []
-        return [*scans, scan(plain)] if plain or not scans else scans
-
-    def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
-        """A dataset's rows: all of them, or those in some of its ``files``."""
-        rows = stack(self._scans(name, self.paths.get(name, []) if files is None else files))
-        return rows.select(*self.schema(name).names) if name in self.base_paths else rows
-
-    def files_holding(self, name: str, ids: DataFrame) -> set[str]:
-        """The files of a dataset with a row that matches one of the ``ids``. Only their names are collected."""
-        if not self.paths[name]:
-            return set()
-        scans = self._scans(name, self.paths[name])
-        located = stack(scan.select(*ids.columns, "_metadata.file_path") for scan in scans)
-        files = lookup(located, ids, ids.columns, "left_semi").select("file_path").distinct()
-        return {plain_path(row.file_path) for row in files.collect()}
+        return StructType.fromJson(self.datasets[name].schema)
+
+    def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows of a dataset, or at least those in some of its ``partitions``."""
+        schema, dataset, spark = self.schema(name), self.datasets[name], self.store.spark
+        # An adopted table may have partition columns of its own, so Spark must read it by itself.
+        sources = [dataset.adopted] if dataset.adopted else [], self.folders(name, partitions)
+        scans = [spark.read.schema(schema).parquet(*paths).select(*schema.names) for paths in sources if paths]
+        return stack(scans) if scans else no_rows(spark, schema)
+
+    def folders(self, name: str, partitions: Iterable[str] | None = None) -> list[str]:
+        stored = self.datasets[name].partitions
+        return [
+            f"{self.store.root}/{run}/{name}/{_PARTITION}={number}"
+            for number in (stored if partitions is None else partitions)
+            for run in stored[number]
+        ]
+
+    def partitions_of(self, name: str, rows: DataFrame) -> list[str]:
+        """The stored partitions of a dataset in which any of ``rows`` belongs."""
+        dataset = self.datasets[name]
+        if not dataset.partitions or dataset.partitioning == UNPARTITIONED:
+            return list(dataset.partitions)
+        numbers = rows.selectExpr(f"{dataset.partitioning} AS n").where(f"n IN ({', '.join(dataset.partitions)})")
+        return [str(row.n) for row in numbers.distinct().collect()]
+
+    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that share a partition with any of ``rows``. No other partition is opened."""
+        return self.read(name, self.partitions_of(name, rows))
 
     def draft(self) -> Draft:
         return Draft(self)
@@ -124,55 +144,58 @@ class Draft:
 
     def __init__(self, base: Snapshot):
         self._base = base
-        self._folder = f"{base.store.root}/{base.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        self._schemas, self._marks = dict(base.schemas), dict(base.marks)
-        self._paths, self._base_paths = dict(base.paths), dict(base.base_paths)
-        self._pending: dict[str, DataFrame] = {}
-        self._removed: dict[str, DataFrame] = {}
+        self._run = f"{base.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        self._datasets, self._marks = dict(base.datasets), dict(base.marks)
+        self._pending: dict[str, list[DataFrame]] = {}
+        self._removed: dict[str, list[DataFrame]] = {}
 
-    def declare(self, name: str, schema: StructType) -> Draft:
+    def declare(self, name: str, schema: StructType, partitioning: str = UNPARTITIONED) -> Draft:
         """Start a dataset anew, without rows."""
-        self._schemas[name], self._paths[name] = schema.jsonValue(), []
-        for earlier in (self._base_paths, self._pending, self._removed):
-            earlier.pop(name, None)
+        self._datasets[name] = Dataset(schema.jsonValue(), partitioning)
+        self._pending.pop(name, None)
+        self._removed.pop(name, None)
         return self
 
-    def adopt(self, name: str, schema: StructType, path: str) -> Draft:
-        """Start a dataset from an existing file or folder, which stays where it is."""
-        table = Folder(self._base.store.spark, path)
-        self.declare(name, schema)
-        self._paths[name] = [table.path]
-        if table.last_name("*=*"):
-            self._base_paths[name] = table.path
+    def adopt(self, name: str, path: str) -> Draft:
+        """Give a declared dataset the rows of an existing table. It is read in place until a row of it is removed."""
+        self._datasets[name] = replace(self._datasets[name], adopted=Folder(self._base.store.spark, path).path)
         return self
 
-    def append(self, name: str, rows: DataFrame) -> Draft:
-        """Add rows without touching the stored ones. New columns are null in earlier rows."""
-        stored = StructType.fromJson(self._schemas[name]) if name in self._schemas else StructType()
+    def append(self, name: str, rows: DataFrame, partitioning: str = UNPARTITIONED) -> Draft:
+        """Add rows without touching the stored ones. New columns are null in earlier rows.
+
+        ``partitioning`` applies if the dataset is new.
+        """
+        dataset = self._datasets.get(name) or Dataset(rows.schema.jsonValue(), partitioning)
+        stored = StructType.fromJson(dataset.schema)
         added = [column for column in rows.schema if column.name not in stored.names]
-        self._schemas[name] = StructType(stored.fields + added).jsonValue()
-        self._pending[name] = self._pending[name].unionByName(rows) if name in self._pending else rows
+        self._datasets[name] = replace(dataset, schema=StructType(stored.fields + added).jsonValue())
+        self._pending.setdefault(name, []).append(rows)
         return self
 
-    def append_unseen(self, name: str, rows: DataFrame) -> Draft:
+    def append_unseen(self, name: str, rows: DataFrame, by: str) -> Draft:
         """Add those rows that the dataset does not hold yet, so that a repeated run adds nothing.
 
-        Only stored rows within the new rows' range of the first column, usually an id, are compared.
+        Only stored rows within the new rows' range of the column ``by`` are compared. If that is an id, it also
+        partitions the dataset.
         """
         if name in self._base and set(rows.columns) <= set(self._base.schema(name).names):
-            leading = F.col(rows.columns[0])
-            nearby = leading.isNull() | leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
-            rows = rows.subtract(self._base.read(name).where(nearby).select(*rows.columns))
-        return self.append(name, rows)
+            nearby = F.isnull(by) | F.col(by).between(*rows.agg(F.min(by), F.max(by)).first())
+            stored = self._base.read_around(name, self._in_shape(name, [rows]))
+            rows = rows.subtract(stored.where(nearby).select(*rows.columns))
+        is_id = isinstance(rows.schema[by].dataType, IntegralType)
+        return self.append(name, rows, by_id_range(by) if is_id else UNPARTITIONED)
 
     def replace(self, name: str, rows: DataFrame) -> Draft:
         """Make ``rows`` the whole dataset."""
-        return self.declare(name, rows.schema).append(name, rows)
+        partitioning = self._datasets[name].partitioning if name in self._datasets else UNPARTITIONED
+        return self.declare(name, rows.schema, partitioning).append(name, rows)
 
-    def remove(self, name: str, ids: DataFrame) -> Draft:
-        """Leave out the stored rows that match one of the distinct ``ids``. Appended rows are not affected."""
-        self._removed[name] = self._removed[name].unionByName(ids) if name in self._removed else ids
-        return self.append(name, self._base.read(name, files=[]))
+    def remove(self, name: str, keys: DataFrame) -> Draft:
+        """Rewrite the partitions of ``keys`` without the stored rows that match one. Appended rows are not affected."""
+        self._removed.setdefault(name, []).append(keys)
+        self._pending.setdefault(name, [])
+        return self
 
     def mark(self, marks: Mapping[str, int]) -> Draft:
         """Save counters with this version; later versions inherit them."""
@@ -182,32 +205,32 @@ class Draft:
     def publish(self, on_written: Progress | None = None) -> Snapshot:
         """Write all datasets, then make them visible at once. ``on_written`` hears of each finished one."""
         store, version = self._base.store, self._base.version + 1
-
-        def write(name: str) -> list[str]:
-            rows, kept = self._pending[name], self._paths.get(name, [])
-            if name in self._removed:
-                survivors, kept = self._around_removed(name)
-                rows = survivors.unionByName(rows)
-            store.file_format.write(rows, f"{self._folder}/{name}")
-            if on_written:
-                on_written(name)
-            return [*kept, f"{self._folder}/{name}"]
-
-        written = concurrently(store.spark, *(partial(write, name) for name in self._pending))
-        manifest = {
-            "version": version,
-            "schemas": self._schemas,
-            "paths": self._paths | dict(zip(self._pending, written)),
-            "base_paths": self._base_paths,
-            "marks": self._marks,
-        }
-        store.manifests.create_text(f"{version:010d}.json", json.dumps(manifest))
+        written = concurrently(store.spark, *(partial(self._write, name, on_written) for name in self._pending))
+        datasets = self._datasets | dict(zip(self._pending, written))
+        manifest = {"datasets": {name: asdict(dataset) for name, dataset in datasets.items()}, "marks": self._marks}
+        store.manifests.create_text(_manifest_name(version), json.dumps(manifest))
         _log.info("Published version %d of %s", version, store.root)
-        return Snapshot(store, **manifest)
-
-    def _around_removed(self, name: str) -> tuple[DataFrame, list[str]]:
-        """The other rows of the files that hold a removed one, and the paths that can stay as they are."""
-        ids, kept = broadcast_if_few(self._removed[name]), self._paths[name]
-        if touched := self._base.files_holding(name, ids):
-            kept = sorted(set(map(plain_path, self._base.read(name).inputFiles())) - touched)
-        return lookup(self._base.read(name, sorted(touched)), ids, ids.columns, "left_anti"), kept
+        return Snapshot(store, version, datasets, self._marks)
+
+    def _in_shape(self, name: str, parts: list[DataFrame]) -> DataFrame:
+        return stack([no_rows(self._base.store.spark, StructType.fromJson(self._datasets[name].schema)), *parts])
+
+    def _write(self, name: str, on_written: Progress | None) -> Dataset:
+        dataset, parts, store = self._datasets[name], self._pending[name], self._base.store
+        if name in self._removed and not (keys := stack(self._removed[name])).isEmpty():
+            touched = self._base.partitions_of(name, keys)
+            parts = [lookup(self._base.read(name, touched), broadcast_if_few(keys), keys.columns, "left_anti"), *parts]
+            kept = {number: dataset.partitions[number] for number in dataset.partitions.keys() - touched}
+            dataset = replace(dataset, partitions=kept, adopted=None)
+
+        rows = self._in_shape(name, parts).withColumn(_PARTITION, F.expr(dataset.partitioning))
+        if dataset.partitioning != UNPARTITIONED:
+            # Adaptive execution gives a small partition one file, and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", _PARTITION)
+        folder = Folder(store.spark, f"{store.root}/{self._run}/{name}")
+        rows.write.parquet(folder.path, partitionBy=_PARTITION)
+        if on_written:
+            on_written(name)
+        filled = (entry.removeprefix(f"{_PARTITION}=") for entry in folder.names(f"{_PARTITION}=*"))
+        grown = {number: [*dataset.partitions.get(number, []), self._run] for number in filled}
+        return replace(dataset, partitions={**dataset.partitions, **grown})

@@ -13,10 +13,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kinroll.model import INT, TEXT, columns
+from kinroll.operators.joins import broadcast_if_few, lookup
 from kinroll.operators.tuning import use_all_cores
 from kinroll.session import materialize
 from kinroll.sources import xlsx
-from kinroll.sources.headers import csv_records, field_columns, landed_files
+from kinroll.sources.headers import csv_records, field_columns, landed_contents, landed_paths
 from kinroll.sources.layouts import SHEET_FIELDS
 
 # The decoder travels with its tasks, so executors need no copy of this package.
@@ -27,7 +28,7 @@ _DECODED = columns(sheet_index=INT, row_index=INT, sheet_name=TEXT, cells=T.Arra
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.xlsx`` files in a folder."""
-    return landed_files(spark.read, folder, "xlsx")
+    return landed_contents(spark, folder, "xlsx")
 
 
 def decode_workbooks(files: DataFrame, fill_absent: bool = True) -> DataFrame:
@@ -47,11 +48,11 @@ def decode_workbooks(files: DataFrame, fill_absent: bool = True) -> DataFrame:
             for file in batch.to_pylist():
                 rows = (file | dict(zip(row_names, row)) for row in xlsx.data_rows(file.pop("content"), headers))
                 try:
-                    parts = [pa.RecordBatch.from_pylist(list(part), arrow_schema) for part in batched(rows, 10_000)]
+                    for part in batched(rows, 10_000):
+                        yield pa.RecordBatch.from_pylist(list(part), arrow_schema)
                 except xlsx.UNREADABLE as error:
                     problem = f"{type(error).__name__}: {error}"
-                    parts = [pa.RecordBatch.from_pylist([file | {"problem": problem}], arrow_schema)]
-                yield from parts
+                    yield pa.RecordBatch.from_pylist([file | {"problem": problem}], arrow_schema)
 
     decoded = use_all_cores(files, *described.names).mapInArrow(decode, schema)
     return materialize(decoded.select("*", *field_columns(SHEET_FIELDS, fill_absent)).drop("cells"))
@@ -59,7 +60,11 @@ def decode_workbooks(files: DataFrame, fill_absent: bool = True) -> DataFrame:
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
     """The rows of all sheets as one wide table of text, each with its file, sheet and row number."""
-    return decoded.where(F.col("problem").isNull()).drop("problem")
+    damaged = unreadable_files(decoded).drop("problem")
+    rows = decoded.where(F.col("problem").isNull()).drop("problem").withColumn("_file", F.struct(*damaged.columns))
+    # Damage may show only after some of a large file's rows have been decoded.
+    damaged = broadcast_if_few(damaged.select(F.struct("*").alias("_file")))
+    return lookup(rows, damaged, ["_file"], "left_anti").drop("_file")
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
@@ -70,5 +75,5 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
 
 def read_sheet_csvs(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of sheets saved as ``<service name>.csv``, aligned by header into one wide table."""
-    rows = csv_records(landed_files(spark.read, folder, "csv"), SHEET_FIELDS)
+    rows = csv_records(landed_paths(spark, folder, "csv"), SHEET_FIELDS)
     return rows.withColumn("sheet_name", F.regexp_replace("file_name", r"(?i)\.csv\z", ""))

@@ -26,11 +26,13 @@ def apply_batches(
     checkpoint: str,
     stage: Callable[[Snapshot, DataFrame], Draft],
     interval: str | None = None,
+    on_published: Callable[[Snapshot], object] | None = None,
 ) -> StreamingQuery:
     """Publish ``stage(current version, batch)`` for each batch, resuming from ``checkpoint``.
 
     Without an ``interval`` the query takes what has landed and stops. A batch's number is published
     together with its changes, so a batch that Spark delivers again after a crash is skipped.
+    ``on_published`` is given the version after every batch, a skipped one too, since the crash may have preceded it.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -38,7 +40,9 @@ def apply_batches(
         mark = f"stream {batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         state = store.current()
         if state.marks.get(mark, -1) < number:
-            stage(state, batch).mark({mark: number}).publish()
+            state = stage(state, batch).mark({mark: number}).publish()
+        if on_published:
+            on_published(state)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kinroll.model import CONTACTS
 from kinroll.operators.edits import is_update_of, latest_edits
 from kinroll.operators.reshape import named, stack
-from kinroll.operators.tuning import on_dates_of
 from kinroll.session import materialize
-from kinroll.sources.store import Draft, Snapshot, Store
+from kinroll.sources.store import Draft, Snapshot, Store, by_id_range, by_week
 from kinroll.streaming.batches import apply_batches
 
 CONTACT_LIST = "contacts"
@@ -25,25 +24,24 @@ def stream_contacts(
     """Keep ``contacts`` current for the stored parents whose email or phones were edited.
 
     Beside each value the list keeps the edit that set it, so an older edit never overwrites a newer one.
-    Only the files of the list that hold a parent of the batch are rewritten.
+    A batch opens only the applied changes of its own weeks, and the list's id ranges of its own parents.
     """
 
     def stage(state: Snapshot, batch: DataFrame) -> Draft:
         edits = batch.where(is_update_of(CONTACTS)).withColumn("changed_on", F.col("changed_at").cast("date"))
         draft, unseen, listed = state.draft(), edits.distinct(), []
         if _APPLIED in state:
-            applied = state.read(_APPLIED).where(on_dates_of(edits, "changed_on"))
-            unseen = unseen.join(applied, "change_id", "left_anti")
+            unseen = unseen.join(state.read_around(_APPLIED, edits), "change_id", "left_anti")
         unseen = materialize(unseen)
         arrived = unseen.groupBy("parent_id").agg(*latest_edits(CONTACTS), F.count("*").alias("changes"))
         if CONTACT_LIST in state:
-            listed = [state.read(CONTACT_LIST).join(arrived, "parent_id", "left_semi")]
+            listed = [state.read_around(CONTACT_LIST, unseen).join(arrived, "parent_id", "left_semi")]
             draft.remove(CONTACT_LIST, arrived.select("parent_id"))
 
         newest = named(**{name: F.max(name) for name in _EDITS}, changes=F.sum("changes"))
         merged = stack([*listed, arrived]).groupBy("parent_id").agg(*newest)
-        draft.append(CONTACT_LIST, _with_current_values(merged, parents))
-        return draft.append(_APPLIED, unseen.select("changed_on", "change_id"))
+        draft.append(CONTACT_LIST, _with_current_values(merged, parents), by_id_range("parent_id"))
+        return draft.append(_APPLIED, unseen.select("changed_on", "change_id"), by_week("changed_on"))
 
     return apply_batches(changes, store, checkpoint, stage, interval)
 

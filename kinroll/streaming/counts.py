@@ -14,10 +14,10 @@ from kinroll.functions.text import name_key
 from kinroll.operators.constraints import accepted
 from kinroll.operators.reshape import named, tally
 from kinroll.operators.submissions import child_slots, screen_submissions
-from kinroll.operators.tuning import on_dates_of, use_all_cores
+from kinroll.operators.tuning import use_all_cores
 from kinroll.reports.common import active, class_name, present, with_child
 from kinroll.session import materialize
-from kinroll.sources.store import Draft, Snapshot, Store
+from kinroll.sources.store import Draft, Snapshot, Store, by_week
 from kinroll.streaming.batches import Clock, apply_batches
 
 HEADCOUNTS = "headcounts"
@@ -31,19 +31,20 @@ def _count_unseen(
     """Find what no earlier batch has counted; ``identities`` gives the columns that each counter tells apart.
 
     Returns a draft that remembers these identities, and the flags to :func:`tally` them by. The first
-    column of ``group`` is a date, and only the remembered identities of the batch's dates are read.
+    column of ``group`` is a date, and only the remembered identities of the batch's weeks are opened.
     """
+    names = list(dict.fromkeys(name for columns in identities.values() for name in columns))
 
     def mention(counter: str) -> Column:
-        values = F.array(*(F.col(name).cast("string") for name in identities[counter]))
-        return F.struct(*named(counter=F.lit(counter), identity=F.to_json(values)))
+        told_apart = {name: F.when(F.lit(name in identities[counter]), F.col(name)) for name in names}
+        return F.struct(*named(counter=F.lit(counter), **told_apart))
 
     unseen = rows.select(*group, F.inline(F.array(*map(mention, identities)))).distinct()
     if _COUNTED in state:
-        unseen = unseen.join(state.read(_COUNTED).where(on_dates_of(rows, group[0])), unseen.columns, "left_anti")
+        unseen = unseen.subtract(state.read_around(_COUNTED, rows))
     unseen = materialize(unseen)
     flags = unseen.select(*group, *((F.col("counter") == counter).alias(counter) for counter in identities))
-    return state.draft().append(_COUNTED, unseen.sortWithinPartitions(group[0])), flags
+    return state.draft().append(_COUNTED, unseen, by_week(group[0])), flags
 
 
 def stream_headcounts(

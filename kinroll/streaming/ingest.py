@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kinroll.operators.submissions import FormOptions
 from kinroll.operators.tuning import use_all_cores
 from kinroll.plans.maintenance import stage_visits
-from kinroll.plans.weekly import WeeklyLoad
+from kinroll.plans.weekly import REJECTED_SUBMISSIONS, WeeklyLoad
+from kinroll.session import materialize
 from kinroll.sources.forms import read_submissions, submission_order
+from kinroll.sources.headers import undecodable_files
 from kinroll.sources.store import Draft, Snapshot, Store
 from kinroll.streaming.batches import Clock, apply_batches
 
+UNREADABLE_FILES = "unreadable_files"
+
 
 def stream_submissions(
     submissions: DataFrame, register: Store, checkpoint: str, clock: Clock, interval: str | None = None
@@ -28,15 +36,30 @@ def stream_submissions(
 
 
 def stream_form_files(
-    files: DataFrame, register: Store, checkpoint: str, clock: Clock, interval: str | None = None
+    files: DataFrame,
+    register: Store,
+    checkpoint: str,
+    clock: Clock,
+    interval: str | None = None,
+    options: FormOptions = FormOptions(),
+    on_published: Callable[[Snapshot], object] | None = None,
 ) -> StreamingQuery:
-    """Run the weekly load on each batch of newly landed CSV exports."""
+    """Run the weekly load on each batch of newly landed CSV exports.
 
-    def stage(state: Snapshot, batch: DataFrame) -> Draft:
-        load = WeeklyLoad.against(state, read_submissions(batch), clock(), order=submission_order(batch))
-        return load.add_to(state.draft())
+    A file that is not UTF-8 text is named in ``unreadable_files`` and holds up no other. Each file arrives only
+    once, so what it adds to the quarantine is not compared with what is there.
+    """
 
-    return apply_batches(files, register, checkpoint, stage, interval)
+    def stage(state: Snapshot, batch: DataFrame) -> Draft:
+        garbled = materialize(undecodable_files(batch))
+        names = garbled.select(F.struct("*").alias("_garbled"))
+        readable = materialize(batch.join(names, F.struct(*garbled.columns) == F.col("_garbled"), "left_anti"))
+        raw, order = read_submissions(readable), submission_order(readable)
+        load = WeeklyLoad.against(state, raw, clock(), order=order, options=options)
+        draft = load.add_rows_to(state.draft()).append(REJECTED_SUBMISSIONS, load.rejected)
+        return draft.append(UNREADABLE_FILES, garbled.withColumn("problem", F.lit("not UTF-8 text")))
+
+    return apply_batches(files, register, checkpoint, stage, interval, on_published)
 
 
 def stream_visits(

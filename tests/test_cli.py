@@ -1,12 +1,22 @@
+import pytest
+
 from kinroll.cli import main
-from tests.building import NOW, sheet_xml, workbook, write_folder
+from kinroll.sources.store import Store
+from tests.building import NOW, child, listed, sheet_xml, visit, workbook, write_folder
+
 
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Run a job on folders under ``tmp_path``; what it prints, without spaces."""
 
-def test_from_a_workbook_and_a_form_export_to_the_dashboard(spark, tmp_path, capsys):
-    def run(job: str, *folders: str, options: tuple[str, ...] = ()) -> str:
+    def run_job(job: str, *folders: str, options: tuple[str, ...] = ()) -> str:
         main([job, *(str(tmp_path / folder) for folder in folders), *options, "--run-time", NOW.isoformat()])
         return capsys.readouterr().out.replace(" ", "")
 
+    return run_job
+
+
+def test_from_a_workbook_and_a_form_export_to_the_dashboard(run, tmp_path):
     header = [
         "ID",
         "Full Name",
@@ -33,4 +43,35 @@ def test_from_a_workbook_and_a_form_export_to_the_dashboard(spark, tmp_path, cap
     assert "|Amy|Primary(6-9years)|" in run("sql", "register", options=(query,))
     assert "|children|no_owner|0|" in run("audit", "register")
     run("roster", "register", "roster", options=("--search", "OBI"))
-    assert [file.read_text().count("\n") for file in tmp_path.glob("roster/*/roster/*.csv")] == [2]
+    assert [file.read_text().count("\n") for file in tmp_path.glob("roster/roster/*.csv")] == [2]
+
+
+def test_a_long_result_is_printed_or_written_whole(spark, run, tmp_path):
+    run("init", "register")
+    query = "SELECT id FROM range(1000)"
+    assert run("sql", "register", options=(query,)).count("\n") == 1001
+    run("sql", "register", options=(query, "--output", str(tmp_path / "answer")))
+    assert spark.read.csv(str(tmp_path / "answer" / "result"), header=True).distinct().count() == 1000
+
+
+def test_parents_children_and_visits_are_found_or_created(run, tmp_path):
+    write_folder(
+        tmp_path,
+        parent_requests=[dict(request_id=n, full_name="Ada", phone_number="001") for n in (1, 2)],
+        staged_children=[dict(line_id=5, **child(0, 1))],
+        staged_attendance=[dict(line_id=6, **visit(0, 1))],
+    )
+    run("init", "register")
+    assert {"|1|1|created|", "|2|1|found|"} < set(run("add-parents", "register", "parent_requests.parquet").split())
+    assert "|5|1|created|" in run("add-children", "register", "staged_children.parquet")
+    assert "|6|1|inserted|" in run("record-visits", "register", "staged_attendance.parquet")
+
+
+@pytest.mark.parametrize("job", [("load",), ("follow", "progress")], ids=lambda job: job[0])
+def test_a_load_takes_other_timestamps_and_refreshes_the_dashboard(spark, run, tmp_path, job):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "week.csv").write_text("Timestamp,Your Name,Your Phone,Child 1 Name\n3/1/2026 9:15,A,001,B\n")
+    run("init", "register")
+    run(job[0], "register", "inbox", *job[1:], options=("--timestamp-formats", "--dashboard", str(tmp_path / "board")))
+    board = Store(spark, str(tmp_path / "board")).current()
+    assert listed(board.read("dashboard_scorecards")) == [(1, 1, 1, 100.0)]

@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +7,7 @@ from kinroll.model import ATTENDANCE, CHILDREN, PARENTS
 from kinroll.operators.edits import find_removals
 from kinroll.operators.replay import replay_changes
 from kinroll.plans import maintenance
+from kinroll.plans.bulk_load import load_lines
 from kinroll.plans.weekly import load_submissions
 from kinroll.queries import maintenance as queries
 from kinroll.queries.common import working_register
@@ -75,19 +77,19 @@ def test_created_children_are_written_with_their_derived_fields(spark, family):
     assert listed(state.read("rejected_children_requests"), "line_id", "reasons") == [(2, "no_owner")]
 
 
-def test_recording_marks_stored_visits_and_rewrites_only_their_files(spark, tmp_path):
+def test_recording_marks_stored_visits_and_rewrites_only_their_weeks(spark, tmp_path):
     old, new = date(2026, 1, 4), date(2026, 1, 11)
     stored = dict(children=[child(1, 1)], attendance=[visit(7, 1, old, was_present=False, notes="kept")])
     register = register_with(spark, tmp_path / "a folder with 100% odd name", **stored)
 
     def record(*days):
         lines = [dict(line_id=n, **visit(0, 1, day)) for n, day in enumerate(days)]
-        outcomes = maintenance.record_visits(register, frame(spark, "staged_attendance", lines), NOW)
-        return listed(outcomes, "attendance_id", "outcome")
+        batch = maintenance.record_visits(register, frame(spark, "staged_attendance", lines), NOW)
+        return listed(batch.outcomes, "attendance_id", "outcome"), listed(batch.lines, "line_id", "attendance_id")
 
-    assert record(new, new, None) == [(8, "inserted")]
+    assert record(new, new, None) == ([(8, "inserted")], [(0, 8), (1, 8)])
     appended = {file for file in register.current().read("attendance").inputFiles() if "/register/" in file}
-    assert record(old, new) == [(7, "marked"), (8, "confirmed")]
+    assert record(old, new) == ([(7, "marked"), (8, "confirmed")], [(0, 7), (1, 8)])
 
     state = register.current()
     assert appended < set(state.read("attendance").inputFiles())
@@ -96,7 +98,56 @@ def test_recording_marks_stored_visits_and_rewrites_only_their_files(spark, tmp_
         (8, True, None),
     ]
     assert listed(state.read(maintenance.REJECTED_VISITS), "line_id", "reasons") == [(2, "missing_value")]
-    assert set(listed(state.read(maintenance.RECORDED_VISITS), "line_id", "attendance_id")) == {(0, 7), (0, 8), (1, 8)}
+
+
+def test_a_repeated_batch_changes_no_dataset_and_an_erased_child_leaves_no_visit(spark, family):
+    def contents() -> dict[str, list]:
+        state = family.current()
+        return {name: listed(state.read(name)) for name in state.datasets}
+
+    def apply_batches() -> dict[str, list]:
+        lines = [dict(line_id=n, **visit(0, child_id, date(2026, 1, 4))) for n, child_id in enumerate([1, 2, 404])]
+        maintenance.record_visits(family, frame(spark, "staged_attendance", lines), NOW)
+        maintenance.update_table(family, PARENTS, change_log(spark, dict(parent_id=1, field_name="gender")), NOW)
+        return contents()
+
+    assert apply_batches() == apply_batches()
+    maintenance.delete(family, change_log(spark, dict(change_kind="delete", child_id=2)))
+    state = family.current()
+    with_children = [name for name in state.datasets if "child_id" in state.schema(name).names]
+    assert all(state.read(name).where("child_id = 2").isEmpty() for name in with_children)
+
+
+def test_after_an_import_a_batch_of_one_date_opens_and_rewrites_only_its_week(spark, tmp_path):
+    days = [date(2026, 1, 4) + timedelta(weeks=n) for n in range(6)]
+    visits = [visit(n, 1, day, was_present=False) for n, day in enumerate(days)]
+    rows = {PARENTS: [parent(1)], CHILDREN: [child(1, 1)], ATTENDANCE: visits}
+    staged = {
+        table: frame(spark, f"staged_{table.name}", (row | {"line_id": n} for n, row in enumerate(rows[table])))
+        for table in rows
+    }
+    register = register_with(spark, tmp_path)
+    imported = set(load_lines(register, staged, NOW).read("attendance").inputFiles())
+    own = register.current().read_around("attendance", frame(spark, "attendance", visits[3:4])).inputFiles()
+    assert (len(imported), len(own)) == (6, 1)
+    # The other weeks' files are damaged on purpose, so that opening one would fail.
+    for file in imported - set(own):
+        Path(file.removeprefix("file://")).write_text("damaged")
+
+    load_submissions(register, frame(spark, "form_responses", [submission(1, "001", ("Eve", "4"))]), NOW)
+    maintenance.record_visits(register, frame(spark, "staged_attendance", [dict(line_id=1, **visits[3])]), NOW)
+    state = register.current()
+    assert imported - set(state.read("attendance").inputFiles()) == set(own)
+    week = state.read_around("attendance", frame(spark, "attendance", visits[3:4]))
+    assert listed(week, "child_id", "was_present") == [(1, True), (2, True)] and len(week.inputFiles()) == 1
+
+
+def test_an_update_rewrites_only_its_range_of_ids(spark, tmp_path):
+    register = register_with(spark, tmp_path, parents=[parent(1), parent(10**9)])
+    before = set(maintenance.compact(register).folders("parents"))
+    maintenance.deactivate(register, change_log(spark, dict(change_kind="deactivate", parent_id=1)), NOW)
+    after = set(register.current().folders("parents"))
+    assert (len(before), len(after), len(before & after)) == (2, 2, 1)
 
 
 def test_visits_are_recorded_in_a_table_that_has_no_files_yet(spark, tmp_path):
@@ -105,7 +156,7 @@ def test_visits_are_recorded_in_a_table_that_has_no_files_yet(spark, tmp_path):
     assert listed(register.current().read("attendance"), "attendance_id", "child_id") == [(1, 1)]
 
 
-def test_a_table_partitioned_by_date_is_adopted_and_changed_in_place(spark, tmp_path):
+def test_a_table_partitioned_by_date_is_adopted_and_never_changed(spark, tmp_path):
     days = [date(2026, 1, day) for day in (4, 11, 18)]
     stored = frame(spark, "attendance", [visit(1, 1, days[0], was_present=False), visit(2, 1, days[1])])
     stored.write.partitionBy("attendance_date", "service_name").parquet(str(tmp_path / "attendance"))
@@ -120,7 +171,7 @@ def test_a_table_partitioned_by_date_is_adopted_and_changed_in_place(spark, tmp_
     assert listed(attendance, "attendance_id", "attendance_date", "service_name", "was_present") == [
         (n, day, "First Service", True) for n, day in enumerate(days, start=1)
     ]
-    assert sum("attendance_date=" in file for file in attendance.inputFiles()) == 1
+    assert listed(spark.read.parquet(paths[ATTENDANCE]), "attendance_id", "was_present") == [(1, False), (2, True)]
 
 
 def test_a_refused_update_is_quarantined_and_changes_nothing(spark, family):
@@ -155,7 +206,7 @@ def test_a_soft_delete_does_not_cascade(spark, family):
     after = maintenance.deactivate(family, change_log(spark, dict(change_kind="deactivate", parent_id=2)), NOW)
     assert listed(after.read("parents"), "parent_id", "is_active") == [(1, True), (2, False)]
     assert listed(after.read("children")) == listed(before.read("children"))
-    assert after.paths["attendance"] == before.paths["attendance"]
+    assert after.datasets["attendance"] == before.datasets["attendance"]
 
 
 def test_the_change_log_is_replayed_as_if_one_by_one(spark, data_dir):
@@ -189,10 +240,10 @@ def test_long_histories_of_invalid_rows_are_replayed_in_small_blocks(spark, tmp_
     assert_same_rows(replayed.written, [row for row in written if row["table_name"] == table.name])
 
 
-def test_compaction_keeps_every_row_in_fewer_files(spark, family):
+def test_compaction_keeps_every_row_in_one_file_for_each_partition(spark, family):
     raw = frame(spark, "form_responses", [submission(1, "009", ("Eve", "4")), submission(2, None)])
     load_submissions(family, raw, NOW)
     before, after = family.current(), maintenance.compact(family)
-    for name in before.schemas:
+    for name in before.datasets:
         assert listed(after.read(name)) == listed(before.read(name))
-        assert len(after.read(name).inputFiles()) == 1
+        assert len(after.read(name).inputFiles()) == (2 if name == "attendance" else 1)

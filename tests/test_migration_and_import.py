@@ -9,7 +9,6 @@ from kinroll.plans.bulk_load import import_files, rejected_name
 from kinroll.plans.migration import Migration, migrate, migrate_workbooks
 from kinroll.queries import migration as queries
 from kinroll.queries.migration_sql import MIGRATION_STEPS
-from kinroll.sources.csv_files import export_store
 from kinroll.sources.layouts import NORMALIZED_FILES
 from kinroll.sources.register import tables_of
 from kinroll.sources.workbooks import read_sheet_csvs, workbook_files
@@ -58,12 +57,12 @@ def test_sheets_worked_out_by_hand_reach_the_register(spark, tmp_path):
     assert listed(register.current().read("children"), "child_id", "relationship_to_parent")[2] == (3, "Daughter")
 
 
-def test_a_second_export_supersedes_the_first_and_omits_empty_attendance(spark, tmp_path):
+def test_a_second_export_replaces_the_first_for_any_csv_reader(spark, tmp_path):
     migrate(Migration(frame(spark, "sheet_rows", SHEETS)), str(tmp_path), DAY)
     migrate(Migration(frame(spark, "sheet_rows", SHEETS[3:4])), str(tmp_path), DAY)
-    assert [rows.count() for rows in tables_of(export_store(spark, str(tmp_path)).current())] == [1, 0, 0]
-    (second,) = tmp_path.glob("0000000002-*")
-    assert sorted(path.name for path in second.iterdir()) == ["children", "parents", "rejects"]
+    assert [spark.read.csv(str(tmp_path / name), header=True).count() for name in ("parents", "children")] == [1, 0]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_runs", "children", "parents", "rejects"]
+    assert list(tmp_path.glob("_runs/*/replaced/attendance/*.csv"))
 
 
 def test_workbooks_migrate_like_their_decoded_rows(spark, data_dir, tmp_path):
@@ -84,9 +83,10 @@ def test_a_folder_of_workbooks_is_migrated_around_a_damaged_one(spark, tmp_path)
     (tmp_path / "good.xlsx").write_bytes(content)
     # Cut off on purpose.
     (tmp_path / "damaged.xlsx").write_bytes(content[:200])
+    (tmp_path / "empty.xlsx").touch()
     export = migrate_workbooks(workbook_files(spark, str(tmp_path)), str(tmp_path / "export"), DAY).export
     assert listed(export.read("children"), "full_name", "age", "gender") == [("Tom", 0, "Unknown")]
-    assert listed(export.read("unreadable_files"), "file_name") == [("damaged.xlsx",)]
+    assert listed(export.read("unreadable_files"), "file_name") == [("damaged.xlsx",), ("empty.xlsx",)]
 
 
 def test_sheets_saved_as_csv_are_aligned_by_header(spark, tmp_path):
@@ -106,7 +106,10 @@ def write_files(folder: Path, **texts: str) -> str:
     return str(folder)
 
 
-def test_hand_kept_files_are_imported_around_their_bad_lines(spark, tmp_path):
+@pytest.mark.parametrize("splittable", [False, True])
+def test_hand_kept_files_are_imported_around_their_bad_lines(spark, tmp_path, splittable):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50")
     parents = [
         PARENT_HEADER,
         '5,"",,Male,,,001,,',
@@ -118,7 +121,7 @@ def test_hand_kept_files_are_imported_around_their_bad_lines(spark, tmp_path):
     folder = write_files(tmp_path / "files", parents="\r\n".join(parents), children="\n".join(children))
     register = register_with(spark, tmp_path)
 
-    summary = import_files(register, folder, NORMALIZED_FILES, NOW)
+    summary = import_files(register, folder, NORMALIZED_FILES, NOW, splittable)
     assert listed(summary) == [("attendance", 0, 0, 0, 0), ("children", 3, 1, 2, 1), ("parents", 4, 1, 3, 5)]
     state = register.current()
     assert listed(state.read("parents"), "full_name", "email", "phone_number") == [("", None, "001")]
@@ -136,6 +139,25 @@ def test_a_wrong_header_fails_the_import_and_keeps_the_register(spark, tmp_path)
     assert register.current().version == 1
 
 
+@pytest.mark.parametrize("content", ["", "\r\n"])
+def test_a_file_without_a_header_fails_the_import_and_keeps_the_register(spark, tmp_path, content):
+    folder = write_files(tmp_path / "files", parents=content, children=CHILD_HEADER)
+    register = register_with(spark, tmp_path, parents=[parent(1)])
+    with pytest.raises(ValueError, match="parents.csv has no header"):
+        import_files(register, folder, NORMALIZED_FILES, NOW)
+    assert register.current().read("parents").count() == 1
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_ends_are_imported_as_written(spark, tmp_path, end):
+    lines = [PARENT_HEADER, '1,A,,Male,,,001,,"l1\r\nl2\nl3\rl4"', "2,B,,Male,,,002,,plain", "3,C,,Male,,,003,,", ""]
+    folder = write_files(tmp_path / "files", parents=end.join(lines), children=CHILD_HEADER)
+    register = register_with(spark, tmp_path)
+    import_files(register, folder, NORMALIZED_FILES, NOW)
+    stored = listed(register.current().read("parents"), "parent_id", "address")
+    assert stored == [(1, "l1\r\nl2\nl3\rl4"), (2, "plain"), (3, None)]
+
+
 def test_a_missing_parents_file_fails_the_import(spark, tmp_path):
     folder = write_files(tmp_path / "files", children=CHILD_HEADER)
     with pytest.raises(FileNotFoundError, match="parents"):

@@ -80,7 +80,8 @@ def test_a_batch_reads_only_the_stored_attendance_of_its_own_dates(cluster_like,
     narrowed = stored.where(on_dates_of(batch, "attendance_date"))
     assert "PushedFilters: [In(attendance_date" in plan_of(narrowed)
     assert narrowed.select("attendance_date").distinct().count() == 2
-    assert stored.where(on_dates_of(batch, "attendance_date", most_dates=1)).count() == stored.count()
+    long_ago = cluster_like.range(3000).selectExpr("date_from_unix_date(int(id)) AS attendance_date")
+    assert stored.where(on_dates_of(long_ago, "attendance_date")).count() == 0
 
 
 def test_ids_are_broadcast_only_while_they_are_few(cluster_like):

@@ -11,7 +11,7 @@ from kinroll.plans.publishing import export_roster, publish_dashboard
 from kinroll.queries import migration, reporting_sql, weekly
 from kinroll.queries.common import working_register
 from kinroll.session import scratch_folder
-from kinroll.sources.csv_files import CSV, export_tables
+from kinroll.sources.csv_files import export_csv, export_tables
 from kinroll.sources.forms import form_exports, read_submissions
 from kinroll.sources.parquet import read_stored
 from kinroll.sources.register import adopt_register, create_register, tables_of
@@ -30,6 +30,35 @@ def test_form_files_read_like_the_csv_module_reads_them(spark, data_dir):
     )
 
 
+def test_files_in_a_folder_read_like_files_in_a_table(spark, data_dir, tmp_path):
+    files = table_rows(data_dir, "form_files")
+    for file in files:
+        (tmp_path / f"{file['file_id']} [100%+].csv").write_bytes((file["content"] or "").encode())
+    landed = read_submissions(form_exports(spark, str(tmp_path)))
+    numbered = landed.withColumn("file_id", F.substring_index("file_name", " ", 1).cast("long")).drop("file_name")
+    assert_same_rows(numbered, one_by_one.form_records(files))
+
+
+@given(st.lists(st.tuples(st.lists(AWKWARD_TEXT, max_size=5), st.sampled_from(["\n", "\r\n"])), min_size=200))
+def test_any_cells_and_line_ends_of_a_landed_file_are_kept(spark, tmp_path_factory, records):
+    def line(cells: list[str]) -> str:
+        return ",".join('"' + cell.replace('"', '""') + '"' if set(cell) & set(',"\r\n') else cell for cell in cells)
+
+    folder = tmp_path_factory.mktemp("landing")
+    text = '\ufeff"Timestamp",Your Name,Your Phone\r\n' + "".join(line(cells) + end for cells, end in records)
+    (folder / "week.csv").write_bytes(text.encode())
+    read = listed(read_submissions(form_exports(spark, str(folder))), "record_index", "submitted", "your_name", "your_phone")
+    padded = [[*cells, "", ""][:3] for cells, _ in records if line(cells)]
+    assert read == [(n, *(cell or None for cell in cells)) for n, cells in enumerate(padded, start=1)]
+
+
+def test_a_landed_file_may_be_very_wide_and_is_never_loaded_whole(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
+    (tmp_path / "wide.csv").write_text('"two\nlines",' * 700 + "Your Name\n" + "," * 700 + "Ada\n")
+    assert listed(read_submissions(form_exports(spark, str(tmp_path))), "your_name") == [("Ada",)]
+
+
 def test_a_landing_folder_with_stray_quotes_and_a_huge_cell(spark, tmp_path):
     huge = 'say ""hi"",\n' * 50_000
     (tmp_path / "week 1.csv").write_text(f'Your Name,Your Phone\n5\'3" tall,001\n\n,\n"{huge}",003')
@@ -80,9 +109,8 @@ def test_every_kind_of_workbook_cell(spark):
 @example([('""', '"'), ("\\", '\\"'), ("\r\n", "\r"), ("\0", "null")])
 def test_any_text_survives_a_csv_round_trip(spark, pairs):
     rows = tuples(spark, "n int, a string, b string", ((n, *pair) for n, pair in enumerate(pairs)))
-    path = scratch_folder(spark, "csv")
-    CSV.write(rows, path)
-    assert listed(CSV.read(spark, [path], rows.schema)) == [(n, a or None, b or None) for n, (a, b) in enumerate(pairs)]
+    export = export_csv({"rows": rows}, scratch_folder(spark, "csv"))
+    assert listed(export.read("rows")) == [(n, a or None, b or None) for n, (a, b) in enumerate(pairs)]
 
 
 def test_an_export_holds_every_column_of_every_table(spark, odd_dir, tmp_path):
@@ -97,7 +125,7 @@ def test_the_exported_roster_is_sorted_across_its_files(uncoalesced, sample_dir,
     stored = read_stored(uncoalesced, sample_dir)
     everyone = export_roster(stored.children, stored.parents, str(tmp_path), sort=[F.desc("parent_name")])
 
-    files = sorted(tmp_path.glob("*/roster/*.csv"))
+    files = sorted(tmp_path.glob("roster/*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines(keepends=True))]
     assert len(files) > 1
     assert [int(row["sort_order"]) for row in rows] == list(range(1, everyone.count() + 1))
@@ -132,6 +160,25 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
     assert [state.read(name).count() for state in (first, second) for name in "ab"] == [2, 2, 7, 1]
 
 
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    export = export_csv({"a": spark.range(2), "b": spark.range(2)}, str(tmp_path))
+    failing = spark.range(1).where(F.assert_true(F.col("id") > 0, "made to fail").isNull())
+    with pytest.raises(Exception, match="made to fail"):
+        export_csv({"a": spark.range(5), "b": failing}, str(tmp_path))
+    assert [export.read(name).count() for name in "ab"] == [2, 2]
+
+
+def test_the_last_version_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+    state = store.current()
+    monkeypatch.setattr(store.manifests, "names", None)
+    for version in range(1, 20):
+        state = state.draft().publish()
+        assert store.current().version == version
+    (tmp_path / "_versions" / "0000000001.json").unlink()
+    assert Store(spark, str(tmp_path)).current().version == 19
+
+
 def test_a_run_that_was_overtaken_cannot_publish(spark, tmp_path):
     base = Store(spark, str(tmp_path)).current()
     winner = base.draft().mark({"runs": 1}).publish()

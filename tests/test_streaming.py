@@ -47,13 +47,12 @@ def test_streamed_submissions_leave_the_tables_of_one_load(spark, odd_dir, tmp_p
         tmp_path,
         "form_responses",
         overlapping,
-        lambda new,
-        at: ingest.stream_submissions(new, streamed, at, clock),
+        lambda new, at: ingest.stream_submissions(new, streamed, at, clock),
     )
     weekly.load_submissions(loaded, read_table(spark, odd_dir, "form_responses"), NOW)
 
     assert streamed.current().version == 3
-    for name in loaded.current().schemas:
+    for name in loaded.current().datasets:
         assert listed(streamed.current().read(name)) == listed(loaded.current().read(name))
 
 
@@ -76,6 +75,31 @@ def test_newly_landed_exports_are_loaded_whatever_their_layout(spark, tmp_path):
     ]
 
 
+def test_a_file_in_another_encoding_is_quarantined_and_holds_up_no_other(spark, tmp_path):
+    register, landing = register_with(spark, tmp_path), tmp_path / "landing"
+    landing.mkdir()
+    for name, encoding in {"garbled.csv": "latin-1", "good.csv": "utf-8"}.items():
+        (landing / name).write_bytes("Your Name,Your Phone\nZoë,001\n".encode(encoding))
+        files = form_exports(spark, str(landing), streaming=True)
+        ingest.stream_form_files(files, register, str(tmp_path / "progress"), clock).awaitTermination()
+    state = register.current()
+    assert listed(state.read("parents"), "full_name") == [("Zoë",)]
+    assert listed(state.read(ingest.UNREADABLE_FILES)) == [("garbled.csv", "not UTF-8 text")]
+
+
+def test_a_batch_opens_no_state_of_other_weeks(spark, tmp_path):
+    store, children = Store(spark, str(tmp_path / "store")), frame(spark, "children", [child(1, 1)])
+
+    def start(rows, progress):
+        # Earlier state is damaged on purpose, so that opening it would fail.
+        for file in (tmp_path / "store").glob("*/counted/*/*.parquet"):
+            file.write_text("damaged")
+        return counts.stream_weekly_attendance(rows, children, store, progress)
+
+    feed(spark, tmp_path, "attendance", [[visit(1, 1, date(2025, 1, 6))], [visit(2, 1)]], start)
+    assert listed(store.current().read(counts.WEEKLY_ATTENDANCE), "children_present") == [(1,), (1,)]
+
+
 def test_streamed_check_ins_are_recorded_once(spark, tmp_path):
     register = register_with(
         spark, tmp_path, children=[child(1, 1), child(2, 1)], attendance=[visit(5, 1, was_present=None)]
@@ -86,8 +110,7 @@ def test_streamed_check_ins_are_recorded_once(spark, tmp_path):
         tmp_path,
         "staged_attendance",
         [lines[:2], lines[1:]],
-        lambda new,
-        at: ingest.stream_visits(new, register, at, clock),
+        lambda new, at: ingest.stream_visits(new, register, at, clock),
     )
     state = register.current()
     assert listed(state.read("attendance"), "attendance_id", "child_id", "was_present") == [(5, 1, True), (6, 2, True)]
@@ -107,8 +130,7 @@ def test_a_child_resubmitted_much_later_is_counted_once(spark, tmp_path):
         tmp_path,
         "form_responses",
         [first, second],
-        lambda new,
-        at: counts.stream_headcounts(new, store, at, clock),
+        lambda new, at: counts.stream_headcounts(new, store, at, clock),
     )
     assert listed(store.current().read(counts.HEADCOUNTS)) == [
         (date(2020, 1, 5), "First Service", 2, 1, 3),
@@ -128,8 +150,7 @@ def test_late_attendance_corrects_its_own_week(spark, tmp_path):
         tmp_path,
         "attendance",
         [first, second],
-        lambda new,
-        at: counts.stream_weekly_attendance(new, children, store, at),
+        lambda new, at: counts.stream_weekly_attendance(new, children, store, at),
     )
     figures = listed(store.current().read(counts.WEEKLY_ATTENDANCE))
     assert figures == [(monday, "A", 2, 1, 50.0), (date(2026, 2, 23), "Unknown", 1, 1, None)]
@@ -149,8 +170,7 @@ def test_an_older_edit_never_overwrites_a_newer_one(spark, tmp_path):
         tmp_path,
         "record_changes",
         [first, second],
-        lambda new,
-        at: contacts.stream_contacts(new, parents, store, at),
+        lambda new, at: contacts.stream_contacts(new, parents, store, at),
     )
     assert listed(contacts.contact_list(store)) == [
         (1, None, "001", None, datetime(2026, 2, 9), 2),
