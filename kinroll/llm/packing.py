@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kinroll.llm.configurations import Plan, plan_sequences
 from kinroll.operators.keys import assign_ids
-from kinroll.session import materialize
+from kinroll.session import scratch_folder
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -24,14 +24,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     number, and a repeated row gets a place of its own. A length that is null or not between 1 and ``capacity``
     raises ``ValueError``.
     """
-    rows = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
+    spark, folder = pieces.sparkSession, scratch_folder(pieces.sparkSession, "pieces")
+    # From a Parquet table, counting and numbering read three small columns and never the token ids.
+    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    wrapped.withColumn("key", F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
+    rows = spark.read.parquet(folder)
     fitting = F.when(F.col("row.length").between(1, capacity), F.col("row.length")).otherwise(0)
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in rows.groupBy(fitting).count().collect():
         histogram[length] = count
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces do not have a length between 1 and {capacity}.")
-    places = pieces.sparkSession.sparkContext.broadcast(_places(plan_sequences(histogram)))
+    places = spark.sparkContext.broadcast(_places(plan_sequences(histogram)))
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(turns: pa.Array) -> pa.Array:
@@ -40,12 +44,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         sequence_ids = first_sequences[run] + turns.to_numpy() - first_turns[run]
         return pa.StructArray.from_arrays([sequence_ids, offsets[run]], ["sequence_id", "offset"])
 
-    numbered = assign_ids(rows, "turn", ["row.length", "row.doc_id", "row.piece"], after=-1).rows
-    return numbered.select("row.*", F.inline(F.array(place("turn"))))
+    lengths = rows.select("row.length", "row.doc_id", "row.piece", "key")
+    placed = assign_ids(lengths, "turn", lengths.columns, after=-1).rows.select("key", F.inline(F.array(place("turn"))))
+    return rows.join(placed, "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: ``sequence_id``, its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row for each ``sequence_id``: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(in_order).select(
         "sequence_id",
