@@ -13,15 +13,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinroll.functions.parsing import COMMON_TIMESTAMP_FORMATS
 from kinroll.model import TABLES
 from kinroll.operators.submissions import FormOptions
-from kinroll.plans import bulk_load, database_sync, maintenance, migration, publishing, weekly
+from kinroll.plans import bulk_load, database_sync, maintenance, merging, migration, publishing, weekly
 from kinroll.reports.quality import audit_tables
 from kinroll.session import build_session
 from kinroll.sources.csv_files import Export, export_csv, export_tables
 from kinroll.sources.database import Database
-from kinroll.sources.forms import form_exports, read_submissions, submission_order
+from kinroll.sources.forms import form_exports
 from kinroll.sources.layouts import NORMALIZED_FILES, SCHEMAS, STAGED_FILES
 from kinroll.sources.parquet import table_path
 from kinroll.sources.register import adopt_register, create_register, tables_of
@@ -57,6 +56,16 @@ def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     return bulk_load.import_files(register, args.files, _LAYOUTS[args.layout], _now(args), args.splittable)
 
 
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge normalized CSV files into the register, finding or creating each parent, child and visit."""
+    return merging.merge_files(Store(spark, args.register), args.files, _LAYOUTS[args.layout], _now(args))
+
+
+def _dedupe(spark: SparkSession, args: Namespace) -> None:
+    """Merge the register's duplicate parents, children and visits."""
+    merging.merge_duplicates(Store(spark, args.register), _now(args))
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load every form export in a landing folder."""
     register = Store(spark, args.register)
@@ -89,7 +98,8 @@ def _add_children(spark: SparkSession, args: Namespace) -> DataFrame:
 def _record_visits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Record the visit in each line of a Parquet table, or mark it present if it is stored."""
     lines = spark.read.schema(SCHEMAS["staged_attendance"]).parquet(args.lines)
-    return maintenance.record_visits(Store(spark, args.register), lines, _now(args)).lines
+    batch = maintenance.record_visits(Store(spark, args.register), lines, _now(args))
+    return batch.lines.select("line_id", "attendance_id", "outcome")
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -149,16 +159,12 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _load_database(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load every form export in a landing folder into a relational database."""
-    files = form_exports(spark, args.landing)
-    raw, order = read_submissions(files), submission_order(files)
-    database, quarantine = _database(spark, args), Store(spark, args.quarantine)
-    load = database_sync.load_into_database(database, quarantine, raw, _now(args), order, _form_options(args))
-    return load.counters()
+    target = _database(spark, args), Store(spark, args.quarantine)
+    return database_sync.load_exports_into_database(*target, args.landing, _now(args), _form_options(args))
 
 
 def _form_options(args: Namespace) -> FormOptions:
-    named = args.timestamp_formats
-    return FormOptions(timestamp_formats=() if named is None else named or COMMON_TIMESTAMP_FORMATS)
+    return FormOptions(common_timestamps=args.common_timestamps, timestamp_formats=args.timestamp_formats)
 
 
 def _refresh_dashboard(args: Namespace, state: Snapshot) -> None:
@@ -205,8 +211,8 @@ def _parser() -> ArgumentParser:
 
     def form_job(name: str, run: Callable, *arguments: str) -> ArgumentParser:
         command = job(name, run, *arguments)
-        formats = "also accept these Spark datetime patterns or, if none is named, the common ones"
-        command.add_argument("--timestamp-formats", nargs="*", metavar="PATTERN", help=formats)
+        command.add_argument("--common-timestamps", action="store_true", help="accept other locales' styles too")
+        command.add_argument("--timestamp-formats", nargs="+", default=(), help="further Spark datetime patterns")
         if "register" in arguments:
             command.add_argument("--dashboard", metavar="FOLDER", help="publish the dashboard after each load")
         return command
@@ -219,6 +225,8 @@ def _parser() -> ArgumentParser:
     import_ = job("import", _import, "register", "files")
     import_.add_argument("--layout", choices=_LAYOUTS, default="normalized")
     import_.add_argument("--splittable", action="store_true", help="no cell holds a line break: parse in parallel")
+    job("merge", _merge, "register", "files").add_argument("--layout", choices=_LAYOUTS, default="normalized")
+    job("dedupe", _dedupe, "register")
     form_job("load", _load, "register", "landing")
     follow = form_job("follow", _follow, "register", "landing", "checkpoint")
     follow.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")

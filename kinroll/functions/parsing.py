@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,17 +11,9 @@ _ISO_DATE = _YEAR + r"-[0-9]{2}-[0-9]{2}"
 _MONTH_FIRST_DATE = r"([0-9]{1,2})/([0-9]{1,2})/(" + _YEAR + ")"
 _MINUTES_AND_SECONDS = r":[0-5][0-9]:[0-5][0-9]"
 _OPTIONAL_TIME = r"(?:[ T](?:[01]?[0-9]|2[0-3])" + _MINUTES_AND_SECONDS + ")?"
-_ZONE_AFTER_TIME = r"(:[0-9.]+(?: ?[AaPp][Mm])?) ?(?:Z|GMT|UTC)?(?:[+-][0-9]{1,2}(?::?[0-9]{2})?)?\z"
-
-# Other ways in which form and spreadsheet tools write a timestamp, as Spark's datetime patterns.
-COMMON_TIMESTAMP_FORMATS = (
-    "M/d/yyyy H:mm",
-    "M/d/yyyy h:mm[:ss] a",
-    "yyyy/M/d[ H:mm[:ss]]",
-    "yyyy/M/d h:mm[:ss] a",
-    "yyyy-MM-dd HH:mm[:ss[.SSSSSS]]",
-    "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]",
-)
+_MINUTES = r"(?::[0-5][0-9]){1,2}"
+_ZONE = r"(?:Z| GMT[+-][0-9]{1,2})"
+_ANY_TIME = rf"(?:[ T](?:(?:[01]?[0-9]|2[0-3]){_MINUTES}|(?:0?[1-9]|1[0-2]){_MINUTES} [AP]M){_ZONE}?)?"
 
 
 def _whole(pattern: str) -> str:
@@ -52,19 +42,30 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(_whole(_ISO_DATE)), text).try_cast("date")
 
 
-def parse_submission_date(text: Column, formats: Sequence[str] = ()) -> Column:
-    """The date of a form timestamp: M/D/YYYY or YYYY-MM-DD, with or without a 24-hour time.
-
-    Further ``formats`` are tried in turn. They may be followed by a time zone, which never changes the date written.
-    """
+def parse_submission_date(text: Column) -> Column:
+    """The date of a form timestamp: M/D/YYYY or YYYY-MM-DD, with or without a 24-hour time."""
     month_first = _whole(_MONTH_FIRST_DATE + _OPTIONAL_TIME)
-    usual = (
+    return (
         F.when(text.rlike(month_first), F.regexp_replace(text, month_first, "$3-$1-$2"))
         .when(text.rlike(_whole(_ISO_DATE + _OPTIONAL_TIME)), F.substring(text, 1, 10))
         .try_cast("date")
     )
-    local = F.regexp_replace(text, _ZONE_AFTER_TIME, "$1")
-    return F.coalesce(usual, *(F.try_to_timestamp(local, F.lit(pattern)).cast("date") for pattern in formats))
+
+
+def parse_common_date(text: Column) -> Column:
+    """Like :func:`parse_submission_date`, for the styles of other locales and export tools as well.
+
+    These are YYYY/MM/DD, D/M/YYYY where the day exceeds 12, times without seconds or with AM or PM, and a zone,
+    which never changes the date written.
+    """
+    year_last = _whole(_MONTH_FIRST_DATE + _ANY_TIME)
+    year_first = _whole(_YEAR + r"([/-])[0-9]{2}\1[0-9]{2}" + _ANY_TIME)
+    order = F.when(F.substring_index(text, "/", 1).try_cast("int") > 12, "$3-$2-$1").otherwise("$3-$1-$2")
+    return (
+        F.when(text.rlike(year_last), F.regexp_replace(text, F.lit(year_last), order))
+        .when(text.rlike(year_first), F.translate(F.substring(text, 1, 10), "/", "-"))
+        .try_cast("date")
+    )
 
 
 def is_check_mark(text: Column) -> Column:

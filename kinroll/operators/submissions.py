@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinroll.functions.dates import run_date
-from kinroll.functions.parsing import parse_age, parse_submission_date
-from kinroll.functions.text import NULL_TOKENS, cell_text, one_of, strip
+from kinroll.functions.parsing import parse_age, parse_common_date, parse_submission_date
+from kinroll.functions.text import NULL_TOKENS, cell_text, is_empty, one_of, strip
 from kinroll.model import CHILDREN, GENDERS, PARENTS, SERVICES, SLOTS
 from kinroll.operators.constraints import any_of, with_reasons
 from kinroll.operators.reshape import named, unpivot_slots
@@ -28,14 +28,28 @@ _JUDGED_CELLS = ["submitted", "your_name", "your_phone", "which_service", *_NAME
 class FormOptions:
     """How to read the answers: which cells mean "no value", and what an unusable gender becomes.
 
-    ``timestamp_formats`` are accepted besides the form's own; ``parsing.COMMON_TIMESTAMP_FORMATS`` has the usual ones.
+    ``common_timestamps`` also accepts the styles of other locales and export tools. After those,
+    ``timestamp_formats`` are tried, which are Spark datetime patterns.
     """
 
     null_tokens: Sequence[str] = NULL_TOKENS
     default_gender: str = "Male"
+    common_timestamps: bool = False
     timestamp_formats: Sequence[str] = ()
 
 
+def _day(stamp: Column, run_time: datetime | Column, options: FormOptions) -> Column:
+    usual = (parse_common_date if options.common_timestamps else parse_submission_date)(stamp)
+    others = (F.try_to_timestamp(stamp, F.lit(pattern)).cast("date") for pattern in options.timestamp_formats)
+    return F.when(is_empty(stamp), run_date(run_time)).otherwise(F.coalesce(usual, *others))
+
+
+def date_submissions(rows: DataFrame, stamp: str, run_time: datetime, options: FormOptions) -> DataFrame:
+    """Add the ``attendance_date`` that a load would read from the trimmed column ``stamp``, and its ``status``."""
+    status = F.when(is_empty(F.col(stamp)), "blank").when(F.isnull("attendance_date"), "invalid").otherwise("parsed")
+    return rows.withColumn("attendance_date", _day(F.col(stamp), run_time, options)).withColumn("status", status)
+
+
 def screen_submissions(
     raw: DataFrame,
     keep: Sequence[str | Column],
@@ -50,12 +64,10 @@ def screen_submissions(
     cells = raw.select(*keep, *(field.name for field in FORM_FIELDS))
     trimmed = evaluate_once(cells.withColumns({name: cell_text(name, options.null_tokens) for name in _JUDGED_CELLS}))
 
-    submitted, service = F.col("submitted"), F.col("service_name")
+    service = F.col("service_name")
     child_names = [F.col(name) for name in _NAME_CELLS]
-    written = parse_submission_date(submitted, options.timestamp_formats)
-    day = F.when(submitted.isNull(), run_date(run_time)).otherwise(written)
     answers = named(
-        attendance_date=day,
+        attendance_date=_day(F.col("submitted"), run_time, options),
         parent_name=F.col("your_name"),
         parent_phone=F.col("your_phone"),
         parent_gender=one_of(strip("your_gender"), GENDERS, options.default_gender),

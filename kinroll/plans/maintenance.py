@@ -20,7 +20,7 @@ from kinroll.operators.derive import as_inserted, as_updated, derive_child_field
 from kinroll.operators.find_or_create import Resolution, find_or_create_children, find_or_create_parents
 from kinroll.operators.joins import lookup
 from kinroll.operators.replay import replay_changes
-from kinroll.operators.reshape import stack_labelled
+from kinroll.operators.reshape import stack, stack_labelled
 from kinroll.operators.tuning import on_dates_of
 from kinroll.operators.visits import marked_present, resolve_visits, screen_visits
 from kinroll.session import concurrently, materialize
@@ -38,7 +38,8 @@ def register_parents(register: Store, requests: DataFrame, run_time: datetime) -
     state = register.current()
     after = highest_ids(state, PARENTS)[PARENTS.id_column]
     resolution = find_or_create_parents(requests, state.read(PARENTS.name), after, run_time)
-    return _publish_created(state, PARENTS, resolution, "request_id")
+    stage_created(state.draft(), PARENTS, resolution, "request_id").publish()
+    return resolution.requests
 
 
 def register_children(register: Store, requests: DataFrame, run_time: datetime) -> DataFrame:
@@ -46,36 +47,42 @@ def register_children(register: Store, requests: DataFrame, run_time: datetime)
     state = register.current()
     stored, after = tables_of(state), highest_ids(state, CHILDREN)[CHILDREN.id_column]
     resolution = find_or_create_children(requests, stored.children, stored.parents, after, run_time)
-    return _publish_created(state, CHILDREN, resolution, "line_id")
+    stage_created(state.draft(), CHILDREN, resolution, "line_id").publish()
+    return resolution.requests
 
 
-def _publish_created(state: Snapshot, table: Table, resolution: Resolution, request_id: str) -> DataFrame:
-    draft = state.draft().append(table.name, resolution.created).mark({table.id_column: resolution.highest_id})
-    draft.append_unseen(f"rejected_{table.name}_requests", resolution.rejected, by=request_id).publish()
-    return resolution.requests
+def stage_created(draft: Draft, table: Table, resolution: Resolution, request_id: str) -> Draft:
+    """Add the rows that requests created, and quarantine the rejected requests."""
+    draft.append(table.name, resolution.created).mark({table.id_column: resolution.highest_id})
+    return draft.append_unseen(f"rejected_{table.name}_requests", resolution.rejected, by=request_id)
 
 
 def _overwrite(draft: Draft, table: Table, rows: DataFrame) -> Draft:
     """Put ``rows`` in the place of the stored rows with the same ids."""
-    return draft.remove(table.name, _located(rows, table)).append(table.name, rows)
+    return draft.remove(table.name, located(rows, table)).append(table.name, rows)
 
 
-def _located(rows: DataFrame, table: Table) -> DataFrame:
+def located(rows: DataFrame, table: Table) -> DataFrame:
     """The id of each row, with what else it takes to know its partition."""
     return rows.select(table.id_column, *(["attendance_date"] if table is ATTENDANCE else []))
 
 
 class VisitBatch(NamedTuple):
-    """A ``draft`` that records a batch, each distinct visit's id and outcome, and each valid line's visit id."""
+    """A ``draft`` that records a batch, and the visit id and outcome of each distinct visit and each valid line."""
 
     draft: Draft
     outcomes: DataFrame
     lines: DataFrame
 
 
-def stage_visits(state: Snapshot, lines: DataFrame, run_time: datetime) -> VisitBatch:
-    """Insert the visits that ``lines`` name or, where they are stored, mark them present."""
-    screened = materialize(screen_visits(lines, state.read(CHILDREN.name)))
+def stage_visits(
+    state: Snapshot, lines: DataFrame, run_time: datetime, draft: Draft | None = None, *new_children: DataFrame
+) -> VisitBatch:
+    """Insert the visits that ``lines`` name or, where they are stored, mark them present.
+
+    A ``draft`` that is already under way may be adding ``new_children``.
+    """
+    screened = materialize(screen_visits(lines, stack([state.read(CHILDREN.name), *new_children])))
     valid = accepted(screened).select("line_id", *VISIT_KEY)
     stored = state.read_around(ATTENDANCE.name, valid).where(on_dates_of(valid, "attendance_date"))
     after = highest_ids(state, ATTENDANCE)[ATTENDANCE.id_column]
@@ -83,13 +90,15 @@ def stage_visits(state: Snapshot, lines: DataFrame, run_time: datetime) -> Visit
 
     inserted = as_inserted(visits.where(F.col("outcome") == "inserted"), ATTENDANCE, run_time)
     draft = (
-        _overwrite(state.draft(), ATTENDANCE, materialize(marked_present(stored, visits)))
+        _overwrite(draft or state.draft(), ATTENDANCE, materialize(marked_present(stored, visits)))
         .append(ATTENDANCE.name, inserted)
         .mark({ATTENDANCE.id_column: highest_id})
         .append_unseen(REJECTED_VISITS, refused(screened), by="line_id")
     )
-    outcomes = visits.drop("line_id")
-    return VisitBatch(draft, outcomes, lookup(valid, outcomes, VISIT_KEY).select("line_id", "attendance_id", "outcome"))
+    # Only the first line that names a visit changes anything.
+    answered = lookup(valid, visits.withColumnRenamed("line_id", "first_line"), VISIT_KEY)
+    outcome = F.when(F.col("line_id") == F.col("first_line"), F.col("outcome")).otherwise("confirmed")
+    return VisitBatch(draft, visits.drop("line_id"), answered.withColumn("outcome", outcome).drop("first_line"))
 
 
 def record_visits(register: Store, lines: DataFrame, run_time: datetime) -> VisitBatch:
@@ -123,7 +132,7 @@ def _without(state: Snapshot, removed: Tables) -> Draft:
     """A draft without the removed rows. It saves the highest ids, so that none is ever given out again."""
     draft = state.draft().mark(highest_ids(state, *TABLES))
     for table, rows in removed.items():
-        draft.remove(table.name, _located(rows, table))
+        draft.remove(table.name, located(rows, table))
     return draft
 
 

@@ -28,8 +28,8 @@ def create_views(tables: Tables, as_of: date | None = None) -> None:
     register_sql_functions(tables.parents.sparkSession, as_of)
 
 
-def publish_dashboard(state: Snapshot, board: Store, as_of: date) -> Snapshot:
-    """Publish every dashboard dataset from one version of the register, and point the SQL views at it."""
+def publish_dashboard(state: Snapshot, board: Store, as_of: date, **extras: DataFrame) -> Snapshot:
+    """Publish the dashboard's datasets and any ``extras`` from one version, and point the SQL views at it."""
     tables = tables_of(state)
     datasets = {
         "dashboard_scorecards": dashboard.scorecards(tables, as_of),
@@ -40,7 +40,7 @@ def publish_dashboard(state: Snapshot, board: Store, as_of: date) -> Snapshot:
         "special_needs_roster": dashboard.special_needs_roster(tables.children, tables.parents),
     }
     draft = board.current().draft().mark({"register_version": state.version})
-    for name, rows in datasets.items():
+    for name, rows in (datasets | extras).items():
         draft.replace(name, rows)
     published = draft.publish()
     create_views(tables, as_of)

@@ -31,6 +31,7 @@ from kinroll.sources.register import highest_ids
 from kinroll.sources.store import Draft, Progress, Snapshot, Store
 
 REJECTED_SUBMISSIONS = "rejected_submissions"
+EXPORT_ORDER = ("export_date", "response_id")
 
 # A phone stands for exactly one parent, so this names a child before any parent id is known.
 _SUBMITTED_CHILD = ("parent_phone", "name_key", "age")
@@ -117,12 +118,13 @@ class WeeklyLoad:
         new = first_per_key(visits, VISIT_KEY, order).join(stored.distinct(), list(VISIT_KEY), "left_anti")
         return assign_ids(new, "attendance_id", order, self.highest_ids["attendance_id"])
 
-    def _created(self, table: Table) -> DataFrame:
+    def created(self, table: Table) -> DataFrame:
+        """What the load adds to ``table``, each with the ordering columns of the submission that created it."""
         return getattr(self, table.name).rows.where(F.col(table.id_column) > self.highest_ids[table.id_column])
 
     def new_rows(self, table: Table) -> DataFrame:
         """The rows to add to ``table``, with their ids, defaults and derived fields."""
-        return as_inserted(self._created(table), table, self.run_time)
+        return as_inserted(self.created(table), table, self.run_time)
 
     @property
     def rejected(self) -> DataFrame:
@@ -138,6 +140,7 @@ class WeeklyLoad:
         return draft.append_unseen(REJECTED_SUBMISSIONS, self.rejected, by=self.order[0])
 
     def add_rows_to(self, draft: Draft, tables: Sequence[Table] = TABLES) -> Draft:
+        """Append the new rows, and save the highest ids."""
         for table in tables:
             draft.append(table.name, self.new_rows(table))
             draft.mark({table.id_column: getattr(self, table.name).highest_id})
@@ -150,7 +153,7 @@ class WeeklyLoad:
         """
         is_error = F.col("reasons") != ""
         seen = named(total_submissions=F.lit(1), errors=is_error, slots=F.when(~is_error, F.col("child_count")))
-        created = (ones(self._created(table), f"new_{table.name}", by) for table in TABLES)
+        created = (ones(self.created(table), f"new_{table.name}", by) for table in TABLES)
         return tally([self._screened.select(*by, *seen), *created], by).selectExpr(
             *by,
             "total_submissions",
@@ -193,6 +196,10 @@ def backfill(register: Store, raw: DataFrame, time_of_day: time, options: FormOp
 
     Returns the counters that each of those runs would have reported.
     """
-    run_time = F.concat(F.col("export_date").cast("string"), F.lit(f" {time_of_day.isoformat()}"))
-    load = load_submissions(register, raw, run_time, ["export_date", "response_id"], options)
+    load = load_submissions(register, raw, on_export_date(time_of_day), EXPORT_ORDER, options)
     return load.counters(by=["export_date"])
+
+
+def on_export_date(time_of_day: time) -> Column:
+    """The run time of each submission's own export."""
+    return F.concat(F.col("export_date").cast("string"), F.lit(f" {time_of_day.isoformat()}"))

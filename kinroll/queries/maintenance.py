@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinroll.functions.children import register_sql_functions
-from kinroll.model import ATTENDANCE, CHILDREN, CONTACTS, PARENTS, VISIT_KEY, Table
+from kinroll.model import ATTENDANCE, CHILDREN, CONTACTS, PARENTS, TABLES, VISIT_KEY, Table
 from kinroll.operators.find_or_create import match_by_contact
 from kinroll.operators.joins import lookup
-from kinroll.operators.reshape import stack_labelled
-from kinroll.plans import maintenance
+from kinroll.operators.reshape import stack, stack_labelled
+from kinroll.plans import maintenance, merging
 from kinroll.queries.common import RUN_TIME, working_register
-from kinroll.sources.parquet import read_table, read_tables
+from kinroll.sources.parquet import read_staged, read_table, read_tables
 from kinroll.sources.store import Snapshot
 
 NEXT_AGE_REFRESH = datetime(2027, 2, 28, 18)
@@ -111,3 +111,22 @@ def change_log_replay(spark: SparkSession, data_dir: str, run_time: datetime = R
     details = ["full_name", "gender", *CONTACTS, "age", "age_group", "relationship_to_parent"]
     people = _people(register.current()).select(*key, *details, "is_active", "updated_at")
     return people.join(refusals, key, "left").fillna(0, ["refused_changes"])
+
+
+def merge_staged_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Merge the staged lines into the stored register; what became of each line, and under which id."""
+    return merging.merge_lines(working_register(spark, data_dir), read_staged(spark, data_dir), run_time)
+
+
+def register_dedupe_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Merge duplicate parents, children and visits; each row with the id, owner and flag of the row that is kept."""
+    state = merging.merge_duplicates(working_register(spark, data_dir), run_time)
+
+    def outcomes(table: Table) -> DataFrame:
+        owner = table.owner.id_column if table.owner else "CAST(NULL AS BIGINT)"
+        flag = "was_present" if table is ATTENDANCE else "is_active"
+        kept = state.read(table.name).selectExpr(f"{table.id_column} kept_id", f"{owner} owner_id", f"{flag} flag")
+        merged = state.read(merging.merged_name(table)).select(table.id_column, "kept_id")
+        return stack([kept.selectExpr(f"kept_id AS {table.id_column}", "*"), lookup(merged, kept, ["kept_id"])])
+
+    return _records((table, outcomes(table)) for table in TABLES)

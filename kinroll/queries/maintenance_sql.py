@@ -146,3 +146,23 @@ SELECT 'parents' AS table_name, parent_id AS record_id, 'direct' AS cause FROM g
 UNION ALL SELECT 'children', child_id, if(named, 'direct', 'cascade') FROM gone_children
 UNION ALL SELECT 'attendance', attendance_id, 'cascade' FROM attendance SEMI JOIN gone_children USING (child_id)
 """
+
+
+def _merged(rows: str, key: str, same: str, flag: str) -> str:
+    """Each of ``rows`` with the lowest ``key`` among those that are the ``same``, and that row's final flag."""
+    return f"""
+    SELECT *, min({key}) OVER alike AS kept_id, bool_or({flag}) OVER alike IS TRUE OR first({flag}) OVER alike AS flag
+    FROM {rows}
+    WINDOW alike AS (PARTITION BY {same} ORDER BY {key} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
+
+MERGED_DUPLICATES = f"""
+WITH p AS ({_merged("parents", "parent_id", "phone_number, if(phone_number <> '', NULL, parent_id)", "is_active")}),
+owned AS (SELECT c.*, coalesce(p.kept_id, parent_id) AS owner_id FROM children c LEFT JOIN p USING (parent_id)),
+c AS ({_merged("owned", "child_id", "owner_id, upper(full_name), age, if(age IS NULL, child_id, NULL)", "is_active")}),
+made AS (SELECT a.*, coalesce(c.kept_id, child_id) AS owner_id FROM attendance a LEFT JOIN c USING (child_id)),
+a AS ({_merged("made", "attendance_id", "owner_id, service_name, attendance_date", "was_present")})
+SELECT 'parents' AS table_name, parent_id AS record_id, kept_id, NULL::BIGINT AS owner_id, flag FROM p
+UNION ALL SELECT 'children', child_id, kept_id, owner_id, flag FROM c
+UNION ALL SELECT 'attendance', attendance_id, kept_id, owner_id, flag FROM a
+"""

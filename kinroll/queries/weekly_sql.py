@@ -28,8 +28,10 @@ _SLOTS = union_all(
 )
 
 
-def load_steps(stored: str = "", order: str = "response_id", run_date: str = RUN_DATE) -> str:
-    """Common table expressions for a load into the tables whose names begin with ``stored``."""
+def load_steps(
+    stored: str = "", order: str = "response_id", run_date: str = RUN_DATE, responses: str = "form_responses"
+) -> str:
+    """Common table expressions for a load of ``responses`` into the tables whose names begin with ``stored``."""
 
     def next_id(table: str, by: str) -> str:
         key = ID_COLUMNS[table]
@@ -41,7 +43,7 @@ def load_steps(stored: str = "", order: str = "response_id", run_date: str = RUN
                 FROM new_{table})"""
 
     return f"""
-    trimmed AS MATERIALIZED (SELECT response_id, export_date, {_TRIMMED_CELLS} FROM form_responses),
+    trimmed AS MATERIALIZED (SELECT response_id, export_date, {_TRIMMED_CELLS} FROM {responses}),
     dated AS (
         SELECT *, your_name AS parent_name, your_phone AS parent_phone, which_service AS service_name,
             if(your_gender = 'Female', 'Female', 'Male') AS parent_gender,
@@ -100,7 +102,7 @@ def load_steps(stored: str = "", order: str = "response_id", run_date: str = RUN
     """
 
 
-def _counters(where: str = "true") -> str:
+def counters(where: str = "true") -> str:
     def size(name: str) -> str:
         return f"(SELECT count(*) FROM {name} WHERE {where})"
 
@@ -113,7 +115,7 @@ def _counters(where: str = "true") -> str:
 def counters_by_export(run_date: str) -> str:
     return f"""
     WITH {load_steps(order="export_date, response_id", run_date=run_date)}
-    SELECT exported AS export_date, {_counters("export_date = exported")}
+    SELECT exported AS export_date, {counters("export_date = exported")}
     FROM (SELECT DISTINCT export_date AS exported FROM form_responses)"""
 
 
@@ -151,13 +153,13 @@ SELECT {VISIT}, attendance_id, check_in_time, check_out_time, was_present, creat
 FROM merged_attendance
 """
 
-RUN_COUNTERS = f"WITH {LOAD_STEPS} SELECT {_counters()}"
+RUN_COUNTERS = f"WITH {LOAD_STEPS} SELECT {counters()}"
 
 COUNTERS_BY_EXPORT = counters_by_export(run_date="export_date")
 
 COUNTERS_OF_TWO_RUNS = f"""
 WITH {LOAD_STEPS}, first_run AS (
-    SELECT {_counters()}, (SELECT count(*) FROM merged_parents) AS parent_rows,
+    SELECT {counters()}, (SELECT count(*) FROM merged_parents) AS parent_rows,
         (SELECT count(*) FROM merged_children) AS child_rows,
             (SELECT count(*) FROM merged_attendance) AS attendance_rows
 )

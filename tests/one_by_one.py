@@ -46,6 +46,42 @@ def find_or_create_parents(requests: list[dict], parents: list[dict]) -> list[di
     return results
 
 
+def merge(tables: dict[str, list[dict]]) -> list[tuple]:
+    """The table, line id, outcome and register id of each staged line. Tables are in the order of their ids."""
+    requests = [row | dict(request_id=row["line_id"], secondary_phone_number=None) for row in tables["staged_parents"]]
+    results, parent_ids, child_ids = [], {None: None}, {None: None}
+    for line, answer in zip(requests, find_or_create_parents(requests, tables["parents"])):
+        results.append(("parents", line["line_id"], answer["outcome"], answer["parent_id"]))
+        if answer["outcome"] != "rejected":
+            parent_ids.setdefault(line["parent_id"], answer["parent_id"])
+
+    known = {(c["parent_id"], c["full_name"].upper(), c["age"]): c["child_id"] for c in reversed(tables["children"])}
+    highest = max((c["child_id"] for c in tables["children"]), default=0)
+    for line in tables["staged_children"]:
+        key = parent_ids.get(line["parent_id"]), line["full_name"] and line["full_name"].upper(), line["age"]
+        outcome = "found" if None not in key and key in known else "rejected"
+        if None not in key and key not in known and _is_valid(line | {"relationship_to_parent": None}):
+            outcome, highest = "created", highest + 1
+            known[key] = highest
+        if outcome != "rejected":
+            child_ids.setdefault(line["child_id"], known[key])
+        results.append(("children", line["line_id"], outcome, None if outcome == "rejected" else known[key]))
+
+    present = {}
+    for row in tables["attendance"]:
+        key = row["child_id"], row["service_name"], row["attendance_date"]
+        present[key] = present.get(key, True) and row["was_present"]
+    for line in tables["staged_attendance"]:
+        key = child_ids.get(line["child_id"]), line["service_name"], line["attendance_date"]
+        if not line["was_present"] or None in key or key[1] not in ("First Service", "Second Service", "Third Service"):
+            results.append(("attendance", line["line_id"], "rejected" if line["was_present"] else "skipped", None))
+        else:
+            outcome = "created" if key not in present else "found" if present[key] else "marked"
+            results.append(("attendance", line["line_id"], outcome, key[0]))
+            present[key] = True
+    return results
+
+
 def _typed(field: str, text: str | None):
     patterns = {"age": (r"-?[0-9]{1,9}", int), "date_of_birth": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}", date.fromisoformat)}
     if text is None or field not in patterns:

@@ -72,6 +72,6 @@ def test_a_load_takes_other_timestamps_and_refreshes_the_dashboard(spark, run, t
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "week.csv").write_text("Timestamp,Your Name,Your Phone,Child 1 Name\n3/1/2026 9:15,A,001,B\n")
     run("init", "register")
-    run(job[0], "register", "inbox", *job[1:], options=("--timestamp-formats", "--dashboard", str(tmp_path / "board")))
+    run(job[0], "register", "inbox", *job[1:], options=("--common-timestamps", "--dashboard", str(tmp_path / "board")))
     board = Store(spark, str(tmp_path / "board")).current()
     assert listed(board.read("dashboard_scorecards")) == [(1, 1, 1, 100.0)]

@@ -87,6 +87,7 @@ EXPECTED = {
     maintenance.children_refresh_ages: maintenance_sql.REFRESHED_AGES,
     maintenance.deactivate_records: maintenance_sql.DEACTIVATED_RECORDS,
     maintenance.delete_cascade: maintenance_sql.DELETED_RECORDS,
+    maintenance.register_dedupe_run: maintenance_sql.MERGED_DUPLICATES,
 }
 
 

@@ -47,7 +47,8 @@ def test_any_cells_and_line_ends_of_a_landed_file_are_kept(spark, tmp_path_facto
     folder = tmp_path_factory.mktemp("landing")
     text = '\ufeff"Timestamp",Your Name,Your Phone\r\n' + "".join(line(cells) + end for cells, end in records)
     (folder / "week.csv").write_bytes(text.encode())
-    read = listed(read_submissions(form_exports(spark, str(folder))), "record_index", "submitted", "your_name", "your_phone")
+    landed = read_submissions(form_exports(spark, str(folder)))
+    read = listed(landed, "record_index", "submitted", "your_name", "your_phone")
     padded = [[*cells, "", ""][:3] for cells, _ in records if line(cells)]
     assert read == [(n, *(cell or None for cell in cells)) for n, cells in enumerate(padded, start=1)]
 

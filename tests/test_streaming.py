@@ -5,6 +5,8 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from kinroll.plans import maintenance, weekly
 from kinroll.queries.common import working_register
@@ -12,9 +14,20 @@ from kinroll.sources.forms import form_exports
 from kinroll.sources.layouts import SCHEMAS
 from kinroll.sources.parquet import read_table
 from kinroll.sources.store import Store
-from kinroll.streaming import contacts, counts, ingest
+from kinroll.streaming import contacts, counts, dashboard, ingest
 from kinroll.streaming.batches import apply_batches, landed_rows
-from tests.building import NOW, arrow_table, child, frame, listed, parent, register_with, submission, visit
+from tests.building import (
+    NOW,
+    arrow_table,
+    child,
+    frame,
+    listed,
+    parent,
+    register_with,
+    submission,
+    visit,
+    write_folder,
+)
 from tests.comparing import table_rows
 
 
@@ -100,6 +113,25 @@ def test_a_batch_opens_no_state_of_other_weeks(spark, tmp_path):
     assert listed(store.current().read(counts.WEEKLY_ATTENDANCE), "children_present") == [(1,), (1,)]
 
 
+def test_a_stop_between_a_load_and_its_dashboard_only_delays_the_dashboard(spark, tmp_path, monkeypatch):
+    register, board = register_with(spark, tmp_path), Store(spark, str(tmp_path / "board"))
+    first, second = date(2026, 1, 25), date(2026, 2, 1)
+    # The second submission is a week late, and so changes no week's attendance.
+    rows = [submission(n, f"00{n}", ("Tom", "5"), export_date=day) for n, day in enumerate((first, second))]
+    write_folder(tmp_path / "landing", form_responses=rows)
+
+    def catch_up():
+        landed = landed_rows(spark, str(tmp_path / "landing"), "form_responses")
+        dashboard.stream_exports(landed, register, board, str(tmp_path / "progress"), NOW.time()).awaitTermination()
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(dashboard, "publish_dashboard", None)
+        catch_up()
+    catch_up()
+    assert (register.current().version, board.current().marks) == (2, {"register_version": 2})
+    assert listed(board.current().read(dashboard.SCORECARD_HISTORY)) == [(first, 1, 1, 1, 100), (second, 2, 2, 0, 0)]
+
+
 def test_streamed_check_ins_are_recorded_once(spark, tmp_path):
     register = register_with(
         spark, tmp_path, children=[child(1, 1), child(2, 1)], attendance=[visit(5, 1, was_present=None)]

@@ -140,7 +140,7 @@ def test_equally_busy_services_are_ranked_by_name(answer):
 
 
 def test_a_newcomer_at_two_services_is_a_first_timer_in_both(answer):
-    children = [child(1, 1, special_needs=" ", allergies="nuts"), child(2, 1, special_needs="ramp")]
+    children = [child(1, 1, special_needs="\u00a0", allergies="nuts"), child(2, 1, special_needs="ramp")]
     attendance = visits((1, JAN_4), (2, JAN_4, FIRST, False), (1, JAN_11), (2, JAN_11), (2, JAN_11, THIRD), (9, JAN_11))
     columns = "attendance_date service_name age_group children_present with_needs with_allergies first_timers"
     assert answer(insights.class_sizes, columns, children=children, attendance=attendance) == [
@@ -153,7 +153,8 @@ def test_a_newcomer_at_two_services_is_a_first_timer_in_both(answer):
 def test_one_child_leaving_as_another_arrives_is_no_overlap(answer):
     stays = [("09", "10"), ("10", "12"), ("11", "13"), ("12", "14"), ("11", "11"), ("11", "24")]
     attendance = [
-        visit(n, n, check_in_time=f"{start}:00:00", check_out_time=f"{end}:00:00") for n, (start, end) in enumerate(stays)
+        visit(n, n, check_in_time=f"{start}:00:00", check_out_time=f"{end}:00:00")
+        for n, (start, end) in enumerate(stays)
     ]
     tables = dict(children=[child(n, 1) for n in range(6)], attendance=attendance)
     assert answer(insights.class_peak_occupancy, "stays peak_children peak_time", **tables) == [(4, 2, "11:00:00")]
@@ -212,7 +213,8 @@ def test_a_month_without_anyone_of_a_cohort_shows_as_zero(answer):
 
 def test_the_first_line_of_a_visit_is_reconciled_and_null_equals_only_null(answer):
     stored = visits((1, JAN_4), (2, JAN_4, FIRST, None), (3, JAN_4, FIRST, None), (4, JAN_11))
-    staged = lines(*visits((1, JAN_4), (1, JAN_4, FIRST, False), (2, JAN_4, FIRST, None), (3, JAN_4), (4, JAN_4), (5, None)))
+    kept_by_hand = (1, JAN_4), (1, JAN_4, FIRST, False), (2, JAN_4, FIRST, None), (3, JAN_4), (4, JAN_4), (5, None)
+    staged = lines(*visits(*kept_by_hand))
     columns = "attendance_date only_staged only_stored agreeing conflicting"
     found = answer(quality.reconcile_staged_attendance, columns, attendance=stored, staged_attendance=staged)
     assert found == [(JAN_4, 1, 0, 2, 1), (JAN_11, 0, 1, 0, 0)]
