@@ -57,7 +57,11 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def annotate(
-    rows: DataFrame, compute: Callable[..., Sequence], columns: str, *inputs: Column | str, slice_bytes: int = SLICE_BYTES
+    rows: DataFrame,
+    compute: Callable[..., Sequence],
+    columns: str,
+    *inputs: Column | str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add ``columns`` to every row, without a shuffle.
 

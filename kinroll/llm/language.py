@@ -6,6 +6,8 @@ broadcast. No text is shuffled, and the matrix has a fixed size for each languag
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinroll.llm.batches import annotate
+from kinroll.llm.batches import SLICE_BYTES, annotate
 from kinroll.llm.training import feature_counts
 from kinroll.llm.words import characters_up_to, decode, odd_factors, utf8
 
@@ -32,22 +34,20 @@ class CharacterGrams(NamedTuple):
     longest: int = 4
     bits: int = 17
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts as a sparse matrix: buckets by length and position, each text's first position, its letters."""
-        gap = self.longest - 1
+    def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The texts as a sparse matrix, in bounded parts: buckets by length and position, and each position's text."""
+        gap, factors = self.longest - 1, odd_factors(self.longest)
         padded = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), " " * gap, " ")
-        sizes = pc.utf8_length(padded).to_numpy()
         codes = decode(utf8(padded)[0])
-        letters = np.strings.isalpha(characters_up_to(codes.max())).take(codes)
-        codes = np.concatenate([np.full(gap, _BLANK), np.where(letters, codes, _BLANK)])
-
-        buckets = np.empty((self.longest, len(letters)), np.intp)
-        hashes = np.zeros(len(letters), np.uint32)
-        for back, factor in enumerate(odd_factors(self.longest)):
-            hashes += codes[gap - back : len(codes) - back] * factor
-            buckets[back] = hashes >> (32 - self.bits)
-        firsts = np.cumsum(sizes) - sizes
-        return buckets, firsts, np.logical_or.reduceat(letters, firsts)
+        is_letter = np.strings.isalpha(characters_up_to(codes.max()))
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(padded).to_numpy())
+        codes = np.concatenate([np.full(gap, _BLANK), codes])
+        for start in range(0, len(owners), SLICE_BYTES):
+            part = codes[start : start + SLICE_BYTES + gap]
+            part = np.where(is_letter.take(part), part, _BLANK)
+            hashes = accumulate(part[gap - back : len(part) - back] * factor for back, factor in enumerate(factors))
+            buckets = np.array([values >> (32 - self.bits) for values in hashes], np.intp)
+            yield buckets, owners[start : start + SLICE_BYTES]
 
 
 class LanguageModel(NamedTuple):
@@ -68,11 +68,11 @@ def train_language_model(
     sizes = dict(docs.where(label.isNotNull()).groupBy(label).count().take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"The lang column has more than {max_languages} different values.")
-    counts = feature_counts(docs, label, lambda texts: features.of(texts)[0].ravel(), 1 << features.bits)
+    counts = feature_counts(docs, label, lambda texts: (part for part, _ in features.of(texts)), 1 << features.bits)
 
     matrix = np.array(list(counts.values())).reshape(len(counts), 1 << features.bits)
     # N-grams without any letter count for no language.
-    blanks = features.of(pa.array([""]))[0].ravel()
+    blanks = next(features.of(pa.array([""])))[0].ravel()
     matrix[:, blanks] = 0
     matrix += smoothing
     log_probabilities = np.log(matrix / matrix.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -93,10 +93,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> tuple:
         if not len(languages):
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        buckets, firsts, has_letter = features.of(texts)
-        likelihoods = [np.add.reduceat(row.take(buckets).sum(axis=0), firsts, dtype=float) for row in matrix.value]
-        # N-grams of every length describe the same characters again, which would overstate the evidence.
-        logits = np.array(likelihoods) / features.longest + log_priors[:, None]
+        logits = np.repeat(log_priors[:, None], len(texts), axis=1)
+        for buckets, owners in features.of(texts):
+            likelihoods = [np.bincount(owners, row.take(buckets).sum(axis=0), len(texts)) for row in matrix.value]
+            # N-grams of every length describe the same characters again, which would overstate the evidence.
+            logits += np.array(likelihoods) / features.longest
+        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         score = 1 / np.exp(logits - logits.max(axis=0)).sum(axis=0)
         return np.where(has_letter, languages[logits.argmax(axis=0)], UNDETERMINED), score * has_letter
 

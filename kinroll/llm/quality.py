@@ -35,7 +35,7 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 1 << 16, sm
     """
 
     def counts(docs: DataFrame) -> np.ndarray:
-        found = feature_counts(docs, F.lit("all"), lambda texts: _features(texts, buckets)[0], buckets)
+        found = feature_counts(docs, F.lit("all"), lambda texts: [_features(texts, buckets)[0]], buckets)
         return found.get("all", np.zeros(buckets))
 
     observed, everywhere = counts(target), counts(raw)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ def uniform(*keys: Column | str) -> Column:
 
 
 def sample_of(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """About ``size`` of materialized ``rows``, or all if there are no more, chosen by a hash of their unique ``keys``."""
+    """About ``size`` of materialized ``rows``, or all if there are fewer, by a hash of their unique ``keys``."""
     return rows.where(uniform(*keys) * rows.count() < size)
 
 
@@ -35,7 +35,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def feature_counts(
-    docs: DataFrame, label: Column, features: Callable[[pa.Array], np.ndarray], buckets: int
+    docs: DataFrame, label: Column, features: Callable[[pa.Array], Iterable[np.ndarray]], buckets: int
 ) -> dict[str, np.ndarray]:
     """For each non-null value of ``label``, how often the ``features`` of its texts fall in each bucket.
 
@@ -47,7 +47,8 @@ def feature_counts(
             texts = batch["text"].filter(pc.equal(batch["label"], name))
             totals = np.zeros(buckets, np.int64)
             for part in text_slices(texts):
-                totals += np.bincount(features(texts[part]), minlength=buckets)
+                for found in features(texts[part]):
+                    totals += np.bincount(found.ravel(), minlength=buckets)
             seen = np.flatnonzero(totals)
             yield pa.repeat(name, len(seen)), seen, totals[seen]
 
