@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from itertools import groupby
 from typing import NamedTuple
 
 from kinroll.llm.html_blocks import Block
 
+# How many times more the words of a run weigh inside an <article>, and under a title.
+_DECLARED, _TITLED = 3, 10
+
+_NEARLY_ALL = 0.8
+_ARTICLE_WORDS = 50
+
 
 class Coverage(NamedTuple):
     """A block's number of ``words``, and how far it is the page's own.
@@ -23,30 +30,21 @@ class Coverage(NamedTuple):
 
 
 def article_blocks(blocks: list[Block], coverage: list[Coverage]) -> list[int]:
-    """The indexes of the article's blocks: those in the element of the weightiest unique run, without template."""
-    unique = [not (block.furniture or block.linked or covered.repeated) for block, covered in zip(blocks, coverage)]
-    readable = [not (block.furniture or block.linked) for block in blocks]
-    copied = [fit and block.prose and not covered.general for fit, block, covered in zip(readable, blocks, coverage)]
-    # A page that copies another has no article of its own, so running text that begins with a title competes too.
-    titled = [run for run in _runs(blocks, copied) if blocks[run[0]].title and coverage[run[0]].repeated]
-    runs = (_runs(blocks, unique) + titled) or _runs(blocks, copied) or _runs(blocks, readable)
-    declared = [list(run) for number, run in groupby(range(len(blocks)), lambda i: blocks[i].article) if number]
-
-    def weight(run: list[int]) -> float:
-        run = [index for index in run if readable[index]]
-        has_title = len(run) > 1 and any(blocks[index].title for index in run)
-        return sum(coverage[i].words * (3 if blocks[i].article else 1) for i in run) * (10 if has_title else 1)
-
-    main = max([*declared, *runs], key=weight, default=[])
+    """The indexes of the article's blocks: those in the element of the weightiest run, without template."""
+    content = _content(blocks, coverage)
+    readable = [fit and not block.linked for fit, block in zip(content, blocks)]
+    unique = [fit and not covered.repeated for fit, covered in zip(readable, coverage)]
+    main = _main_run(blocks, coverage, readable, unique)
     if not main:
         return []
     if blocks[main[0]].article:
-        inside = [index for index in main if not blocks[index].furniture]
+        inside = [index for index in main if content[index]]
         template = {index for index in inside if coverage[index].established}
     else:
         inside = [index for index in _extent(blocks, coverage, main, unique) if readable[index]]
         template = {index for index in inside if coverage[index].general}
-    if sum(coverage[index].words for index in template) > 0.8 * sum(coverage[index].words for index in inside):
+    # An article that nearly all pages have nearly all of has been copied, and is no template.
+    if _words(coverage, template) > _NEARLY_ALL * _words(coverage, inside):
         return inside
 
     slots = {blocks[index].slot for index in inside if unique[index]} or {blocks[index].slot for index in main}
@@ -54,20 +52,50 @@ def article_blocks(blocks: list[Block], coverage: list[Coverage]) -> list[int]:
     return [index for index in inside if index not in template]
 
 
-def _runs(blocks: list[Block], usable: list[bool]) -> list[list[int]]:
-    grouped = groupby(range(len(blocks)), lambda index: (usable[index], blocks[index].article))
-    return [list(run) for (is_usable, _), run in grouped if is_usable]
+def _words(coverage: list[Coverage], indexes: Iterable[int]) -> int:
+    return sum(coverage[index].words for index in indexes)
+
+
+def _content(blocks: list[Block], coverage: list[Coverage]) -> list[bool]:
+    """Which blocks the markup does not rule out. A part of the layout with nearly all own text is only a wrapper."""
+    own = [i for i, block in enumerate(blocks) if not (block.furniture or block.linked or coverage[i].repeated)]
+    wrapped = _words(coverage, (i for i in own if blocks[i].layout and blocks[i].prose))
+    is_wrapper = wrapped > max(_NEARLY_ALL * _words(coverage, own), _ARTICLE_WORDS)
+    trusted = not is_wrapper or any(block.article for block in blocks)
+    return [not (block.furniture or (block.layout and trusted)) for block in blocks]
+
+
+def _main_run(blocks: list[Block], coverage: list[Coverage], readable: list[bool], unique: list[bool]) -> list[int]:
+    """The weightiest of the declared articles and the unique runs."""
+
+    def runs(usable: list[bool]) -> list[list[int]]:
+        grouped = groupby(range(len(blocks)), lambda index: (usable[index], blocks[index].article))
+        return [list(run) for (is_usable, _), run in grouped if is_usable]
+
+    def weight(run: list[int]) -> int:
+        text = [index for index in run if readable[index]]
+        titled = len(text) > 1 and any(blocks[index].title for index in text)
+        return _words(coverage, text) * (_DECLARED if blocks[run[0]].article else 1) * (_TITLED if titled else 1)
+
+    # A page that copies another has no article of its own, so repeated text that begins with a title competes too.
+    copied = runs([fit and block.prose and not seen.general for fit, block, seen in zip(readable, blocks, coverage)])
+    titled = [run for run in copied if blocks[run[0]].title and coverage[run[0]].repeated]
+    undeclared = (runs(unique) + titled) or copied or runs(readable)
+    return max(runs([block.article > 0 for block in blocks]) + undeclared, key=weight, default=[])
 
 
 def _extent(blocks: list[Block], coverage: list[Coverage], run: list[int], unique: list[bool]) -> list[int]:
-    """The blocks of the element that holds a run's title and body, and unique ones elsewhere in the body's slot."""
-    weights = Counter()
+    """The blocks of the element that holds a run's title and body, and unique ones elsewhere in the body's slot.
+
+    The body is the weightiest set of siblings: paragraphs share a parent, while each comment has its own.
+    """
+    weights, parent = Counter(), 0
     for index in run:
-        weights[blocks[index].slot] += coverage[index].words
-    body = weights.most_common(1)[0][0]
-    first = next((index for index in run if blocks[index].title), run[0])
+        parent += blocks[index].shared < blocks[index].depth - 1
+        weights[parent, blocks[index].slot] += coverage[index].words
+    _, body = max(weights, key=weights.get)
+    first = next(index for index in run if blocks[index].title or blocks[index].slot == body)
     last = max(index for index in run if blocks[index].slot == body)
-    first = min(first, next(index for index in run if blocks[index].slot == body))
 
     alone = blocks[first].depth - blocks[first].prose
     depth = min((block.shared for block in blocks[first + 1 : last + 1]), default=alone)

@@ -21,8 +21,14 @@ UNSEEN_TAGS = frozenset(
 
 # Elements that hold running text, and the open elements that a start tag ends without an end tag.
 PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
-_IMPLIED_ENDS["tr"] = ("td", "th", "tr")
+_IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Tags, roles and words of class names for what is never the article, whatever it contains.
 FURNITURE_WORDS = frozenset(
@@ -46,6 +52,7 @@ class Block(NamedTuple):
 
     ``slot`` is a hash of the tags and classes above it, ``depth`` that of its element, and ``shared`` that of the
     deepest element that holds the block before it too. ``article`` numbers the outermost ``<article>``, or is 0.
+    It is ``linked`` if most of its text is, and a ``title`` if it is an ``<h1>`` or most of the page's title.
     """
 
     text: str
@@ -54,6 +61,7 @@ class Block(NamedTuple):
     shared: int
     article: int
     furniture: bool
+    layout: bool
     linked: bool
     prose: bool
     title: bool
@@ -61,7 +69,7 @@ class Block(NamedTuple):
 
 BLOCK_TYPE = (
     "struct<text: string, slot: long, depth: int, shared: int, article: int,"
-    " furniture: boolean, linked: boolean, prose: boolean, title: boolean>"
+    " furniture: boolean, layout: boolean, linked: boolean, prose: boolean, title: boolean>"
 )
 
 
@@ -98,7 +106,7 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._pieces: list[str] = []
-        self._holder = self._open[0]
+        self._holder, self._title = self._open[0], ""
         self._linked = self._shared = self._articles = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -111,7 +119,7 @@ class _Reader(HTMLParser):
             self.handle_endtag(self._open[-1].block_tag)
         if tag == "br":
             self.handle_data(" ")
-        elif tag not in VOID_TAGS and (is_block or attrs or tag in UNSEEN_TAGS):
+        elif tag not in VOID_TAGS and (is_block or attrs or tag in UNSEEN_TAGS or self._open_tags[tag]):
             self._open.append(self._entered(tag, {name: value or "" for name, value in attrs}))
             self._open_tags[tag] += 1
 
@@ -153,6 +161,8 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         inner = self._open[-1]
+        if inner.tag == "title" and not self._title:
+            self._title = " ".join(data.split())
         if inner.unseen:
             return
         if self._pieces and inner.furniture != self._holder.furniture and not data.isspace():
@@ -170,7 +180,8 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             at = self._holder
-            traits = at.furniture or at.layout, self._linked > 0.6 * len(text), at.block_tag in PROSE_TAGS
-            self.blocks.append(Block(text, at.slot, at.depth, self._shared, at.article, *traits, at.block_tag == "h1"))
+            is_title = at.block_tag == "h1" or (2 * len(text) > len(self._title) and text in self._title)
+            traits = at.furniture, at.layout, self._linked > 0.6 * len(text), at.block_tag in PROSE_TAGS, is_title
+            self.blocks.append(Block(text, at.slot, at.depth, self._shared, at.article, *traits))
             self._shared = at.depth
         self._pieces, self._linked = [], 0

@@ -31,8 +31,9 @@ from kinroll.session import materialize
 
 
 class TemplateRules(NamedTuple):
-    """A block is repeated if most of its words lie in runs of ``min_tokens`` that ``min_share`` of its host's pages have.
+    """What counts as a host's template.
 
+    A block is repeated if most of its words lie in runs of ``min_tokens`` that ``min_share`` of the pages have.
     Articles quote and copy each other, so running text within one is template only from ``prose_share``.
     Without ``trust_markup``, tags and class names that declare a page's parts are ignored.
     """

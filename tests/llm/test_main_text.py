@@ -58,7 +58,8 @@ def test_within_an_article_a_quotation_stays_and_a_notice_on_every_page_goes(spa
 
 def test_markup_decides_on_a_page_that_has_no_siblings(spark):
     html = """<html><head><title>Tab</title><style>p{}</style><script>var t="</p>";</script></head>
-    <body class="has-sidebar"><header>Site name</header><nav><a href="/">Home</a></nav><div id="cookieNotice">Accept</div>
+    <body class="has-sidebar"><header>Site name</header><nav><a href="/">Home</a></nav>
+    <div id="cookieNotice">Accept</div>
     <form><article><header><h1>A  <i>true</i>\ntitle</h1></header><!-- hidden --><p><b>Fish &amp;&#32;chips<br>today
     <p>Next <span class="ad">Buy</span>para<em>graph</em> &lt;b&gt;</p><div class="ad-slot">Buy</div><p hidden>No</p>
     <ul><li>One<li><a href="/two">Two</a></ul><form><label>Email</label></form>
@@ -68,6 +69,14 @@ def test_markup_decides_on_a_page_that_has_no_siblings(spark):
     assert extract(spark, [("http://alone.example.org/", html)]) == [expected]
 
 
+def test_an_article_is_found_inside_a_layout_wrapper_and_above_longer_comments(spark):
+    article = [words(1, 4), words(2, 40), words(3, 30)]
+    comments = "".join(f"<div><p>{words(10 + n, 35)}</p></div>" for n in range(6))
+    html = f"""<title>{article[0]} | Us</title><form class="content-sidebar-wrap"><div>{words(4, 6)}</div>
+    <div><h2>{article[0]}</h2><div class="x"><p>{article[1]}<p>{article[2]}</div></div><div>{comments}</div></form>"""
+    assert extract(spark, [("http://alone.example.org/", html)]) == ["\n\n".join(article)]
+
+
 def test_odd_pages(spark):
     long, url = words(1, 150_000), "http://a.example.org/"
     pages = {
