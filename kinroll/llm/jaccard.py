@@ -51,8 +51,8 @@ def jaccard_join(
     the other documents linked to it directly, copies included. Every link is verified. One exactly at the
     threshold is found with chance ``recall``, a closer one more surely, and copies always.
 
-    Without ``count_links`` there is no ``n_links``, and everything linked to a leader joins its core, so even a
-    loose group of near copies costs only linear work. ``block_size`` bounds the texts that one task holds.
+    Without ``count_links`` there is no ``n_links``, and everything linked to a leader joins its core. Only
+    candidates outside a core cost work for each pair. ``block_size`` bounds the texts that one task holds.
 
     A text without words is linked to nothing. Rows without an id are left out. Rows that share an id are one
     document, with the text whose digest is lowest.
@@ -86,7 +86,7 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The row of ``docs``, with all its columns, that gives each of the ``classes`` its id."""
     kept = docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(_digest()))
-    return kept.select(F.struct("*").alias("row"), turn.alias("turn")).where("turn = 1").select("row.*").to(docs.schema)
+    return kept.select(F.struct("*").alias("row"), turn.alias("turn")).where("turn = 1").select("row.*")
 
 
 def _digest() -> Column:
@@ -132,7 +132,8 @@ def _visits(members: DataFrame, candidates: DataFrame) -> DataFrame:
     seats = members.select("node", "party", "blocks", F.explode("bands").alias("band"))
     present = seats.selectExpr("band", "party AS host", "blocks AS host_blocks").distinct()
     wanted = lookup(seats, present, ["band"], "inner").where("party != host OR NOT party.core")
-    visits = wanted.drop("band").repartition("node").distinct().join(candidates.select("node", "copies", "text"), "node")
+    visits = wanted.drop("band").repartition("node").distinct()
+    visits = visits.join(candidates.select("node", "copies", "text"), "node")
     visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
     home = F.struct("party", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
     return visits.withColumns({"home": home, "away": F.struct(F.col("host").alias("party"), "block")}).select(
