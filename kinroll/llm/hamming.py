@@ -10,12 +10,12 @@ pass. The more codes there are, the nearer the neighbours, and the earlier every
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kinroll.llm.batches import arrow_schema, slices
@@ -75,8 +75,7 @@ def nearest_codes(
         merged = materialize(merged.withColumn("proven", proven))
         settled.append(merged.where("proven").drop("proven"))
         best = merged.where("NOT proven").drop("proven")
-        pending, radius = pending.join(settled[-1], "query", "left_anti"), radius + 1
-        pending = materialize(pending)
+        pending, radius = materialize(pending.join(settled[-1], "query", "left_anti")), radius + 1
 
     answers = lookup(queries.toDF("query_id", "query"), stack(settled), ["query"], "inner")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
@@ -94,7 +93,7 @@ def _top(rows: DataFrame, key: str, k: int, *order: str) -> DataFrame:
     return rows.withColumn("turn", turn).where(F.col("turn") <= k).drop("turn")
 
 
-def _in_each(rows: DataFrame, column: str, count: int):
+def _in_each(rows: DataFrame, column: str, count: int) -> GroupedData:
     return rows.withColumn(column, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).groupBy("shard", "block")
 
 
@@ -136,7 +135,7 @@ def _segments(codes: pa.ChunkedArray, count: int) -> tuple[np.ndarray, list[int]
     return values, [len(bits) for bits in places]
 
 
-def _look_up(stored: np.ndarray, asked: np.ndarray, bits: int, radius: int):
+def _look_up(stored: np.ndarray, asked: np.ndarray, bits: int, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Index arrays, of bounded size, of the ``asked`` and ``stored`` values that differ in ``radius`` bits."""
     rows, sizes = np.argsort(stored), np.bincount(stored, minlength=1 << bits)
     firsts = np.cumsum(sizes) - sizes

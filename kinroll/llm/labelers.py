@@ -38,7 +38,7 @@ KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "ghp_", "gho_", "glpat-", "sk_live_", "x
 IMPERSONAL_PREFIXES = {"ip": ("0.", "127.", "255."), "email": ("noreply@", "no-reply@", "postmaster@")}
 
 # Words that announce a number or code of no personal kind.
-COUNTER_CUES = frozenset("build checksum commit doi hash invoice isbn md5 order release sha sha1 sha256 version".split())
+COUNTER_CUES = frozenset("build checksum commit doi hash invoice isbn md5 order release sha1 sha256 version".split())
 
 _CONTEXT = 40
 _WORD = regex.compile(r"[\p{L}\p{N}]+")
@@ -76,6 +76,8 @@ class Pattern(NamedTuple):
 
 
 _NAME = r"\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
+_AT, _DOT = r"[\[(]at[\])]", r"[\[(]dot[\])]"
+_MIXED = r"(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])"
 _TITLE, _NO_NAME, _STREET = ("|".join(words) for words in (TITLES, TITLES + GREETINGS, STREET_WORDS))
 
 # The look-behinds of the exact patterns change no match. They stop a long run from being tried at each character.
@@ -84,12 +86,12 @@ PATTERNS = (
     Pattern("ip", r"\.[0-9]+\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", True),
     Pattern("card", r"(?:[0-9][ -]?){12}", r"[0-9](?:[ -]?[0-9]){11,}", True),
     Pattern("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", True),
-    Pattern("email", r"[\[(]at[\])]", r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)+"),
+    Pattern("email", _AT, rf"(?<![\w.+-])[\w.+-]++ ?{_AT} ?[\w-]++(?:(?:\.| ?{_DOT} ?)[\w-]++)+"),
     Pattern("phone", r"[0-9]{3}[ .-][0-9]{4}", r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
     Pattern("phone", r"\b0[0-9]", r"(?<![0-9][ ./-]?)\b0[0-9](?:[ ./-]?[0-9]){7,11}\b"),
     Pattern("national_id", r"-[0-9]{2}-[0-9]{4}", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
     Pattern("iban", r"\b[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    Pattern("secret", r"[0-9]|A[KS]IA", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9]|A[KS]IA)(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}"),
+    Pattern("secret", r"[0-9]|A[KS]IA", rf"(?<![\w-])(?:{_MIXED}|(?=A[KS]IA))[A-Za-z0-9_-]{{20,}}"),
     Pattern("address", rf" (?:{_STREET})\b", rf"\b[0-9]{{1,5}} (?:{_NAME} ){{1,3}}(?:{_STREET})\b"),
     Pattern("name", r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}", rf"\b(?=\p{{Lu}})(?!(?:{_NO_NAME})\b){_NAME}(?: {_NAME})+\b"),
     Pattern("name", rf"\b(?:{_TITLE})\.? \p{{Lu}}", rf"\b(?:{_TITLE})\.? \K(?!(?:{_TITLE})\b){_NAME}\b(?! {_NAME})"),

@@ -12,7 +12,7 @@ fingerprint, so a passage in a third of the corpus is no hot key. The texts are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import isqrt
 
@@ -90,13 +90,13 @@ def _shared_anchors(texts: DataFrame, window: int, period: int) -> DataFrame:
     """For each document that has any, the ``anchors`` that another document has too."""
     cover = difference_cover(period)
 
-    def emit(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for ids, words, _ in _slices_by_id(batch):
-            found = _anchors(words, words.hashes(), window, period, cover)
-            chosen, witness, shared = _witnesses(found)
-            yield found.hashes[chosen], ids[found.owners[chosen]], witness, shared
+    def emit(rows: pa.RecordBatch) -> tuple:
+        words = spaced_words(rows["text"])
+        found = _anchors(words, words.hashes(), window, period, cover)
+        chosen, witness, shared = _witnesses(found)
+        return found.hashes[chosen], rows["doc_id"].take(found.owners[chosen]), witness, shared
 
-    anchors = flat_map(texts, emit, "anchor long, doc_id long, witness boolean, shared boolean")
+    anchors = _emitted(texts, emit, "anchor long, doc_id long, witness boolean, shared boolean")
     shared = anchors.withColumn("shared", F.col("shared") | (F.count("*").over(_fellow_witnesses("anchor")) > 1))
     return shared.where("shared").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
@@ -105,21 +105,20 @@ def _repeated_windows(anchored: DataFrame, window: int, period: int) -> DataFram
     """Extend shared anchors; ``repeats`` are the starts of the windows that an earlier document has too."""
     cover = difference_cover(period)
 
-    def emit(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for ids, words, rows in _slices_by_id(batch):
-            tokens, owners, listed = words.hashes(), words.owners(), rows["anchors"]
-            found = _anchors(words, tokens, window, period, cover)
-            shared = tagged(listed.flatten().to_numpy().view(np.uint64), pc.list_parent_indices(listed).to_numpy())
-            hits = found.firsts[_among(tagged(found.hashes, found.owners), shared)]
-            around = _covered(hits - (period - 1), period, len(tokens))
-            low, high = (grams(tokens, owners, range(window), seed) for seed in (0, 1))
-            low, high = low.take(around[low.firsts]), high.take(around[high.firsts])
-            chosen, witness, _ = _witnesses(low)
-            low, high = low.take(chosen), high.take(chosen)
-            starts = low.firsts - words.bounds[low.owners]
-            yield low.hashes.view(np.int64), high.hashes.view(np.int64), ids[low.owners], starts, witness
-
-    windows = flat_map(anchored, emit, "low long, high long, doc_id long, start int, witness boolean")
+    def emit(rows: pa.RecordBatch) -> tuple:
+        words, listed = spaced_words(rows["text"]), rows["anchors"]
+        tokens, owners = words.hashes(), words.owners()
+        found = _anchors(words, tokens, window, period, cover)
+        shared = tagged(listed.flatten().to_numpy().view(np.uint64), pc.list_parent_indices(listed).to_numpy())
+        hits = found.firsts[_among(tagged(found.hashes, found.owners), shared)]
+        around = np.flatnonzero(_covered(hits - (period - 1), period, len(tokens)))
+        low, high = (grams(tokens, owners, range(window), seed, firsts=around) for seed in (0, 1))
+        chosen, witness, _ = _witnesses(low)
+        low, high = low.take(chosen), high.take(chosen)
+        starts = low.firsts - words.bounds[low.owners]
+        return low.hashes.view(np.int64), high.hashes.view(np.int64), rows["doc_id"].take(low.owners), starts, witness
+
+    windows = _emitted(anchored, emit, "low long, high long, doc_id long, start int, witness boolean")
     judged = windows.withColumn("first", F.min("doc_id").over(_fellow_witnesses("low", "high")))
     return judged.where("NOT witness OR doc_id > first").groupBy("doc_id").agg(F.collect_list("start").alias("repeats"))
 
@@ -129,10 +128,13 @@ def _fellow_witnesses(*fingerprint: str) -> WindowSpec:
     return Window.partitionBy(*fingerprint, F.when(~F.col("witness"), F.col("doc_id")))
 
 
-def _slices_by_id(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Words, pa.RecordBatch]]:
-    for part in text_slices(batch["text"], _WITNESS_BYTES):
-        rows = batch[part].sort_by("doc_id")
-        yield rows["doc_id"].to_numpy(), spaced_words(rows["text"]), rows
+def _emitted(texts: DataFrame, emit: Callable[[pa.RecordBatch], tuple], columns: str) -> DataFrame:
+    """Slices are in order of id, so that a witness is its slice's earliest, and is the same if a task is retried."""
+
+    def by_slice(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return (emit(batch[part]) for part in text_slices(batch["text"], _WITNESS_BYTES))
+
+    return flat_map(texts.sortWithinPartitions("doc_id"), by_slice, columns)
 
 
 def _anchors(words: Words, tokens: np.ndarray, window: int, period: int, cover: tuple[int, ...]) -> Grams:

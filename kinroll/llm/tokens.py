@@ -27,7 +27,9 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0
+) -> DataFrame:
     """Tokenize each whole text, append ``end_id``, and cut only what is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
@@ -43,6 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
         # A worker keeps a broadcast value between tasks, and with it the words that it has learned.
         if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(Tokenizer.from_str(shared.value["definition"]), wordwise)
         for part in text_slices(batch["text"], _SLICE_BYTES):
             ids, bounds = shared.value["encoder"].encode(batch["text"][part])
@@ -59,12 +62,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
 
 def _tokenizes_word_by_word(definition: dict) -> bool:
     """Whether no token can span the end of a word, as in byte-level BPE with its usual split pattern."""
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
         and definition.get("normalizer") is None
-        and all(re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"]) for token in added)
+        and all(re.fullmatch("[!-~]+", token["content"]) for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
     )
 
 

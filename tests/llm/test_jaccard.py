@@ -14,7 +14,8 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 def brute_force(texts: dict[int, str]) -> list[tuple[int, int, int]]:
     split = {doc_id: text.lower().split() for doc_id, text in texts.items()}
     sets = {n: {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for n, words in split.items()}
-    links = [(a, b) for a, b in combinations(sets, 2) if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
     lowest = {member: min(group) for group in one_by_one.components(links) for member in group}
     degrees = Counter(end for link in links for end in link)
     return sorted((n, lowest.get(n, n), degrees[n]) for n in texts)

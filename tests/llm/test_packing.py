@@ -16,7 +16,7 @@ from kinroll.llm.tokens import Encoder, default_tokenizer, token_pieces
 from tests.building import listed, tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
-PARTS = ["the", "é", "à", "🙂", "12", "'s", "'", ".", " ", "  ", "\n", "\r", "\t", " ", " ", "\x85", "\x1c"]
+PARTS = ["the", "é", "à", "🙂", "12", "'s", "'", ".", " ", "  ", "\n", "\r", "\t", "\u00a0", "\u2003", "\x85", "\x1c"]
 TEXT = st.lists(st.sampled_from([*PARTS, "<|endoftext|>", "\0"]), max_size=12).map("".join)
 
 
@@ -63,16 +63,17 @@ def test_a_realistic_histogram_is_packed_almost_without_waste():
 
 
 def test_every_document_can_be_read_back_from_the_sequences(uncoalesced, tokenizer):
-    texts = [None, "", " the" * 63, " the" * 64, " ".join(prose(0, 30_000)), *(" ".join(prose(n, n)) for n in range(40))]
+    texts = [None, "", " the" * 63, " the" * 64, *(" ".join(prose(n, n)) for n in [30_000, *range(40)])]
     pieces = token_pieces(with_clashing_columns(documents(uncoalesced, texts)), capacity=64)
     packed = pack_pieces(with_clashing_columns(pieces), capacity=64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) == 64
 
     read = [[] for _ in texts]
-    for doc_id, piece, start, length, sequence_id, offset in listed(packed, *pieces.columns[:4], "sequence_id", "offset"):
-        assert start == len(read[doc_id]) and (piece == 0 or length == 64)
-        read[doc_id] += sequences[sequence_id][offset : offset + length]
+    for row in packed.orderBy("doc_id", "piece").collect():
+        assert row.start == len(read[row.doc_id]) and (row.piece == 0 or row.length == 64)
+        read[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
     assert read == [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
     assert sum(map(len, sequences.values())) == sum(map(len, read))
 

@@ -30,8 +30,13 @@ PLAIN_RULES = {
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """By the plain patterns, in order of start and then kind."""
-    matches = ((kind, match, check) for kind, (pattern, check) in PLAIN_RULES.items() for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match, check in matches if check(match[0])), key=lambda span: span[1])
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, check) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if check(match[0])
+    ]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def redacted(spark, texts) -> list[str]:
@@ -78,13 +83,14 @@ def test_the_classifier_learns_from_the_corpus_what_no_labeler_says(spark):
 
 
 def test_long_runs_take_linear_time_and_the_end_of_a_long_text_is_read(spark):
-    runs = " ".join(["a" * 300_000, "7" * 300_000 + ".1.1.1", "+1" + "(" * 300_000, "Aa " * 100_000, "[at] x-" * 30_000])
+    runs = " ".join(["a" * 300_000, "7" * 300_000 + ".1.1.1", "+1" + "(" * 300_000, "Aa " * 100_000])
+    runs += " [at] x-" * 30_000
     assert redacted(spark, [f"{runs} ada@example.org"]) == [f"{runs} [EMAIL]"]
 
 
 def test_odd_rows_and_overlapping_base_spans(spark):
     docs = with_clashing_columns(documents(spark, [None, "", "1.2.3.4@a.b", "1.2.3.4@a.b"], [None, 2, 3, 3]))
     found = find_personal_data(docs, train_span_classifier(docs))
-    rows = [(doc_id, [s[:4] for s in spans], text) for doc_id, spans, text in listed(found, "doc_id", "spans", "redacted")]
+    rows = [(row.doc_id, [span[:4] for span in row.spans], row.redacted) for row in found.orderBy("doc_id").collect()]
     assert rows == [(None, [], None), (2, [], "")] + [(3, [("email", 0, 11, True), ("ip", 0, 7, True)], "[EMAIL]")] * 2
     assert sorted(found.columns) == sorted(docs.columns) and redacted(spark, []) == []

@@ -24,7 +24,7 @@ def test_weights_are_the_log_ratio_of_the_two_models(spark):
     target, raw = ngrams(*texts[:2]), ngrams(*texts)
     ratio = {gram: log((target[gram] + 1) / (n * target.total() / raw.total() + 1)) for gram, n in raw.items()}
     fitted = fit_log_ratios(documents(spark, texts[:2]), documents(spark, texts), smoothing=1)
-    found = [weight for _, weight in listed(importance_weights(documents(spark, texts), fitted), "doc_id", "log_weight")]
+    found = [row.log_weight for row in importance_weights(documents(spark, texts), fitted).orderBy("doc_id").collect()]
     assert found == pytest.approx([sum(n * ratio[gram] for gram, n in ngrams(text).items()) for text in texts])
 
 

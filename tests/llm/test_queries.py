@@ -79,8 +79,8 @@ def test_packed_pieces_have_the_right_ids_and_hardly_any_waste(spark, sample_dir
 
 
 def test_quality_selection_agrees_with_the_labels(spark, sample_dir):
-    found = by_id(queries.quality_selection(spark, sample_dir))
-    assert np.mean([found[row["doc_id"]].selected == row["quality"] for row in sample_rows(sample_dir, "labels")]) > 0.95
+    found, labels = by_id(queries.quality_selection(spark, sample_dir)), sample_rows(sample_dir, "labels")
+    assert np.mean([found[row["doc_id"]].selected == row["quality"] for row in labels]) > 0.95
 
 
 def test_held_out_toxicity(spark, sample_dir):
@@ -116,7 +116,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         kept.append([doc_id for (doc_id,) in listed(docs, "doc_id")])
         assert docs.dtypes == columns
     assert kept == [[None, 1, 1, 2, 5, 6], [1, 5, 6], [1, 6], [1, 6]]
-    assert listed(docs, "doc_id", "text", "n_chars", "spans") == [(1, clean, None, "other"), (6, "abc [EMAIL]", 11, "other")]
+    left = listed(docs, "doc_id", "text", "n_chars", "spans")
+    assert left == [(1, clean, None, "other"), (6, "abc [EMAIL]", 11, "other")]
     packed, tokenizer = by_id(corpus_pipeline.STAGES[-1][1](spark, docs, "")), Tokenizer.from_file(default_tokenizer())
     assert tokenizer.decode(np.frombuffer(packed[6].ids, "<u4")[:-1]) == "abc [EMAIL]"
 

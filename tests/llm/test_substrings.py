@@ -55,14 +55,15 @@ def test_a_passage_in_a_third_of_the_corpus_copies_and_a_long_text(uncoalesced):
 
 def test_kept_words_keep_their_white_space_and_removed_ones_are_reported(spark):
     passage = " ".join(prose(1, 13))
-    later = f" a b\t{re.sub(' ', chr(10), passage)}  c\r\n{passage} "
+    later = f" a\u00a0b\t{re.sub(' ', chr(10), passage)}  c\r\n{passage} "
     row = by_id(remove_repeated_passages(documents(spark, [later, passage], [5, -5])))[5]
-    assert (row.n_words, row.n_removed, row.removed, row.text) == (28, 26, [(1, 14), (15, 28)], " a b\tc\r\n")
+    assert (row.n_words, row.n_removed, row.removed, row.text) == (28, 26, [(1, 14), (15, 28)], " a\u00a0b\tc\r\n")
 
 
 def test_odd_rows(spark):
     text = " ".join(prose(1, 13))
     docs = documents(spark, [text, text, text, None, "", "short", "short", text], [None, 1, 1, 2, 3, 4, 5, 6])
     found = listed(remove_repeated_passages(with_clashing_columns(docs)), "doc_id", "n_words", "n_removed", "text")
-    assert found == [(1, 13, 0, text), (2, 0, 0, ""), (3, 0, 0, ""), (4, 1, 0, "short"), (5, 1, 0, "short"), (6, 13, 13, "")]
+    untouched = [(1, 13, 0, text), (2, 0, 0, ""), (3, 0, 0, ""), (4, 1, 0, "short"), (5, 1, 0, "short")]
+    assert found == [*untouched, (6, 13, 13, "")]
     assert kept_words(documents(spark, [])) == []

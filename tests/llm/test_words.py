@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from kinroll.llm.words import Words, grams, plain_words, spaced_words
 
-PARTS = ["a", "B", "abcdefgh", "é", "É", "🙂", "7", "_", ",", " ", "\n", "\t", " ", "\0"]
+PARTS = ["a", "B", "abcdefgh", "é", "É", "🙂", "7", "_", ",", " ", "\n", "\t", "\u00a0", "\0"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), min_size=1, max_size=8)
 
 
@@ -16,7 +16,7 @@ def sliced(texts: list[str]) -> pa.Array:
 
 
 def spelled(words: Words) -> list[tuple[int, str]]:
-    return [(owner, words.data[a:b].tobytes().decode()) for owner, a, b in zip(words.owners(), words.starts, words.ends)]
+    return [(n, words.data[a:b].tobytes().decode()) for n, a, b in zip(words.owners(), words.starts, words.ends)]
 
 
 @settings(max_examples=200)
