@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +72,9 @@ def annotate(
 
     def computed(*arrays: pa.Array) -> pa.Array:
         parts = (compute(*(array[part] for array in arrays)) for part in text_slices(arrays[0], slice_bytes))
-        return pa.concat_arrays([record_batch(part, schema).to_struct_array() for part in parts])
+        result = pa.concat_arrays([record_batch(part, schema).to_struct_array() for part in parts])
+        _give_back_memory()
+        return result
 
     added = F.arrow_udf(computed, StructType.fromDDL(columns))(*(inputs or [whole_text()]))
     # Spark copies no filter below a generator, so the function runs once for each row.
@@ -81,14 +83,28 @@ def annotate(
 
 def flat_map(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Sequence]], columns: str) -> DataFrame:
     """Turn each Arrow batch into any number of rows; ``compute`` yields the values of ``columns`` in parts."""
+    return flat_map_tasks(rows, lambda batches: chain.from_iterable(map(compute, batches)), columns)
+
+
+def flat_map_tasks(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], columns: str
+) -> DataFrame:
+    """Like :func:`flat_map`, for a function that keeps something between the batches of a task."""
     schema = arrow_schema(columns)
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(part, schema) for batch in batches for part in compute(batch))
+        yield from (record_batch(part, schema) for part in compute(batches))
+        _give_back_memory()
 
     return rows.mapInArrow(computed, columns)
 
 
+def _give_back_memory() -> None:
+    """Allocators keep what is freed, and an idle worker's share counts against its executor in every later stage."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """One list for each range of ``values`` between consecutive ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -29,7 +29,7 @@ from kinroll.operators.reshape import named
 from kinroll.session import materialize
 
 # Patterns are compiled anew for each slice, so slices are larger than usual.
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 _BUCKETS = 1 << 16
 _FEATURES = 6
 _EPOCHS = 100

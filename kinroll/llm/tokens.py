@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from kinroll.llm.batches import flat_map, ids_and_texts, lists, text_slices
+from kinroll.llm.batches import flat_map_tasks, ids_and_texts, lists, text_slices
 from kinroll.llm.words import characters_up_to, from_utf8, ranges, utf8
 
-_SLICE_BYTES = 1 << 22
-_MOST_REMEMBERED = 1 << 20
+_SLICE_BYTES = 1 << 21
+_MOST_REMEMBERED = 1 << 19
 _WORDS_JOINED = 128
 
 
@@ -40,24 +40,22 @@ def token_pieces(
     """
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
     wordwise = _tokenizes_word_by_word(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-
-    def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-        # A worker keeps a broadcast value between tasks, and with it the words that it has learned.
-        if "encoder" not in shared.value:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared.value["encoder"] = Encoder(Tokenizer.from_str(shared.value["definition"]), wordwise)
-        for part in text_slices(batch["text"], _SLICE_BYTES):
-            ids, bounds = shared.value["encoder"].encode(batch["text"][part])
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = Encoder(Tokenizer.from_str(shared.value), wordwise)
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
+            ids, bounds = encoder.encode(rows["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
             counts = -(-sizes // capacity)
             owners, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
             ends = sizes[owners] - (counts[owners] - 1 - piece) * capacity
             lengths = np.minimum(ends, capacity)
             packed = from_utf8(ids.view(np.uint8), 4 * np.append(0, np.cumsum(lengths))).view(pa.large_binary())
-            yield batch["doc_id"][part].take(owners), piece, ends - lengths, lengths, packed
+            yield rows["doc_id"].take(owners), piece, ends - lengths, lengths, packed
 
-    return flat_map(ids_and_texts(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
+    return flat_map_tasks(ids_and_texts(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _tokenizes_word_by_word(definition: dict) -> bool:
