@@ -32,7 +32,7 @@ from kinroll.session import materialize
 
 # A text counts as one more place in its block for every so many shingles.
 _SHINGLES_PER_PLACE = 1000
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 _ROUNDING = 1e-12
 
 
@@ -40,8 +40,8 @@ def jaccard_join(
     docs: DataFrame,
     n: int = 5,
     threshold: float = 0.8,
-    recall: float = 0.9999,
-    max_hashes: int = 192,
+    recall: float = 0.999999,
+    max_hashes: int = 288,
     block_size: int = 768,
     count_links: bool = True,
 ) -> DataFrame:

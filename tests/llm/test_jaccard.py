@@ -67,7 +67,7 @@ def test_odd_rows(spark):
     assert listed(jaccard_join(documents(spark, []))) == []
 
 
-@pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.9999), (0.5, 0.99), (0.95, 0.9), (1, 0.9)])
+@pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.9999), (0.8, 0.999999), (0.5, 0.99), (0.95, 0.9), (1, 0.9)])
 def test_the_banding_reaches_its_recall_with_the_fewest_bands(threshold, recall):
     banding = choose_banding(threshold, recall, 192)
     assert banding.bands * banding.rows <= 192
