@@ -41,26 +41,27 @@ def lowest_id_per_key(rows: DataFrame, key: Sequence[str], id_column: str) -> Da
 def assign_ids(rows: DataFrame, id_column: str, order: Sequence[str | Column], after: int = 0) -> Numbered:
     """Number rows ``after + 1``, ``after + 2``, ... by ``order``, which must not tie.
 
-    Rows that already have a value in ``id_column`` keep it and use up no number. The others are sorted
-    into ranges and counted within each; only the size of each range is collected. They are checkpointed
-    first, so that an id, once given, survives the loss of an executor.
+    The rows are sorted into ranges and counted within each; only the size of each range is collected. They are
+    checkpointed first, so that an id, once given, survives the loss of an executor.
     """
-    has_id = F.col(id_column).isNotNull()
-    if id_column in rows.columns:
-        known, rows = [rows.where(has_id)], rows.where(~has_id)
-    else:
-        known, rows = [], rows.select(F.lit(None).cast("long").alias(id_column), "*")
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = rows.drop(id_column).repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    placed = materialize(stack([in_order.withColumns({"_range": F.spark_partition_id(), "_place": place}), *known]))
+    placed = materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_place": place}))
 
-    sizes = dict(placed.where(~has_id).groupBy("_range").count().collect())
+    sizes = dict(placed.groupBy("_range").count().collect())
     offsets = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=after))
     offset = F.get(F.from_json(F.lit(str(offsets)), "array<long>"), F.col("_range"))
-    numbered = placed.withColumn(id_column, F.coalesce(id_column, offset + F.col("_place")))
+    numbered = placed.select((offset + F.col("_place")).alias(id_column), "*")
     return Numbered(numbered.drop("_range", "_place"), offsets[-1])
 
 
+def fill_ids(rows: DataFrame, id_column: str, order: Sequence[str], after: int) -> Numbered:
+    """Like :func:`assign_ids` for the rows whose ``id_column`` is null. The others keep theirs and are not sorted."""
+    rows = materialize(rows)
+    new, highest_id = assign_ids(rows.where(F.isnull(id_column)), id_column, order, after)
+    return Numbered(rows.where(F.isnotnull(id_column)).unionByName(new), highest_id)
+
+
 def match_or_number(
     wanted: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str, order: Sequence[str], after: int
 ) -> Numbered:
@@ -69,4 +70,4 @@ def match_or_number(
     Both sides hold a key once when they meet, so the join cannot be skewed.
     """
     matched = wanted.join(lowest_id_per_key(stored, key, id_column), list(key), "left")
-    return assign_ids(matched, id_column, order, after)
+    return fill_ids(matched, id_column, order, after)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinroll.model import ATTENDANCE, VISIT_KEY
 from kinroll.operators.constraints import value_rules, with_owner_rule
 from kinroll.operators.joins import lookup
-from kinroll.operators.keys import Numbered, assign_ids, first_per_key
+from kinroll.operators.keys import Numbered, fill_ids, first_per_key
 from kinroll.operators.reshape import named
 
 
@@ -28,7 +28,7 @@ def resolve_visits(lines: DataFrame, attendance: DataFrame, order: Sequence[str]
     known = named(attendance_id=F.min("attendance_id"), _present=F.every(F.col("was_present").eqNullSafe(True)))
     matched = wanted.join(attendance.groupBy(*VISIT_KEY).agg(*known), list(VISIT_KEY), "left")
     outcome = F.when(F.isnull("_present"), "inserted").when(F.col("_present"), "confirmed").otherwise("marked")
-    return assign_ids(matched.withColumn("outcome", outcome).drop("_present"), "attendance_id", order, highest_id)
+    return fill_ids(matched.withColumn("outcome", outcome).drop("_present"), "attendance_id", order, highest_id)
 
 
 def marked_present(attendance: DataFrame, visits: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from kinroll.operators.constraints import accepted, refused, row_rules, with_own
 from kinroll.operators.derive import as_inserted
 from kinroll.operators.joins import lookup
 from kinroll.operators.reshape import stack, stack_labelled, tally
-from kinroll.session import materialize
+from kinroll.session import concurrently, materialize
 from kinroll.sources.csv_files import UNREADABLE_LINE, read_import_files
 from kinroll.sources.register import emptied, scan_highest_ids
 from kinroll.sources.store import Snapshot, Store
@@ -25,12 +26,13 @@ def rejected_name(table: Table) -> str:
     return f"rejected_{table.name}_lines"
 
 
-def _screen(lines: DataFrame, table: Table, kept: Mapping[Table, DataFrame]) -> DataFrame:
+def _screen(lines: DataFrame, table: Table, screened: Mapping[Table, DataFrame]) -> DataFrame:
     rules = row_rules(table, lines.columns)
     if UNREADABLE_LINE in lines.columns:
         rules = {"unreadable": F.col(UNREADABLE_LINE).isNotNull(), **rules}
     if table.owner:
-        return with_owner_rule(lines, rules, kept[table.owner].select(table.owner.id_column))
+        # An owner's only unique key is its id, so every id of a good line is kept.
+        return with_owner_rule(lines, rules, accepted(screened[table.owner]).select(table.owner.id_column).distinct())
     return with_reasons(lines, rules)
 
 
@@ -42,7 +44,7 @@ def _mark_duplicates(screened: DataFrame, table: Table) -> DataFrame:
         marked = lookup(screened, firsts.where("_lines > 1"), key)
         marked = marked.withColumn("reasons", F.when(late, "duplicate").otherwise(F.col("reasons")))
         screened = marked.select(*screened.columns)
-    return screened
+    return materialize(screened)
 
 
 def load_lines(register: Store, staged: Mapping[Table, DataFrame], run_time: datetime) -> Snapshot:
@@ -51,12 +53,14 @@ def load_lines(register: Store, staged: Mapping[Table, DataFrame], run_time: dat
     A line is kept if it breaks no rule, belongs to a kept owner and has the lowest ``line_id`` on each
     unique key in turn. All others are quarantined whole; one that merely came too late is a ``duplicate``.
     """
-    draft, kept = emptied(register), {}
+    draft, screened, kept = emptied(register), {}, {}
     for table, lines in staged.items():
-        judged = materialize(_mark_duplicates(materialize(_screen(lines, table, kept)), table))
-        kept[table] = accepted(judged)
+        screened[table] = materialize(_screen(lines, table, screened))
+    judged = concurrently(register.spark, *(partial(_mark_duplicates, screened[table], table) for table in staged))
+    for table, lines in zip(staged, judged):
+        kept[table] = accepted(lines)
         draft.append(table.name, as_inserted(kept[table], table, run_time))
-        draft.replace(rejected_name(table), refused(judged))
+        draft.replace(rejected_name(table), refused(lines))
     return draft.mark(scan_highest_ids(kept)).publish()
 
 

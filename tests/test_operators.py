@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kinroll.model import ATTENDANCE, CHILDREN
 from kinroll.operators.derive import as_inserted
 from kinroll.operators.graphs import connected_components, first_come_winners
-from kinroll.operators.keys import assign_ids, first_per_key
+from kinroll.operators.keys import assign_ids, fill_ids, first_per_key
 from kinroll.operators.reshape import ones, stack_labelled, tally
 from kinroll.operators.states import with_state_before
 from tests import one_by_one
@@ -26,7 +26,7 @@ def test_ids_follow_the_order_across_partitions(uncoalesced):
 
 def test_existing_ids_are_kept_and_use_up_no_number(uncoalesced):
     rows = tuples(uncoalesced, "name string, row_id long", [("a", None), ("b", 3), ("c", None), ("d", 1), ("e", None)])
-    numbered, highest = assign_ids(rows, "row_id", ["name"], after=7)
+    numbered, highest = fill_ids(rows, "row_id", ["name"], after=7)
     assert (listed(numbered), highest) == ([("a", 8), ("b", 3), ("c", 9), ("d", 1), ("e", 10)], 10)
 
 
