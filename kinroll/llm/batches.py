@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 # Working arrays are some tens of times larger than their text; at this size they stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as valid UTF-8 without nulls."""
@@ -78,7 +80,7 @@ def annotate(
 
     added = F.arrow_udf(computed, StructType.fromDDL(columns))(*(inputs or [whole_text()]))
     # Spark copies no filter below a generator, so the function runs once for each row.
-    return rows.select(*other_columns(rows, *schema.names), F.inline(F.array(added)))
+    return _in_small_batches(rows).select(*other_columns(rows, *schema.names), F.inline(F.array(added)))
 
 
 def flat_map(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Sequence]], columns: str) -> DataFrame:
@@ -96,7 +98,14 @@ def flat_map_tasks(
         yield from (record_batch(part, schema) for part in compute(batches))
         _give_back_memory()
 
-    return rows.mapInArrow(computed, columns)
+    return _in_small_batches(rows).mapInArrow(computed, columns)
+
+
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """Limit the session's Arrow batches unless the user has. Each is held several times over outside the heap."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
 
 
 def _give_back_memory() -> None:
