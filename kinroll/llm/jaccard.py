@@ -193,14 +193,6 @@ def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
     return common / (sizes[left, None] + sizes[right] - common)
 
 
-def _link_counts(candidates: DataFrame, verified: DataFrame) -> DataFrame:
-    """Each node's ``links`` to documents with another text: the verified ones and the rest of its core."""
-    members = candidates.where("core").select("node", "leader", "copies")
-    cores = members.groupBy("leader").agg(F.sum("copies").alias("in_core"))
-    implied = lookup(members, cores, ["leader"]).select("node", F.expr("in_core - copies").alias("links"))
-    return implied.union(verified.select("node", "links")).groupBy("node").agg(F.sum("links").alias("links"))
-
-
 def _lowest_connected(links: DataFrame) -> DataFrame:
     components = materialize(connected_components(links))
     lowest = components.groupBy("component").agg(F.min("node").alias("class_id"))
