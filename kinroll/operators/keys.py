@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinroll.operators.reshape import stack
 from kinroll.session import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
