@@ -78,6 +78,8 @@ class Pattern(NamedTuple):
 _NAME = r"\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _AT, _DOT = r"[\[(]at[\])]", r"[\[(]dot[\])]"
 _MIXED = r"(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])"
+_GROUPED_CARD = r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5}"
+_ISSUED_CARD = rf"\b(?={'|'.join(CARD_PREFIXES)})(?:{_GROUPED_CARD}|[0-9]{{15,16}})\b"
 _TITLE, _NO_NAME, _STREET = ("|".join(words) for words in (TITLES, TITLES + GREETINGS, STREET_WORDS))
 
 # The look-behinds of the exact patterns change no match. They stop a long run from being tried at each character.
@@ -86,6 +88,8 @@ PATTERNS = (
     Pattern("ip", r"\.[0-9]+\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", True),
     Pattern("card", r"(?:[0-9][ -]?){12}", r"[0-9](?:[ -]?[0-9]){11,}", True),
     Pattern("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", True),
+    # The exact pattern runs on into a neighbouring number, such as an expiry date, and then fails its check.
+    Pattern("card", r"(?:[0-9][ -]?){15}", _ISSUED_CARD),
     Pattern("email", _AT, rf"(?<![\w.+-])[\w.+-]++ ?{_AT} ?[\w-]++(?:(?:\.| ?{_DOT} ?)[\w-]++)+"),
     Pattern("phone", r"[0-9]{3}[ .-][0-9]{4}", r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
     Pattern("phone", r"\b0[0-9]", r"(?<![0-9][ ./-]?)\b0[0-9](?:[ ./-]?[0-9]){7,11}\b"),
@@ -116,7 +120,7 @@ CUES = {
 LAYOUTS = {
     "email": r".*[A-Za-z]{2}",
     "ip": r"(?:(?:0|[1-9][0-9]{0,2})\b\.?){4}",
-    "card": r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -]?)[0-9]{6}\2[0-9]{5}",
+    "card": _GROUPED_CARD,
     "phone": r"\+.*|\([0-9]{3}\).*|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[0-9](?:[ .][0-9]{2}){4}",
     "national_id": r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",
     "secret": r"A[KS]IA[A-Z0-9]{16}|gh[po]_\w{36}|AIza[\w-]{35}",
@@ -166,7 +170,10 @@ def passes_check(span: Span) -> int:
 
 
 def has_usual_layout(span: Span) -> int:
-    return int(span.kind in LAYOUTS and regex.fullmatch(LAYOUTS[span.kind], span.value) is not None)
+    """Serial numbers and versions are laid out alike, so the layout says nothing once a check has failed."""
+    if span.kind not in LAYOUTS or passes_check(span) < 0:
+        return 0
+    return int(regex.fullmatch(LAYOUTS[span.kind], span.value) is not None)
 
 
 def is_repetitive(span: Span) -> int:
@@ -181,7 +188,7 @@ def is_in_gazetteer(span: Span) -> int:
         case "email":
             return int(not MAIL_PROVIDERS.isdisjoint(span.words()[1:]))
         case "card":
-            return int(span.value.startswith(CARD_PREFIXES))
+            return int(span.value.startswith(CARD_PREFIXES) and len(_digits(span.value)) in (15, 16))
         case "secret":
             return int(span.value.startswith(KEY_PREFIXES))
     return 0

@@ -75,6 +75,16 @@ def test_votes_add_spans_and_leave_lookalikes_alone(spark):
     assert redacted(spark, [*expected, *harmless]) == [*expected.values(), *harmless]
 
 
+def test_a_card_is_found_beside_other_digits_and_a_failed_checksum_is_left_alone(spark):
+    expected = {
+        "paid 4012 8888 8888 1881 12/27": "paid [CARD] 12/27",
+        "1234567890123456 4012888888881881 next": "1234567890123456 [CARD] next",
+    }
+    harmless = ["parcel 4529603461135147 arrived", "serial 5123-4567-8901-2345"]
+    assert not any(map(base_spans, [*expected, *harmless]))
+    assert redacted(spark, [*expected, *harmless]) == [*expected.values(), *harmless]
+
+
 def test_the_classifier_learns_from_the_corpus_what_no_labeler_says(spark):
     silent = "Zork Exampleton (nurse)"
     assert redacted(spark, [silent]) == [silent]
