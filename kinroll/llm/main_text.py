@@ -6,7 +6,8 @@ covered by them are the host's template. What remains are unique runs, of which
 
 A host of any size is cut into shards of bounded size. A substring on a given share of the host's pages is on
 that share of some shard's (Savasere, Omiecinski and Navathe, 1995), so the shards' suffix arrays nominate the
-repeats, and these are then counted on all pages of the host. The pages are shuffled once for all three steps.
+repeats, and those that can still reach that share are then counted on all pages of the host. Their number does
+not grow with the host. The pages are shuffled once for all three steps.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from kinroll.operators.joins import broadcast_if_few, lookup
 from kinroll.operators.reshape import named
 from kinroll.session import materialize
 
+_REPEATS = "host long, repeat long, pages long"
+
 
 class TemplateRules(NamedTuple):
     """What counts as a host's template.
@@ -90,12 +93,22 @@ def extract_main_text(
 
         return shards.cogroup(copies).applyInArrow(computed, columns)
 
-    nominated = shards.applyInArrow(lambda shard: _nominate(shard, rules), "host long, repeat long")
-    counted = in_every_shard(nominated.distinct(), _count, "host long, repeat long, pages long")
+    nominated = shards.applyInArrow(lambda shard: _nominate(shard, rules), _REPEATS)
+    counted = in_every_shard(possible_repeats(nominated, hosts, rules.min_share), _count, _REPEATS)
     repeats = counted.groupBy("host", "repeat").agg(F.sum("pages").alias("pages"))
     return in_every_shard(repeats, _extract, "page_id long, url string, text string, n_template long")
 
 
+def possible_repeats(nominated: DataFrame, hosts: DataFrame, min_share: float) -> DataFrame:
+    """Each ``host`` and ``repeat`` that may be on ``min_share`` of the host's pages, given its shards' nominations.
+
+    A shard nominates from half that share, so a silent one has a repeat on one page or on less than that half.
+    The nominating shards must account for the rest, which rules out what is frequent in a few by chance.
+    """
+    reported = lookup(nominated.groupBy("host", "repeat").agg(F.sum("pages").alias("pages")), hosts, ["host"])
+    return reported.where(F.col("pages") + F.col("shards") >= min_share / 2 * F.col("n_pages")).select("host", "repeat")
+
+
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
     """The start of every suffix in sorted order, by prefix doubling that sorts only the suffixes still tied."""
     size = len(tokens)
@@ -146,8 +159,9 @@ def _nominate(shard: pa.Table, rules: TemplateRules) -> pa.Table:
     repeated = ~(opens & np.roll(opens, -1))
     hashes = windows.hashes[opens & repeated]
     pages = _distinct_pages(np.cumsum(opens[repeated]) - 1, windows.owners[repeated], len(hashes))
-    found = hashes[pages >= max(2, rules.min_share * len(shard))].view(np.int64)
-    return pa.table({"host": np.full(len(found), shard["host"][0].as_py()), "repeat": found})
+    host = np.full(len(hashes), shard["host"][0].as_py())
+    found = pa.table({"host": host, "repeat": hashes.view(np.int64), "pages": pages})
+    return found.filter(pages >= max(2, rules.min_share / 2 * len(shard)))
 
 
 def _occurrences(windows: Grams, repeats: pa.Table) -> tuple[Grams, np.ndarray]:

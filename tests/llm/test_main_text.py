@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kinroll.llm.html_blocks import read_blocks
-from kinroll.llm.main_text import extract_main_text, suffix_array
+from kinroll.llm.main_text import extract_main_text, possible_repeats, suffix_array
 from tests.building import listed, tuples
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -101,3 +101,10 @@ def test_repeated_rows_and_missing_ids_each_keep_their_text(spark):
 @given(st.lists(st.sampled_from("< > </ <! <![ <p> </p> <li> <tr> <td> <svg> <div> </div> <a href> &# x".split())))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block.text == " ".join(block.text.split()) != "" for block in read_blocks(" ".join(parts)))
+
+
+def test_what_is_frequent_in_a_few_shards_by_chance_is_not_sent_to_all(spark):
+    hosts = tuples(spark, "host long, n_pages long, shards long", [(1, 100_000, 500), (2, 40, 1)])
+    by_chance, in_one_section = [(1, 100 + shard, 12) for shard in range(500)], [(1, 7, 200)] * 15
+    nominated = tuples(spark, "host long, repeat long, pages long", [*by_chance, *in_one_section, (2, 8, 2)])
+    assert listed(possible_repeats(nominated, hosts, 0.05)) == [(1, 7), (2, 8)]
