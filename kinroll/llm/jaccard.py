@@ -6,7 +6,9 @@
 3. Each candidate is verified against its leader. Jaccard distance is a metric, so those within half the
    allowed distance of it are all linked with each other. This core needs no further comparison, whatever
    its size.
-4. Cores and the remaining followers are cut into blocks of bounded size. A candidate visits each block with
+4. A bucket that is crowded with other texts than one core is split where no link can cross, and leaders
+   are chosen again.
+5. Cores and the remaining followers are cut into blocks of bounded size. A candidate visits each block with
    which it shares a band, and one task verifies the visitors of two blocks on their full n-gram sets.
 
 Any two nodes meet in at most one task, which reports only link counts and a spanning forest. So no list of
@@ -15,15 +17,14 @@ pairs is ever made, no bucket is capped, and no task grows with the size of a gr
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinroll.llm.batches import annotate, ids_and_texts, text_slices, whole_text
-from kinroll.llm.minhash import choose_banding, shingles, with_bands
+from kinroll.llm.batches import annotate, ids_and_texts, whole_text
+from kinroll.llm.crowded_bands import crowded_bands, split_bands
+from kinroll.llm.minhash import ROUNDING, choose_banding, shingle_sets, with_bands
 from kinroll.operators.graphs import connected_components
 from kinroll.operators.joins import broadcast_if_few, lookup
 from kinroll.operators.keys import first_per_key
@@ -33,7 +34,9 @@ from kinroll.session import materialize
 # A text counts as one more place in its block for every so many shingles.
 _SHINGLES_PER_PLACE = 1000
 _MATRIX_CELLS = 1 << 20
-_ROUNDING = 1e-12
+
+# Splitting a bucket shuffles about as much as sending each of its texts to this many blocks.
+_CROWDED_BLOCKS = 8
 
 
 def jaccard_join(
@@ -52,7 +55,8 @@ def jaccard_join(
     threshold is found with chance ``recall``, a closer one more surely, and copies always.
 
     Without ``count_links`` there is no ``n_links``, and everything linked to a leader joins its core. Only
-    candidates outside a core cost work for each pair. ``block_size`` bounds the texts that one task holds.
+    candidates outside a core cost work for each pair, and in a crowded bucket only those connected by rare
+    shingles. ``block_size`` bounds the texts that one task holds, and never changes the result.
 
     A text without words is linked to nothing. Rows without an id are left out. Rows that share an id are one
     document, with the text whose digest is lowest.
@@ -63,13 +67,19 @@ def jaccard_join(
     nodes = first_per_key(signed.where("n_shingles > 0"), ["digest"], ["doc_id"], F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumnRenamed("doc_id", "node"))
 
-    candidates = _against_leaders(_with_texts(materialize(_followers(nodes)), texts), n)
-    in_core = F.col("similarity") >= ((1 + threshold) / 2 if count_links else threshold) - _ROUNDING
-    candidates = materialize(candidates.withColumn("party", F.struct("leader", in_core.alias("core"))))
+    def in_parties(entries: DataFrame) -> DataFrame:
+        compared = _against_leaders(_with_texts(materialize(_followers(entries, nodes)), texts), n)
+        in_core = F.col("similarity") >= ((1 + threshold) / 2 if count_links else threshold) - ROUNDING
+        return materialize(compared.withColumn("party", F.struct("leader", in_core.alias("core"))))
+
+    candidates = in_parties(nodes.select("node", F.explode("bands").alias("band")))
+    crowded = crowded_bands(candidates, _CROWDED_BLOCKS * block_size)
+    if crowded.count():
+        candidates = in_parties(materialize(split_bands(candidates, materialize(crowded), n, threshold)))
     members = materialize(_with_party_sizes(candidates.drop("text"), block_size))
     verified = materialize(_verify(_visits(members, candidates), n, threshold))
 
-    led = members.where(F.col("similarity") >= threshold - _ROUNDING).select("node", "leader")
+    led = members.where(F.col("similarity") >= threshold - ROUNDING).select("node", "leader")
     facts = [
         nodes.select("node", "digest", (F.col("copies") - 1).alias("links")),
         members.where("party.core").select("node", F.expr("party_copies - copies").alias("links")),
@@ -93,9 +103,8 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 224))
 
 
-def _followers(nodes: DataFrame) -> DataFrame:
+def _followers(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     """The nodes that share ``bands`` with another, each with its ``leader`` and whether it ``leads`` any band."""
-    entries = nodes.select("node", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.min("node").alias("lowest"), F.count("*").alias("n")).where("n > 1")
     found = named(bands=F.collect_list("band"), leader=F.min("lowest"), leads=F.bool_or(F.expr("node = lowest")))
     return lookup(entries, shared, ["band"], "inner").groupBy("node").agg(*found).join(nodes.drop("bands"), "node")
@@ -111,7 +120,7 @@ def _against_leaders(followers: DataFrame, n: int) -> DataFrame:
     """Add each follower's ``similarity`` to its leader."""
 
     def compare(own: pa.Array, leading: pa.Array) -> tuple:
-        pairs = zip(_shingle_sets(own, n), _shingle_sets(leading, n))
+        pairs = zip(shingle_sets(own, n), shingle_sets(leading, n))
         sizes = np.array([(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in pairs])
         return (sizes[:, 0] / (sizes[:, 1] - sizes[:, 0]),)
 
@@ -154,8 +163,8 @@ def _verify(visits: DataFrame, n: int, threshold: float) -> DataFrame:
         left, right = (np.flatnonzero(meeting[side].to_numpy()) for side in ("left", "right"))
         linked = np.zeros((len(nodes), len(nodes)), bool)
         if len(nodes) > 1 and len(left) and len(right):
-            sets = _shingle_sets(meeting["text"].combine_chunks(), n)
-            linked[np.ix_(left, right)] = _similarities(sets, left, right) >= threshold - _ROUNDING
+            sets = shingle_sets(meeting["text"].combine_chunks(), n)
+            linked[np.ix_(left, right)] = _similarities(sets, left, right) >= threshold - ROUNDING
         linked = (linked | linked.T) & ~np.eye(len(nodes), dtype=bool)
         roots, before = nodes, None
         while not np.array_equal(roots, before):
@@ -165,16 +174,6 @@ def _verify(visits: DataFrame, n: int, threshold: float) -> DataFrame:
     return visits.groupBy("meeting").applyInArrow(verify, "node long, links long, root long")
 
 
-def _shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
-    sets = []
-    for part in text_slices(texts):
-        hashes, bounds = shingles(texts[part], n)
-        for start, stop in pairwise(bounds):
-            ordered = np.sort(hashes[start:stop])
-            sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
-    return sets
-
-
 def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Jaccard similarities of the ``left`` sets to the ``right`` ones, from products of incidence matrices."""
     sizes = np.array([len(members) for members in sets])

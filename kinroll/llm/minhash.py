@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from math import ceil, log1p
 from typing import NamedTuple
 
@@ -10,9 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from kinroll.llm.batches import annotate, lists
+from kinroll.llm.batches import annotate, lists, text_slices
 from kinroll.llm.words import grams, mix, odd_factors, spaced_words
 
+# A similarity this little below a threshold is at the threshold.
+ROUNDING = 1e-12
+
 
 class Banding(NamedTuple):
     """Two texts are candidates if all ``rows`` minima agree in any of ``bands`` bands."""
@@ -47,6 +51,17 @@ def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return found.hashes, found.bounds(len(texts))
 
 
+def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
+    """The distinct shingles of each text, in ascending order. Every text must have a word."""
+    sets = []
+    for part in text_slices(texts):
+        hashes, bounds = shingles(texts[part], n)
+        for start, stop in pairwise(bounds):
+            ordered = np.sort(hashes[start:stop])
+            sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
+    return sets
+
+
 def with_bands(docs: DataFrame, n: int, banding: Banding) -> DataFrame:
     """Add ``n_shingles``, counting repeats, and ``bands``, a hash for each band; a text without words has none."""
     factors = odd_factors(banding.bands * banding.rows)

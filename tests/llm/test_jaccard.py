@@ -4,6 +4,8 @@ from itertools import combinations
 
 import pytest
 
+from kinroll.llm import jaccard
+from kinroll.llm.crowded_bands import families
 from kinroll.llm.jaccard import jaccard_join, keep_one_per_class
 from kinroll.llm.minhash import Banding, choose_banding, with_bands
 from tests import one_by_one
@@ -57,6 +59,21 @@ def test_the_threshold_is_inclusive_and_whole_texts_are_compared(spark):
     assert listed(jaccard_join(docs)) == [(0, 0, 1), (1, 0, 1), (2, 2, 0), (3, 3, 0), (4, 4, 1), (5, 4, 1), (6, 6, 0)]
 
 
+def test_texts_that_share_only_a_template_are_not_compared(spark, monkeypatch):
+    pages = [[*prose(1, 80), *prose(10 + n, 25)] for n in range(900)]
+    texts = [" ".join(words) for words in [*pages, *([*words, "edited"] for words in pages[::9])]]
+    verify, visits = jaccard._verify, []
+    monkeypatch.setattr(jaccard, "_verify", lambda rows, *rest: visits.append(rows.count()) or verify(rows, *rest))
+    assert listed(jaccard_join(documents(spark, texts), block_size=2)) == brute_force(dict(enumerate(texts)))
+    assert visits[0] < 2 * len(texts)
+
+
+def test_a_family_holds_a_link_exactly_at_the_threshold(spark):
+    a, b = prose(1, 104), prose(2, 104)
+    found = dict(listed(families(documents(spark, [a, a[:84], b, b[:83]]).toDF("node", "text"), 5, 0.8)))
+    assert found[0] == found[1] and 2 not in found
+
+
 def test_odd_rows(spark):
     rows = {None: "a b", 1: None, 2: "", 3: " ", 4: "a b", 5: "A\n b", 6: "a b c"}
     docs = with_clashing_columns(documents(spark, [*rows.values(), "a b"], [*rows, 4]))
