@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,11 +26,27 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
-def on_dates_of(batch: DataFrame, date_column: str) -> Column:
-    """A filter for the stored rows on a batch's dates, so that a scan skips the rest of history.
+class BatchDates(NamedTuple):
+    """The distinct dates in a ``column`` of a batch, as ``days`` since 1970. The calendar bounds their number."""
 
-    The dates are listed one by one, so a single very late row does not bring in every week since.
-    """
-    days = batch.select(date_column).dropna().distinct().select(F.unix_date(date_column)).collect()
-    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
-    return F.expr(f"`{date_column}` IN ({listed})") if days else F.lit(False)
+    column: str
+    days: Sequence[int]
+
+    @classmethod
+    def of(cls, batch: DataFrame, column: str) -> BatchDates:
+        return cls(column, [day for (day,) in batch.select(F.unix_date(column)).dropna().distinct().collect()])
+
+    def condition(self) -> Column:
+        """A filter for the stored rows on these dates, so that a scan skips the rest of history.
+
+        The dates are listed one by one, so a single very late row does not bring in every week since.
+        """
+        return F.expr(f"`{self.column}` IN ({self._listed()})") if self.days else F.lit(False)
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """One row for each date, by which to choose partitions without reading the batch again."""
+        dates = F.expr(f"CAST(array({self._listed()}) AS ARRAY<DATE>)")
+        return spark.range(0, 1, 1, 1).select(F.explode(dates).alias(self.column))
+
+    def _listed(self) -> str:
+        return ", ".join(f"date_from_unix_date({day})" for day in self.days)

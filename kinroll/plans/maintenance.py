@@ -21,7 +21,7 @@ from kinroll.operators.find_or_create import Resolution, find_or_create_children
 from kinroll.operators.joins import lookup
 from kinroll.operators.replay import replay_changes
 from kinroll.operators.reshape import stack, stack_labelled
-from kinroll.operators.tuning import on_dates_of
+from kinroll.operators.tuning import BatchDates
 from kinroll.operators.visits import marked_present, resolve_visits, screen_visits
 from kinroll.session import concurrently, materialize
 from kinroll.sources.register import highest_ids, tables_of
@@ -84,7 +84,8 @@ def stage_visits(
     """
     screened = materialize(screen_visits(lines, stack([state.read(CHILDREN.name), *new_children])))
     valid = accepted(screened).select("line_id", *VISIT_KEY)
-    stored = state.read_around(ATTENDANCE.name, valid).where(on_dates_of(valid, "attendance_date"))
+    dates = BatchDates.of(valid, "attendance_date")
+    stored = state.read_around(ATTENDANCE.name, dates.rows(lines.sparkSession)).where(dates.condition())
     after = highest_ids(state, ATTENDANCE)[ATTENDANCE.id_column]
     visits, highest_id = resolve_visits(valid, stored, ["line_id"], after)
 

@@ -23,7 +23,7 @@ from kinroll.operators.joins import BROADCAST_ROWS, lookup
 from kinroll.operators.keys import Numbered, assign_ids, first_per_key, match_or_number
 from kinroll.operators.reshape import named, ones, tally
 from kinroll.operators.submissions import FormOptions, child_slots, screen_submissions
-from kinroll.operators.tuning import on_dates_of
+from kinroll.operators.tuning import BatchDates
 from kinroll.session import materialize
 from kinroll.sources.forms import read_submissions, submission_order
 from kinroll.sources.headers import file_columns
@@ -69,9 +69,19 @@ class WeeklyLoad:
         return materialize(screened.withColumn("raw", F.when(F.col("reasons") != "", F.col("raw"))))
 
     @cached_property
+    def _by_day(self) -> dict[int | None, int]:
+        """How many accepted submissions each day has. The rejected ones count under ``None``."""
+        day = F.when(F.col("reasons") == "", F.unix_date("attendance_date"))
+        return dict(self._screened.groupBy(day).count().collect())
+
+    @property
     def size(self) -> int:
         """The number of submissions, rejected ones included."""
-        return self._screened.count()
+        return sum(self._by_day.values())
+
+    @property
+    def _dates(self) -> BatchDates:
+        return BatchDates("attendance_date", [day for day in self._by_day if day is not None])
 
     @cached_property
     def _slots(self) -> DataFrame:
@@ -85,7 +95,7 @@ class WeeklyLoad:
         A batch that is small, and far smaller than the table, picks its rows out during the scan, so that
         the table is not shuffled. The column is an id or a phone, so its values are short.
         """
-        stored, most_values = self.stored(table, accepted(self._screened)), self.size * len(SLOTS)
+        stored, most_values = self.stored(table, self._dates.rows(self.raw.sparkSession)), self.size * len(SLOTS)
         if most_values > min(BROADCAST_ROWS, self.highest_ids[table.id_column] // 10):
             return stored
         return stored.join(F.broadcast(wanted.select(column).distinct()), column, "left_semi")
@@ -113,8 +123,7 @@ class WeeklyLoad:
         """Each submitted visit that is new, with its id. A stored visit is left alone, even if it says absent."""
         order, child_ids = [*self.order, "slot"], self.children.rows.select(*_SUBMITTED_CHILD, "child_id")
         visits = lookup(self._slots, child_ids, _SUBMITTED_CHILD).select(*VISIT_KEY, *order)
-        on_their_dates = on_dates_of(accepted(self._screened), "attendance_date")
-        stored = self._candidates(ATTENDANCE, child_ids, "child_id").where(on_their_dates).select(*VISIT_KEY)
+        stored = self._candidates(ATTENDANCE, child_ids, "child_id").where(self._dates.condition()).select(*VISIT_KEY)
         new = first_per_key(visits, VISIT_KEY, order).join(stored.distinct(), list(VISIT_KEY), "left_anti")
         return assign_ids(new, "attendance_id", order, self.highest_ids["attendance_id"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinroll.operators.joins import BROADCAST_ROWS, broadcast_if_few, lookup
-from kinroll.operators.tuning import on_dates_of
+from kinroll.operators.tuning import BatchDates
 from kinroll.queries import insights, maintenance, quality, reporting, weekly
 from kinroll.session import materialize, shared_folder
 from kinroll.sources.parquet import read_table
@@ -77,11 +77,18 @@ def test_scorecards_read_one_week_and_three_columns_of_attendance(cluster_like,
 def test_a_batch_reads_only_the_stored_attendance_of_its_own_dates(cluster_like, sample_dir):
     batch = frame(cluster_like, "attendance", [visit(1, 1, date(2026, 3, 1)), visit(2, 1, date(2025, 1, 5))])
     stored = read_table(cluster_like, sample_dir, "attendance")
-    narrowed = stored.where(on_dates_of(batch, "attendance_date"))
+    narrowed = stored.where(BatchDates.of(batch, "attendance_date").condition())
     assert "PushedFilters: [In(attendance_date" in plan_of(narrowed)
     assert narrowed.select("attendance_date").distinct().count() == 2
     long_ago = cluster_like.range(3000).selectExpr("date_from_unix_date(int(id)) AS attendance_date")
-    assert stored.where(on_dates_of(long_ago, "attendance_date")).count() == 0
+    assert stored.where(BatchDates.of(long_ago, "attendance_date").condition()).count() == 0
+
+
+def test_the_dates_of_a_batch_are_listed_without_a_scan_or_a_shuffle(spark):
+    dates = BatchDates("day", [-1, 20_513]).rows(spark).distinct()
+    assert not re.search("Scan|Exchange", plan_of(dates))
+    assert sorted(day for (day,) in dates.collect()) == [date(1969, 12, 31), date(2026, 3, 1)]
+    assert BatchDates("day", []).rows(spark).isEmpty()
 
 
 def test_ids_are_broadcast_only_while_they_are_few(cluster_like):
