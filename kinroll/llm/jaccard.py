@@ -70,7 +70,8 @@ def jaccard_join(
     def in_parties(entries: DataFrame) -> DataFrame:
         compared = _against_leaders(_with_texts(materialize(_followers(entries, nodes)), texts), n)
         in_core = F.col("similarity") >= ((1 + threshold) / 2 if count_links else threshold) - ROUNDING
-        return materialize(compared.withColumn("party", F.struct("leader", in_core.alias("core"))))
+        root = F.when(F.col("similarity") >= threshold - ROUNDING, F.col("leader")).otherwise(F.col("node"))
+        return materialize(compared.withColumns({"party": F.struct("leader", in_core.alias("core")), "root": root}))
 
     candidates = in_parties(nodes.select("node", F.explode("bands").alias("band")))
     crowded = crowded_bands(candidates, _CROWDED_BLOCKS * block_size)
@@ -79,12 +80,11 @@ def jaccard_join(
     members = materialize(_with_party_sizes(candidates.drop("text"), block_size))
     verified = materialize(_verify(_visits(members, candidates), n, threshold))
 
-    led = members.where(F.col("similarity") >= threshold - ROUNDING).select("node", "leader")
     facts = [
         nodes.select("node", "digest", (F.col("copies") - 1).alias("links")),
         members.where("party.core").select("node", F.expr("party_copies - copies").alias("links")),
         verified.select("node", "links"),
-        _lowest_connected(led.union(verified.select("node", "root")).where("node != leader")),
+        _lowest_connected(members.select("node", "root").union(verified.select("node", "root")).where("node != root")),
     ]
     totals = named(digest=F.max("digest"), class_id=F.coalesce(F.min("class_id"), "node"), n_links=F.sum("links"))
     result = lookup(signed.select("doc_id", "digest"), stack(facts).groupBy("node").agg(*totals), ["digest"])
@@ -142,7 +142,7 @@ def _visits(members: DataFrame, candidates: DataFrame) -> DataFrame:
     present = seats.selectExpr("band", "party AS host", "blocks AS host_blocks").distinct()
     wanted = lookup(seats, present, ["band"], "inner").where("party != host OR NOT party.core")
     visits = wanted.drop("band").repartition("node").distinct()
-    visits = visits.join(candidates.select("node", "copies", "text"), "node")
+    visits = visits.join(candidates.select("node", "root", "copies", "text"), "node")
     visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
     home = F.struct("party", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
     return visits.withColumns({"home": home, "away": F.struct(F.col("host").alias("party"), "block")}).select(
@@ -150,13 +150,17 @@ def _visits(members: DataFrame, candidates: DataFrame) -> DataFrame:
         F.expr("home <= away").alias("left"),
         F.expr("home >= away").alias("right"),
         "node",
+        "root",
         "copies",
         "text",
     )
 
 
 def _verify(visits: DataFrame, n: int, threshold: float) -> DataFrame:
-    """For each meeting and linked ``node``: its ``links`` there, and the lowest node, ``root``, that they reach."""
+    """For each meeting and linked ``node``: its ``links`` there, and the lowest node, ``root``, that they reach.
+
+    Visitors bring their link to a leader along, so most meetings of a group name the same root.
+    """
 
     def verify(meeting: pa.Table) -> pa.Table:
         nodes, copies = meeting["node"].to_numpy(), meeting["copies"].to_numpy()
@@ -166,7 +170,7 @@ def _verify(visits: DataFrame, n: int, threshold: float) -> DataFrame:
             sets = shingle_sets(meeting["text"].combine_chunks(), n)
             linked[np.ix_(left, right)] = _similarities(sets, left, right) >= threshold - ROUNDING
         linked = (linked | linked.T) & ~np.eye(len(nodes), dtype=bool)
-        roots, before = nodes, None
+        roots, before = meeting["root"].to_numpy(), None
         while not np.array_equal(roots, before):
             roots, before = np.where(linked, roots, roots[:, None]).min(axis=1), roots
         return pa.table({"node": nodes, "links": linked @ copies, "root": roots}).filter(linked.any(axis=1))
