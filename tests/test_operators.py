@@ -1,6 +1,7 @@
 """The general operators, with limits small enough that their paths for large inputs are the ones tested."""
 
 import random
+from datetime import date
 from itertools import pairwise
 
 import pytest
@@ -12,6 +13,7 @@ from kinroll.operators.graphs import connected_components, first_come_winners
 from kinroll.operators.keys import assign_ids, fill_ids, first_per_key
 from kinroll.operators.reshape import ones, stack_labelled, tally
 from kinroll.operators.states import with_state_before
+from kinroll.operators.turns import TURN, Turns, extent
 from tests import one_by_one
 from tests.building import NOW, listed, tuples
 
@@ -35,6 +37,25 @@ def test_first_row_wins_whole(spark):
     assert listed(first_per_key(rows, ["key"], ["place"])) == [(1, 1, None), (2, 9, "only")]
 
 
+@pytest.mark.parametrize(
+    ("columns", "in_order", "kind"),
+    [
+        ("a date, b long", [(date(1969, 1, 1), 2**40), (date(2026, 3, 1), -7), (date(2026, 3, 1), 5)], "long"),
+        ("a long, b int", [(2**63 - 2, 3), (2**63 - 1, 1)], "long"),
+        ("a long, b int", [(-(2**63), 3), (2**63 - 1, 1)], "struct"),
+        ("a long, b int", [(None, 2), (1, None), (1, 1)], "struct"),
+        ("a string, b int", [("10", 2), ("9", 1)], "struct"),
+    ],
+)
+def test_turns_sort_as_their_columns_do_and_give_them_back(spark, columns, in_order, kind):
+    rows = tuples(spark, columns, reversed(in_order))
+    turns = Turns.covering(rows.schema.fields, (row[1] for row in rows.groupBy("b").agg(extent(rows.schema)).collect()))
+    packed = turns.pack(rows)
+    assert packed.schema[TURN].dataType.typeName() == kind
+    restored = turns.unpack(packed.orderBy(TURN))
+    assert (restored.dtypes, [tuple(row) for row in restored.collect()]) == (rows.dtypes, in_order)
+
+
 def test_frames_are_stacked_by_column_name(spark):
     sheets = {"first": tuples(spark, "a int, b int", [(1, 2)]), "second": tuples(spark, "c int, a int", [(3, 4)])}
     assert listed(stack_labelled("sheet", sheets)) == [("first", 1, 2, None), ("second", 4, None, 3)]

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinroll.operators.joins import BROADCAST_ROWS, broadcast_if_few, lookup
+from kinroll.operators import keys
+from kinroll.operators.joins import BROADCAST_ROWS, HASHED_ROWS, broadcast_if_few, hash_if_few, lookup
 from kinroll.operators.tuning import BatchDates
+from kinroll.plans.weekly import WeeklyLoad
 from kinroll.queries import insights, maintenance, quality, reporting, weekly
 from kinroll.session import materialize, shared_folder
 from kinroll.sources.parquet import read_table
-from tests.building import frame, visit
+from tests.building import NOW, frame, listed, register_with, submission, visit
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -98,6 +100,24 @@ def test_ids_are_broadcast_only_while_they_are_few(cluster_like):
     assert is_broadcast(BROADCAST_ROWS) and not is_broadcast(BROADCAST_ROWS + 1)
 
 
+def test_a_table_is_hashed_only_while_its_partitions_are_small(cluster_like):
+    def is_hashed(size: int) -> bool:
+        return "HashJoin" in plan_of(lookup(cluster_like.range(9), hash_if_few(cluster_like.range(size)), ["id"]))
+
+    assert is_hashed(32 * HASHED_ROWS) and not is_hashed(32 * HASHED_ROWS + 1)
+
+
+def test_submitted_visits_are_sorted_only_to_be_numbered(cluster_like, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(keys, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    rows = [submission(2, "001", ("Tom", "5"), ("Amy", "3")), submission(1, "001", None, ("AMY", "3.5"))]
+    state = register_with(cluster_like, tmp_path).current()
+    load = WeeklyLoad.against(state, frame(cluster_like, "form_responses", rows), NOW)
+    assert listed(load.attendance.rows, "attendance_id", "response_id", "slot") == [(1, 1, 2), (2, 2, 1)]
+    assert re.findall(r"\bSort\w*", plans[-1]) == ["Sort"]
+    assert listed(load.children.rows, "child_id", "full_name") == [(1, "AMY"), (2, "Tom")]
+
+
 def test_each_cell_of_a_submission_is_trimmed_once(spark, sample_dir):
     plan = plan_of(weekly.form_child_slots(spark, sample_dir))
     assert not any("trim(" in line for line in plan.splitlines() if "Filter" in line)
