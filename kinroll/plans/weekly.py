@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from kinroll.operators.reshape import named, ones, stack, tally
 from kinroll.operators.submissions import FormOptions, clean_slots, filled_slots, screen_submissions
 from kinroll.operators.tuning import BatchDates
 from kinroll.operators.turns import TURN, Turns, earliest_copies, extent
-from kinroll.session import materialize
+from kinroll.session import concurrently, materialize
 from kinroll.sources.forms import read_submissions, submission_order
 from kinroll.sources.headers import file_columns
 from kinroll.sources.register import highest_ids
@@ -159,19 +159,28 @@ class WeeklyLoad:
         """The refused submissions, whole and as typed, with their reasons."""
         return refused(self._screened).select("raw.*", "reasons")
 
-    def add_to(self, draft: Draft, tables: Sequence[Table] = TABLES) -> Draft:
+    def add_to(self, draft: Draft, tables: Sequence[Table] = TABLES, on_written: Progress | None = None) -> Draft:
         """Append the new rows and the rejected submissions. No stored row is rewritten."""
-        return self.quarantine_in(self.add_rows_to(draft, tables))
+        # Both threads read the screened submissions, which must therefore exist before either starts.
+        spark = self._screened.sparkSession
+        concurrently(spark, partial(self.add_rows_to, draft, tables, on_written), partial(self.quarantine_in, draft))
+        return draft
 
     def quarantine_in(self, draft: Draft) -> Draft:
         """Append the rejected submissions that no earlier run has quarantined."""
         return draft.append_unseen(REJECTED_SUBMISSIONS, self.rejected, by=self.order[0])
 
-    def add_rows_to(self, draft: Draft, tables: Sequence[Table] = TABLES) -> Draft:
-        """Append the new rows, and save the highest ids."""
+    def add_rows_to(self, draft: Draft, tables: Sequence[Table] = TABLES, on_written: Progress | None = None) -> Draft:
+        """Append the new rows, and save the highest ids.
+
+        Each table but the last is written while the next is worked out, and ``on_written`` hears of it. That keeps
+        the cores busy, and a failed write ends the run before the remaining work is spent on it.
+        """
+        writes = []
         for table in tables:
-            draft.append(table.name, self.new_rows(table))
-            draft.mark({table.id_column: getattr(self, table.name).highest_id})
+            rows, *_ = concurrently(self.raw.sparkSession, partial(self.new_rows, table), *writes)
+            draft.append(table.name, rows).mark({table.id_column: getattr(self, table.name).highest_id})
+            writes = [partial(draft.write, table.name, on_written)]
         return draft
 
     def counters(self, by: Sequence[str] = ()) -> DataFrame:
@@ -206,7 +215,7 @@ def load_submissions(
     state = register.current()
     load = WeeklyLoad.against(state, raw, run_time, order=order, options=options)
     if load.size:
-        load.add_to(state.draft()).publish(on_written)
+        load.add_to(state.draft(), on_written=on_written).publish(on_written)
     return load
 
 

@@ -140,7 +140,7 @@ class Snapshot:
 
 
 class Draft:
-    """The next version, collected step by step. Nothing is written until :meth:`publish`."""
+    """The next version, collected step by step. Readers see none of it until :meth:`publish`."""
 
     def __init__(self, base: Snapshot):
         self._base = base
@@ -203,11 +203,17 @@ class Draft:
         self._marks.update(marks)
         return self
 
+    def write(self, name: str, on_written: Progress | None = None) -> Draft:
+        """Write a finished dataset ahead of :meth:`publish`. This draft can make no further change to it."""
+        self._datasets[name] = self._write(name, on_written)
+        del self._pending[name]
+        return self
+
     def publish(self, on_written: Progress | None = None) -> Snapshot:
-        """Write all datasets, then make them visible at once. ``on_written`` hears of each finished one."""
+        """Write the remaining datasets, then make all visible at once. ``on_written`` hears of each finished one."""
         store, version = self._base.store, self._base.version + 1
-        written = concurrently(store.spark, *(partial(self._write, name, on_written) for name in self._pending))
-        datasets = self._datasets | dict(zip(self._pending, written))
+        concurrently(store.spark, *(partial(self.write, name, on_written) for name in self._pending))
+        datasets = dict(self._datasets)
         manifest = {"datasets": {name: asdict(dataset) for name, dataset in datasets.items()}, "marks": self._marks}
         store.manifests.create_text(_manifest_name(version), json.dumps(manifest))
         _log.info("Published version %d of %s", version, store.root)
