@@ -12,7 +12,8 @@ from kinroll.functions.numbers import percent
 from kinroll.functions.text import has_text
 from kinroll.model import Tables
 from kinroll.operators.constraints import any_of
-from kinroll.operators.reshape import named, ones, tally
+from kinroll.operators.distinct import count_rows_and_ids
+from kinroll.operators.reshape import ones, tally
 from kinroll.reports.common import active, class_name, present
 from kinroll.reports.views import active_families
 
@@ -42,15 +43,14 @@ def age_distribution(children: DataFrame) -> DataFrame:
 
 def service_comparison(attendance: DataFrame) -> DataFrame:
     """Check-ins and different children at each service over all dates, ranked from the busiest."""
-    counts = named(check_ins=F.count("*"), distinct_children=F.count_distinct("child_id"))
-    services = present(attendance).groupBy("service_name").agg(*counts)
+    services = count_rows_and_ids(present(attendance), ["service_name"], "child_id", "check_ins", "distinct_children")
     return services.withColumn("popularity", F.row_number().over(Window.orderBy(F.desc("check_ins"), "service_name")))
 
 
 def weekly_trend(attendance: DataFrame) -> DataFrame:
     """Attendance in every Monday-to-Sunday week, empty weeks included, and its change from the week before."""
-    counts = named(check_ins=F.count("*"), children_present=F.count_distinct("child_id"))
-    attended = present(attendance).groupBy(week_start(F.col("attendance_date")).alias("week")).agg(*counts)
+    visits = present(attendance).withColumn("week", week_start(F.col("attendance_date")))
+    attended = count_rows_and_ids(visits, ["week"], "child_id", "check_ins", "children_present")
 
     week = F.col("week")
     before_next = F.coalesce(F.date_sub(F.lead("week").over(Window.orderBy("week")), 7), week)

@@ -12,7 +12,7 @@ from kinroll.functions.dates import week_start
 from kinroll.functions.numbers import percent, total
 from kinroll.model import ATTENDANCE, CHILDREN, PARENTS
 from kinroll.operators.reshape import named, ones, stack, tally
-from kinroll.operators.tuning import use_all_cores
+from kinroll.operators.tuning import BatchDates, use_all_cores
 from kinroll.plans.publishing import publish_dashboard
 from kinroll.plans.weekly import EXPORT_ORDER, WeeklyLoad, on_export_date
 from kinroll.reports.common import active, present
@@ -40,11 +40,11 @@ def stream_exports(
     def stage(state: Snapshot, batch: DataFrame) -> Draft:
         raw = use_all_cores(batch, "response_id")
         load = WeeklyLoad.against(state, raw, on_export_date(time_of_day), order=EXPORT_ORDER)
-        history = _scorecards_by_export(state, load)
+        draft, history = load.add_to(state.draft()), _scorecards_by_export(state, load)
         if SCORECARD_HISTORY in state:
             earlier = state.read(SCORECARD_HISTORY)
             history = stack([earlier, history.join(earlier, "export_date", "left_anti")])
-        return load.add_to(state.draft()).replace(SCORECARD_HISTORY, history)
+        return draft.replace(SCORECARD_HISTORY, history)
 
     def publish(state: Snapshot) -> None:
         history = state.read(SCORECARD_HISTORY)
@@ -64,8 +64,9 @@ def _scorecards_by_export(state: Snapshot, load: WeeklyLoad) -> DataFrame:
 
     # A stored visit counts from the start of its week, and a new one from the export that brought it.
     week = week_start(F.col("attendance_date"))
-    stored = present(state.read_around(ATTENDANCE.name, exports.selectExpr("week AS attendance_date")))
-    visits = stack([stored.withColumn("export_date", week), load.created(ATTENDANCE)])
+    days = BatchDates.of(exports.selectExpr("explode(sequence(week, week + 6)) AS attendance_date"), "attendance_date")
+    stored = present(state.read_around(ATTENDANCE.name, days.rows(exports.sparkSession)))
+    visits = stack([stored.withColumn("export_date", week), load.created(ATTENDANCE)]).where(days.condition())
     seen = visits.groupBy(week.alias("week"), "child_id").agg(F.min("export_date").alias("since"))
     by_then = total(F.when(F.col("since") <= F.col("export_date"), F.col("count"))).alias("weekly_attendance")
 

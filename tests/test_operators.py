@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kinroll.model import ATTENDANCE, CHILDREN
 from kinroll.operators.derive import as_inserted
+from kinroll.operators.distinct import count_rows_and_ids
 from kinroll.operators.graphs import connected_components, first_come_winners
 from kinroll.operators.keys import assign_ids, fill_ids, first_per_key
 from kinroll.operators.reshape import ones, stack_labelled, tally
@@ -56,6 +57,13 @@ def test_turns_sort_as_their_columns_do_and_give_them_back(spark, columns, in_or
     assert (restored.dtypes, [tuple(row) for row in restored.collect()]) == (rows.dtypes, in_order)
 
 
+def test_different_ids_are_counted_exactly_wherever_they_lie(spark):
+    ids = [*range(-130, 130), 2**32, 2**63 - 1, -(2**63)]
+    rows = tuples(spark, "kind int, id long", [*((1, n) for n in [*ids, *ids, None]), (2, None), (None, 63)])
+    counted = count_rows_and_ids(rows.repartition(3), ["kind"], "id", "rows", "ids")
+    assert listed(counted) == [(None, 1, 1), (1, 2 * len(ids) + 1, len(ids)), (2, 1, 0)]
+
+
 def test_frames_are_stacked_by_column_name(spark):
     sheets = {"first": tuples(spark, "a int, b int", [(1, 2)]), "second": tuples(spark, "c int, a int", [(3, 4)])}
     assert listed(stack_labelled("sheet", sheets)) == [("first", 1, 2, None), ("second", 4, None, 3)]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from kinroll.operators import keys
 from kinroll.operators.joins import BROADCAST_ROWS, HASHED_ROWS, broadcast_if_few, hash_if_few, lookup
 from kinroll.operators.tuning import BatchDates
-from kinroll.plans.weekly import WeeklyLoad
+from kinroll.plans.weekly import EXPORT_ORDER, WeeklyLoad
 from kinroll.queries import insights, maintenance, quality, reporting, weekly
 from kinroll.session import materialize, shared_folder
 from kinroll.sources.parquet import read_table
+from kinroll.streaming.dashboard import _scorecards_by_export
 from tests.building import NOW, frame, listed, register_with, submission, visit
 
 
@@ -76,6 +77,20 @@ def test_scorecards_read_one_week_and_three_columns_of_attendance(cluster_like,
     assert "ReadSchema: struct<child_id:bigint,attendance_date:date,was_present:boolean>" in plan
 
 
+@pytest.mark.parametrize("query", [reporting.service_comparison, reporting.weekly_trend])
+def test_attendance_is_counted_without_shuffling_a_row_for_each_child(cluster_like, sample_dir, query):
+    assert not re.search("Exchange.*child_id", plan_of(query(cluster_like, sample_dir)))
+
+
+def test_the_history_reads_only_the_weeks_of_its_exports(cluster_like, tmp_path):
+    stored = [visit(n, 10 + n, day) for n, day in enumerate([date(2026, 2, 22), date(2026, 2, 23), date(2026, 3, 1)])]
+    state = register_with(cluster_like, tmp_path, attendance=stored).current()
+    raw = frame(cluster_like, "form_responses", [submission(1, "001", ("Tom", "5"), export_date=date(2026, 2, 25))])
+    history = _scorecards_by_export(state, WeeklyLoad.against(state, raw, NOW, order=EXPORT_ORDER))
+    assert re.search(r"PushedFilters: .*In\(attendance_date", plan_of(history))
+    assert listed(history, "weekly_attendance") == [(2,)]
+
+
 def test_a_batch_reads_only_the_stored_attendance_of_its_own_dates(cluster_like, sample_dir):
     batch = frame(cluster_like, "attendance", [visit(1, 1, date(2026, 3, 1)), visit(2, 1, date(2025, 1, 5))])
     stored = read_table(cluster_like, sample_dir, "attendance")
