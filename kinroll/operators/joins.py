Shuffle submitted visits without their names and phones

Symptom: ingest_replay wrote 634 MB of shuffle and read 707 MB for 0.06 GB of input.
Evidence: The largest shuffle, 106 MB in each load, carried a phone, a child's name and a service name for each of 2 million visits, only to find the child's id.
Fix: Visits carry a service number and join on the key's hash alone, once the load has verified that no two submitted children share a hash. Otherwise the full key is joined as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1692 -> 1508 s, shuffle 6.49 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.06 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 6934 -> 4945 s, shuffle 39.91 -> 26.54 GB, spill 1.47 -> 0.00 GB, read 6.27 -> 6.30 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 1745 -> 1440 s, shuffle 7.31 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.05 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -11,7 +11,9 @@ BROADCAST_ROWS = 1_000_000
 HASHED_ROWS = 250_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", by_hash: bool = False
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``table``, which holds each key once.
 
     Spark broadcasts ``table`` if it finds it small enough. Otherwise adaptive execution splits a hot
@@ -19,12 +21,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     before or after it shares its partitioning, the hot key silently stays in one task. An extra join
     column, the key's hash, gives the join a partitioning that nothing else shares. It comes first, so that
     the join sorts by a number even where the key is text.
+
+    ``by_hash`` joins on that hash alone, so that ``rows`` are shuffled without their key. This is exact only if
+    every row has a match and ``table`` passes :func:`has_distinct_hashes`.
     """
     route = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType.simpleString()) for name in key))
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), ["_route", *key], how)
+    rows, table = rows.withColumn("_route", route), table.withColumn("_route", route)
+    joined = rows.drop(*key).join(table, "_route", how) if by_hash else rows.join(table, ["_route", *key], how)
     return joined.drop("_route")
 
 
+def has_distinct_hashes(table: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the hash that :func:`lookup` takes of ``key`` tells all rows apart. Only the hashes are shuffled."""
+    return table.groupBy(F.xxhash64(*key)).count().where("count > 1").count() == 0
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Count rows of small, fixed width, and have them broadcast only if there are at most ``BROADCAST_ROWS``.
 

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from kinroll.model import ATTENDANCE, CHILDREN, INT, PARENTS, SLOTS, TABLES, VISIT_KEY, Table
+from kinroll.model import ATTENDANCE, CHILDREN, INT, PARENTS, SERVICES, SLOTS, TABLES, VISIT_KEY, Table
 from kinroll.operators.constraints import accepted, refused
 from kinroll.operators.derive import as_inserted
 from kinroll.operators.find_or_create import CHILD_KEY, with_name_key
-from kinroll.operators.joins import BROADCAST_ROWS, hash_if_few, lookup
+from kinroll.operators.joins import BROADCAST_ROWS, has_distinct_hashes, hash_if_few, lookup
 from kinroll.operators.keys import Numbered, assign_ids, first_per_key, match_or_number
 from kinroll.operators.reshape import named, ones, stack, tally
 from kinroll.operators.submissions import FormOptions, clean_slots, filled_slots, screen_submissions
@@ -39,6 +39,16 @@ EXPORT_ORDER = ("export_date", "response_id")
 _SUBMITTED_CHILD = ("parent_phone", "name_key", "age")
 
 
+def _number_services(visits: DataFrame) -> DataFrame:
+    """Trade each service's name for its place in ``SERVICES``, which takes less memory. Other names become 0."""
+    return visits.withColumn("service_name", F.array_position(F.lit(list(SERVICES)), F.col("service_name")))
+
+
+def _name_services(visits: DataFrame) -> DataFrame:
+    """The inverse of :func:`_number_services`, for visits to allowed services."""
+    return visits.withColumn("service_name", F.element_at(F.lit(list(SERVICES)), F.col("service_name").cast("int")))
+
+
 @dataclass
 class WeeklyLoad:
     """What a batch of raw submissions adds to the stored tables. Each step runs once, when first needed.
@@ -137,14 +147,17 @@ class WeeklyLoad:
     def attendance(self) -> Numbered:
         """Each submitted visit that is new, with its id. A stored visit is left alone, even if it says absent."""
         child_ids = self.children.rows.select(*_SUBMITTED_CHILD, "child_id")
-        slots = self._cleaned(self._slots("service_name", "attendance_date"))
-        visits = lookup(slots, hash_if_few(child_ids), _SUBMITTED_CHILD).select(*VISIT_KEY, TURN)
+        slots = _number_services(self._cleaned(self._slots("service_name", "attendance_date")))
+        # The children were taken from these same slots, so every slot has a match.
+        by_hash = has_distinct_hashes(child_ids, _SUBMITTED_CHILD)
+        visits = lookup(slots, hash_if_few(child_ids), _SUBMITTED_CHILD, by_hash=by_hash).select(*VISIT_KEY, TURN)
         stored = self._candidates(ATTENDANCE, child_ids, "child_id").where(self._dates.condition()).select(*VISIT_KEY)
         # Stored visits have no turn, so one aggregation finds both a visit's first mention and whether it is new.
         first, is_new = F.min(TURN).alias(TURN), F.every(F.isnotnull(TURN)).alias("is_new")
-        new = stack([visits, stored]).groupBy(*VISIT_KEY).agg(first, is_new).where("is_new").drop("is_new")
+        mentions = stack([visits, _number_services(stored)])
+        new = mentions.groupBy(*VISIT_KEY).agg(first, is_new).where("is_new").drop("is_new")
         rows, highest_id = assign_ids(new, "attendance_id", [TURN], self.highest_ids["attendance_id"])
-        return Numbered(self._slot_turns.unpack(rows), highest_id)
+        return Numbered(self._slot_turns.unpack(_name_services(rows)), highest_id)
 
     def created(self, table: Table) -> DataFrame:
         """What the load adds to ``table``, each with the ordering columns of the submission that created it."""

@@ -23,6 +23,31 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(*frames: DataFrame) -> list[set[str]]:
+    """The names of the columns that go into each shuffle."""
+    explain = frames[0].sparkSession._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(rows._jdf.queryExecution(), "formatted") for rows in frames)
+    inputs = re.findall(r"\) Exchange\nInput.*", plans)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.fixture
+def checkpointed(monkeypatch) -> list[DataFrame]:
+    """Everything that a weekly load checkpoints, in order."""
+    frames = []
+    for module in ("kinroll.operators.keys", "kinroll.plans.weekly"):
+        monkeypatch.setattr(f"{module}.materialize", lambda rows: frames.append(rows) or materialize(rows))
+    return frames
+
+
+@pytest.fixture
+def small_load(cluster_like, tmp_path) -> WeeklyLoad:
+    # The family is made up for the test.
+    rows = [submission(1, "001", ("Tom", "5"), ("Amy", "3")), submission(2, "001", ("TOM", "5.0"))]
+    state = register_with(cluster_like, tmp_path).current()
+    return WeeklyLoad.against(state, frame(cluster_like, "form_responses", rows), NOW)
+
+
 @pytest.fixture(scope="module")
 def cluster_like(spark):
     """A session in which nothing is small enough to broadcast, and a few kilobytes make a partition large."""
@@ -133,6 +158,14 @@ def test_submitted_visits_are_sorted_only_to_be_numbered(cluster_like, tmp_path,
     assert listed(load.children.rows, "child_id", "full_name") == [(1, "AMY"), (2, "Tom")]
 
 
+def test_visits_find_their_child_without_shuffling_names_or_phones(small_load, checkpointed):
+    assert small_load.children.highest_id == 2
+    checkpointed.clear()
+    assert small_load.attendance.highest_id == 2
+    shuffled = set().union(*shuffled_columns(*checkpointed))
+    assert "child_id" in shuffled and not shuffled & {"parent_phone", "name_key", "full_name"}
+
+
 def test_each_cell_of_a_submission_is_trimmed_once(spark, sample_dir):
     plan = plan_of(weekly.form_child_slots(spark, sample_dir))
     assert not any("trim(" in line for line in plan.splitlines() if "Filter" in line)
