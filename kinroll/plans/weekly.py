Work out the new visits once before numbering them

Symptom: ingest_replay read 73 MB more shuffle than it wrote, 707 against 634 MB, for 0.06 GB of input.
Evidence: The range sort that numbers new visits samples its input first, so all submitted and stored visits were fetched and aggregated twice, even when none was new.
Fix: Checkpoint only the new visits before the sort, as is already done for parents and children. A first load pays for that checkpoint; in a repeated load it is empty.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1692 -> 1508 s, shuffle 6.49 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.06 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 6934 -> 4945 s, shuffle 39.91 -> 26.54 GB, spill 1.47 -> 0.00 GB, read 6.27 -> 6.30 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 1745 -> 1440 s, shuffle 7.31 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.05 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -156,7 +156,8 @@ class WeeklyLoad:
         first, is_new = F.min(TURN).alias(TURN), F.every(F.isnotnull(TURN)).alias("is_new")
         mentions = stack([visits, _number_services(stored)])
         new = mentions.groupBy(*VISIT_KEY).agg(first, is_new).where("is_new").drop("is_new")
-        rows, highest_id = assign_ids(new, "attendance_id", [TURN], self.highest_ids["attendance_id"])
+        # A range sort reads its input twice, first for a sample. The checkpoint spares it a second aggregation.
+        rows, highest_id = assign_ids(materialize(new), "attendance_id", [TURN], self.highest_ids["attendance_id"])
         return Numbered(self._slot_turns.unpack(_name_services(rows)), highest_id)
 
     def created(self, table: Table) -> DataFrame:

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinroll.operators import keys
 from kinroll.operators.joins import BROADCAST_ROWS, HASHED_ROWS, broadcast_if_few, hash_if_few, lookup
 from kinroll.operators.tuning import BatchDates
 from kinroll.plans.weekly import EXPORT_ORDER, WeeklyLoad
@@ -147,14 +146,12 @@ def test_a_table_is_hashed_only_while_its_partitions_are_small(cluster_like):
     assert is_hashed(32 * HASHED_ROWS) and not is_hashed(32 * HASHED_ROWS + 1)
 
 
-def test_submitted_visits_are_sorted_only_to_be_numbered(cluster_like, tmp_path, monkeypatch):
-    plans = []
-    monkeypatch.setattr(keys, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+def test_submitted_visits_are_sorted_only_to_be_numbered(cluster_like, tmp_path, checkpointed):
     rows = [submission(2, "001", ("Tom", "5"), ("Amy", "3")), submission(1, "001", None, ("AMY", "3.5"))]
     state = register_with(cluster_like, tmp_path).current()
     load = WeeklyLoad.against(state, frame(cluster_like, "form_responses", rows), NOW)
     assert listed(load.attendance.rows, "attendance_id", "response_id", "slot") == [(1, 1, 2), (2, 2, 1)]
-    assert re.findall(r"\bSort\w*", plans[-1]) == ["Sort"]
+    assert [re.findall(r"\bSort\w*", plan_of(rows.select("*"))) for rows in checkpointed[-2:]] == [[], ["Sort"]]
     assert listed(load.children.rows, "child_id", "full_name") == [(1, "AMY"), (2, "Tom")]
 
 
@@ -166,6 +163,11 @@ def test_visits_find_their_child_without_shuffling_names_or_phones(small_load, c
     assert "child_id" in shuffled and not shuffled & {"parent_phone", "name_key", "full_name"}
 
 
+def test_numbering_new_visits_does_not_read_the_shuffle_of_all_visits_again(small_load, checkpointed):
+    assert small_load.attendance.highest_id == 2
+    assert set(re.findall(r"Exchange (\w+)", plan_of(checkpointed[-1]))) == {"rangepartitioning"}
+
+
 def test_each_cell_of_a_submission_is_trimmed_once(spark, sample_dir):
     plan = plan_of(weekly.form_child_slots(spark, sample_dir))
     assert not any("trim(" in line for line in plan.splitlines() if "Filter" in line)
