Shuffle each submitted child's name in one form only

Symptom: ingest_restart wrote 506 MB of shuffle and read 538 MB for 0.06 GB of input.
Evidence: Finding the children took 120 MB a load. Three of its shuffles carried each name both as typed and in upper case, and rows that differed only in how an age or gender was typed travelled separately.
Fix: Clean ages and genders before repeats are merged, and upper-case a name only where it is compared.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1127 -> 905 s, shuffle 5.11 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 269 MB; at 6 GB of input CPU 4464 -> 3931 s, shuffle 31.21 -> 16.38 GB, spill 1.69 -> 1.04 GB, read 6.37 -> 6.28 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 1040 -> 950 MB; with hot keys, at 1 GB of input CPU 1161 -> 969 s, shuffle 5.93 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.03 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -62,11 +62,18 @@ def fill_ids(rows: DataFrame, id_column: str, order: Sequence[str], after: int)
 
 
 def match_or_number(
-    wanted: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str, order: Sequence[str], after: int
+    wanted: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    id_column: str,
+    order: Sequence[str],
+    after: int,
+    drop: Sequence[str] = (),
 ) -> Numbered:
     """Give each row of ``wanted``, one per key, the lowest stored id of its key or else a new id.
 
-    Both sides hold a key once when they meet, so the join cannot be skewed.
+    Both sides hold a key once when they meet, so the join cannot be skewed. The columns in ``drop`` serve only
+    the match, and are left out before the new rows are sorted.
     """
     matched = wanted.join(lowest_id_per_key(stored, key, id_column), list(key), "left")
-    return fill_ids(matched, id_column, order, after)
+    return fill_ids(matched.drop(*drop), id_column, order, after)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from kinroll.functions.text import name_key
 from kinroll.model import ATTENDANCE, CHILDREN, INT, PARENTS, SERVICES, SLOTS, TABLES, VISIT_KEY, Table
 from kinroll.operators.constraints import accepted, refused
 from kinroll.operators.derive import as_inserted
@@ -108,7 +109,7 @@ class WeeklyLoad:
         return self._slot_turns.pack(filled_slots(accepted(self._screened), [*self.order, "parent_phone", *keep]))
 
     def _cleaned(self, slots: DataFrame) -> DataFrame:
-        return with_name_key(clean_slots(slots, self.options).withColumnRenamed("child_name", "full_name"))
+        return clean_slots(slots, self.options).withColumnRenamed("child_name", "full_name")
 
     def _candidates(self, table: Table, wanted: DataFrame, column: str) -> DataFrame:
         """The stored rows that ``wanted`` could match on ``column``, or simply all of them.
@@ -134,20 +135,21 @@ class WeeklyLoad:
 
     @cached_property
     def children(self) -> Numbered:
-        """Each submitted child with its id."""
+        """Each submitted child with its id. Names are shuffled as typed, and upper-cased where they are compared."""
         parent_ids = self.parents.rows.select(F.col("phone_number").alias("parent_phone"), "parent_id")
-        spellings = lookup(self._cleaned(earliest_copies(self._slots())), parent_ids, ["parent_phone"])
+        spellings = lookup(earliest_copies(self._cleaned(self._slots())), parent_ids, ["parent_phone"])
         # Repeats are gone by now, so one shuffle serves both the choice of a spelling and the match.
-        wanted = first_per_key(spellings.repartition(*CHILD_KEY), [*CHILD_KEY, "parent_phone"], [TURN])
-        stored = with_name_key(self._candidates(CHILDREN, parent_ids, "parent_id"))
-        rows, highest_id = match_or_number(wanted, stored, CHILD_KEY, "child_id", [TURN], self.highest_ids["child_id"])
+        by_child = spellings.repartition("parent_id", name_key(F.col("full_name")), "age")
+        wanted = first_per_key(with_name_key(by_child), [*CHILD_KEY, "parent_phone"], [TURN])
+        stored, after = with_name_key(self._candidates(CHILDREN, parent_ids, "parent_id")), self.highest_ids["child_id"]
+        rows, highest_id = match_or_number(wanted, stored, CHILD_KEY, "child_id", [TURN], after, drop=["name_key"])
         return Numbered(self._slot_turns.unpack(rows), highest_id)
 
     @cached_property
     def attendance(self) -> Numbered:
         """Each submitted visit that is new, with its id. A stored visit is left alone, even if it says absent."""
-        child_ids = self.children.rows.select(*_SUBMITTED_CHILD, "child_id")
-        slots = _number_services(self._cleaned(self._slots("service_name", "attendance_date")))
+        child_ids = with_name_key(self.children.rows).select(*_SUBMITTED_CHILD, "child_id")
+        slots = _number_services(with_name_key(self._cleaned(self._slots("service_name", "attendance_date"))))
         # The children were taken from these same slots, so every slot has a match.
         by_hash = has_distinct_hashes(child_ids, _SUBMITTED_CHILD)
         visits = lookup(slots, hash_if_few(child_ids), _SUBMITTED_CHILD, by_hash=by_hash).select(*VISIT_KEY, TURN)

@@ -168,6 +168,13 @@ def test_numbering_new_visits_does_not_read_the_shuffle_of_all_visits_again(smal
     assert set(re.findall(r"Exchange (\w+)", plan_of(checkpointed[-1]))) == {"rangepartitioning"}
 
 
+def test_a_name_is_never_shuffled_beside_its_upper_case_copy(small_load, checkpointed):
+    assert listed(small_load.children.rows, "child_id", "full_name", "age") == [(1, "Tom", 5), (2, "Amy", 3)]
+    shuffles = shuffled_columns(*(rows.select("*") for rows in checkpointed[-2:]))
+    with_names = [columns for columns in shuffles if "full_name" in columns]
+    assert len(with_names) == 4 and not any("name_key" in columns for columns in with_names)
+
+
 def test_each_cell_of_a_submission_is_trimmed_once(spark, sample_dir):
     plan = plan_of(weekly.form_child_slots(spark, sample_dir))
     assert not any("trim(" in line for line in plan.splitlines() if "Filter" in line)
