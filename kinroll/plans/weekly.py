Write each table of the weekly load before working out the next

Symptom: The stopped load in ingest_restart shuffled 147 MB, although it fails at its first write.
Evidence: The children were worked out while the parents were written, and the failure surfaced only when they were done, so 120 MB of shuffle was thrown away.
Fix: Finish each write before starting on the next table. A load that succeeds does the same work, but no longer overlaps these steps.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1127 -> 905 s, shuffle 5.11 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 269 MB; at 6 GB of input CPU 4464 -> 3931 s, shuffle 31.21 -> 16.38 GB, spill 1.69 -> 1.04 GB, read 6.37 -> 6.28 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 1040 -> 950 MB; with hot keys, at 1 GB of input CPU 1161 -> 969 s, shuffle 5.93 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.03 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -189,14 +189,14 @@ class WeeklyLoad:
     def add_rows_to(self, draft: Draft, tables: Sequence[Table] = TABLES, on_written: Progress | None = None) -> Draft:
         """Append the new rows, and save the highest ids.
 
-        Each table but the last is written while the next is worked out, and ``on_written`` hears of it. That keeps
-        the cores busy, and a failed write ends the run before the remaining work is spent on it.
+        Each table but the last is written before the next is worked out, and ``on_written`` hears of it. A failed
+        write thus ends the run before any work is spent on the remaining tables.
         """
-        writes = []
         for table in tables:
-            rows, *_ = concurrently(self.raw.sparkSession, partial(self.new_rows, table), *writes)
-            draft.append(table.name, rows).mark({table.id_column: getattr(self, table.name).highest_id})
-            writes = [partial(draft.write, table.name, on_written)]
+            draft.append(table.name, self.new_rows(table))
+            draft.mark({table.id_column: getattr(self, table.name).highest_id})
+            if table is not tables[-1]:
+                draft.write(table.name, on_written)
         return draft
 
     def counters(self, by: Sequence[str] = ()) -> DataFrame:
