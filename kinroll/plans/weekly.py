@@ -193,7 +193,8 @@ class WeeklyLoad:
         write thus ends the run before any work is spent on the remaining tables.
         """
         for table in tables:
-            draft.append(table.name, self.new_rows(table))
+            # Numbering leaves each task a run of consecutive ids, which come from consecutive submissions.
+            draft.append(table.name, self.new_rows(table), clustered=True)
             draft.mark({table.id_column: getattr(self, table.name).highest_id})
             if table is not tables[-1]:
                 draft.write(table.name, on_written)

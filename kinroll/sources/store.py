@@ -148,6 +148,7 @@ class Draft:
         self._datasets, self._marks = dict(base.datasets), dict(base.marks)
         self._pending: dict[str, list[DataFrame]] = {}
         self._removed: dict[str, list[DataFrame]] = {}
+        self._scattered: set[str] = set()
 
     def declare(self, name: str, schema: StructType, partitioning: str = UNPARTITIONED) -> Draft:
         """Start a dataset anew, without rows."""
@@ -161,16 +162,19 @@ class Draft:
         self._datasets[name] = replace(self._datasets[name], adopted=Folder(self._base.store.spark, path).path)
         return self
 
-    def append(self, name: str, rows: DataFrame, partitioning: str = UNPARTITIONED) -> Draft:
+    def append(self, name: str, rows: DataFrame, partitioning: str = UNPARTITIONED, clustered: bool = False) -> Draft:
         """Add rows without touching the stored ones. New columns are null in earlier rows.
 
-        ``partitioning`` applies if the dataset is new.
+        ``partitioning`` applies if the dataset is new. Rows are ``clustered`` if each task holds those of only a
+        few partitions. They are written without a shuffle, to one file for each task and partition.
         """
         dataset = self._datasets.get(name) or Dataset(rows.schema.jsonValue(), partitioning)
         stored = StructType.fromJson(dataset.schema)
         added = [column for column in rows.schema if column.name not in stored.names]
         self._datasets[name] = replace(dataset, schema=StructType(stored.fields + added).jsonValue())
         self._pending.setdefault(name, []).append(rows)
+        if not clustered:
+            self._scattered.add(name)
         return self
 
     def append_unseen(self, name: str, rows: DataFrame, by: str) -> Draft:
@@ -196,6 +200,7 @@ class Draft:
         """Rewrite the partitions of ``keys`` without the stored rows that match one. Appended rows are not affected."""
         self._removed.setdefault(name, []).append(keys)
         self._pending.setdefault(name, [])
+        self._scattered.add(name)
         return self
 
     def mark(self, marks: Mapping[str, int]) -> Draft:
@@ -231,7 +236,7 @@ class Draft:
             dataset = replace(dataset, partitions=kept, adopted=None)
 
         rows = self._in_shape(name, parts).withColumn(_PARTITION, F.expr(dataset.partitioning))
-        if dataset.partitioning != UNPARTITIONED:
+        if dataset.partitioning != UNPARTITIONED and name in self._scattered:
             # Adaptive execution gives a small partition one file, and spreads a large one over many tasks.
             rows = rows.hint("rebalance", _PARTITION)
         folder = Folder(store.spark, f"{store.root}/{self._run}/{name}")

@@ -5,12 +5,12 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from kinroll.operators.joins import BROADCAST_ROWS, HASHED_ROWS, broadcast_if_few, hash_if_few, lookup
 from kinroll.operators.tuning import BatchDates
-from kinroll.plans.weekly import EXPORT_ORDER, WeeklyLoad
+from kinroll.plans.weekly import EXPORT_ORDER, WeeklyLoad, load_submissions
 from kinroll.queries import insights, maintenance, quality, reporting, weekly
 from kinroll.session import materialize, shared_folder
 from kinroll.sources.parquet import read_table
@@ -175,6 +175,23 @@ def test_a_name_is_never_shuffled_beside_its_upper_case_copy(small_load, checkpo
     assert len(with_names) == 4 and not any("name_key" in columns for columns in with_names)
 
 
+def test_a_write_shuffles_only_rows_that_are_not_clustered_yet(cluster_like, tmp_path, monkeypatch):
+    register, shuffled, write = register_with(cluster_like, tmp_path), {}, DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str, **options) -> None:
+        shuffled[path.rpartition("/")[2]] = bool(shuffled_columns(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    load_submissions(register, frame(cluster_like, "form_responses", [submission(1, "001", ("Tom", "5"))]), NOW)
+    assert shuffled == {"parents": False, "children": False, "attendance": False, "rejected_submissions": True}
+
+    state = register.current()
+    draft = state.draft().remove("parents", state.read("parents").select("parent_id"))
+    draft.append("parents", state.read("parents"), clustered=True).publish()
+    assert shuffled["parents"]
+
+
 def test_each_cell_of_a_submission_is_trimmed_once(spark, sample_dir):
     plan = plan_of(weekly.form_child_slots(spark, sample_dir))
     assert not any("trim(" in line for line in plan.splitlines() if "Filter" in line)
